@@ -1,0 +1,108 @@
+"""Communities of a weighted graph, by climbing to a local optimum of modularity.
+
+The edges stay distributed. Each pass joins them with the current labels to find the best move of
+every node, or the best merger of every community. As with the centres in k-means, only the model,
+one label per node, is kept between passes.
+"""
+
+from __future__ import annotations
+
+from collections import Counter
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from tripmart.operators.graph import both_directions
+from tripmart.sources.inline import inline_table
+from tripmart.sources.scratch import checkpointed
+
+MAX_NODES = 100_000
+
+
+class _Climb:
+    """The labels of a search in progress. A *unit* is a set of nodes that moves as one."""
+
+    def __init__(self, links: DataFrame, degrees: dict[int, int], min_gain: float):
+        self.links, self.degrees, self.min_gain = links, degrees, min_gain
+        self.all_ends = sum(degrees.values())
+        self.labels = {node: node for node in degrees}
+
+    def move_nodes(self) -> bool:
+        return self._move({node: node for node in self.labels})
+
+    def merge_communities(self) -> bool:
+        return self._move(dict(self.labels))
+
+    def _ends_by(self, groups: dict[int, int]) -> Counter:
+        ends = Counter()
+        for node, degree in self.degrees.items():
+            ends[groups[node]] += degree
+        return ends
+
+    def _best_moves(self, units: dict[int, int], unit_ends: Counter, ends: Counter) -> list[Row]:
+        """Per unit: its weight into its own community, and the other one that attracts it most."""
+        nodes = inline_table(
+            self.links.sparkSession,
+            [(n, units[n], unit_ends[units[n]], c, ends[c]) for n, c in self.labels.items()],
+            "src long, unit long, unit_ends long, home long, home_ends long",
+        )
+        others = nodes.toDF("dst", "other_unit", "other_ends", "target", "target_ends")
+        weight, at_home = F.col("weight"), F.col("target") == F.col("home")
+        pull = weight - F.col("unit_ends") * (F.col("target_ends") / self.all_ends)
+        best = F.max(F.when(~at_home, F.struct(pull.alias("pull"), "target", weight)))
+        return (
+            self.links.join(F.broadcast(nodes), "src")
+            .join(F.broadcast(others), "dst")
+            .where(F.col("unit") != F.col("other_unit"))
+            .groupBy("unit", "unit_ends", "home", "target", "target_ends")
+            .agg(F.sum(weight).alias("weight"))
+            .groupBy("unit", "home")
+            .agg(F.sum(F.when(at_home, weight).otherwise(0)).alias("held"), best.alias("best"))
+            .collect()
+        )
+
+    def _move(self, units: dict[int, int]) -> bool:
+        """Make as many moves as are certain to raise modularity together; tell if there were any.
+
+        Moves only spoil each other when a community both loses and gains members, so that is not
+        allowed within a pass. A unit that nothing attracts may leave for a community of its own.
+        """
+        unit_ends, ends = self._ends_by(units), self._ends_by(self.labels)
+        proposals = self._best_moves(units, unit_ends, ends)
+        proposals.sort(key=lambda row: (-(row.best.pull if row.best else 0), row.unit))
+        losing, gaining, moves = set(), set(), {}
+        for unit, home, held, best in proposals:
+            attracted = best is not None and best.pull > 0
+            target, weight = (best.target, best.weight) if attracted else (max(ends) + 1, 0)
+            size = unit_ends[unit]
+            expected = size * (ends[target] - ends[home] + size) / self.all_ends
+            gain = 2 * (weight - held - expected) / self.all_ends
+            if gain > self.min_gain and home not in gaining and target not in losing:
+                moves[unit] = target
+                losing.add(home)
+                gaining.add(target)
+                ends.update({home: -size, target: size})
+        self.labels = {node: moves.get(units[node], label) for node, label in self.labels.items()}
+        return bool(moves)
+
+
+def modularity_communities(edges: DataFrame, min_gain: float = 1e-5) -> DataFrame:
+    """``node``, ``degree`` and ``community``, which is the smallest node in it.
+
+    ``edges`` has integer ``src``, ``dst`` and ``weight``; direction and loops are ignored. In the
+    result, no move of one node and no merger of two communities raises modularity by more than
+    ``min_gain``. Weights are summed exactly, so every run finds the same communities.
+    """
+    proper = edges.select("src", "dst", "weight").where(F.col("src") != F.col("dst"))
+    links = checkpointed(both_directions(proper))
+    degree_table = links.groupBy("src").agg(F.sum("weight"))
+    if degree_table.count() > MAX_NODES:
+        raise ValueError(f"communities can be found among at most {MAX_NODES} nodes")
+    degrees = dict(degree_table.collect())
+
+    climb = _Climb(links, degrees, min_gain)
+    while degrees and (climb.move_nodes() or climb.merge_communities()):
+        continue
+    smallest = {label: node for node, label in sorted(climb.labels.items(), reverse=True)}
+    rows = [(node, degrees[node], smallest[label]) for node, label in climb.labels.items()]
+    return inline_table(edges.sparkSession, rows, "node long, degree long, community long")
