@@ -32,13 +32,14 @@ def weekly_heat_map(facts: DataFrame, zones: DataFrame) -> DataFrame:
         F.min("first").alias("first"),
         F.max("last").alias("last"),
     ]
+    week = F.map_from_entries(F.collect_list(F.struct("slot", "trips")))
     all_boroughs = Window.partitionBy()
     boroughs = (
         star.with_pickup_area(by_zone, zones)
         .groupBy("borough", "slot")
         .agg(*rolled_up)
         .groupBy("borough")
-        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "trips"))).alias("week"), *rolled_up)
+        .agg(week.alias("week"), *rolled_up)
         .withColumn("first", F.min("first").over(all_boroughs))
         .withColumn("last", F.max("last").over(all_boroughs))
     )

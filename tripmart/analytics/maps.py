@@ -1,17 +1,13 @@
-"""The GPS years on the map: density, hot spots, demand centres and the zone of each point."""
+"""The GPS years on the map: density, hot spots and centres of demand."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart import codes
-from tripmart.functions.parsing import read_integer
 from tripmart.operators.clustering import planar_kmeans
-from tripmart.operators.columns import fill_nulls, where_computed
+from tripmart.operators.columns import where_computed
 from tripmart.operators.graph import connected_components
-from tripmart.operators.polygons import PolygonIndex
-from tripmart.plans.silver import ZONES
 from tripmart.sources.scratch import checkpointed, materialize, scratch_scope
 
 # The box around the city outside which a point is a receiver fault, in degrees.
@@ -81,18 +77,3 @@ def demand_centres(trips: DataFrame, centres: int = 20) -> DataFrame:
     with scratch_scope():
         found = planar_kmeans(materialize(points), centres, 1 / CELLS_PER_DEGREE, LONGITUDE_SCALE)
     return found.toDF("cluster_id", "center_longitude", "center_latitude", "pickups", "cost")
-
-
-def with_zones_from_points(trips: DataFrame, outlines: DataFrame) -> DataFrame:
-    """Set both zone ids from the coordinates. A point in no outline gets the unknown zone."""
-    index = PolygonIndex(
-        outlines.select(
-            F.col("outline_id").alias("polygon_id"),
-            read_integer(F.col("locationid")).alias("label"),
-            "ring",
-        )
-    )
-    placed = trips.drop(*ZONES)
-    for end, zone in zip(("pickup", "dropoff"), ZONES, strict=True):
-        placed = index.locate(placed, f"{end}_longitude", f"{end}_latitude", zone)
-    return fill_nulls(placed, dict.fromkeys(ZONES, codes.UNKNOWN_ZONE))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.analytics import demand, maps, network, revenue, routes, star, summaries
 from tripmart.layouts import GPS_LAYOUT
-from tripmart.plans import gold, silver, tables
+from tripmart.plans import gold, recovery, silver, tables
 from tripmart.sources.dataset import Dataset
 from tripmart.sources.scratch import materialize
 
@@ -174,7 +174,7 @@ def pickup_point_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def gps_zone_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips of the GPS years with the zones in which they began and ended."""
     outlines = Dataset(spark, data_dir).zone_outlines()
-    placed = maps.with_zones_from_points(_gps_trips(spark, data_dir), outlines)
+    placed = recovery.with_zones_from_points(_gps_trips(spark, data_dir), outlines)
     return placed.select("trip_id", "pickup_datetime", *silver.COORDINATES, *silver.ZONES)
 
 
@@ -183,6 +183,14 @@ def unified_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.yearly_trend(_unified(spark, data_dir))
 
 
+def borough_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each borough's share of the pickups of every year, with the GPS years placed on the map."""
+    dataset = Dataset(spark, data_dir)
+    outlines = dataset.zone_outlines()
+    history = recovery.zoned_history(dataset.gps_trips(), dataset.zone_trips(), outlines)
+    return summaries.borough_shares(history, _zones(spark, data_dir))
+
+
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct trips and pickup minutes, per year and overall."""
     return summaries.key_cardinality(_unified(spark, data_dir))

@@ -15,6 +15,7 @@ WITH pieces AS (
     GROUP BY midnight, instant
 )
 SELECT midnight::DATE AS service_date, max(under_way)::BIGINT AS peak_trips,
-    first(instant ORDER BY under_way DESC, instant) AS peak_at, sum(opened)::BIGINT AS trips_touching
+    first(instant ORDER BY under_way DESC, instant) AS peak_at,
+    sum(opened)::BIGINT AS trips_touching
 FROM levels
 GROUP BY ALL

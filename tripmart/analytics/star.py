@@ -20,7 +20,11 @@ from tripmart.operators.joins import broadcast_if_small
 
 ZONE_ATTRIBUTES = ("zone_name", "borough", "service_zone", "region_group")
 # The additive totals that reports are built from, and the fact measure behind each.
-SUMMED_MEASURES = {"miles": "trip_distance", "minutes": "trip_duration_min", "revenue": "total_amount"}
+SUMMED_MEASURES = {
+    "miles": "trip_distance",
+    "minutes": "trip_duration_min",
+    "revenue": "total_amount",
+}
 
 
 def pickup_date() -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart import codes
@@ -44,6 +44,23 @@ def yearly_trend(unified: DataFrame, rules: SilverRules = DEFAULT_RULES) -> Data
     )
 
 
+def borough_shares(history: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per year and pickup borough, the distinct trips of a unified table with zones throughout."""
+    zone = F.coalesce("pu_location_id", F.lit(codes.UNKNOWN_ZONE))
+    by_zone = (
+        history.groupBy("trip_id", _pickup_year())
+        .agg(F.min(zone).alias("pu_location_id"))
+        .groupBy("year", "pu_location_id")
+        .count()
+    )
+    return (
+        star.with_pickup_area(by_zone, zones)
+        .groupBy("year", "borough")
+        .agg(F.sum("count").alias("trips"))
+        .withColumn("share", F.col("trips") / F.sum("trips").over(Window.partitionBy("year")))
+    )
+
+
 def key_cardinality(unified: DataFrame) -> DataFrame:
     """Estimated distinct trips and pickup minutes per year; the yearly sketches merge to 'all'."""
     keys = {
@@ -80,8 +97,9 @@ def measure_quantiles(
         )
         for name in measures
     ]
+    finite = {name: F.when(is_finite(F.col(name)), F.col(name)) for name in measures}
     return (
-        unified.withColumns({name: F.when(is_finite(F.col(name)), F.col(name)) for name in measures})
+        unified.withColumns(finite)
         .groupBy(_pickup_year())
         .agg(F.array(*sketches).alias("sketches"))
         .select("year", F.inline("sketches"))

@@ -43,7 +43,9 @@ def _log_per_mile(name: str) -> Column:
 
 
 def _unexplained_dollars() -> Column:
-    return F.col("total_amount") - sum(F.coalesce(name, F.lit(0.0)) for name in CHARGES)
+    """A missing extra counts as none, but without the fare there is nothing to compare."""
+    charged = sum(F.coalesce(name, F.lit(0.0)) for name in CHARGES)
+    return F.when(F.isnotnull("fare_amount"), F.col("total_amount") - charged)
 
 
 SIGNALS = {
@@ -57,7 +59,8 @@ SIGNALS = {
 
 
 def _with_signals(trips: DataFrame) -> DataFrame:
-    band = F.least(F.greatest(F.floor(2 * F.log2("trip_distance")) + 6, F.lit(0)), F.lit(_BANDS - 1))
+    half_octaves = F.floor(2 * F.log2(8 * F.col("trip_distance")))
+    band = F.least(F.greatest(half_octaves, F.lit(0)), F.lit(_BANDS - 1))
     peers = band + F.when(F.col("ratecode_id") != _METERED_RATE, _BANDS).otherwise(0)
     signals = {name: signal.value() for name, signal in SIGNALS.items()}
     return trips.withColumns({"peers": peers.cast("int"), **signals})

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.models import anomalies, duration, forecast, tips
 from tripmart.plans import gold, silver
+from tripmart.session import run_concurrently
 from tripmart.sources.dataset import Dataset
-from tripmart.sources.scratch import materialize
+from tripmart.sources.inline import inline_table
+from tripmart.sources.scratch import materialize, scratch_scope
 
 HOLDOUT_YEAR = 2019
 HOLDOUT_MONTH = 12
@@ -22,7 +26,8 @@ def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded and predicted tip of every card and cash trip of the held-out year."""
     trips = silver.clean_trips(Dataset(spark, data_dir).zone_trips())
-    return tips.predict_tips(materialize(trips.select(*tips.INPUT_COLUMNS)), HOLDOUT_YEAR).predictions
+    stored = materialize(trips.select(*tips.INPUT_COLUMNS))
+    return tips.predict_tips(stored, HOLDOUT_YEAR).predictions
 
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +41,18 @@ def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silver trip with how far it lies from comparable trips, and in what respect."""
     trips = materialize(silver.clean_trips(Dataset(spark, data_dir).zone_trips()))
     return anomalies.score_trips(trips, anomalies.learn_norms(trips))
+
+
+def model_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out error of the duration, tip and demand models, each beside its baseline's."""
+    with scratch_scope():
+        trips = materialize(silver.clean_trips(Dataset(spark, data_dir).zone_trips()))
+        facts = gold.fact_trips(trips)
+        holdouts = run_concurrently(
+            spark,
+            partial(duration.predict_durations, facts, HOLDOUT_YEAR),
+            partial(tips.predict_tips, trips, HOLDOUT_YEAR),
+            partial(forecast.forecast_demand, facts, HOLDOUT_YEAR, HOLDOUT_MONTH),
+        )
+    schema = "model string, metric string, scored_rows bigint, error double, baseline_error double"
+    return inline_table(spark, [holdout.score for holdout in holdouts], schema)

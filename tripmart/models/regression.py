@@ -31,12 +31,11 @@ class Features:
     codes: Mapping[str, tuple[Column, int]]
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        levels = [
-            F.when(code.between(1, limit), code)
-            .otherwise(0)
-            .alias(f"{name}_level", metadata={"ml_attr": {"type": "nominal", "num_vals": limit + 1}})
-            for name, (code, limit) in self.codes.items()
-        ]
+        levels = []
+        for name, (code, limit) in self.codes.items():
+            level = F.when(code.between(1, limit), code).otherwise(0)
+            described = {"ml_attr": {"type": "nominal", "num_vals": limit + 1}}
+            levels.append(level.alias(f"{name}_level", metadata=described))
         return rows.select("*", *levels).withColumns(dict(self.numbers))
 
 

@@ -17,20 +17,19 @@ _SEED = 20
 def _rough_centres(points: DataFrame, k: int, x_scale: float, cell_size: float) -> list[Centre]:
     """Cluster weighted grid cells, whose number does not grow with that of the points."""
     cell = [F.floor(F.col(axis) / cell_size).alias(axis) for axis in ("x", "y")]
-    middle = F.array((F.col("x") + 0.5) * x_scale, F.col("y") + 0.5)
     cells = checkpointed(
         points.groupBy(cell)
         .count()
         .repartition(points.sparkSession.sparkContext.defaultParallelism, "x", "y")
         .sortWithinPartitions("x", "y")
-        .select(array_to_vector(middle).alias("features"), "count")
+        .select(F.array((F.col("x") + 0.5) * x_scale, F.col("y") + 0.5).alias("middle"), "count")
     )
-    if k < 2 or cells.isEmpty():
-        return [(0.0, 0.0)]
-    model = KMeans(k=k, weightCol="count", seed=_SEED, tol=0.25).fit(cells)
-    return [
-        (float(x) / x_scale * cell_size, float(y) * cell_size) for x, y in model.clusterCenters()
-    ]
+    if cells.count() > k > 1:
+        vectors = cells.withColumn("features", array_to_vector("middle"))
+        found = KMeans(k=k, weightCol="count", seed=_SEED, tol=0.25).fit(vectors).clusterCenters()
+    else:
+        found = [row.middle for row in cells.take(k)] or [(0, 0)]
+    return [(float(x) / x_scale * cell_size, float(y) * cell_size) for x, y in found]
 
 
 def _assign(points: DataFrame, centres: list[Centre], x_scale: float) -> DataFrame:

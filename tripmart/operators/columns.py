@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tripmart.functions.parsing import is_unreadable, read_as
 
 
-def conform_columns(df: DataFrame, renames: Mapping[str, str], keep: Iterable[str] = ()) -> DataFrame:
+def conform_columns(
+    df: DataFrame, renames: Mapping[str, str], keep: Iterable[str] = ()
+) -> DataFrame:
     """Select the listed columns under their new names, then those in ``keep``."""
     return df.select(*(F.col(old).alias(new) for old, new in renames.items()), *keep)
 
@@ -49,7 +51,8 @@ def union_aligned(frames: Iterable[DataFrame]) -> DataFrame:
 
 def fill_nulls(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Put a default in the place of nulls. Unlike ``fillna``, this leaves NaN alone."""
-    return df.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in defaults.items()})
+    filled = {name: F.coalesce(name, F.lit(value)) for name, value in defaults.items()}
+    return df.withColumns(filled)
 
 
 def where_computed(df: DataFrame, condition: Column) -> DataFrame:

@@ -43,7 +43,8 @@ def _transitions(edges: DataFrame, damping: float) -> DataFrame:
     )
     leave = nodes.select("node", hub, F.when(outflow > 0, 1 - damping).otherwise(1.0))
     land = nodes.select(hub, "node", F.lit(0.5 / max(nodes.count(), 1)))
-    wait = inline_table(edges.sparkSession, [(_HUB, _HUB, 0.5)], "src long, dst long, chance double")
+    schema = "src long, dst long, chance double"
+    wait = inline_table(edges.sparkSession, [(_HUB, _HUB, 0.5)], schema)
     return wait.union(follow).union(leave).union(land)
 
 

@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripmart.layouts import LAYOUTS, Layout
 from tripmart.operators.columns import union_aligned
@@ -123,13 +124,13 @@ def load_new_files(warehouse: Warehouse, folder: str, landed_before: datetime |
     lost or loaded twice.
     """
     spark = warehouse.spark
-    warehouse.ensure(LOADED_FILES, inline_table(spark, [], _LEDGER_SCHEMA).schema)
+    ledger = warehouse.ensure(LOADED_FILES, StructType.fromDDL(_LEDGER_SCHEMA))
     run = 1 + max(map(int, warehouse.partitions(LOADED_FILES)), default=0)
 
     landed = landing.list_files(spark, folder)
     if landed_before is not None:
         landed = landed.where(F.col("modified_at") < landed_before)
-    unlisted = landed.join(warehouse.read(LOADED_FILES), "file_name", "left_anti")
+    unlisted = landed.join(ledger, "file_name", "left_anti")
     pending = [name for (name,) in unlisted.select("file_name").collect()]
 
     def load(layout: Layout) -> list[tuple[str, str, int]]:

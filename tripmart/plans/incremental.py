@@ -41,9 +41,8 @@ def with_pickup_month(rows: DataFrame, time: str = "pickup_datetime") -> DataFra
 
 def read_touched(warehouse: Warehouse, table: Table, incoming: DataFrame) -> DataFrame:
     """The stored partitions that ``incoming`` has rows for. A missing table is created empty."""
-    warehouse.ensure(table, incoming.schema)
     touched = [value for (value,) in incoming.select(table.partition_by).distinct().collect()]
-    return warehouse.read(table).where(F.col(table.partition_by).isin(touched))
+    return warehouse.ensure(table, incoming.schema).where(F.col(table.partition_by).isin(touched))
 
 
 def append_missing(warehouse: Warehouse, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
@@ -99,7 +98,8 @@ def append_late_facts(
     backfilled = _additions(warehouse, BACKFILLED_TRIPS)
     seen = [warehouse.read(tables.SILVER), *backfilled, *appended]
     known = union_aligned(trips.select("trip_id") for trips in seen)
-    used_ids = union_aligned(df.select("fact_id") for df in [warehouse.read(tables.FACT), *appended])
+    numbered = [warehouse.read(tables.FACT), *appended]
+    used_ids = union_aligned(facts.select("fact_id") for facts in numbered)
     first_id = 1 + (used_ids.agg(F.max("fact_id")).first()[0] or 0)
 
     order = ("received_at", *gold.FACT_ORDER)

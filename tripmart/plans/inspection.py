@@ -126,12 +126,13 @@ def table_sizes(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
     """Per stored table, its layer and its numbers of rows, columns and filled partitions."""
 
     def measure(table: Table) -> DataFrame:
-        stored = warehouse.read(table)
-        partitions = F.size(F.collect_set(table.partition_by)) if table.partition_by else F.lit(None)
-        return stored.agg(
+        stored, column = warehouse.read(table), table.partition_by
+        counts = stored.groupBy([column] if column else []).count()
+        partitions = F.count(column) if column else F.lit(None)
+        return counts.agg(
             F.lit(table.name).alias("table_name"),
             F.lit(table.layer).alias("layer"),
-            F.count("*").alias("row_count"),
+            F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
             F.lit(len(stored.columns)).alias("column_count"),
             partitions.cast("int").alias("partitions"),
         )
@@ -139,7 +140,9 @@ def table_sizes(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
     return union_aligned(map(measure, tables))
 
 
-def drill_through(warehouse: Warehouse, year: int | None = None, zone: int | None = None) -> DataFrame:
+def drill_through(
+    warehouse: Warehouse, year: int | None = None, zone: int | None = None
+) -> DataFrame:
     """The facts of one year and pickup zone, read through the catalog as a dashboard reads them.
 
     By default these are the latest year and its busiest zone. Only that year's partition is

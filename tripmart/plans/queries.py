@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripmart.layouts import GPS_LAYOUT, ZONE_LAYOUT
 from tripmart.operators.columns import conform_columns, union_aligned
-from tripmart.plans import bronze, gold, incremental, inspection, refresh, silver, tables
+from tripmart.plans import bronze, gold, incremental, inspection, recovery, refresh, silver, tables
 from tripmart.session import run_concurrently
 from tripmart.sources.dataset import Dataset
 from tripmart.sources.landing import read_zone_file
@@ -61,10 +61,8 @@ def bronze_ingest_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     both = union_aligned(
         conform_columns(rows, layout.renames, lineage) for layout, rows in stored.items()
     )
-    places = ["pickup_longitude", "pu_location_id"]
-    return both.select(
-        *lineage, "vendor_id", *silver.TIMES, "trip_distance", *places, "payment_type", "total_amount"
-    )
+    journey = [*silver.TIMES, "trip_distance", "pickup_longitude", "pu_location_id"]
+    return both.select(*lineage, "vendor_id", *journey, "payment_type", "total_amount")
 
 
 def bronze_resumable_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +107,12 @@ def silver_trips_unified(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.build_unified(dataset.new_warehouse(), dataset.gps_trips(), dataset.zone_trips())
 
 
+def misfiled_trip_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The GPS-layout records of early 2016, read under their true columns and placed in zones."""
+    dataset = Dataset(spark, data_dir)
+    return recovery.recover_misfiled(dataset.zone_trips(), dataset.zone_outlines())
+
+
 def gold_dim_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and return the time dimension. Repeats share their minute and need no removing."""
     dataset = Dataset(spark, data_dir)

@@ -81,7 +81,8 @@ class SilverRules:
 
     def rejection_reason(self) -> Column:
         """The first requirement that a typed row does not meet; null for an accepted row."""
-        return first_label({name: ~met.eqNullSafe(True) for name, met in self.requirements().items()})
+        unmet = {name: ~met.eqNullSafe(True) for name, met in self.requirements().items()}
+        return first_label(unmet)
 
 
 DEFAULT_RULES = SilverRules()

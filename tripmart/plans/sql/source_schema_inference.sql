@@ -1,7 +1,8 @@
 -- The narrowest type that holds all values of each header field.
 -- uses: landed_files, landed_records
 WITH headings AS (
-    SELECT file_name, generate_subscripts(names, 1)::INTEGER AS field_no, unnest(names) AS column_name
+    SELECT file_name, generate_subscripts(names, 1)::INTEGER AS field_no,
+        unnest(names) AS column_name
     FROM landed_files
 ), cells AS (
     SELECT file_name, generate_subscripts(fields, 1)::INTEGER AS field_no,

@@ -4,9 +4,11 @@ SELECT 'silver_trips' AS table_name, 'silver' AS layer, count(*) AS row_count, 2
     NULL::INTEGER AS year_partitions
 FROM silver_trips
 UNION ALL
-SELECT 'gold_dim_datetime', 'gold', count(*), 15, count(DISTINCT year)::INTEGER FROM gold_dim_datetime
+SELECT 'gold_dim_datetime', 'gold', count(*), 15, count(DISTINCT year)::INTEGER
+FROM gold_dim_datetime
 UNION ALL SELECT 'gold_dim_location', 'gold', count(*), 5, NULL FROM gold_dim_location
 UNION ALL SELECT 'gold_dim_vendor', 'gold', 5, 3, NULL
 UNION ALL SELECT 'gold_dim_payment', 'gold', 6, 5, NULL
 UNION ALL
-SELECT 'gold_fact_trips', 'gold', count(*), 13, count(DISTINCT year)::INTEGER FROM gold_fact_trips
+SELECT 'gold_fact_trips', 'gold', count(*), 13, count(DISTINCT year)::INTEGER
+FROM gold_fact_trips

@@ -17,7 +17,7 @@ from tripmart.functions.values import any_of, first_label
 from tripmart.operators.columns import union_aligned
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.sources.inline import inline_table
-from tripmart.sources.scratch import checkpointed
+from tripmart.sources.scratch import checkpointed, materialize
 
 Models = Mapping[str, DataFrame]
 
@@ -27,80 +27,106 @@ class Check(ABC):
     """An expectation of one column of the table that ``model`` names."""
 
     kind: ClassVar[str]
+    # Whether each offending row is a failure, or each distinct offending value.
+    counts_rows: ClassVar[bool]
     model: str
     column: str
     _: KW_ONLY
     severity: Literal["error", "warn"] = "error"
 
     @abstractmethod
+    def offenders(self, models: Models) -> DataFrame:
+        """Each offending ``value`` with its number of ``occurrences``."""
+
     def violations(self, models: Models) -> DataFrame:
         """One row per failure; none if the check passes."""
+        return self.offenders(models)
+
+
+class RowCheck(Check):
+    """A check that can be decided from a single row."""
+
+    @abstractmethod
+    def offends(self) -> Column:
+        """True for a row that breaks the check."""
+
+    def offenders(self, models: Models) -> DataFrame:
+        return _occurrences(models[self.model].where(self.offends()), self.column)
+
+    def violations(self, models: Models) -> DataFrame:
+        rows = models[self.model].where(self.offends())
+        return rows if self.counts_rows else self.offenders(models)
 
 
 @dataclass(frozen=True)
-class NotNull(Check):
+class NotNull(RowCheck):
     """Fails once for each row in which the column is null."""
 
-    kind = "not_null"
+    kind, counts_rows = "not_null", True
 
     def offends(self) -> Column:
         return F.col(self.column).isNull()
 
-    def violations(self, models: Models) -> DataFrame:
-        return models[self.model].where(self.offends())
-
 
 @dataclass(frozen=True)
-class AcceptedValues(Check):
+class AcceptedValues(RowCheck):
     """Fails once for each distinct value outside the list. Nulls pass."""
 
-    kind = "accepted_values"
+    kind, counts_rows = "accepted_values", False
     values: tuple
 
     def offends(self) -> Column:
         return ~F.col(self.column).isin(*self.values)
 
-    def violations(self, models: Models) -> DataFrame:
-        return _occurrences(models[self.model].where(self.offends()), self.column)
+
+@dataclass(frozen=True)
+class InRange(RowCheck):
+    """Fails once for each row outside the inclusive bounds, as NaN always is. Nulls pass."""
+
+    kind, counts_rows = "in_range", True
+    low: float
+    high: float
+
+    def offends(self) -> Column:
+        return ~F.col(self.column).between(self.low, self.high)
 
 
 @dataclass(frozen=True)
 class Unique(Check):
     """Fails once for each value that occurs more than once. Nulls pass."""
 
-    kind = "unique"
+    kind, counts_rows = "unique", False
 
-    def violations(self, models: Models) -> DataFrame:
-        return _occurrences(models[self.model], self.column).where(F.col("occurrences") > 1)
+    def offenders(self, models: Models) -> DataFrame:
+        filled = models[self.model].where(F.isnotnull(self.column))
+        return _occurrences(filled, self.column).where(F.col("occurrences") > 1)
 
 
 @dataclass(frozen=True)
 class Relationship(Check):
     """Fails once for each row whose key is absent from the parent table. Nulls pass."""
 
-    kind = "relationships"
+    kind, counts_rows = "relationships", True
     parent: str
     parent_column: str
 
-    def missing_keys(self, models: Models) -> DataFrame:
-        """The absent keys with their row counts. Counting first keeps hot keys out of the join."""
+    def offenders(self, models: Models) -> DataFrame:
+        """Keys are counted before they are looked up, which keeps hot ones out of the join."""
+        filled = models[self.model].where(F.isnotnull(self.column))
         parents = models[self.parent].select(F.col(self.parent_column).alias("value"))
-        return _occurrences(models[self.model], self.column).join(parents, "value", "left_anti")
+        return _occurrences(filled, self.column).join(parents, "value", "left_anti")
 
     def violations(self, models: Models) -> DataFrame:
         rows = models[self.model]
-        keys = self.missing_keys(models).select(F.col("value").alias(self.column))
-        missing = broadcast_if_small(checkpointed(keys))
-        return rows.join(missing, self.column, "left_semi").select(rows.columns)
+        keys = self.offenders(models).select(F.col("value").alias(self.column))
+        return rows.join(materialize(keys), self.column, "left_semi").select(rows.columns)
 
 
 def _occurrences(rows: DataFrame, column: str) -> DataFrame:
-    value = F.col(column)
-    grouped = rows.where(value.isNotNull()).groupBy(value.alias("value"))
-    return grouped.agg(F.count("*").alias("occurrences"))
+    return rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("occurrences"))
 
 
-def _row_findings(rows: DataFrame, checks: Mapping[int, NotNull | AcceptedValues]) -> DataFrame:
+def _row_findings(rows: DataFrame, checks: Mapping[int, RowCheck]) -> DataFrame:
     """The findings of all checks on single rows of one table, from one scan.
 
     The filter reaches the files, so the parts of a table that its statistics clear are skipped.
@@ -124,14 +150,13 @@ def _row_findings(rows: DataFrame, checks: Mapping[int, NotNull | AcceptedValues
 def _findings(models: Models, checks: Sequence[Check]) -> DataFrame:
     """Each offending ``value`` as text and its ``occurrences``, by the ``number`` of the check."""
     found = []
-    row_checks: dict[str, dict[int, NotNull | AcceptedValues]] = {}
+    row_checks: dict[str, dict[int, RowCheck]] = {}
     for number, check in enumerate(checks):
-        if isinstance(check, NotNull | AcceptedValues):
+        if isinstance(check, RowCheck):
             row_checks.setdefault(check.model, {})[number] = check
-            continue
-        counted = check.missing_keys if isinstance(check, Relationship) else check.violations
-        labels = {"number": F.lit(number), "value": F.col("value").cast("string")}
-        found.append(counted(models).withColumns(labels))
+        else:
+            labels = {"number": F.lit(number), "value": F.col("value").cast("string")}
+            found.append(check.offenders(models).withColumns(labels))
     found += [_row_findings(models[model], each) for model, each in row_checks.items()]
     return union_aligned(found)
 
@@ -154,7 +179,7 @@ def quality_report(models: Models, checks: Sequence[Check]) -> DataFrame:
         .groupBy("number")
         .agg(F.sum("occurrences").alias("rows"), F.count("*").alias("values"))
     )
-    counts_rows = F.col("check_name").isin(NotNull.kind, Relationship.kind)
+    counts_rows = F.col("check_name").isin({check.kind for check in checks if check.counts_rows})
     failures = F.when(counts_rows, F.col("rows")).otherwise(F.col("values"))
     status = first_label(
         {"pass": F.col("failures") == 0, "warn": F.col("severity") == "warn"}, default="fail"
@@ -185,7 +210,7 @@ def orphaned_keys(models: Models, checks: Sequence[Relationship], row_id: str) -
     """For checks on integer keys of one table: each row and column whose key has no parent."""
     (model,) = {check.model for check in checks}
     missing = union_aligned(
-        check.missing_keys(models).select(
+        check.offenders(models).select(
             F.lit(number).alias("number"),
             F.col("value").cast("long").alias("missing_id"),
             F.lit(check.column).alias("column_name"),

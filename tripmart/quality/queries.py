@@ -11,7 +11,7 @@ from tripmart.layouts import GPS_LAYOUT, ZONE_LAYOUT, Layout
 from tripmart.operators.columns import union_aligned
 from tripmart.plans import gold, refresh, silver, tables
 from tripmart.plans.queries import warehouse_with_silver, warehouse_with_star_schema
-from tripmart.quality import audits, checks, profiling, suites
+from tripmart.quality import audits, checks, profiling, reconciliation, suites
 from tripmart.quality.gate import check_warehouse, run_quality_gate
 from tripmart.sources.dataset import Dataset
 
@@ -47,6 +47,33 @@ def warehouse_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_quality_gate(warehouse_with_star_schema(Dataset(spark, data_dir))).summary()
 
 
+def fact_measure_bounds_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many facts have a distance, duration or amount outside its meaningful range."""
+    facts = gold.unnumbered_facts(silver.clean_trips(Dataset(spark, data_dir).zone_trips()))
+    return checks.quality_report({tables.FACT.name: facts}, suites.MEASURE_CHECKS)
+
+
+def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, whether the stored silver, fact and time tables tell the same story."""
+    warehouse = warehouse_with_star_schema(Dataset(spark, data_dir))
+    stored = map(warehouse.read, (tables.SILVER, tables.FACT, tables.DIM_DATETIME))
+    return reconciliation.compare_layers(*stored)
+
+
+def dimension_member_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listed or used vendor, payment type and zone with the facts that refer to it."""
+    dataset = Dataset(spark, data_dir)
+    facts = gold.unnumbered_facts(silver.clean_trips(dataset.zone_trips(), itemized=False))
+    zones = gold.dim_location(dataset.zone_lookup())
+    vendors, payments = gold.dim_vendor(spark), gold.dim_payment(spark)
+    return reconciliation.member_usage(facts, vendors, payments, zones)
+
+
+def monthly_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each main raw column's distribution moved from the month before."""
+    return reconciliation.monthly_drift(Dataset(spark, data_dir).zone_trips())
+
+
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver trips that lack a required value, once for each such column."""
     trips = silver.clean_trips(Dataset(spark, data_dir).zone_trips(), itemized=False)
@@ -100,7 +127,8 @@ def _for_both_layouts(
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, greatest length and commonest value of every raw text column."""
     return _for_both_layouts(
-        Dataset(spark, data_dir), lambda raw, layout: profiling.profile_columns(raw, layout.raw_names)
+        Dataset(spark, data_dir),
+        lambda raw, layout: profiling.profile_columns(raw, layout.raw_names),
     )
 
 

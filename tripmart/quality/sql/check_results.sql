@@ -7,8 +7,10 @@ WITH checked AS (
     UNION ALL BY NAME
     SELECT 'silver_trips_unified' AS model, COLUMNS('_id$|_datetime$|_count$|_type$')::VARCHAR
     FROM silver_trips_unified
-    UNION ALL BY NAME SELECT 'gold_dim_datetime' AS model, COLUMNS(*)::VARCHAR FROM gold_dim_datetime
-    UNION ALL BY NAME SELECT 'gold_dim_location' AS model, COLUMNS(*)::VARCHAR FROM gold_dim_location
+    UNION ALL BY NAME
+    SELECT 'gold_dim_datetime' AS model, COLUMNS(*)::VARCHAR FROM gold_dim_datetime
+    UNION ALL BY NAME
+    SELECT 'gold_dim_location' AS model, COLUMNS(*)::VARCHAR FROM gold_dim_location
     UNION ALL BY NAME SELECT 'gold_dim_vendor' AS model, COLUMNS(*)::VARCHAR FROM vendor_names
     UNION ALL BY NAME SELECT 'gold_dim_payment' AS model, COLUMNS(*)::VARCHAR FROM payment_types
     UNION ALL BY NAME SELECT 'gold_fact_trips' AS model, COLUMNS(*)::VARCHAR FROM gold_fact_trips

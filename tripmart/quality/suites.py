@@ -8,8 +8,8 @@ from typing import TypeVar
 from tripmart import codes
 from tripmart.plans import tables
 from tripmart.plans.gold import FACT_COLUMNS
-from tripmart.plans.silver import TIMES, ZONES
-from tripmart.quality.checks import AcceptedValues, Check, NotNull, Relationship, Unique
+from tripmart.plans.silver import DEFAULT_RULES, TIMES, ZONES
+from tripmart.quality.checks import AcceptedValues, Check, InRange, NotNull, Relationship, Unique
 
 CheckType = TypeVar("CheckType", bound=Check)
 
@@ -76,6 +76,18 @@ FACT_CHECKS = (
     *(Relationship(_FACT, role, _ZONES, "location_id", severity="warn") for role in ZONES),
 )
 
+# Bounds that the measures are meant to keep. They only warn, and are not part of the gate.
+MEASURE_CHECKS = tuple(
+    InRange(_FACT, column, low, high, severity="warn")
+    for column, low, high in (
+        ("trip_distance", 0.01, DEFAULT_RULES.max_distance),
+        ("trip_duration_min", 0.01, 24 * 60),
+        ("tip_amount", 0, DEFAULT_RULES.max_total),
+        ("total_amount", 0, DEFAULT_RULES.max_total),
+        ("congestion_surcharge", 0, DEFAULT_RULES.max_total),
+    )
+)
+
 STAR_SCHEMA_CHECKS = (*SILVER_CHECKS, *DIMENSION_CHECKS, *FACT_CHECKS)
 ALL_CHECKS = (*STAR_SCHEMA_CHECKS, *UNIFIED_CHECKS)
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import re
+import threading
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -29,6 +30,7 @@ from tripmart.sources.filesystem import FileSystem, literal_pattern
 LAYERS = ("bronze", "silver", "gold")
 _MARKER = "_PUBLISHED"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SWAP = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -61,6 +63,18 @@ class Version(NamedTuple):
         return f"snapshot={self.snapshot}/patch={self.patch}"
 
 
+@dataclass(frozen=True)
+class _Stored:
+    """What the published folders of a table add up to."""
+
+    version: Version
+    schema: StructType
+    partition_by: str | None
+    # The folder of the last whole write, and by ``column=value`` the latest of each partition.
+    folder: str
+    partitions: dict[str, str]
+
+
 class Warehouse:
     """The tables under ``root``, known to SQL as ``<namespace_prefix><layer>.<name>``."""
 
@@ -92,33 +106,24 @@ class Warehouse:
 
     def version(self, table: Table) -> Version | None:
         """The latest published write, or None if the table has never been stored."""
-        return max(self._published(table), default=None)
+        return max(self._versions(table, published=True), default=None)
 
     def exists(self, table: Table) -> bool:
         return self.version(table) is not None
 
     def partitions(self, table: Table) -> list[str | None]:
         """The values, as text, for which the table has a partition; it may be an empty one."""
-        folders = self._partition_folders(table, self._live_versions(table))
-        return [_partition_value(name) for name in folders]
+        return [_partition_value(name) for name in self._stored(table).partitions]
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
-        base, *patches = self._live_versions(table)
-        schema = self._schema(table, base)
-        reader = self.spark.read.format(self.file_format).schema(schema)
-        partitions = self._partition_folders(table, [base, *patches])
-        if not partitions:
-            return reader.load(literal_pattern(self._folder(table, base)))
-        reader = reader.option("basePath", f"{self._home(table)}/snapshot={base.snapshot}")
-        return reader.load(list(map(literal_pattern, partitions.values()))).select(schema.names)
+        return self._scan(self._stored(table))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of the table and return the stored table."""
         version = self._next_snapshot(table)
         self._save(table, rows, self._folder(table, version))
-        self._publish(table, version, rows.schema)
-        return self.read(table)
+        return self._scan(self._publish(table, version, rows.schema))
 
     def replace_partitions(self, table: Table, rows: DataFrame, clear: Iterable[int] = ()) -> None:
         """Replace the partitions that occur in ``rows``, all at once, and leave the others.
@@ -127,8 +132,9 @@ class Warehouse:
         """
         if table.partition_by is None:
             raise ValueError(f"{table.name} is not partitioned")
-        self.ensure(table, rows.schema)
-        version = self._next_patch(table)
+        snapshot = self._ensured(table, rows.schema).version.snapshot
+        last_begun = max(each.patch for each in self._versions(table) if each.snapshot == snapshot)
+        version = Version(snapshot, last_begun + 1)
         folder = self._folder(table, version)
         self._save(table, rows, folder)
         for value in clear:
@@ -141,108 +147,110 @@ class Warehouse:
         The files are written aside and then moved in. Written in place, the unfinished output of
         a stopped job would be committed along with that of the next one.
         """
-        self.ensure(table, rows.schema)
-        live = self._live_versions(table)
-        partitions = self._partition_folders(table, live)
+        stored = self._ensured(table, rows.schema)
         with self._files.make_temporary_folder(f"{self._home(table)}/_{uuid.uuid4().hex}") as aside:
             written = f"{aside}/rows"
             self._save(table, rows, written)
-            for path in self._files.glob(written, "*/part-*" if table.partition_by else "part-*"):
+            for path in self._files.glob(written, "*=*/part-*" if table.partition_by else "part-*"):
                 partition, _, file_name = path.removeprefix(f"{written}/").rpartition("/")
-                folder = partitions.get(partition, f"{self._folder(table, live[0])}/{partition}")
+                folder = stored.partitions.get(partition, f"{stored.folder}/{partition}")
                 self._files.make_folder(folder)
                 self._files.rename(path, f"{folder}/{file_name}")
         self.register(table)
 
-    def ensure(self, table: Table, schema: StructType) -> None:
-        """Create the table empty if it is missing, or else check that it has these columns."""
-        if (version := self.version(table)) is None:
-            self._publish(table, self._next_snapshot(table), schema)
-        elif (stored := self._schema(table, version).simpleString()) != schema.simpleString():
-            raise ValueError(f"{table.name} is stored as {stored}, not {schema.simpleString()}")
+    def ensure(self, table: Table, schema: StructType) -> DataFrame:
+        """Return the table, created empty if it is missing; an existing one must fit ``schema``."""
+        return self._scan(self._ensured(table, schema))
 
     def register(self, table: Table) -> str:
-        """Point the table's catalog name at its current files and return that name.
-
-        The entry is completed under another name first, so SQL never sees a part of the table.
-        """
-        base, *patches = self._live_versions(table)
-        name = self.qualified_name(table)
-        draft = f"{name}_{uuid.uuid4().hex[:8]}"
-        partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
-        self.create_layers([table.layer])
-        self.spark.sql(
-            f"CREATE TABLE {draft} ({self._schema(table, base).toDDL()}) USING {self.file_format} "
-            f"{partitioning} LOCATION {_sql_text(self._folder(table, base))}"
-        )
-        if partitions := self._partition_folders(table, [base, *patches]):
-            additions = " ".join(
-                f"PARTITION ({table.partition_by} = {_sql_text(_partition_value(partition))}) "
-                f"LOCATION {_sql_text(path)}"
-                for partition, path in partitions.items()
-            )
-            self.spark.sql(f"ALTER TABLE {draft} ADD {additions}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
-        return name
+        """Point the table's catalog name at its current files and return that name."""
+        return self._register(table, self._stored(table))
 
     def superseded_folders(self, table: Table) -> list[str]:
         """Folders of earlier or abandoned writes, for a retention policy to remove."""
-        live = self._live_versions(table)
-        used = {path.rsplit("/", 1)[0] for path in self._partition_folders(table, live).values()}
-        used.add(self._folder(table, live[0]))
-        earlier = [version for version in self._attempted(table) if version < live[-1]]
+        stored = self._stored(table)
+        used = {stored.folder, *(path.rsplit("/", 1)[0] for path in stored.partitions.values())}
+        earlier = [version for version in self._versions(table) if version < stored.version]
         return [path for version in earlier if (path := self._folder(table, version)) not in used]
 
-    def _save(self, table: Table, rows: DataFrame, folder: str) -> None:
-        table.arrange(rows).write.save(folder, self.file_format, partitionBy=table.partition_by)
-
-    def _publish(self, table: Table, version: Version, schema: StructType) -> None:
-        marker = f"{self._folder(table, version)}/{_MARKER}"
-        self._files.write_text(marker, schema.toNullable().json())
-        self.register(table)
-
     def _home(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 
     def _folder(self, table: Table, version: Version) -> str:
         return f"{self._home(table)}/{version}"
 
-    def _schema(self, table: Table, version: Version) -> StructType:
-        marker = self._files.read_text(f"{self._folder(table, version)}/{_MARKER}")
-        return StructType.fromJson(json.loads(marker))
-
-    def _attempted(self, table: Table, suffix: str = "") -> list[Version]:
-        """Every write that was begun, oldest first."""
-        paths = self._files.glob(self._home(table), f"snapshot=*/patch=*{suffix}")
+    def _versions(self, table: Table, published: bool = False) -> list[Version]:
+        """The writes that were begun, or only those that were completed, oldest first."""
+        pattern = f"snapshot=*/patch=*/{_MARKER}" if published else "snapshot=*/patch=*"
+        paths = self._files.glob(self._home(table), pattern)
         numbers = (re.findall(r"snapshot=(\d+)/patch=(\d+)", path)[-1] for path in paths)
         return sorted(Version(int(snapshot), int(patch)) for snapshot, patch in numbers)
 
     def _next_snapshot(self, table: Table) -> Version:
-        return Version(max(self._attempted(table), default=Version(0, 0)).snapshot + 1, 0)
-
-    def _next_patch(self, table: Table) -> Version:
-        snapshot = self.version(table).snapshot
-        begun = [version for version in self._attempted(table) if version.snapshot == snapshot]
-        return Version(snapshot, begun[-1].patch + 1)
+        return Version(max(self._versions(table), default=Version(0, 0)).snapshot + 1, 0)
 
-    def _published(self, table: Table) -> list[Version]:
-        return self._attempted(table, f"/{_MARKER}")
-
-    def _live_versions(self, table: Table) -> list[Version]:
-        """The latest published snapshot followed by its published patches."""
-        published = self._published(table)
+    def _stored(self, table: Table) -> _Stored:
+        published = self._versions(table, published=True)
         if not published:
             raise LookupError(f"{table.layer}.{table.name} has not been built in {self.root}")
-        return [version for version in published if version.snapshot == published[-1].snapshot]
-
-    def _partition_folders(self, table: Table, versions: list[Version]) -> dict[str, str]:
-        """By ``column=value``, each partition's folder in the latest version that has it."""
-        return {
+        live = [self._folder(table, v) for v in published if v.snapshot == published[-1].snapshot]
+        marker = json.loads(self._files.read_text(f"{live[0]}/{_MARKER}"))
+        partitions = {
             path.rsplit("/", 1)[1]: path
-            for version in (versions if table.partition_by else ())
-            for path in self._files.glob(self._folder(table, version), f"{table.partition_by}=*")
+            for folder in (live if marker["partition_by"] else ())
+            for path in self._files.glob(folder, f"{marker['partition_by']}=*")
         }
+        schema = StructType.fromJson(marker["schema"])
+        return _Stored(published[-1], schema, marker["partition_by"], live[0], partitions)
+
+    def _ensured(self, table: Table, schema: StructType) -> _Stored:
+        if not self.exists(table):
+            return self._publish(table, self._next_snapshot(table), schema)
+        stored = self._stored(table)
+        found = (stored.schema.simpleString(), stored.partition_by)
+        if found != (wanted := (schema.simpleString(), table.partition_by)):
+            raise ValueError(f"{table.name} is stored as {found}, not as {wanted}")
+        return stored
+
+    def _scan(self, stored: _Stored) -> DataFrame:
+        reader = self.spark.read.format(self.file_format).schema(stored.schema)
+        if not stored.partitions:
+            return reader.load(literal_pattern(stored.folder))
+        paths = [literal_pattern(path) for path in stored.partitions.values()]
+        snapshot_folder = stored.folder.rsplit("/", 1)[0]
+        return reader.load(paths, basePath=snapshot_folder).select(stored.schema.names)
+
+    def _save(self, table: Table, rows: DataFrame, folder: str) -> None:
+        table.arrange(rows).write.save(folder, self.file_format, partitionBy=table.partition_by)
+
+    def _publish(self, table: Table, version: Version, schema: StructType) -> _Stored:
+        marker = {"schema": schema.toNullable().jsonValue(), "partition_by": table.partition_by}
+        self._files.write_text(f"{self._folder(table, version)}/{_MARKER}", json.dumps(marker))
+        stored = self._stored(table)
+        self._register(table, stored)
+        return stored
+
+    def _register(self, table: Table, stored: _Stored) -> str:
+        """The entry is completed under another name first, so SQL never sees part of a table."""
+        name, column = self.qualified_name(table), stored.partition_by
+        draft = f"{name}_{uuid.uuid4().hex[:8]}"
+        partitioning = f"PARTITIONED BY ({column})" if column else ""
+        self.create_layers([table.layer])
+        self.spark.sql(
+            f"CREATE TABLE {draft} ({stored.schema.toDDL()}) USING {self.file_format} "
+            f"{partitioning} LOCATION {_sql_text(stored.folder)}"
+        )
+        if stored.partitions:
+            additions = " ".join(
+                f"PARTITION ({column} = {_sql_text(_partition_value(partition))}) "
+                f"LOCATION {_sql_text(path)}"
+                for partition, path in stored.partitions.items()
+            )
+            self.spark.sql(f"ALTER TABLE {draft} ADD {additions}")
+        with _SWAP:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+        return name
 
 
 def _partition_value(folder_name: str) -> str | None:

@@ -57,9 +57,9 @@ class DailySummary:
         changed = self.summarize(seen.join(dates, "pickup_date", "left_semi"))
         changed = changed.withColumn("pickup_year", F.year("pickup_date"))
 
-        self.warehouse.ensure(self.table, changed.schema)
         years = {month.year for month in months}
-        stored = self.warehouse.read(self.table).where(F.col("pickup_year").isin(years))
+        stored = self.warehouse.ensure(self.table, changed.schema)
+        stored = stored.where(F.col("pickup_year").isin(years))
         unchanged = stored.join(dates, "pickup_date", "left_anti")
         self.warehouse.replace_partitions(self.table, changed.unionByName(unchanged))
 
@@ -87,7 +87,8 @@ def start_zone_demand_stream(
         return hours.agg(F.count("*").alias("trips"))
 
     hour = F.date_trunc("hour", "pickup_datetime").alias("window_start")
-    rows = _located_trips(deliveries, rules).select("trip_id", "pu_location_id", "pickup_date", hour)
+    rows = _located_trips(deliveries, rules)
+    rows = rows.select("trip_id", "pu_location_id", "pickup_date", hour)
     sink = DailySummary(warehouse, ZONE_DEMAND, hourly_counts)
     return table_writer(rows, warehouse, ZONE_DEMAND, interval).foreachBatch(sink).start()
 
@@ -145,5 +146,6 @@ def start_delivery_quality_stream(
     def publish(metrics: DataFrame, _batch_id: int) -> None:
         warehouse.replace(DELIVERY_QUALITY, metrics)
 
-    writer = table_writer(delivery_metrics(deliveries, rules), warehouse, DELIVERY_QUALITY, interval)
+    rows = delivery_metrics(deliveries, rules)
+    writer = table_writer(rows, warehouse, DELIVERY_QUALITY, interval)
     return writer.outputMode("complete").foreachBatch(publish).start()

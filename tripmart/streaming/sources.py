@@ -3,34 +3,40 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tripmart.layouts import ZONE_LAYOUT, Layout
 from tripmart.sources import landing
-from tripmart.sources.filesystem import literal_pattern
+from tripmart.sources.filesystem import FileSystem, literal_pattern
 from tripmart.sources.warehouse import Table, Warehouse
 
 DELIVERY_SCHEMA = ZONE_LAYOUT.raw_schema.add("file_month", "date").add("received_at", "timestamp")
 
 
+def _file_reader(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int
+) -> DataStreamReader:
+    """Spark reads a whole batch twice if a file's name looks like a glob, so those are refused."""
+    if glob_like := FileSystem(spark, folder).glob(folder, r"*[\[\]\{\}\*\?\\]*"):
+        raise ValueError(f"rename these files before streaming their folder: {glob_like}")
+    # By default, a file dated more than a week before the newest one would be skipped.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options)
+
+
 def stream_trip_files(
     spark: SparkSession, folder: str, layout: Layout, files_per_batch: int
 ) -> DataFrame:
     """The raw records of a layout's CSV files as they land, with their ``file_name``."""
-    reader = spark.readStream.schema(layout.raw_schema).options(
-        **landing.CSV_OPTIONS,
-        **landing.name_filter(layout),
-        maxFilesPerTrigger=files_per_batch,
-        # By default, a file dated more than a week before the newest one would be skipped.
-        maxFileAge="36500d",
-    )
+    reader = _file_reader(spark, folder, layout.raw_schema, files_per_batch)
+    reader = reader.options(**landing.CSV_OPTIONS, **landing.name_filter(layout))
     return reader.csv(literal_pattern(folder)).select("*", landing.scanned_file_name())
 
 
 def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """Raw zone-layout records with ``file_month`` and ``received_at``, from Parquet files."""
-    reader = spark.readStream.schema(DELIVERY_SCHEMA)
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = _file_reader(spark, folder, DELIVERY_SCHEMA, files_per_batch)
     return reader.parquet(literal_pattern(folder))
 
 
@@ -43,4 +49,6 @@ def table_writer(
     what has arrived, batch by batch, and stops.
     """
     writer = rows.writeStream.option("checkpointLocation", warehouse.stream_checkpoint(table))
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    if interval:
+        return writer.trigger(processingTime=interval)
+    return writer.trigger(availableNow=True)
