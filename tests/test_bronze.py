@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 from tests.samples import GPS_HEADER, GPS_LINE, ZONE_HEADER, ZONE_LINE, land_file
 from tests.stops import stop_before
 from tripmart.layouts import GPS_LAYOUT, ZONE_LAYOUT
@@ -34,16 +34,21 @@ def test_lines_bind_by_position(spark, inbox):
 
 def test_headers_can_be_enforced(spark, inbox):
     folder = land_file(inbox, JANUARY, GPS_HEADER, GPS_LINE)
-    rows = landing.read_csv_raw(spark, [folder], ZONE_LAYOUT.raw_schema, enforceSchema="false")
+    rows = landing.read_csv_raw(spark, [folder], ZONE_LAYOUT.raw_schema, check_headers=True)
     with pytest.raises(Exception, match="header does not conform"):
         rows.collect()
 
 
-def test_an_oversized_gzip_file_is_dealt_out(spark, inbox):
-    folder = land_file(inbox, FEBRUARY, ZONE_HEADER, *[ZONE_LINE] * 400)
-    rows = landing.read_csv_raw(spark, [folder], ZONE_LAYOUT.raw_schema, oversized_bytes=10)
-    per_task = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(per_task) == 400 and max(per_task) < 150
+def test_an_oversized_gzip_file_is_dealt_out_and_read_alike(spark, inbox):
+    odd = ["", "  ", ",", "# note", '"a,b","",\\," c "', " ñ\t", ZONE_LINE + ",,x", ZONE_HEADER]
+    land_file(inbox, "small.csv.gz", ZONE_HEADER, ZONE_LINE)
+    numbered = [f"{number**3},{ZONE_LINE}" for number in range(1000)]
+    folder = land_file(inbox, "large [1] 5%.csv.gz", ZONE_HEADER, *odd, *numbered, line_end="\r\n")
+    dealt = landing.read_csv_raw(spark, [folder], ZONE_LAYOUT.raw_schema, chunk_bytes=10)
+    per_task = [count for _, count in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1007 and max(per_task) < 350
+    plain = landing.read_csv_raw(spark, [folder], ZONE_LAYOUT.raw_schema)
+    assert_same_rows(rows_of(dealt), rows_of(plain))
 
 
 def test_types_can_be_inferred_for_a_first_look(spark, inbox):

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from tripmart.functions.values import first_label
 
 SUNDAY, SATURDAY = 1, 7
+DAY_NAMES = "Sunday Monday Tuesday Wednesday Thursday Friday Saturday".split()
+MONTH_NAMES = (
+    "January February March April May June July August September October November December"
+).split()
 RUSH_HOURS = (7, 8, 9, 17, 18, 19)
 # The parts of the day and the hour at which each one ends.
 TIMES_OF_DAY = {"madrugada": 6, "mañana": 12, "tarde": 18, "noche": 24}
@@ -50,12 +54,12 @@ def calendar_attributes(time: Column) -> dict[str, Column]:
         "year": F.year(time),
         "quarter": F.quarter(time),
         "month": F.month(time),
-        "month_name": F.date_format(time, "MMMM"),
+        "month_name": F.element_at(F.lit(MONTH_NAMES), F.month(time)),
         "day": F.dayofmonth(time),
         "hour": hour,
         "minute": F.minute(time),
         "day_of_week": F.dayofweek(time),
-        "day_name": F.date_format(time, "EEEE"),
+        "day_name": F.element_at(F.lit(DAY_NAMES), F.dayofweek(time)),
         "is_weekend": is_weekend(time),
         "is_rush_hour": is_rush_hour(hour),
         "time_of_day": time_of_day(hour),

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"^\s*[+-]?\d+\s*$"
 _FULL_TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 # White space, signs, the decimal point and all digits sort before this character; letters do not.
 _AFTER_DIGITS = ":"
@@ -17,7 +16,8 @@ _AFTER_DIGITS = ":"
 
 def read_integer(text: Column, data_type: str = "int") -> Column:
     """A sign and digits that fit ``data_type``: ``02`` is 2, while ``2.0`` is unreadable."""
-    return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+    plausible = (text < _AFTER_DIGITS) & ~text.contains(".")
+    return F.when(plausible, text.try_cast(data_type))
 
 
 def read_number(text: Column) -> Column:

@@ -37,6 +37,11 @@ class Layout:
     def table_name(self) -> str:
         return f"trips_{self.name}"
 
+    @property
+    def file_glob(self) -> str:
+        """One pattern for all periods, so that a single scan reads them."""
+        return "{" + ",".join(self.file_patterns) + "}"
+
     @property
     def raw_names(self) -> list[str]:
         return [field.raw_name for field in self.fields]

@@ -85,6 +85,15 @@ def _build(warehouse: Warehouse) -> Column:
     return F.lit(warehouse.version(tables.FACT).snapshot)
 
 
+def _first_year(trips: DataFrame) -> int | None:
+    return trips.agg(F.year(F.min("pickup_datetime"))).first()[0]
+
+
+def _since(year: int | None) -> Column:
+    """Pickups from the start of a year on, put as a comparison that file statistics can answer."""
+    return F.col("pickup_datetime") >= F.make_date(F.lit(year), F.lit(1), F.lit(1))
+
+
 def append_late_facts(
     warehouse: Warehouse, deliveries: DataFrame, rules: SilverRules = DEFAULT_RULES
 ) -> None:
@@ -97,7 +106,7 @@ def append_late_facts(
     appended = _additions(warehouse, APPENDED_FACTS)
     backfilled = _additions(warehouse, BACKFILLED_TRIPS)
     seen = [warehouse.read(tables.SILVER), *backfilled, *appended]
-    known = union_aligned(trips.select("trip_id") for trips in seen)
+    known = union_aligned(trips.select("trip_id", "pickup_datetime") for trips in seen)
     numbered = [warehouse.read(tables.FACT), *appended]
     used_ids = union_aligned(facts.select("fact_id") for facts in numbered)
     first_id = 1 + (used_ids.agg(F.max("fact_id")).first()[0] or 0)
@@ -106,6 +115,7 @@ def append_late_facts(
     accepted = accepted_rows(deliveries, rules, keep=["received_at"])
     with scratch_scope():
         delivered = materialize(one_row_per_trip(accepted, prefer=[F.asc("received_at")]))
+        known = known.where(_since(_first_year(delivered)))
         unseen = gold.unnumbered_facts(missing_from(delivered, known, ["trip_id"]), keep=order)
         entries = sequential_key(materialize(unseen), order, "fact_id", first_id).withColumns(
             {"build": _build(warehouse), "first_fact_id": F.lit(first_id).cast("long")}
@@ -133,10 +143,9 @@ def backfill_fact_years(
     """
     if any(not df.isEmpty() for df in _additions(warehouse, APPENDED_FACTS)):
         raise ValueError("facts were appended out of time order; rebuild the fact table first")
-    year = F.year("pickup_datetime")
     with scratch_scope():
         late = materialize(accepted_rows(deliveries, rules))
-        first_year = late.agg(F.min(year)).first()[0]
+        first_year = _first_year(late)
         if first_year is None:
             return None
         late = late.withColumn("build", _build(warehouse))
@@ -146,7 +155,7 @@ def backfill_fact_years(
 
         def rewrite_facts() -> None:
             kept = warehouse.read(tables.FACT).where(F.col("year") < first_year).count()
-            facts = gold.fact_trips(trips.where(year >= first_year), first_id=kept + 1)
+            facts = gold.fact_trips(trips.where(_since(first_year)), first_id=kept + 1)
             warehouse.replace_partitions(tables.FACT, facts)
 
         def add_minutes() -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tripmart.functions.csv_text import header_names
-from tripmart.functions.parsing import read_as
+from tripmart.functions.parsing import read_integer, read_number, read_time
 from tripmart.functions.values import any_of, first_label
 from tripmart.layouts import LAYOUTS, Layout
 from tripmart.operators.columns import union_aligned
@@ -18,14 +18,8 @@ from tripmart.sources import landing
 from tripmart.sources.scratch import checkpointed
 from tripmart.sources.warehouse import Table, Warehouse
 
-# The types that text may be inferred as, narrowest first, each with the types that can hold it.
-_FITS = {
-    "int": ("int", "bigint", "double"),
-    "bigint": ("bigint", "double"),
-    "double": ("double",),
-    "timestamp": ("timestamp",),
-}
-_TYPE_BITS = {name: 1 << place for place, name in enumerate(_FITS)}
+# The types that text may be inferred as, narrowest first.
+_TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
 
 
 def is_routed_to(layout: Layout, file_name: Column) -> Column:
@@ -86,11 +80,13 @@ def _possible_types(text: Column) -> Column:
 
     Times are tried before numbers because they look like one at first, which is slow to refute.
     """
-    readable = {
-        sum(_TYPE_BITS[wider] for wider in _FITS[name]): read_as(text, name).isNotNull()
-        for name in ("timestamp", "int", "bigint", "double")
-    }
-    return first_label({None: text.isNull(), **readable}, default=0)
+    as_int, as_bigint, as_double, as_time = _TYPE_BITS.values()
+    fits_int = read_integer(text, "bigint").between(-(2**31), 2**31 - 1).cast("int")
+    return F.coalesce(
+        F.when(read_time(text).isNotNull(), as_time),
+        fits_int * as_int + (as_bigint + as_double),
+        F.when(read_number(text).isNotNull(), as_double).when(text.isNotNull(), 0),
+    )
 
 
 def infer_schemas(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,9 +105,8 @@ def infer_schemas(spark: SparkSession, folder: str) -> DataFrame:
     types = (
         landing.read_csv_raw(spark, [folder], schema)
         .select("file_name", F.posexplode(F.array(*schema.names)).alias("place", "text"))
-        .select("file_name", "place", _possible_types(F.col("text")).alias("types"))
         .groupBy("file_name", "place")
-        .agg(F.bit_and("types").alias("types"))
+        .agg(F.bit_and(_possible_types(F.col("text"))).alias("types"))
     )
     fitting = {name: F.col("types").bitwiseAND(bit) != 0 for name, bit in _TYPE_BITS.items()}
     return headers.join(types, ["file_name", "place"], "left").select(

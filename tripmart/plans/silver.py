@@ -141,9 +141,13 @@ def accepted_rows(
 
 
 def one_row_per_trip(rows: DataFrame, prefer: Sequence[Column] = ()) -> DataFrame:
-    """The surviving copy of each trip: the first by ``prefer``, then the smallest."""
+    """The surviving copy of each trip: the first by ``prefer``, then the smallest.
+
+    The pickup time is part of the key already. Naming it first leaves each task's rows in time
+    order, so that scans of the stored table can skip the periods they do not need.
+    """
     tie_break = smallest_first(name for name in TIE_BREAK if name in rows.columns)
-    return deduplicate(rows, ["trip_id"], [*prefer, *tie_break])
+    return deduplicate(rows, ["pickup_datetime", "trip_id"], [*prefer, *tie_break])
 
 
 def clean_trips(

@@ -4,20 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart import codes
 from tripmart.functions.cleaning import normalize_payment, payment_spelling
 from tripmart.functions.csv_text import field_count, is_blank
-from tripmart.functions.parsing import is_unreadable
+from tripmart.functions.parsing import read_as
 from tripmart.functions.values import first_label, recode
-from tripmart.layouts import Layout
+from tripmart.layouts import Field, Layout
 from tripmart.sources import landing
 from tripmart.sources.inline import inline_table
 from tripmart.sources.scratch import materialize
 
 
+def _by_column_name(figures: DataFrame, columns: Sequence[str], counts: list[str]) -> DataFrame:
+    """Turn each ``place`` into its ``column_name``; an empty table has 0 for all ``counts``."""
+    names = inline_table(figures.sparkSession, enumerate(columns), "place int, column_name string")
+    return names.join(figures, "place", "left").drop("place").fillna(0, counts)
+
+
 def profile_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text column: nulls, exact distinct values, greatest length and the commonest value.
 
@@ -39,31 +45,33 @@ def profile_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
             commonest["count"].alias("top_count"),
         )
     )
-    names = inline_table(raw.sparkSession, enumerate(columns), "place int, column_name string")
     counts = ["row_count", "null_count", "distinct_count", "top_count"]
-    return names.join(profile, "place", "left").drop("place").fillna(0, counts)
+    return _by_column_name(profile, columns, counts)
 
 
 def typing_failures(raw: DataFrame, layout: Layout) -> DataFrame:
     """Per typed field of a layout, how many values a strict load would fail on, and the least."""
-    bad_text = {
-        f"{field.raw_name}_unreadable": F.when(
-            is_unreadable(F.col(field.raw_name), field.data_type), F.col(field.raw_name)
-        )
-        for field in layout.typed_fields
-    }
-    figures = [
-        F.struct(
-            F.lit(field.raw_name).alias("column_name"),
-            F.count(field.raw_name).alias("filled"),
-            F.count(bad).alias("unreadable"),
-            F.min(bad).alias("first_unreadable"),
-            (F.count(bad) == 0).alias("strict_ok"),
+
+    def verdict(field: Field) -> Column:
+        text = F.col(field.raw_name)
+        bad_text = F.when(read_as(text, field.data_type).isNull(), text)
+        return F.struct(text.isNotNull().alias("is_filled"), bad_text.alias("bad_text"))
+
+    verdicts = F.posexplode(F.array(*map(verdict, layout.typed_fields))).alias("place", "verdict")
+    figures = (
+        raw.select(verdicts)
+        .groupBy("place", "verdict.is_filled", "verdict.bad_text")
+        .count()
+        .groupBy("place")
+        .agg(
+            F.sum(F.when(F.col("is_filled"), F.col("count"))).alias("filled"),
+            F.sum(F.when(F.isnotnull("bad_text"), F.col("count"))).alias("unreadable"),
+            F.min("bad_text").alias("first_unreadable"),
         )
-        for field, bad in zip(layout.typed_fields, bad_text, strict=True)
-    ]
-    totals = raw.withColumns(bad_text).agg(F.array(*figures).alias("figures"))
-    return totals.select(F.inline("figures"))
+    )
+    columns = [field.raw_name for field in layout.typed_fields]
+    named = _by_column_name(figures, columns, ["filled", "unreadable"])
+    return named.withColumn("strict_ok", F.col("unreadable") == 0)
 
 
 def payment_spellings(gps_raw: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def run_concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]
 
     Returns their results in order. If any fails, the others finish and the first error is raised.
     """
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor() as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
         ]

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 import time
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.columns import conform_columns
+from tripmart.session import run_concurrently
 from tripmart.sources.filesystem import FileSystem
 from tripmart.sources.inline import inline_table
 from tripmart.sources.landing import CSV_OPTIONS, ZONE_FILE_COLUMNS
@@ -38,9 +40,9 @@ def restore_landing_folder(files: DataFrame, lines: DataFrame) -> str:
             raise ValueError(f"{name!r} is not the name of a file")
         by_codec.setdefault("gzip" if name.endswith(".gz") else "none", []).append((name, number))
 
-    for codec, numbered in by_codec.items():
+    def write_files(codec: str, numbered: list[tuple[str, int]]) -> None:
         parts = f"{workspace}/{codec}"
-        tasks = min(len(numbered), 4 * spark.sparkContext.defaultParallelism)
+        tasks = min(len(numbered), 2 * spark.sparkContext.defaultParallelism)
         (
             content.join(inline_table(spark, numbered, "file_name string, file int"), "file_name")
             .repartition(tasks, "file")
@@ -54,6 +56,8 @@ def restore_landing_folder(files: DataFrame, lines: DataFrame) -> str:
             name, modified = listing[int(re.findall(r"/file=(\d+)/", part)[-1])]
             file_system.rename(part, f"{folder}/{name}")
             file_system.set_modified(f"{folder}/{name}", modified)
+
+    run_concurrently(spark, *(partial(write_files, *each) for each in by_codec.items()))
     return folder
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.session import use_wall_clock_time
 from tripmart.sources import archive
-from tripmart.sources.filesystem import FileSystem, literal_pattern
+from tripmart.sources.filesystem import literal_pattern, scanned_bytes
 from tripmart.sources.scratch import new_folder
 from tripmart.sources.warehouse import Warehouse
 
@@ -22,22 +22,26 @@ class Dataset:
         self.spark = use_wall_clock_time(spark)
         self.folder = str(folder).rstrip("/")
 
-    def table(self, name: str) -> DataFrame:
-        rows = self.spark.read.parquet(literal_pattern(self._path(name)))
-        zoneless = [column for column, kind in rows.dtypes if kind == "timestamp_ntz"]
-        return rows.withColumns({column: F.col(column).cast("timestamp") for column in zoneless})
+    def table(self, name: str, spread_by: str | None = None) -> DataFrame:
+        """A table, dealt out by ``spread_by`` only if it is too small to occupy all cores."""
+        scan = self.spark.read.parquet(literal_pattern(f"{self.folder}/{name}.parquet"))
+        zoneless = [column for column, kind in scan.dtypes if kind == "timestamp_ntz"]
+        rows = scan.withColumns({column: F.col(column).cast("timestamp") for column in zoneless})
+        if spread_by and scanned_bytes(scan) in _POORLY_SPLIT_BYTES:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, spread_by)
+        return rows
 
     def zone_trips(self) -> DataFrame:
         """Raw zone-layout records with the ``file_month`` and ``received_at`` of their delivery."""
-        return self._ready_to_parse("zone_trips", "tpep_pickup_datetime")
+        return self.table("zone_trips", spread_by="tpep_pickup_datetime")
 
     def late_zone_trips(self) -> DataFrame:
         """Follow-up deliveries with missed, repeated and corrected zone-layout records."""
-        return self._ready_to_parse("late_zone_trips", "tpep_pickup_datetime")
+        return self.table("late_zone_trips", spread_by="tpep_pickup_datetime")
 
     def gps_trips(self) -> DataFrame:
         """Raw GPS-layout records with the ``file_month`` and ``received_at`` of their delivery."""
-        return self._ready_to_parse("gps_trips", "pickup_datetime")
+        return self.table("gps_trips", spread_by="pickup_datetime")
 
     def zone_lookup(self) -> DataFrame:
         return self.table("zone_lookup")
@@ -57,13 +61,3 @@ class Dataset:
     def new_warehouse(self) -> Warehouse:
         """An empty warehouse in scratch space, which lasts as long as the session."""
         return Warehouse(self.spark, new_folder(self.spark, "warehouse"))
-
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
-
-    def _ready_to_parse(self, name: str, spread_by: str) -> DataFrame:
-        """A table, dealt out to all cores if it is too small for its scan to occupy them."""
-        rows, path = self.table(name), self._path(name)
-        if FileSystem(self.spark, path).size(path) in _POORLY_SPLIT_BYTES:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, spread_by)
-        return rows

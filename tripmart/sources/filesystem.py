@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def literal_pattern(path: str) -> str:
@@ -12,6 +12,11 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def scanned_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a plain scan, from the listing that Spark has already made."""
+    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 class FileSystem:
     """The Hadoop file system that holds ``anchor``: a local disk, HDFS or an object store.
 
@@ -32,10 +37,6 @@ class FileSystem:
         matches = self._fs.globStatus(self._path(f"{literal_pattern(folder)}/{pattern}"))
         return [matches[index].getPath().toString() for index in range(len(matches or ()))]
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
-
     def make_folder(self, path: str) -> None:
         if not self._fs.mkdirs(self._path(path)):
             raise OSError(f"cannot create {path}")

@@ -6,6 +6,7 @@ and the file ending selects the compression.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,9 +15,8 @@ from pyspark.sql.types import StructType
 
 from tripmart.functions.csv_text import is_blank
 from tripmart.layouts import Layout
-from tripmart.operators.columns import conform_columns
-from tripmart.session import shuffle_partitions
-from tripmart.sources.filesystem import literal_pattern
+from tripmart.operators.columns import conform_columns, union_aligned
+from tripmart.sources.filesystem import literal_pattern, scanned_bytes
 from tripmart.sources.scratch import materialize
 
 # A quote is escaped by doubling it, which leaves the backslash an ordinary character.
@@ -28,7 +28,8 @@ ZONE_FILE_COLUMNS = {
     "Zone": "zone_name",
     "service_zone": "service_zone",
 }
-OVERSIZED_GZIP_BYTES = 1 << 30
+# The least part of a gzip file that is worth a task of its own.
+GZIP_CHUNK_BYTES = 2 << 20
 
 
 def scanned_file_name() -> Column:
@@ -38,11 +39,6 @@ def scanned_file_name() -> Column:
     return F.when(name.contains("%"), decoded).otherwise(name).alias("file_name")
 
 
-def name_filter(layout: Layout) -> dict[str, str]:
-    """The reader option that selects all periods of a layout by file name, in a single scan."""
-    return {"pathGlobFilter": "{" + ",".join(layout.file_patterns) + "}"}
-
-
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``modified_at`` and ``stored_bytes`` of every file; none is opened."""
     files = spark.read.format("binaryFile").load(literal_pattern(folder))
@@ -53,29 +49,50 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _parse_in_parallel(spark: SparkSession, path: str, schema: StructType, tasks: int) -> DataFrame:
+    """The records of one gzip file, which one task only unpacks for many others to parse."""
+    line, position = F.col("value"), F.col("position")
+    lines = spark.read.text(literal_pattern(path)).select(
+        line, scanned_file_name(), F.monotonically_increasing_id().alias("position")
+    )
+    dealt = lines.where((position > 0) & ~is_blank(line)).repartition(tasks, position)
+    parsed = dealt.withColumn("record", F.from_csv(line, schema.toDDL(), CSV_OPTIONS))
+    return parsed.select("record.*", "file_name")
+
+
 def read_csv_raw(
     spark: SparkSession,
     paths: Sequence[str],
     schema: StructType,
-    oversized_bytes: int = OVERSIZED_GZIP_BYTES,
-    **options: str,
+    name_glob: str = "*",
+    check_headers: bool = False,
+    chunk_bytes: int = GZIP_CHUNK_BYTES,
 ) -> DataFrame:
     """The records of CSV files, bound to ``schema`` by position, with their ``file_name``.
 
     Headers and blank lines are skipped, short lines are padded with nulls and long ones are cut.
-    One task has to unpack a gzip file from end to end, so the rows of an oversized one are dealt
-    out to all tasks for whatever follows. Rows of other files are not shuffled.
+    With ``check_headers``, a header that differs from the schema fails the job.
+
+    A gzip file cannot be split, but unpacking is only a tenth of the work. So if a file holds
+    over twice a core's share of the scan, and headers need no checking, its lines are dealt out
+    to be parsed. There are fewer such files than cores, and no other rows are shuffled.
     """
-    reader = spark.read.schema(schema).options(**CSV_OPTIONS, **options)
-    scan = reader.format("csv").load([literal_pattern(path) for path in paths])
+    patterns = [literal_pattern(path) for path in paths]
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS, enforceSchema=not check_headers)
+    scan = reader.load(patterns, "csv", pathGlobFilter=name_glob)
+    total = scanned_bytes(scan)
+    share = max(chunk_bytes, total // spark.sparkContext.defaultParallelism)
+    if check_headers or total <= 2 * share:
+        return scan.select("*", scanned_file_name())
+
     is_gzip = F.col("_metadata.file_name").endswith(".gz")
-    oversized = is_gzip & (F.col("_metadata.file_size") > oversized_bytes)
-    ordinary, dealt = (
-        scan.where(files).select("*", scanned_file_name()) for files in (~oversized, oversized)
-    )
-    # A row's position in its scan task is the same on every attempt, so a retry deals alike.
-    position = F.monotonically_increasing_id()
-    return ordinary.union(dealt.repartition(shuffle_partitions(spark), position))
+    is_oversized = is_gzip & (F.col("_metadata.file_size") > 2 * share)
+    listing = spark.read.load(patterns, "binaryFile", pathGlobFilter=name_glob)
+    dealt = [
+        _parse_in_parallel(spark, path, schema, tasks=math.ceil(size / share))
+        for path, size in listing.where(is_oversized).select("path", "length").collect()
+    ]
+    return union_aligned([scan.where(~is_oversized).select("*", scanned_file_name()), *dealt])
 
 
 def read_trip_files(
@@ -83,7 +100,7 @@ def read_trip_files(
 ) -> DataFrame:
     """Raw records under a layout: of the named files, or else of those its patterns select."""
     if names is None:
-        return read_csv_raw(spark, [folder], layout.raw_schema, **name_filter(layout))
+        return read_csv_raw(spark, [folder], layout.raw_schema, layout.file_glob)
     return read_csv_raw(spark, [f"{folder}/{name}" for name in names], layout.raw_schema)
 
 
@@ -118,17 +135,19 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def summarize_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per file, its ``header_line``, uncompressed ``text_bytes`` and ``record_count``."""
     line = F.col("line_text")
-    # A block is read in order by one task, which therefore meets its first line first.
+    # Spark sorts all rows for a text-valued aggregate, unless a collecting one stands beside it.
+    # The block is therefore taken from a set of one, and the lines are aggregated by hashing.
     blocks = (
         read_lines(spark, folder)
         .groupBy("file_name", "block")
         .agg(
+            F.collect_set("block")[0].alias("start"),
             F.min_by(line, "position").alias("first_line"),
             F.sum("line_bytes").alias("text_bytes"),
             F.count_if(~is_blank(line)).alias("filled_lines"),
         )
     )
-    header = F.min_by("first_line", "block")
+    header = F.min_by("first_line", "start")
     return blocks.groupBy("file_name").agg(
         header.alias("header_line"),
         F.sum("text_bytes").alias("text_bytes"),

@@ -30,7 +30,7 @@ def stream_trip_files(
 ) -> DataFrame:
     """The raw records of a layout's CSV files as they land, with their ``file_name``."""
     reader = _file_reader(spark, folder, layout.raw_schema, files_per_batch)
-    reader = reader.options(**landing.CSV_OPTIONS, **landing.name_filter(layout))
+    reader = reader.options(**landing.CSV_OPTIONS, pathGlobFilter=layout.file_glob)
     return reader.csv(literal_pattern(folder)).select("*", landing.scanned_file_name())
 
 
