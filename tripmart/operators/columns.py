@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Iterable, Mapping, Sequence
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +12,20 @@ from tripmart.functions.parsing import is_unreadable, read_as
 
 
 def conform_columns(
-    df: DataFrame, renames: Mapping[str, str], keep: Iterable[str] = ()
+    df: DataFrame, renames: Mapping[str, str], keep: Sequence[str] = ()
 ) -> DataFrame:
     """Select the listed columns under their new names, then those in ``keep``."""
-    return df.select(*(F.col(old).alias(new) for old, new in renames.items()), *keep)
+    return df.select(*renames, *keep).toDF(*renames.values(), *keep)
+
+
+@cache
+def _read_column(name: str, data_type: str) -> Column:
+    return read_as(F.col(name), data_type)
 
 
 def cast_lenient(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Read text columns as the given types; unreadable text becomes null."""
-    return df.withColumns({name: read_as(F.col(name), kind) for name, kind in types.items()})
+    return df.withColumns({name: _read_column(name, kind) for name, kind in types.items()})
 
 
 def require_readable(df: DataFrame, types: Mapping[str, str]) -> DataFrame:

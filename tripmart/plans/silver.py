@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,7 +66,7 @@ class SilverRules:
 
     def trip_id(self) -> Column:
         """The key of a typed row."""
-        return hash_key(map(F.col, SILVER_KEY_FIELDS), self.key_separator)
+        return _key(SILVER_KEY_FIELDS, self.key_separator)
 
     def limits(self) -> dict[str, Column]:
         """The bounds on distance and total, by the name of their violation."""
@@ -112,18 +113,34 @@ def type_rows(
     return cast_lenient(rows, layout.types)
 
 
+# Every job starts from these expressions, which take thousands of calls into the JVM to build.
+# They are immutable, so each is built once.
+
+
+@cache
+def _acceptance(rules: SilverRules) -> Column:
+    return all_of(rules.requirements().values())
+
+
+@cache
+def _key(fields: tuple[str, ...], separator: str = "") -> Column:
+    return hash_key(map(F.col, fields), separator)
+
+
+@cache
+def _cleaned_measures() -> Mapping[str, Column]:
+    never_negative = (*METERED_CHARGES, "total_amount")
+    return {
+        "trip_duration_min": duration_minutes(*map(F.col, TIMES)),
+        "passenger_count": cleaning.clean_passenger_count(F.col("passenger_count")),
+        "trip_distance": cleaning.null_unless_positive(F.col("trip_distance")),
+        **{name: cleaning.null_if_negative(F.col(name)) for name in never_negative},
+    }
+
+
 def _key_and_clean(typed: DataFrame, trip_id: Column) -> DataFrame:
     """Add the key and duration and clean the measures. The key sees the values before cleaning."""
-    never_negative = (*METERED_CHARGES, "total_amount")
-    return typed.withColumns(
-        {
-            "trip_id": trip_id,
-            "trip_duration_min": duration_minutes(*map(F.col, TIMES)),
-            "passenger_count": cleaning.clean_passenger_count(F.col("passenger_count")),
-            "trip_distance": cleaning.null_unless_positive(F.col("trip_distance")),
-            **{name: cleaning.null_if_negative(F.col(name)) for name in never_negative},
-        }
-    )
+    return typed.withColumns({"trip_id": trip_id, **_cleaned_measures()})
 
 
 def accepted_rows(
@@ -134,7 +151,7 @@ def accepted_rows(
     This works row by row, so it applies to a stream as well as to a table.
     """
     typed = type_rows(raw, ZONE_LAYOUT, TIMES if rules.strict else (), keep)
-    accepted = where_computed(typed, all_of(rules.requirements().values()))
+    accepted = where_computed(typed, _acceptance(rules))
     cleaned = _key_and_clean(accepted, rules.trip_id())
     unknown = {"vendor_id": codes.UNKNOWN_VENDOR, "payment_type": codes.UNKNOWN_PAYMENT}
     return fill_nulls(cleaned, unknown).select(*SILVER_COLUMNS, *keep)
@@ -175,7 +192,7 @@ def unified_rows(
     if "payment_type" not in layout.types:
         payment = cleaning.normalize_payment(F.col("payment_type"), payment_words)
         rows = rows.withColumn("payment_type", payment)
-    rows = _key_and_clean(rows, hash_key(map(F.col, UNIFIED_KEY_FIELDS)))
+    rows = _key_and_clean(rows, _key(UNIFIED_KEY_FIELDS))
     return rows.withColumn("schema_version", F.lit(layout.schema_version)).drop("vendor_text")
 
 
