@@ -21,6 +21,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.buffer.pageSize": "1m",
     }
     session = build_session("tripmart-tests", "local[4]", settings)
     session.sparkContext.setLogLevel("FATAL")

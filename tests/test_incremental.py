@@ -89,3 +89,16 @@ def test_backfills_add_up_to_a_rebuild_and_spare_earlier_years(spark, warehouse)
     assert sorted(rows_of(facts)) == sorted(rows_of(rebuilt))
     assert files & set(facts.inputFiles()) == {path for path in files if "year=2016" in path}
     assert_minutes_match_facts(warehouse)
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 100], ids=["shuffled", "broadcast"])
+def test_a_rebuild_reports_added_and_changed_trips_only(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(incremental, "MAX_BROADCAST_ROWS", broadcast_limit)
+    regular = silver.accepted_rows(zone_frame(spark, *REGULAR * 3))
+    smaller = REGULAR[1] | {"tip_amount": None, "passenger_count": "1"}
+    late = zone_frame(spark, REGULAR[0], smaller, REGULAR[2] | {"tip_amount": "9"}, zone_record())
+    changes = incremental.rebuild_changes(regular, late).drop("trip_id", "pickup_datetime")
+    assert sorted(rows_of(changes)) == [
+        ("added", None, None, 2.0),
+        ("changed", "passenger_count,tip_amount", 2.0, None),
+    ]

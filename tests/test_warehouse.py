@@ -86,6 +86,16 @@ def test_tables_are_found_again_without_the_catalog(spark, tmp_path, rows):
     assert stored(reopened, YEARLY) == [(2018, "kept")]
 
 
+def test_a_managed_table_of_the_same_name_keeps_its_rows(spark, tmp_path, rows):
+    warehouse = Warehouse(spark, str(tmp_path / "new"), namespace_prefix="taken_")
+    spark.sql(f"CREATE SCHEMA taken_silver LOCATION '{tmp_path}/old'")
+    rows((2018, "theirs")).write.saveAsTable("taken_silver.plain")
+    warehouse.replace(PLAIN, rows((2019, "ours")))
+    assert stored(warehouse, PLAIN) == [(2019, "ours")]
+    (aside,) = spark.catalog.listTables("taken_silver", "plain_replaced_*")
+    assert rows_of(spark.table(f"taken_silver.{aside.name}")) == [(2018, "theirs")]
+
+
 def test_mistakes_are_named(warehouse, rows):
     with pytest.raises(LookupError, match="gold.yearly has not been built"):
         warehouse.read(YEARLY)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.columns import union_aligned
-from tripmart.operators.joins import missing_from
+from tripmart.operators.joins import MAX_BROADCAST_ROWS, missing_from
 from tripmart.operators.merge import changed_rows, upsert
 from tripmart.operators.numbering import sequential_key
 from tripmart.plans import gold, tables
@@ -174,7 +174,13 @@ def rebuild_changes(
     delivered again can change, so all others are dropped before anything is compared.
     """
     late = materialize(one_row_per_trip(accepted_rows(deliveries, rules)))
-    old = materialize(one_row_per_trip(trips.join(late.select("trip_id"), "trip_id", "left_semi")))
+    late_ids = late.select("trip_id")
+    if late.count() <= MAX_BROADCAST_ROWS:
+        old = one_row_per_trip(trips.join(F.broadcast(late_ids), "trip_id"))
+    else:
+        # A shuffle join would send all copies of a trip to one task, so they are reduced first.
+        old = one_row_per_trip(trips).join(late_ids, "trip_id")
+    old = materialize(old)
     new = one_row_per_trip(old.unionByName(late))
     return changed_rows(old, new, ["trip_id"]).select(
         "trip_id",

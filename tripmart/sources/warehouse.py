@@ -248,10 +248,18 @@ class Warehouse:
             )
             self.spark.sql(f"ALTER TABLE {draft} ADD {additions}")
         with _SWAP:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self._free_name(name)
             self.spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
         return name
 
+    def _free_name(self, name: str) -> None:
+        """Dropping a managed table would delete its files, so such a one is renamed instead."""
+        catalog = self.spark.catalog
+        if catalog.tableExists(name) and catalog.getTable(name).tableType == "MANAGED":
+            self.spark.sql(f"ALTER TABLE {name} RENAME TO {name}_replaced_{uuid.uuid4().hex[:8]}")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
 
 def _partition_value(folder_name: str) -> str | None:
     value = unquote(folder_name.split("=", 1)[1])
