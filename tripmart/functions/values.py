@@ -65,6 +65,11 @@ def hundredths(number: Column) -> Column:
 
 
 def exact_sum(column: str, window: WindowSpec | None = None) -> Column:
-    """Sum values of two decimal places as whole hundredths, so that row order cannot matter."""
-    total = F.sum(F.rint(F.col(column) * 100))
-    return (total if window is None else total.over(window)) / 100
+    """Sum finite values as whole hundredths plus what is left of them, which as a rule is nothing.
+
+    Whole numbers add up exactly, so amounts of money give the same sum in any row order.
+    """
+    whole = F.rint(F.col(column) * 100)
+    sums = (F.sum(whole), F.sum(F.col(column) - whole / 100))
+    wholes, rest = sums if window is None else (total.over(window) for total in sums)
+    return wholes / 100 + rest

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_PERIODS_PER_STRETCH = 1000
+
 
 def daily_peak_overlap(intervals: DataFrame, start: str, end: str) -> DataFrame:
     """Per ``date`` with an open interval: the ``peak`` open at once, ``peak_at`` and ``touching``.
@@ -70,16 +72,27 @@ def minute_gaps(events: DataFrame, time: str, min_minutes: int) -> DataFrame:
     """The runs of at least ``min_minutes`` whole minutes without an event, between two events.
 
     Returns ``gap_start``, the first empty minute, ``gap_end``, the next minute with an event, and
-    ``missing_minutes``. Such a gap cannot lie within a period of that length, so the first and
-    last minute of each period are all that has to be sorted.
+    ``missing_minutes``. Such a gap cannot lie within a period of that length, so only the first
+    and last minute of each period count. Gaps are sought between the periods of each stretch of
+    time, and then between the stretches.
     """
     minute = F.floor(F.unix_seconds(time) / 60)
-    periods = events.groupBy(F.floor(minute / min_minutes)).agg(
-        F.min(minute).alias("first"), F.max(minute).alias("last")
+    periods = (
+        events.groupBy(F.floor(minute / min_minutes).alias("period"))
+        .agg(F.min(minute).alias("first"), F.max(minute).alias("last"))
+        .withColumn("stretch", F.floor(F.col("period") / _PERIODS_PER_STRETCH))
+    )
+    stretches = periods.groupBy("stretch").agg(
+        F.min("first").alias("first"), F.max("last").alias("last")
     )
-    first_empty = F.lag("last").over(Window.orderBy("first")) + 1
+
+    def between(spans: DataFrame, *within: str) -> DataFrame:
+        first_empty = F.lag("last").over(Window.partitionBy(*within).orderBy("first")) + 1
+        return spans.select(first_empty.alias("first_empty"), "first")
+
     return (
-        periods.withColumn("first_empty", first_empty)
+        between(periods, "stretch")
+        .union(between(stretches))
         .select(
             F.timestamp_seconds(F.col("first_empty") * 60).alias("gap_start"),
             F.timestamp_seconds(F.col("first") * 60).alias("gap_end"),

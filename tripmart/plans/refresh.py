@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.values import exact_sum
 from tripmart.operators.columns import union_aligned
 from tripmart.plans import bronze, gold, inspection, tables
 from tripmart.plans.silver import DEFAULT_RULES, SilverRules, clean_trips, unified_trips
@@ -91,7 +92,7 @@ def refresh_report(warehouse: Warehouse, gate: GateResult) -> DataFrame:
     revenue = union_aligned(
         warehouse.read(table).agg(
             F.lit(table.name).alias("table_name"),
-            F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("revenue"),
+            F.coalesce(exact_sum("total_amount"), F.lit(0.0)).alias("revenue"),
         )
         for table in (tables.SILVER, tables.FACT)
     )

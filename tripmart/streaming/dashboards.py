@@ -11,11 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmart import codes
 from tripmart.analytics.star import with_pickup_area
-from tripmart.functions.values import any_of
+from tripmart.functions.values import any_of, exact_sum
 from tripmart.layouts import ZONE_LAYOUT
 from tripmart.plans.incremental import append_missing, with_pickup_month
 from tripmart.plans.silver import DEFAULT_RULES, ZONES, SilverRules, accepted_rows, type_rows
 from tripmart.quality.suites import PAYMENT_IDS, VENDOR_IDS
+from tripmart.session import using_shuffle_partitions
 from tripmart.sources.inline import inline_table
 from tripmart.sources.scratch import materialize, scratch_scope
 from tripmart.sources.warehouse import Table, Warehouse
@@ -26,6 +27,8 @@ REGION_REVENUE = Table("gold", "region_daily_revenue", "pickup_year", gather=Tru
 DELIVERY_QUALITY = Table("gold", "delivery_quality", gather=True)
 # A delivery raises an alert when more than one record in this many is unusable.
 ALERT_ONE_IN = 10
+# Every batch commits a state store per shuffle partition; a row per delivery needs only a few.
+STATE_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
@@ -104,10 +107,10 @@ def start_region_revenue_stream(
 
     def daily_revenue(trips: DataFrame) -> DataFrame:
         by_zone = trips.groupBy("pickup_date", "pu_location_id").agg(
-            F.count("*").alias("trips"), F.sum("total_amount").alias("revenue")
+            F.count("*").alias("trips"), exact_sum("total_amount").alias("revenue")
         )
         regions = with_pickup_area(by_zone, zones).groupBy("pickup_date", "region_group")
-        return regions.agg(*(F.sum(name).alias(name) for name in ("trips", "revenue")))
+        return regions.agg(F.sum("trips").alias("trips"), exact_sum("revenue").alias("revenue"))
 
     rows = _located_trips(deliveries, rules)
     rows = rows.select("trip_id", "pu_location_id", "pickup_date", "total_amount")
@@ -148,4 +151,5 @@ def start_delivery_quality_stream(
 
     rows = delivery_metrics(deliveries, rules)
     writer = table_writer(rows, warehouse, DELIVERY_QUALITY, interval)
-    return writer.outputMode("complete").foreachBatch(publish).start()
+    with using_shuffle_partitions(rows.sparkSession, STATE_PARTITIONS):
+        return writer.outputMode("complete").foreachBatch(publish).start()
