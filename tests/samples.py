@@ -153,7 +153,7 @@ def _awkward_zone_records() -> list[dict]:
 def _awkward_files() -> dict[str, list[str]]:
     quoted = ZONE_LINE.replace(",N,", ',"N, or so",').replace(",2.00,", ',"",')
     return {
-        "yellow_tripdata_2019-03 (100% copy)+1.csv.gz": [
+        "yellow_tripdata_2019-03 [100% copy]+1.csv.gz": [
             ZONE_HEADER.upper().replace(",", " , "),
             "",
             ZONE_LINE,

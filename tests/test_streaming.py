@@ -45,10 +45,13 @@ def test_bronze_takes_each_file_once_however_old(spark, warehouse, inbox):
     assert spark.table(warehouse.qualified_name(table)).count() == 3
 
 
-def test_names_that_spark_would_read_twice_are_refused(warehouse, inbox):
-    folder = land_file(inbox, "yellow_tripdata_2019-01[1].csv.gz", ZONE_HEADER)
-    with pytest.raises(ValueError, match="rename these files"):
-        ingest.start_bronze_stream(warehouse, folder)
+def test_a_name_that_looks_like_a_glob_doubles_nothing(warehouse, inbox):
+    names = ["yellow_tripdata_2019-01.csv.gz", "yellow_tripdata_2019-01[1].csv.gz"]
+    for name in names:
+        land_file(inbox, name, ZONE_HEADER, ZONE_LINE)
+    ingest.start_bronze_stream(warehouse, str(inbox)).awaitTermination()
+    stored = warehouse.read(ingest.live_bronze_table(ZONE_LAYOUT))
+    assert sorted(row.file_name for row in stored.collect()) == names
 
 
 def test_silver_recognises_repeats_across_restarts(warehouse, inbox, run):

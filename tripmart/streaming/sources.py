@@ -1,4 +1,4 @@
-"""Folders read as streams, and how often a stream looks for new files."""
+"""Folders read as streams, subfolders included, and how often a stream looks for new files."""
 
 from __future__ import annotations
 
@@ -8,36 +8,34 @@ from pyspark.sql.types import StructType
 
 from tripmart.layouts import ZONE_LAYOUT, Layout
 from tripmart.sources import landing
-from tripmart.sources.filesystem import FileSystem, literal_pattern
+from tripmart.sources.filesystem import literal_pattern
 from tripmart.sources.warehouse import Table, Warehouse
 
 DELIVERY_SCHEMA = ZONE_LAYOUT.raw_schema.add("file_month", "date").add("received_at", "timestamp")
 
 
-def _file_reader(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int
-) -> DataStreamReader:
-    """Spark reads a whole batch twice if a file's name looks like a glob, so those are refused."""
-    if glob_like := FileSystem(spark, folder).glob(folder, r"*[\[\]\{\}\*\?\\]*"):
-        raise ValueError(f"rename these files before streaming their folder: {glob_like}")
-    # By default, a file dated more than a week before the newest one would be skipped.
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    return spark.readStream.schema(schema).options(**options)
+def _file_reader(spark: SparkSession, schema: StructType, files_per_batch: int) -> DataStreamReader:
+    return spark.readStream.schema(schema).options(
+        maxFilesPerTrigger=files_per_batch,
+        # By default, a file dated more than a week before the newest one would be skipped.
+        maxFileAge="36500d",
+        # Without this, one name that looks like a glob makes Spark read its whole batch twice.
+        recursiveFileLookup=True,
+    )
 
 
 def stream_trip_files(
     spark: SparkSession, folder: str, layout: Layout, files_per_batch: int
 ) -> DataFrame:
     """The raw records of a layout's CSV files as they land, with their ``file_name``."""
-    reader = _file_reader(spark, folder, layout.raw_schema, files_per_batch)
+    reader = _file_reader(spark, layout.raw_schema, files_per_batch)
     reader = reader.options(**landing.CSV_OPTIONS, pathGlobFilter=layout.file_glob)
     return reader.csv(literal_pattern(folder)).select("*", landing.scanned_file_name())
 
 
 def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """Raw zone-layout records with ``file_month`` and ``received_at``, from Parquet files."""
-    reader = _file_reader(spark, folder, DELIVERY_SCHEMA, files_per_batch)
-    return reader.parquet(literal_pattern(folder))
+    return _file_reader(spark, DELIVERY_SCHEMA, files_per_batch).parquet(literal_pattern(folder))
 
 
 def table_writer(
