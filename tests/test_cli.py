@@ -37,6 +37,8 @@ def test_the_steps_can_be_run_one_by_one(spark, paths, tmp_path):
     for mode in ("append", "upsert"):
         assert main(["late", mode, "--deliveries", str(late), *paths["warehouse"]]) == 0
     assert main(["stream", "region-revenue", "--source", str(late), *paths["warehouse"]]) == 0
+    assert main(["report", "monthly_kpi_growth", *paths["warehouse"]]) == 0
+    assert spark.table("gold.monthly_kpi_growth").count() == 2
     assert main(["check", *paths["warehouse"]]) == 0
     names = ("silver.silver_trips_unified", "silver.silver_trips_current", "gold.gold_fact_trips")
     assert [spark.table(name).count() for name in names] == [2, 2, 2]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from datetime import date, datetime
 from itertools import pairwise
 from urllib.parse import urlparse
@@ -10,9 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import rows_of
+from tests.comparison import assert_matches_sql, rows_of
 from tests.samples import zone_frame, zone_record
+from tripmart.analytics.reports import REPORTS, publish_report
 from tripmart.analytics.star import star_join
+from tripmart.crosscheck import crosscheck_sql
 from tripmart.plans import gold, inspection, refresh, silver, tables
 from tripmart.quality.reconciliation import compare_layers
 from tripmart.sources.dataset import Dataset
@@ -97,3 +100,26 @@ def test_reconciliation_finds_the_damaged_years(built):
     damaged = facts.where("fact_id <> 2").withColumn("total_amount", facts.total_amount + surcharge)
     report = compare_layers(trips, damaged, minutes)
     assert sorted(row.year for row in report.where(~F.col("consistent")).collect()) == [2016, 2019]
+
+
+@pytest.mark.parametrize("name", ["tip_rate_by_borough_month", "pickup_coverage_gaps"])
+def test_reports_are_published_from_the_stored_tables(spark, built, duck, name):
+    publish_report(built, name)
+    assert_matches_sql(spark.table(f"built_gold.{name}"), duck, crosscheck_sql(name))
+
+
+def test_every_report_is_given_the_tables_it_takes():
+    accepted = {
+        "facts": [tables.FACT],
+        "minutes": [tables.DIM_DATETIME],
+        "pickups": [tables.DIM_DATETIME],
+        "zones": [tables.DIM_LOCATION],
+        "vendors": [tables.DIM_VENDOR],
+        "payments": [tables.DIM_PAYMENT],
+        "rows": [tables.FACT],
+        "trips": [tables.SILVER, tables.UNIFIED],
+        "unified": [tables.UNIFIED],
+    }
+    for report, *inputs in REPORTS.values():
+        arguments = inspect.signature(report).bind(*inputs).arguments
+        assert all(table in accepted[name] for name, table in arguments.items())

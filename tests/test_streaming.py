@@ -12,7 +12,9 @@ from tests.samples import ZONE_HEADER, ZONE_LINE, frame, land_file, write_delive
 from tests.stops import stop_before
 from tripmart.layouts import ZONE_LAYOUT
 from tripmart.plans.gold import dim_location
+from tripmart.sources.dataset import Dataset
 from tripmart.streaming import dashboards, ingest
+from tripmart.streaming.queries import stream_delivery_quality
 from tripmart.streaming.sources import stream_deliveries
 
 RECENT, YEARS_LATE = zone_record(), zone_record("2016-01-01 00:10:00", pulocationid=None)
@@ -90,3 +92,12 @@ def test_a_delivery_is_counted_across_batches_and_a_replay(warehouse, inbox, run
         run(dashboards.start_delivery_quality_stream)
     run(dashboards.start_delivery_quality_stream)
     assert rows_of(warehouse.read(dashboards.DELIVERY_QUALITY)) == [(arrival, 11, 1, 1, 1, True)]
+
+
+def test_a_table_of_several_files_is_streamed_in_place(spark, tmp_path):
+    table = tmp_path / "zone_trips.parquet"
+    for name in "abc":
+        write_delivery(table, name, RECENT, YEARS_LATE)
+    assert Dataset(spark, str(tmp_path)).delivery_folder(batches=3) == (str(table), 3)
+    metrics = stream_delivery_quality(spark, str(tmp_path))
+    assert rows_of(metrics) == [(datetime(2019, 4, 5), 6, 0, 3, 0, True)]

@@ -43,13 +43,14 @@ def pickup_grid(trips: DataFrame) -> DataFrame:
     )
 
 
-def hot_spots(grid: DataFrame, times_mean: int = 2) -> DataFrame:
-    """The dense cells of a pickup grid, each with the area of touching dense cells it lies in."""
+def hot_spots(trips: DataFrame, times_mean: int = 2) -> DataFrame:
+    """The dense cells of the pickup grid, each with the area of touching dense cells it is in."""
 
     def node(step_x: int = 0, step_y: int = 0) -> Column:
         """One integer for a cell, in the order of ``cell_x``, then ``cell_y``."""
         return (F.col("cell_x").cast("long") + step_x) * 2**32 + F.col("cell_y") + step_y
 
+    grid = pickup_grid(trips)
     cells = checkpointed(grid.select("cell_x", "cell_y", "pickups", node().alias("node")))
     count, pickups = cells.agg(F.count("*"), F.sum("pickups")).first()
     dense = cells.where(F.col("pickups") * count >= times_mean * (pickups or 0))

@@ -163,7 +163,7 @@ def gps_pickup_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gps_hotspot_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense map cells joined into hot spots of any shape."""
-    return maps.hot_spots(gps_pickup_grid(spark, data_dir))
+    return maps.hot_spots(_gps_trips(spark, data_dir))
 
 
 def pickup_point_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

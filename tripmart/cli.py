@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.analytics import queries as analytics_queries
+from tripmart.analytics.reports import REPORTS, publish_report
 from tripmart.layouts import LAYOUTS
 from tripmart.models import queries as model_queries
 from tripmart.plans import bronze, incremental, inspection, refresh, tables
@@ -126,6 +127,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         stream.awaitTermination()
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compute reports from the stored warehouse and publish them as gold tables."""
+    for name in args.names:
+        _show(publish_report(_warehouse(spark, args), name))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a dataset folder."""
     result = ready_made_queries()[args.name](spark, args.data)
@@ -174,6 +181,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("target", choices=targets)
     stream.add_argument("--every", help='keep running and look this often, such as "1 minute"')
     stream.add_argument("--files-per-batch", type=int, default=1000)
+    report = command(_report, "warehouse")
+    report.add_argument("names", nargs="+", choices=sorted(REPORTS), metavar="name")
     query = command(_query, "data")
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name")
     query.add_argument("--output", help="a new folder to write the whole result to as Parquet")

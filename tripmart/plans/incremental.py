@@ -45,9 +45,20 @@ def read_touched(warehouse: Warehouse, table: Table, incoming: DataFrame) -> Dat
     return warehouse.ensure(table, incoming.schema).where(F.col(table.partition_by).isin(touched))
 
 
-def append_missing(warehouse: Warehouse, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-    """Append those of the uniquely keyed rows that the table lacks; repeating it adds nothing."""
-    warehouse.append(table, missing_from(rows, read_touched(warehouse, table, rows), key))
+def append_missing(
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    key: Sequence[str],
+    among: Column | None = None,
+) -> None:
+    """Append those of the uniquely keyed rows that the table lacks; repeating it adds nothing.
+
+    ``among`` may narrow down where in their partitions the rows would be if they were stored.
+    """
+    stored = read_touched(warehouse, table, rows)
+    candidates = stored if among is None else stored.where(among)
+    warehouse.append(table, missing_from(rows, candidates, key))
 
 
 def start_current_silver(warehouse: Warehouse, trips: DataFrame) -> None:
@@ -124,10 +135,11 @@ def append_late_facts(
 
     (journal,) = _additions(warehouse, APPENDED_FACTS)
     facts, minutes = journal.select(*gold.FACT_COLUMNS), gold.dim_datetime(journal)
+    is_late = F.col("fact_id") >= min(map(int, warehouse.partitions(APPENDED_FACTS)), default=0)
     run_concurrently(
         warehouse.spark,
         partial(append_missing, warehouse, tables.DIM_DATETIME, minutes, ["datetime_id"]),
-        partial(append_missing, warehouse, tables.FACT, facts, ["fact_id"]),
+        partial(append_missing, warehouse, tables.FACT, facts, ["fact_id"], is_late),
     )
 
 

@@ -58,6 +58,18 @@ class Dataset:
         """Restore the zone lookup as a CSV file."""
         return archive.restore_zone_file(self.zone_lookup())
 
+    def delivery_folder(self, batches: int) -> tuple[str, int]:
+        """A folder with the zone-layout records in enough files for some batches, and their number.
+
+        A table that already is such a folder is used as it is; any other is copied into one.
+        """
+        records = self.table("zone_trips")
+        files = records.inputFiles()
+        if len(files) >= batches and all(f.split("/")[-2] == "zone_trips.parquet" for f in files):
+            return f"{self.folder}/zone_trips.parquet", len(files)
+        cores = self.spark.sparkContext.defaultParallelism
+        return archive.restore_delivery_files(records, batches * cores)
+
     def new_warehouse(self) -> Warehouse:
         """An empty warehouse in scratch space, which lasts as long as the session."""
         return Warehouse(self.spark, new_folder(self.spark, "warehouse"))

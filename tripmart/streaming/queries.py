@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.layouts import ZONE_LAYOUT
 from tripmart.plans.gold import dim_location
 from tripmart.plans.silver import SILVER_COLUMNS
-from tripmart.sources.archive import restore_delivery_files
 from tripmart.sources.dataset import Dataset
 from tripmart.streaming import dashboards, ingest
 from tripmart.streaming.sources import stream_deliveries
@@ -20,9 +19,7 @@ REPLAY_FILES_PER_BATCH = 24
 
 
 def _replayed_deliveries(dataset: Dataset) -> DataFrame:
-    """The zone-layout records as a stream whose every batch has a file for each core."""
-    wanted = REPLAY_BATCHES * dataset.spark.sparkContext.defaultParallelism
-    folder, files = restore_delivery_files(dataset.table("zone_trips"), wanted)
+    folder, files = dataset.delivery_folder(REPLAY_BATCHES)
     return stream_deliveries(dataset.spark, folder, math.ceil(files / REPLAY_BATCHES))
 
 
