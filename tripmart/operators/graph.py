@@ -48,6 +48,17 @@ def _transitions(edges: DataFrame, damping: float) -> DataFrame:
     return wait.union(follow).union(leave).union(land)
 
 
+def _advance(walk: DataFrame, transitions: DataFrame) -> DataFrame:
+    """Each node's ``share`` some steps later, and its ``change`` over those steps."""
+    share = F.col("share")
+    before = walk.select("src", F.lit(0.0).alias("share"), (-share).alias("change"))
+    for _ in range(_STEPS_PER_CHECKPOINT):
+        arrivals = walk.join(transitions, "src").groupBy(F.col("dst").alias("src"))
+        walk = arrivals.agg(F.sum(share * F.col("chance")).alias("share"))
+    both = walk.withColumn("change", share).unionByName(before).groupBy("src")
+    return checkpointed(both.agg(F.sum(share).alias("share"), F.sum("change").alias("change")))
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """``node`` and ``score``: weighted PageRank over edges with a positive ``weight``.
 
@@ -56,26 +67,23 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     """
     transitions = broadcast_if_small(checkpointed(_transitions(edges, damping)))
     walk = inline_table(edges.sparkSession, [(_HUB, 1.0)], "src long, share double")
-    # Every step shrinks the distance to the fixed point by this factor at least.
+    # From any start, the distance to the fixed point shrinks by this factor at least per advance.
     contraction = max(damping, 0.5) ** _STEPS_PER_CHECKPOINT
     share, is_real = F.col("share"), F.col("src") != _HUB
+    moved_before = None
     while True:
-        previous = walk.select("src", F.lit(0.0).alias("share"), share.alias("before"))
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            arrivals = walk.join(transitions, "src").groupBy(F.col("dst").alias("src"))
-            walk = arrivals.agg(F.sum(share * F.col("chance")).alias("share"))
-        walk = checkpointed(
-            walk.withColumn("before", F.lit(0.0))
-            .unionByName(previous)
-            .groupBy("src")
-            .agg(F.sum(share).alias("share"), F.sum("before").alias("before"))
-        )
-        moved, real_share = walk.agg(
-            F.sum(F.abs(share - F.col("before"))), F.sum(F.when(is_real, share))
-        ).first()
+        walk = _advance(walk, transitions)
+        moved, real_share = walk.agg(F.sum(F.abs("change")), F.sum(F.when(is_real, share))).first()
         if not real_share or 2 * moved * contraction / (1 - contraction) <= tolerance * real_share:
             node = F.col("src").cast(edges.schema["src"].dataType).alias("node")
             return walk.where(is_real).select(node, (share / (real_share or 1)).alias("score"))
+        if moved_before is None:
+            moved_before = moved
+        else:
+            # The changes fall off geometrically, so leap ahead by the sum of those yet to come.
+            # The cap keeps even a wrong leap from undoing the progress of two advances.
+            ratio, moved_before = min(moved / moved_before, (1 - contraction) / 2), None
+            walk = walk.withColumn("share", share + F.col("change") * (ratio / (1 - ratio)))
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
