@@ -2,62 +2,99 @@
 
 from __future__ import annotations
 
+import gzip
 import re
 import time
+from collections import defaultdict
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.columns import conform_columns
+from tripmart.operators.columns import conform_columns, union_aligned
 from tripmart.session import run_concurrently
-from tripmart.sources.filesystem import FileSystem
+from tripmart.sources.filesystem import FileSystem, literal_pattern
 from tripmart.sources.inline import inline_table
 from tripmart.sources.landing import CSV_OPTIONS, ZONE_FILE_COLUMNS
-from tripmart.sources.scratch import new_folder
+from tripmart.sources.scratch import new_folder, scratch_scope
 
+# A large file is sorted and compressed in pieces of this many lines, a few megabytes each.
+PIECE_LINES = 50_000
+_LINE_ORDER = ("file", "line_id")
 
-def restore_landing_folder(files: DataFrame, lines: DataFrame) -> str:
+
+def _write_text(lines: DataFrame, folder: str, **options: object) -> None:
+    """Write each task's lines in order under ``file=<number>``. A header has no id and is first."""
+    ordered = lines.sortWithinPartitions(*_LINE_ORDER).select("file", "line_text")
+    ordered.write.partitionBy("file").options(**options).text(folder)
+
+
+def _in_pieces(lines: DataFrame, codec: str, piece_lines: int) -> tuple[DataFrame, str]:
+    """Encode files on all cores. Returns their pieces as lines, and the separator that joins them.
+
+    Gzip members laid end to end form a valid gzip file. The text writer puts a separator after
+    every line, so each piece is handed over without its last byte, which serves as that separator.
+    For gzip, an empty member at the end makes sure that this byte is always the same.
+    """
+    spark = lines.sparkSession
+    folder = f"{new_folder(spark, 'pieces')}/files"
+    ranges = lines.repartitionByRange(*_LINE_ORDER)
+    _write_text(ranges, folder, compression=codec, maxRecordsPerFile=piece_lines)
+
+    ending, last_byte = (gzip.compress(b""), "\0") if codec == "gzip" else (b"", "\n")
+    piece = F.concat("content", F.lit(ending))
+    task, counter = (
+        F.regexp_extract("path", r"/part-(\d+)-[^/]*\.c(\d+)\.[^/]*$", group).cast("long")
+        for group in (1, 2)
+    )
+    pieces = spark.read.load(literal_pattern(folder), "binaryFile").select(
+        "file",
+        F.array(task, counter).alias("line_id"),
+        F.substring(piece, 1, F.length(piece) - 1).cast("string").alias("line_text"),
+    )
+    return pieces, last_byte
+
+
+def restore_landing_folder(
+    files: DataFrame, lines: DataFrame, piece_lines: int = PIECE_LINES
+) -> str:
     """Write each archived file under its name and modification time, and return the new folder.
 
     ``files`` has ``file_name``, ``modified_at`` and ``header_line``; ``lines`` has ``file_name``,
-    ``line_id`` and ``line_text``. Only the folder's listing is collected. Files are written in
-    parallel, but each by one task, because a gzip file is a single stream.
+    ``line_id`` and ``line_text``. Only the folder's listing is collected. A file is written by
+    one task, which for a file of over twice a core's share only joins pieces that others encoded.
     """
-    spark = files.sparkSession
-    workspace = new_folder(spark, "landing")
-    folder = f"{workspace}/files"
+    spark, cores = files.sparkSession, files.sparkSession.sparkContext.defaultParallelism
+    folder = new_folder(spark, "landing")
     file_system = FileSystem(spark, folder)
-    file_system.make_folder(folder)
-
-    listing = files.select("file_name", F.unix_millis("modified_at")).collect()
     headers = files.select("file_name", F.col("header_line").alias("line_text"))
-    content = lines.select("file_name", "line_id", "line_text")
-    content = content.unionByName(headers, allowMissingColumns=True)
-    by_codec: dict[str, list[tuple[str, int]]] = {}
-    for number, (name, _) in enumerate(listing):
+    content = union_aligned([lines.select("file_name", "line_id", "line_text"), headers])
+
+    sizes = files.join(lines.groupBy("file_name").count(), "file_name", "left").fillna(0, "count")
+    listing = sizes.select("file_name", F.unix_millis("modified_at"), "count").collect()
+    share = max(piece_lines, sum(size for *_, size in listing) // cores)
+    kinds = defaultdict(list)
+    for number, (name, _, size) in enumerate(listing):
         if "/" in name or name in ("", ".", ".."):
             raise ValueError(f"{name!r} is not the name of a file")
-        by_codec.setdefault("gzip" if name.endswith(".gz") else "none", []).append((name, number))
-
-    def write_files(codec: str, numbered: list[tuple[str, int]]) -> None:
-        parts = f"{workspace}/{codec}"
-        tasks = min(len(numbered), 2 * spark.sparkContext.defaultParallelism)
-        (
-            content.join(inline_table(spark, numbered, "file_name string, file int"), "file_name")
-            .repartition(tasks, "file")
-            .sortWithinPartitions("file", F.asc_nulls_first("line_id"))
-            .select("file", "line_text")
-            .write.partitionBy("file")
-            .option("maxRecordsPerFile", 0)
-            .text(parts, compression=codec)
-        )
+        kinds["gzip" if name.endswith(".gz") else "none", size > 2 * share].append((name, number))
+
+    def write_files(codec: str, is_large: bool) -> None:
+        numbered, separator = kinds[codec, is_large], "\n"
+        numbers = inline_table(spark, numbered, "file_name string, file int")
+        rows = content.join(numbers, "file_name")
+        if is_large:
+            (rows, separator), codec = _in_pieces(rows, codec, piece_lines), "none"
+        parts = f"{new_folder(spark, 'parts')}/files"
+        whole_files = rows.repartition(min(len(numbered), 2 * cores), "file")
+        _write_text(whole_files, parts, compression=codec, lineSep=separator, maxRecordsPerFile=0)
         for part in file_system.glob(parts, "file=*/part-*"):
-            name, modified = listing[int(re.findall(r"/file=(\d+)/", part)[-1])]
+            name, modified, _ = listing[int(re.findall(r"/file=(\d+)/", part)[-1])]
             file_system.rename(part, f"{folder}/{name}")
             file_system.set_modified(f"{folder}/{name}", modified)
 
-    run_concurrently(spark, *(partial(write_files, *each) for each in by_codec.items()))
+    with scratch_scope():
+        run_concurrently(spark, *(partial(write_files, *kind) for kind in kinds))
     return folder
 
 
