@@ -6,10 +6,12 @@ import re
 
 import pytest
 
+from tests.samples import land_file
 from tripmart.analytics import queries
 from tripmart.operators.joins import broadcast_if_small, missing_from
 from tripmart.plans import gold, silver
 from tripmart.sources.dataset import Dataset
+from tripmart.sources.landing import summarize_files
 
 
 @pytest.fixture
@@ -57,6 +59,11 @@ def test_reports_scan_once_and_only_the_columns_they_need(spark, plan, awkward_d
     assert "Cartesian" not in trend and "NestedLoop" not in trend
 
 
+def test_files_are_summarised_without_sorting_their_lines(spark, plan, tmp_path):
+    text = plan(summarize_files(spark, land_file(tmp_path, "any.csv.gz", "a,b", "1,2")))
+    assert "Sort" not in text.split("Exchange")[-1]
+
+
 def test_a_side_is_broadcast_only_below_its_limit(spark, plan, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     large, side = spark.range(1000), spark.range(10)

@@ -59,6 +59,8 @@ def test_a_name_that_looks_like_a_glob_doubles_nothing(warehouse, inbox):
 def test_silver_recognises_repeats_across_restarts(warehouse, inbox, run):
     write_delivery(inbox, "first", RECENT, RECENT)
     run(ingest.start_silver_stream)
+    # Compacting the table between two runs must not make the stream forget its trips.
+    warehouse.replace(ingest.LIVE_SILVER, warehouse.read(ingest.LIVE_SILVER))
     write_delivery(inbox, "second", RECENT | {"tip_amount": "0"}, YEARS_LATE)
     with stop_before(warehouse, "register", ingest.LIVE_SILVER):
         run(ingest.start_silver_stream)
