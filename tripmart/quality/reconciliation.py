@@ -84,6 +84,11 @@ def _bin(number: Column) -> Column:
     return F.when(number.isNull(), -2).otherwise(clamped).cast("int")
 
 
+def _doublings(amount: Column) -> Column:
+    """The offset is a little over 1, so that no whole amount lies right on the border of a bin."""
+    return F.when(amount < 0, -1).otherwise(F.log2(amount + 1.001))
+
+
 def monthly_drift(raw: DataFrame) -> DataFrame:
     """How far the distribution of each main column moved from one ``file_month`` to the next.
 
@@ -91,8 +96,7 @@ def monthly_drift(raw: DataFrame) -> DataFrame:
     A change of layout or unit stands out here even if every single value looks legal.
     """
     bins = {name: _bin(F.col(name)) for name in _CODED_COLUMNS}
-    for name in _MEASURED_COLUMNS:
-        bins[name] = _bin(F.when(F.col(name) < 0, -1).otherwise(F.log2(F.col(name) + 1.001)))
+    bins |= {name: _bin(_doublings(F.col(name))) for name in _MEASURED_COLUMNS}
     month = F.col("file_month")
     share = F.col("count") / F.sum("count").over(Window.partitionBy(month, "column_name"))
     # Each share counts for its own month, and against the month after.
