@@ -66,6 +66,15 @@ def test_duration_equals_decimal_rounding(check):
     check(minutes, "bigint", {span: float(round(Decimal(span) / 60, 2)) for span in spans})
 
 
+@pytest.mark.parametrize(
+    ("amounts", "total"),
+    [([0.1, 0.2, None], 0.3), ([0.125, 1e308], 1e308), ([1.0, INFINITY], INFINITY), ([None], None)],
+)
+def test_exact_sums(spark, amounts, total):
+    rows = inline_table(spark, zip(amounts), "x double")
+    assert rows.agg(values.exact_sum("x")).first()[0] == total
+
+
 def test_passenger_counts(check):
     check(cleaning.clean_passenger_count, "int", {None: 1, 0: None, 1: 1, 6: 6, 7: None, -1: None})
 

@@ -41,14 +41,14 @@ def tip_rate(facts: DataFrame, zones: DataFrame, payments: DataFrame) -> DataFra
     """
     tipped = facts.join(payments.where("generates_tip"), "payment_id", "left_semi")
     by_zone = tipped.groupBy("year", star.pickup_month(), "pu_location_id").agg(
-        *star.fact_totals(), F.sum("tip_amount").alias("tips")
+        *star.fact_totals(), exact_sum("tip_amount").alias("tips")
     )
     return (
         star.with_pickup_area(by_zone, zones)
         .groupBy("year", "month", "borough")
         .agg(
             F.sum("trips").alias("trips"),
-            F.sum("tips").alias("tips"),
+            exact_sum("tips").alias("tips"),
             exact_sum("revenue").alias("revenue"),
         )
         .withColumn("tip_rate", F.try_divide("tips", "revenue"))
@@ -85,10 +85,11 @@ def daily_trend(facts: DataFrame, zones: DataFrame) -> DataFrame:
     """A gap-free daily series per pickup region, with a seven-day mean and a running total."""
     daily = star.totals_by_area(facts, zones, "region_group", star.pickup_date())
     series = Window.partitionBy("region_group").orderBy("pickup_date")
+    week = series.rowsBetween(-6, 0)
     filled = fill_missing_days(daily, ["region_group"], "pickup_date", ["trips", "revenue"])
     return filled.withColumns(
         {
-            "revenue_avg_7d": F.avg("revenue").over(series.rowsBetween(-6, 0)),
+            "revenue_avg_7d": exact_sum("revenue", week) / F.count("*").over(week),
             "revenue_running": exact_sum("revenue", series),
         }
     )
@@ -158,14 +159,18 @@ def congestion_effect(facts: DataFrame, year: int = CONGESTION_SURCHARGE_YEAR) -
     in_year = {each: F.col("year") == each for each in (year - 1, year)}
     surcharge, total = F.col("congestion_surcharge"), F.col("total_amount")
     charged = in_year[year] & (surcharge > 0) & is_finite(surcharge)
+
+    def mean_total(rows: Column) -> Column:
+        return F.try_divide(exact_sum(F.when(rows, total)), F.count_if(rows))
+
     return (
         facts.where(F.col("year").isin(*in_year))
         .groupBy("pu_location_id")
         .agg(
             *(F.count_if(rows).alias(f"trips_{each}") for each, rows in in_year.items()),
-            *(F.avg(F.when(rows, total)).alias(f"avg_total_{y}") for y, rows in in_year.items()),
+            *(mean_total(rows).alias(f"avg_total_{each}") for each, rows in in_year.items()),
             F.count_if(charged).alias("charged_trips"),
-            F.sum(F.when(charged, surcharge).otherwise(0.0)).alias("surcharge_collected"),
+            exact_sum(F.when(charged, surcharge).otherwise(0.0)).alias("surcharge_collected"),
         )
         .withColumn("charged_share", F.try_divide("charged_trips", f"trips_{year}"))
     )

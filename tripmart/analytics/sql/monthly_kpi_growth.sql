@@ -1,11 +1,12 @@
 -- uses: wide_facts
 WITH monthly AS (
-    SELECT year, month, count(*) AS trips, sum(total_amount) AS revenue,
-        avg(trip_distance) AS avg_distance, avg(trip_duration_min) AS avg_duration_min
+    SELECT year, month, count(*) AS trips, sum(cents) / 100 AS revenue,
+        sum(centimiles) / 100 / count(*) AS avg_distance,
+        sum(centiminutes) / 100 / count(*) AS avg_duration_min
     FROM wide_facts
     GROUP BY ALL
 )
-SELECT m.*, sum(m.revenue) OVER (PARTITION BY m.year ORDER BY m.month) AS revenue_ytd,
+SELECT m.*, round(sum(m.revenue) OVER (PARTITION BY m.year ORDER BY m.month), 2) AS revenue_ytd,
     m.revenue / nullif(previous.revenue, 0) AS ratio_prev_month,
     m.revenue / nullif(year_ago.revenue, 0) AS ratio_prev_year
 FROM monthly m

@@ -1,8 +1,8 @@
 -- uses: wide_facts
 WITH speeds AS (
     SELECT borough, is_weekend, is_rush_hour, count(*) AS trips,
-        60 * sum(trip_distance) / sum(trip_duration_min) AS speed_mph,
-        sum(total_amount) / sum(trip_duration_min) AS revenue_per_minute
+        60 * (sum(centimiles) / 100) / (sum(centiminutes) / 100) AS speed_mph,
+        sum(cents) / 100 / (sum(centiminutes) / 100) AS revenue_per_minute
     FROM wide_facts
     GROUP BY ALL
 )

@@ -4,7 +4,7 @@ SELECT year, borough,
         PARTITION BY year, borough ORDER BY count(*) DESC, pu_location_id, do_location_id
     )::INTEGER AS route_rank,
     pu_location_id, do_location_id, pu_zone_name, do_zone_name, count(*) AS trips,
-    sum(total_amount) AS revenue
+    sum(cents) / 100 AS revenue
 FROM wide_facts
 GROUP BY year, borough, pu_location_id, do_location_id, pu_zone_name, do_zone_name
 QUALIFY route_rank <= 10

@@ -1,7 +1,7 @@
 -- uses: wide_facts
-SELECT year, quarter, vendor_id, vendor_name, count(*) AS trips, sum(total_amount) AS revenue,
+SELECT year, quarter, vendor_id, vendor_name, count(*) AS trips, sum(cents) / 100 AS revenue,
     count(*) / sum(count(*)) OVER period AS trip_share,
-    sum(total_amount) / nullif(sum(sum(total_amount)) OVER period, 0) AS revenue_share,
+    sum(cents) / 100 / nullif(sum(sum(cents)) OVER period / 100, 0) AS revenue_share,
     rank() OVER (period ORDER BY count(*) DESC)::INTEGER AS vendor_rank
 FROM wide_facts
 GROUP BY year, quarter, vendor_id, vendor_name

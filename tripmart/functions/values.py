@@ -9,6 +9,9 @@ from functools import reduce
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+# Beyond this size, a double cannot hold every hundredth.
+_EXACT_BELOW = 2**53 / 100
+
 
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
@@ -64,12 +67,13 @@ def hundredths(number: Column) -> Column:
     return F.rint(two_places(number) * 100).cast("long")
 
 
-def exact_sum(column: str, window: WindowSpec | None = None) -> Column:
-    """Sum finite values as whole hundredths plus what is left of them, which as a rule is nothing.
+def exact_sum(amount: Column | str, window: WindowSpec | None = None) -> Column:
+    """Sum values as whole hundredths plus what is left of them, which as a rule is nothing.
 
     Whole numbers add up exactly, so amounts of money give the same sum in any row order.
     """
-    whole = F.rint(F.col(column) * 100)
-    sums = (F.sum(whole), F.sum(F.col(column) - whole / 100))
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    whole = F.when(F.abs(amount) < _EXACT_BELOW, F.rint(amount * 100)).otherwise(0.0)
+    sums = (F.sum(whole), F.sum(amount - whole / 100))
     wholes, rest = sums if window is None else (total.over(window) for total in sums)
     return wholes / 100 + rest
