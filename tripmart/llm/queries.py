@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.decontamination import find_contamination
+from tripmart.llm.embeddings import cosine_classes
+from tripmart.llm.jaccard import jaccard_classes
+from tripmart.llm.perplexity import score_texts
 from tripmart.llm.repeats import find_repeats
 from tripmart.sources.dataset import Dataset
 
@@ -14,6 +17,11 @@ def _texts(data: Dataset) -> DataFrame:
     return data.table("documents").select("doc_id", "text")
 
 
+def _fold(folds: int) -> Column:
+    """A split of the documents that any tool can reproduce from their ids."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words and items that it shares with the benchmark in runs of ten words."""
     data = Dataset(spark, data_dir)
@@ -36,3 +44,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its links and class at a Jaccard similarity of 0.8 on five-word shingles."""
+    return jaccard_classes(_texts(Dataset(spark, data_dir)))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, its links and component at a cosine of 0.93 within its label."""
+    return cosine_classes(Dataset(spark, data_dir).table("embeddings"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its probability under a model of nine tenths of the corpus."""
+    return score_texts(_texts(Dataset(spark, data_dir)), held_out=_fold(10) == 0)
