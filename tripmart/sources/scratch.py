@@ -47,13 +47,14 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute rows once into a scratch table and return its scan.
 
     Every reader then sees the same rows and reads only its own columns, and Spark knows the
-    true size when it chooses a join strategy.
+    true size when it chooses a join strategy. To let the table outlast the current scope, pass a
+    ``folder`` that ``new_folder`` made before it.
     """
-    path = f"{new_folder(df.sparkSession, 'rows')}/data"
+    path = f"{folder or new_folder(df.sparkSession, 'rows')}/data"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(literal_pattern(path))
 
