@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.llm import language
 from tripmart.llm.decontamination import find_contamination
 from tripmart.llm.embeddings import cosine_classes
 from tripmart.llm.jaccard import jaccard_classes
+from tripmart.llm.licenses import fit_license_model, scan_licenses
+from tripmart.llm.mixing import mix_sources
 from tripmart.llm.perplexity import score_texts
 from tripmart.llm.repeats import find_repeats
+from tripmart.llm.toxicity import fit_toxicity, score_toxicity
 from tripmart.sources.dataset import Dataset
 
+TOXIC_SCORE = 0.7
+
 
 def _texts(data: Dataset) -> DataFrame:
     return data.table("documents").select("doc_id", "text")
@@ -59,3 +65,44 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its probability under a model of nine tenths of the corpus."""
     return score_texts(_texts(Dataset(spark, data_dir)), held_out=_fold(10) == 0)
+
+
+def license_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its confirmed licences and the strength of its best notice."""
+    docs = _texts(Dataset(spark, data_dir))
+    return scan_licenses(docs, fit_license_model(docs)).select(
+        "doc_id",
+        "license",
+        F.array_join("licenses", ",").alias("licenses"),
+        F.size("notices").alias("n_notices"),
+        F.array_max("notices.probability").alias("probability"),
+        F.array_max("notices.similarity").alias("template_similarity"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the chance that it is toxic, learnt from two thirds of the labels."""
+    data, held_out = Dataset(spark, data_dir), _fold(3).eqNullSafe(1)
+    model = fit_toxicity(_texts(data), data.table("labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    scored = score_toxicity(_texts(data), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page, its language by its text, its markup, its address and its host's pages."""
+    data, html = Dataset(spark, data_dir), F.col("html")
+    return language.identify_languages(
+        data.table("pages"),
+        language.fit_text_model(data.table("documents")),
+        text=language.visible_text(html),
+        host=language.host_of(F.col("url")),
+        declared=language.declared_language(html),
+        keep=["page_id", "url"],
+    )
+
+
+def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each use of a document in a mix as large as the corpus, with its sources evened out."""
+    docs = Dataset(spark, data_dir).table("documents").select("doc_id", "source", "text")
+    return mix_sources(docs).drop("text")
