@@ -12,8 +12,9 @@ length) together, and leaves out the text that cannot repeat:
    through the index. A matching statistic of full length marks a repeated window.
 4. The marks return to their shards, where they are merged and cut out.
 
-Hashes only choose where text goes; bytes decide what is removed. The windows of a very frequent
-anchor are routed one by one, each once per shard, so that no route outgrows a task.
+Hashes only choose where text goes; bytes decide what is removed. So that no route outgrows a task,
+that of a very frequent anchor is split into branches by document. Each branch removes its own
+repeats, and only the windows that are new to it are compared across branches.
 """
 
 from __future__ import annotations
@@ -42,15 +43,12 @@ from tripmart.llm.batches import (
     whole_groups,
 )
 from tripmart.llm.indexes import RunLengthIndex
-from tripmart.llm.text import SPANS, Texts, octets
+from tripmart.llm.text import SPANS, Texts, binary_array, octets
 
 _ADDED = f"n_bytes long, n_removed long, spans {SPANS}, kept_bytes binary, kept_text string"
 # A place is a stretch of a shard's bytes. A passage without its bytes is known to be a repeat.
 _PLACE = ["shard", "start", "length"]
-_PLACES = "shard long, start long, length long"
-_PASSAGES = f"{_PLACES}, route long, doc_id long, passage binary"
-# Routes below 2 stand for an anchor that occurs once, and for one that is too frequent.
-_UNIQUE, _CROWDED = 0, 1
+_PASSAGES = "shard long, start long, length long, doc_id long, passage binary"
 _STRETCH_BYTES = 4096
 _CACHE_BYTES = 1 << 15
 _STREAM_WINDOWS = 192
@@ -83,17 +81,6 @@ class _Shard:
         self.texts = Texts.of(self.rows["text"])
         self.doc_ids = self.rows["doc_id"].drop_null().to_numpy()
 
-    def passages(
-        self, starts: np.ndarray, lengths: np.ndarray, routes: np.ndarray, settled: bool = False
-    ) -> Iterator[pa.RecordBatch]:
-        """Rows of ``_PASSAGES``, in at least one batch."""
-        for some in [slice(0, 0), *arrays.portions(lengths, MEBIBYTE)]:
-            start, length = starts[some], lengths[some]
-            text = pa.nulls(len(start), "binary") if settled else self.texts.pieces(start, length)
-            place = [np.full_like(start, self.number), start, length]
-            details = [routes[some].astype(np.int64), self.doc_ids[self.texts.rows_at(start)], text]
-            yield pa.record_batch(place + details, [*_PLACE, "route", "doc_id", "passage"])
-
 
 @dataclass(frozen=True)
 class _Router:
@@ -137,7 +124,7 @@ class _Router:
             anchors >> 32,
             anchor=anchors.astype(np.uint32),
             bid=np.minimum.reduceat(bids[order], first),
-            uses=np.minimum(uses, self.crowd + 1).astype(np.uint16),
+            uses=np.minimum(uses, 0xFFFF).astype(np.uint16),
         )
 
     def assign(self, reports: pa.Table) -> pa.Table:
@@ -148,44 +135,31 @@ class _Router:
         first, holders = runs(anchors)
         uses = np.add.reduceat(from_blocks(reports, "uses", np.uint16)[order], first, dtype=int)
         bids = from_blocks(reports, "bid", np.uint16)[order].astype(np.int64) << 32 | shards
-        routes = np.maximum(mix(np.minimum.reduceat(bids, first)).astype(np.uint32), _CROWDED + 1)
-        routes[uses > self.crowd] = _CROWDED
-        shared = np.repeat(uses > 1, holders)
-        bucket, routes = reports["target"][0].as_py(), np.repeat(routes, holders)
-        return to_blocks(bucket, shards[shared], anchor=anchors[shared], route=routes[shared])
+        routes = mix(np.minimum.reduceat(bids, first)).astype(np.uint32)
+        splits = np.ceil(np.log2(np.maximum(uses / self.crowd, 1))).astype(np.uint8)
+        shared = np.flatnonzero(np.repeat(uses > 1, holders))
+        anchor = owners(holders)[shared]
+        fields = {"anchor": anchors[shared], "route": routes[anchor], "splits": splits[anchor]}
+        return to_blocks(reports["target"][0].as_py(), shards[shared], **fields)
 
     def dispatch(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
-        """The passages of a shard that may repeat, each with its route."""
+        """The passages of a shard that may repeat, with routes; those of branches are negative."""
         shard = _Shard(rows)
         starts, counts, anchors = self._anchors(shard)
         shared = origins(answers, "anchor", np.uint32) << 32
-        shared |= from_blocks(answers, "anchor", np.uint32)
-        routes = np.append(from_blocks(answers, "route", np.uint32), _UNIQUE)
-        routes = routes[arrays.places_in(anchors, shared)]
-        first, _ = runs(routes, shard.texts.rows_at(starts))
-        starts, counts, routes = starts[first], np.add.reduceat(counts, first), routes[first]
-        usual, crowded = routes > _CROWDED, routes == _CROWDED
-        whole = shard.passages(starts[usual], counts[usual] + self.window - 1, routes[usual])
-        single = self._spread(shard, ranges(starts[crowded], counts[crowded]))
-        return pa.Table.from_batches([*whole, *single])
-
-    def _spread(self, shard: _Shard, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Route windows by their own hash, and send only the shard's earliest copy of each."""
-        if not len(starts):
-            return
-        texts, hashes = shard.texts, np.zeros(len(starts), np.uint64)
-        eight, windows = octets(texts.data), sliding_window_view(texts.data, self.window)
-        for skipped in [*range(0, self.window - 8, 8), self.window - 8]:
-            hashes = mix(hashes + eight[starts + skipped])
-        earliest = starts[arrays.places_in(hashes, hashes)]
-        later = shard.doc_ids[texts.rows_at(starts)] > shard.doc_ids[texts.rows_at(earliest)]
-        for first in range(0, len(starts), _CACHE_BYTES):
-            some = slice(first, first + _CACHE_BYTES)
-            later[some] &= (windows[starts[some]] == windows[earliest[some]]).all(axis=1)
-        sent = starts[~later]
-        yield from shard.passages(sent, np.full_like(sent, self.window), hashes[~later])
-        starts, ends = texts.merge(starts[later], starts[later] + self.window)
-        yield from shard.passages(starts, ends - starts, mix(starts + shard.number), settled=True)
+        answer = arrays.places_in(anchors, shared | from_blocks(answers, "anchor", np.uint32))
+        starts, counts, answer = (values[answer >= 0] for values in (starts, counts, answer))
+        doc_ids = shard.doc_ids[shard.texts.rows_at(starts)]
+        routes = from_blocks(answers, "route", np.uint32)[answer].astype(np.int64)
+        branches = 1 << from_blocks(answers, "splits", np.uint8)[answer].astype(np.int64)
+        branch = mix(doc_ids).view(np.int64) % branches
+        routes = np.where(branches > 1, ~(branch << 32 | routes), routes)
+
+        first, _ = runs(routes, starts - offsets_of(counts)[:-1])
+        starts, lengths = starts[first], np.add.reduceat(counts, first) + self.window - 1
+        place = dict(zip(_PLACE, [np.full_like(starts, shard.number), starts, lengths]))
+        text = shard.texts.pieces(starts, lengths)
+        return pa.table(place | {"doc_id": doc_ids[first], "passage": text, "route": routes[first]})
 
 
 @dataclass(frozen=True)
@@ -195,20 +169,41 @@ class _Matcher:
     window: int
     index_bytes: int
 
-    def repeats(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The repeated places among passages that are sorted by route."""
+    def compare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The repeats among passages sorted by route, and the windows that branches leave open."""
         for passages in whole_groups(batches, "route", "passage", self.index_bytes):
-            yield from passages.select(_PLACE).filter(passages["passage"].is_null()).to_batches()
+            yield from passages.drop(["route"]).filter(passages["passage"].is_null()).to_batches()
             passages = passages.drop_null()
             texts = Texts.of(passages["passage"])
             routes, doc_ids = passages["route"].to_numpy(), passages["doc_id"].to_numpy()
-            starts, counts = true_runs(self._repeated_windows(texts, routes, doc_ids))
-            row = texts.rows_at(starts)
-            starts = passages["start"].to_numpy()[row] + starts - texts.offsets[row]
-            shards = passages["shard"].to_numpy()[row]
-            yield pa.record_batch([shards, starts, counts + self.window - 1], _PLACE)
-
-    def _repeated_windows(self, texts: Texts, routes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+            is_window = np.ones(len(texts.data), bool)
+            is_window[texts.offsets[1:, None] - np.arange(1, self.window)] = False
+            is_new = self._new_windows(texts, is_window, routes, doc_ids)
+            starts, counts = true_runs(is_window & ~is_new)
+            repeats = starts, counts + self.window - 1, pa.nulls(len(starts), "binary")
+            in_branch = np.repeat(routes < 0, np.diff(texts.offsets))
+            for starts, lengths, text in (repeats, self._distinct(texts, is_new & in_branch)):
+                row = texts.rows_at(starts)
+                starts = passages["start"].to_numpy()[row] + starts - texts.offsets[row]
+                columns = [passages["shard"].to_numpy()[row], starts, lengths, doc_ids[row], text]
+                yield pa.record_batch(columns, [*_PLACE, "doc_id", "passage"])
+
+    def _distinct(self, texts: Texts, chosen: np.ndarray) -> tuple:
+        """The start, length and bytes of some windows; equal ones that overlap are joined."""
+        starts = np.flatnonzero(chosen)
+        windows = sliding_window_view(np.pad(texts.data, (0, self.window)), self.window)[starts]
+        bounds = np.arange(len(starts) + 1) * self.window
+        spellings, codes = arrays.encode(binary_array(windows.ravel(), bounds))
+        order = arrays.stable_order(codes)
+        starts, codes = starts[order], codes[order]
+        gaps = np.cumsum(np.diff(starts, prepend=0) >= self.window)
+        first, counts = runs(codes, gaps)
+        lengths = starts[first + counts - 1] + self.window - starts[first]
+        return starts[first], lengths, spellings.take(codes[first])
+
+    def _new_windows(
+        self, texts: Texts, is_window: np.ndarray, routes: np.ndarray, ids: np.ndarray
+    ) -> np.ndarray:
         """Compare the documents of each route like a merge sort: 1 with 1, 2 with 2, 4 with 4.
 
         The earlier half is indexed and the later half streamed. A window that is found drops out,
@@ -218,8 +213,6 @@ class _Matcher:
         route = owners(sizes)
         rank = np.unique(route << 32 | np.unique_inverse(ids)[1], return_inverse=True)[1]
         rank -= np.minimum.reduceat(rank, first)[route]
-        is_window = np.ones(len(texts.data), bool)
-        is_window[texts.offsets[1:, None] - np.arange(1, self.window)] = False
         unmatched = is_window.copy()
         for level in range(int(rank.max(initial=0)).bit_length()):
             starts, counts = true_runs(unmatched)
@@ -231,7 +224,7 @@ class _Matcher:
                 pieces = np.array([starts, counts, pairing])
                 indexed, streamed = pieces[:, contested & ~later], pieces[:, contested & later]
                 unmatched[self._found(texts.data, indexed, streamed)] = False
-        return is_window & ~unmatched
+        return unmatched
 
     def _found(self, data: np.ndarray, indexed: np.ndarray, streamed: np.ndarray) -> np.ndarray:
         """The positions of the streamed windows that occur in an indexed piece of their pairing."""
@@ -269,6 +262,14 @@ def _settle_copies(passages: DataFrame) -> DataFrame:
     )
 
 
+def _settle_branches(findings: DataFrame) -> DataFrame:
+    """The places of all repeats: those known, and open windows that another branch has earlier."""
+    window = F.col("passage")
+    equal = Window.partitionBy(window, F.when(window.isNull(), F.xxhash64(*_PLACE)))
+    repeated = window.isNull() | (F.col("doc_id") > F.min("doc_id").over(equal))
+    return findings.withColumn("repeated", repeated).where("repeated").select(_PLACE)
+
+
 def _cut(rows: pa.Table, repeats: pa.Table) -> pa.Table:
     shard, starts = _Shard(rows), repeats["start"].to_numpy()
     texts = shard.texts
@@ -302,8 +303,8 @@ def find_repeats(
     ``shard_bytes`` and ``crowd``, the uses beyond which an anchor is split, bound the memory of a
     task and do not change the result.
     """
-    if min_bytes < 8 or not 1 <= crowd < 0xFFFF:
-        raise ValueError("min_bytes must be at least 8, and crowd from 1 to 65534")
+    if min_bytes < 8 or crowd < 1:
+        raise ValueError("min_bytes must be at least 8, and crowd at least 1")
     added = StructType.fromDDL(_ADDED)
     docs = docs.drop(*added.names)
     shards = shard_count(docs, shard_bytes)
@@ -316,9 +317,10 @@ def find_repeats(
     by_shard = sharded.groupBy("shard")
 
     reports = per_group(by_shard, router.report, block_schema("anchor", "bid", "uses"))
-    answers = per_group(reports.groupBy("target"), router.assign, block_schema("anchor", "route"))
-    passages = per_cogroup(by_shard, answers.groupBy("target"), router.dispatch, _PASSAGES)
-    repeats = _settle_copies(passages).mapInArrow(matcher.repeats, _PLACES)
+    answer = block_schema("anchor", "route", "splits")
+    answers = per_group(reports.groupBy("target"), router.assign, answer).groupBy("target")
+    passages = per_cogroup(by_shard, answers, router.dispatch, f"{_PASSAGES}, route long")
+    repeats = _settle_branches(_settle_copies(passages).mapInArrow(matcher.compare, _PASSAGES))
     schema = StructType(sharded.schema.fields + added.fields)
     marked = per_cogroup(by_shard, repeats.groupBy("shard"), _cut, schema)
     return marked.drop("shard").toDF(*docs.columns, *added.names)
