@@ -115,12 +115,11 @@ class Similarity:
                     matches += np.equal(*values[pairs, some]).sum(axis=1)
                     pairs, matches = pairs[:, matches >= needed], matches[matches >= needed]
                 survivors.append(pairs)
-            left, right = np.concatenate(survivors, axis=1)
-            tile = tiles["tile"].to_numpy()
+            rows, (left, right) = np.unique_inverse(np.concatenate(survivors, axis=1))
+            tile, node = tiles["tile"].to_numpy()[rows], tiles["node"].to_numpy()[rows]
             place = ranges(0, runs(tile)[1])
-            found = {"tile": tile, "place": place, "node": tiles["node"].to_numpy()}
-            found["partners"] = list_array(left, place[right], len(tile))
-            yield pa.record_batch(found).take(np.flatnonzero(np.bincount(np.append(left, right))))
+            partners = list_array(left, place[right], len(rows))
+            yield pa.record_batch(dict(tile=tile, place=place, node=node, partners=partners))
 
     def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compare the whole shingle sets of the surviving pairs."""
