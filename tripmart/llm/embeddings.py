@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.batches import per_group
 from tripmart.llm.links import FINDINGS, FIRST_BLOCK, SECOND_BLOCK, LinkTally, classify, in_tiles
+from tripmart.operators.columns import conform_columns
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.sources.scratch import materialize
 
@@ -135,4 +136,5 @@ def cosine_classes(
     comparison = _Comparison(principal_axes(nodes), threshold)
     findings = per_group(tiles.groupBy("tile"), comparison, FINDINGS)
     classes = classify(rows, nodes, key, findings)
-    return classes.withColumnsRenamed({"id": "vec_id", "class_id": "component_id"})
+    names = {"id": "vec_id", "n_links": "n_links", "class_id": "component_id", "kept": "kept"}
+    return conform_columns(classes, names)

@@ -14,13 +14,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import encode, mix, offsets_of, owners, portions, ranges, runs
 from tripmart.llm.batches import MEBIBYTE, annotate, whole_groups
 from tripmart.llm.links import FINDINGS, OWN_BLOCK, LinkTally, classify, in_tiles
 from tripmart.llm.text import NON_SPACE, Texts, binary_array, list_array
+from tripmart.operators.dedupe import deduplicate
 from tripmart.sources.scratch import materialize
 
 _SKETCH = "fingerprint binary, signature binary, n_bytes long"
@@ -186,19 +187,7 @@ def _band_tiles(nodes: DataFrame, similarity: Similarity, block_bytes: int) -> D
     return in_tiles(members, "bucket").select("tile", "side", "node", "band", "signature")
 
 
-def jaccard_classes(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = MEBIBYTE
-) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``n_links``, ``class_id`` and ``kept``.
-
-    ``n_links`` counts the other rows whose ``text`` is similar. ``class_id`` is the smallest id
-    that links lead to, and ``kept`` tells whether that is the row's own.
-
-    Words are separated by ASCII white space, with A-Z lower-cased. A text with too few words is a
-    single shingle. Rows without words or with a null id link with nothing. Repeated rows link with
-    each other, and an id that several texts bear connects their classes. ``block_bytes`` of text
-    are compared at a time, which does not change the result.
-    """
+def _classes(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     sketches = annotate(texts, similarity.sketch, _SKETCH, MEBIBYTE // 2, dropped=["text"])
@@ -219,15 +208,30 @@ def jaccard_classes(
     likely = likely.join(texts.withColumnRenamed("id", "first_id"), ["first_id", "text_hash"])
     likely = likely.repartition("tile").sortWithinPartitions("tile", "place")
     findings = likely.mapInArrow(similarity.verify, FINDINGS)
-    classes = classify(sketches, nodes, ["fingerprint"], findings)
-    return classes.withColumnRenamed("id", "doc_id")
+    return classify(sketches, nodes, ["fingerprint"], findings).withColumnRenamed("id", "doc_id")
+
+
+def jaccard_classes(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = MEBIBYTE
+) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, ``n_links``, ``class_id`` and ``kept``.
+
+    ``n_links`` counts the other rows whose ``text`` is similar. ``class_id`` is the smallest id
+    that links lead to, and ``kept`` tells whether that is the row's own.
+
+    Words are separated by ASCII white space, with A-Z lower-cased. A text with too few words is a
+    single shingle. Rows without words or with a null id link with nothing. Rows that share an id
+    are compared like any others. ``block_bytes`` of text are compared at a time, which does not
+    change the result.
+    """
+    return _classes(docs, similarity, block_bytes).select("doc_id", "n_links", "class_id", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the smallest id of each class; rows equal in id and text stay once."""
-    kept = jaccard_classes(docs, similarity).where("kept").select("doc_id")
-    rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("row"))
-    rows = rows.join(kept, F.col("id").eqNullSafe(F.col("doc_id")), "left_semi")
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "text_hash").alias("key")
+    kept = _classes(docs, similarity, MEBIBYTE).where("kept").select(key)
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
     others = F.col("row").dropFields("text").cast("string")
-    copy = F.row_number().over(Window.partitionBy("id", F.xxhash64("row.text")).orderBy(others))
-    return rows.withColumn("copy", copy).where("copy = 1").select("row.*")
+    distinct = deduplicate(rows.select(key, "row"), ["key"], [others])
+    return distinct.join(kept, "key", "left_semi").select("row.*")

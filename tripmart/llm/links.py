@@ -16,7 +16,7 @@ from tripmart.sources.scratch import materialize
 
 # The part a node plays in a tile: it meets its own block, or it is in the first or second of two.
 OWN_BLOCK, FIRST_BLOCK, SECOND_BLOCK = range(3)
-FINDINGS = "node long, links long, src long, dst long"
+FINDINGS = "src long, dst long, links long"
 
 
 def in_tiles(members: DataFrame, *group: str) -> DataFrame:
@@ -49,29 +49,25 @@ class LinkTally:
 
     def findings(self) -> pa.RecordBatch:
         """Each linked node's count, and one edge that ties it to all that it is connected with."""
-        linked, ids = np.flatnonzero(self._links), self._nodes["first_id"].to_numpy()
-        columns = {"node": self._nodes["node"].to_numpy(), "links": self._links}
-        return pa.record_batch({**columns, "src": ids, "dst": ids[self._root]}).take(linked)
+        node = self._nodes["node"].to_numpy()
+        found = pa.record_batch({"src": node, "dst": node[self._root], "links": self._links})
+        return found.take(np.flatnonzero(self._links))
 
 
 def classify(rows: DataFrame, nodes: DataFrame, key: list[str], findings: DataFrame) -> DataFrame:
-    """Each row's ``id``, ``n_links``, ``class_id`` and ``kept``. ``key`` leads to its node, if any.
+    """Add ``n_links``, ``class_id`` and ``kept`` to rows whose ``key`` may lead to a node.
 
-    A class is named after its smallest id, which is the one that is kept.
+    A class is named after its smallest ``id``, which is the one that is kept.
     """
     findings = materialize(findings)
-    links = findings.groupBy("node").agg(F.sum("links").alias("links"))
-    components = connected_components(findings).withColumnRenamed("node", "first_id")
-    verdicts = nodes.join(links, "node", "left").join(components, "first_id", "left")
-    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    class_id = F.coalesce("component", "first_id")
-    verdicts = verdicts.select(*key, n_links.alias("n_links"), class_id.alias("class_id"))
-    # Both sides get a shuffle of their own here, which lets Spark split a much-copied key.
-    joined = rows.join(verdicts.where("n_links > 0"), key, "left")
+    links = findings.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
+    linked = nodes.join(links, "node", "left").join(connected_components(findings), "node", "left")
+    n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+    component = F.coalesce("component", "node").alias("component")
+    # With both sides of the following joins stored, Spark can split a huge class or node.
+    linked = materialize(linked.select(*key, "first_id", n_links, component).where("n_links > 0"))
+    names = materialize(linked.groupBy("component").agg(F.min("first_id").alias("class_id")))
+    verdicts = linked.join(names, "component").select(*key, "n_links", "class_id")
     class_id = F.coalesce("class_id", "id")
-    return joined.select(
-        "id",
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        class_id.alias("class_id"),
-        class_id.eqNullSafe(F.col("id")).alias("kept"),
-    )
+    joined = rows.join(verdicts, key, "left").fillna(0, "n_links")
+    return joined.withColumns({"class_id": class_id, "kept": class_id.eqNullSafe(F.col("id"))})
