@@ -43,11 +43,11 @@ _QUOTE_BYTES = 300
 _PLAIN, _ADDRESSED, _REPORTED, _QUOTED = 2.5, 1.5, -3.5, -6.0
 # The share of the texts that use an abusive term which are labelled toxic.
 _TERM_PRECISION = 0.97
-_SEED_LOG_ODDS = 3.0
+_SEED_LOG_ODDS = 8.0
 _EDIT_PENALTY = 0.5
 _MIN_FUZZY_CHARS = 4
-# Coefficients of (1, strongest match, all matches, all misspelt matches, length) without labels.
-_DEFAULT_COEFFICIENTS = (-4.0, 8.0, 4.0, 0.0, -0.1)
+# What a text is judged by, and the coefficients that apply until labels say otherwise.
+_FEATURES = {"constant": -4.0, "strongest_match": 6.0, "all_matches": 4.0, "misspelt_matches": 0.0}
 _COEFFICIENT_SPREAD = 2.0
 
 
@@ -125,6 +125,7 @@ class ToxicityModel:
     word_evidence: Mapping[str, float]
     # What one clean and one toxic example add.
     example_evidence: tuple[float, float]
+    example_bytes: float
     max_edits: int
     coefficients: np.ndarray
 
@@ -135,7 +136,7 @@ class ToxicityModel:
         return terms, edits
 
     def features(self, column: pa.Array, labels: np.ndarray | None = None) -> np.ndarray:
-        """A row per text. Examples give their ``labels``, to be judged without their own vote."""
+        """A column per text. Examples give their ``labels``, to be judged without their vote."""
         reading = _Reading(column)
         words = reading.vocabulary.to_pylist()
         terms, edits = self.matches(words)
@@ -149,17 +150,18 @@ class ToxicityModel:
         inherited = np.clip(inherited * _EDIT_PENALTY ** edits[code], 1e-9, 1 - 1e-9)
         prior = np.where(misspelt, np.log(inherited / (1 - inherited)), self.term_priors[term])
         own_vote = 0 if labels is None else np.take(self.example_evidence, labels[row])
-        weights = sigmoid(prior + evidence[code] - own_vote) * reading.abuse_chances(hits)
+        # The longer a text, the likelier it holds a doubtful word by chance.
+        length = np.log(0.25 + np.diff(reading.texts.offsets) / self.example_bytes)[row]
+        weights = sigmoid(prior + evidence[code] - own_vote - length) * reading.abuse_chances(hits)
 
         # A word counts once per text, where it is most abusive.
         uses, use = np.unique_inverse(row << 33 | code << 1 | misspelt)
-        strength, features = np.zeros(len(uses)), np.zeros((len(column), 5))
+        strength, sums = np.zeros(len(uses)), np.zeros((3, len(column)))
         np.maximum.at(strength, use, weights)
-        np.maximum.at(features[:, 1], uses >> 33, strength)
-        features[:, 2] = np.log1p(np.bincount(uses >> 33, strength, len(column)))
-        features[:, 3] = np.log1p(np.bincount(uses >> 33, strength * (uses & 1), len(column)))
-        features[:, 0], features[:, 4] = 1, np.log1p(reading.words.counts)
-        return features
+        np.maximum.at(sums[0], uses >> 33, strength)
+        np.add.at(sums[1], uses >> 33, strength)
+        np.add.at(sums[2], uses >> 33, strength * (uses & 1))
+        return np.array([np.ones(len(column)), sums[0], *np.log1p(sums[1:])])
 
 
 def _word_evidence(examples: DataFrame, per_example: tuple[float, float]) -> DataFrame:
@@ -176,9 +178,9 @@ def _word_evidence(examples: DataFrame, per_example: tuple[float, float]) -> Dat
 
 def _learn_lexicon(examples: DataFrame, training: Training) -> ToxicityModel:
     size = F.octet_length("text")
-    toxic, total = examples.agg(F.sum(size * F.col("toxic")), F.sum(size)).first()
+    toxic_size, mean_size = examples.agg(F.avg(size * F.col("toxic")), F.avg(size)).first()
     # An ordinary word meets toxic texts in proportion to their share of the writing.
-    chance = float(np.clip((toxic or 0) / (total or 1), 0.01, 0.9))
+    chance = float(np.clip((toxic_size or 0) / (mean_size or 1), 0.01, 0.9))
     per_example = tuple(np.log([(1 - _TERM_PRECISION) / (1 - chance), _TERM_PRECISION / chance]))
     words = _word_evidence(examples, per_example)
 
@@ -201,14 +203,15 @@ def _learn_lexicon(examples: DataFrame, training: Training) -> ToxicityModel:
         np.array([evidence.get(term, 0.0) for term in priors]),
         evidence,
         per_example,
+        mean_size or 1000.0,
         max_edits,
-        np.array(_DEFAULT_COEFFICIENTS),
+        np.array(list(_FEATURES.values())),
     )
 
 
 def _fit_coefficients(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Logistic regression with a Gaussian prior around the defaults, by damped Newton steps."""
-    default, precision = np.array(_DEFAULT_COEFFICIENTS), _COEFFICIENT_SPREAD**-2
+    default, precision = np.array(list(_FEATURES.values())), _COEFFICIENT_SPREAD**-2
     coefficients = default
     for _ in range(100):
         chances = sigmoid(features @ coefficients)
@@ -226,21 +229,19 @@ def fit_toxicity(
 
     Of conflicting labels, toxic wins. Without any, the model knows the seed terms alone.
     """
-    toxic = F.col("toxic").cast("int")
-    labels = labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
+    label = F.col("toxic").cast("int")
+    labels = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("toxic"))
     labels = materialize(sample_rows(labels, training.examples, "doc_id"))
     examples = docs.select("doc_id", "text").join(broadcast_if_small(labels), "doc_id")
     examples = materialize(examples.select("toxic", valid_text()))
     model = _learn_lexicon(examples, training)
 
-    names = [f"feature_{n}" for n in range(len(_DEFAULT_COEFFICIENTS))]
-
     def describe(batch: pa.RecordBatch) -> list:
-        return list(model.features(batch["text"], batch["toxic"].to_numpy()).T.copy())
+        return list(model.features(batch["text"], batch["toxic"].to_numpy()))
 
-    added = ", ".join(f"{name} double" for name in names)
+    added = ", ".join(f"{name} double" for name in _FEATURES)
     rows = annotate(examples, describe, added, 4 * MEBIBYTE, dropped=["text"]).toArrow()
-    features = np.column_stack([rows[name].to_numpy() for name in names])
+    features = np.column_stack([rows[name].to_numpy() for name in _FEATURES])
     return replace(model, coefficients=_fit_coefficients(features, rows["toxic"].to_numpy()))
 
 
@@ -251,7 +252,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(batch: pa.RecordBatch) -> list:
-        return [sigmoid(model.features(batch["text"]) @ model.coefficients)]
+        return [sigmoid(model.coefficients @ model.features(batch["text"]))]
 
     rows = docs.drop("score").select(F.struct("*").alias("row"), valid_text())
     scored = annotate(rows, score, "score double", 4 * MEBIBYTE, dropped=["text"])
