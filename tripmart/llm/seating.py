@@ -14,7 +14,7 @@ import numpy as np
 
 from tripmart.llm.arrays import offsets_of, owners, portions, ranges
 
-_TABULATED_CUSTOMERS = 256
+_TABULATED_CUSTOMERS = 1024
 # A draw weighs this many table counts around the likeliest; the others have next to no mass.
 _CANDIDATES = 2048
 
@@ -22,7 +22,7 @@ _CANDIDATES = 2048
 def stirling_ratios(discount: float) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """The function log S(c, t + 1) / S(c, t) for 1 <= t < c.
 
-    It is tabulated for few customers. Beyond, its saddle-point form is off by less than 1%.
+    It is tabulated for few customers. Beyond, a saddle-point form comes within about 1%.
     """
     size = _TABULATED_CUSTOMERS
     log_s = np.full((size + 1, size + 1), -np.inf)
