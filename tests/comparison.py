@@ -16,6 +16,7 @@ TABLES = (
     "trip_files",
     "trip_file_lines",
     "zone_lookup",
+    "zone_lookup_editions",
     "zone_outlines",
 )
 _SPARK_TYPES = {"varchar": "string", "integer": "int"}

@@ -24,6 +24,7 @@ ZONE_HEADER, GPS_HEADER = ",".join(ZONE_LAYOUT.raw_names), ",".join(GPS_LAYOUT.r
 NAN, INFINITY = float("nan"), float("inf")
 
 _DELIVERY = [("file_month", pa.date32()), ("received_at", pa.timestamp("us"))]
+_ZONE_FIELDS = ("locationid", "borough", "zone_name", "service_zone")
 _RING = pa.list_(pa.struct([("lon", pa.float64()), ("lat", pa.float64())]))
 
 
@@ -37,7 +38,8 @@ SCHEMAS = {
     "gps_trips": _texts(*GPS_LAYOUT.raw_names) + _DELIVERY,
     "trip_files": [*_texts("file_name", "header_line"), ("modified_at", pa.timestamp("us"))],
     "trip_file_lines": [("line_id", pa.int64()), *_texts("file_name", "line_text")],
-    "zone_lookup": _texts("locationid", "borough", "zone_name", "service_zone"),
+    "zone_lookup": _texts(*_ZONE_FIELDS),
+    "zone_lookup_editions": [("edition_date", pa.date32()), *_texts(*_ZONE_FIELDS)],
     "zone_outlines": [("outline_id", pa.int64()), *_texts("locationid"), ("ring", _RING)],
 }
 
@@ -158,6 +160,7 @@ def _awkward_files() -> dict[str, list[str]]:
             "",
             ZONE_LINE,
             "   ",
+            "\t",
             quoted,
             ZONE_LINE.replace(",N,", ',"C:\\",'),
             ZONE_LINE.replace(",N,", ", ñ🚕 ,"),
@@ -171,6 +174,7 @@ def _awkward_files() -> dict[str, list[str]]:
         "yellow_tripdata_2016-00.csv.gz": [GPS_HEADER],
         "Yellow_tripdata_2017-01.csv.gz": [ZONE_HEADER, ZONE_LINE],
         "notes.txt": ["a,b", "1,2019-01-01 00:00:00", "99999999999999999999", "1,,3"],
+        **{name: ["a,b", "1,2", "\t", "3"] for name in ("_x.csv.gz", ".x", "x.bz2", "~%41:~")},
     }
 
 
@@ -210,6 +214,12 @@ def awkward_tables() -> dict[str, list]:
             ("300", "EWR\t", "Two\nlines", "x"),
             (None, None, None, None),
         ],
+        "zone_lookup_editions": [
+            (date(2017, 2, 2), None, "Bronx", "An edition without a usable row", None),
+            (date(2019, 3, 9), " 012", None, "Listed for a day", None),
+            (date(2019, 3, 9), "12", None, None, None),
+            (date(2019, 3, 10), "12", None, " Listed for a day ", None),
+        ],
         "zone_outlines": [
             (-1, "7", square(10, 10, 1)),
             (-2, " 5 ", square(-50, -50, 80)),

@@ -12,8 +12,10 @@ from tests.samples import GPS_HEADER, GPS_LINE, ZONE_HEADER, ZONE_LINE, land_fil
 from tests.stops import stop_before
 from tripmart.layouts import GPS_LAYOUT, ZONE_LAYOUT
 from tripmart.plans import bronze, tables
+from tripmart.plans.inspection import file_manifest
 from tripmart.quality.profiling import malformed_lines
 from tripmart.sources import landing
+from tripmart.streaming.sources import stream_trip_files
 
 JANUARY, FEBRUARY = "yellow_tripdata_2016-01.csv.gz", "yellow_tripdata_2019-02.csv.gz"
 
@@ -32,11 +34,29 @@ def test_lines_bind_by_position(spark, inbox):
     ]
 
 
-def test_headers_can_be_enforced(spark, inbox):
-    folder = land_file(inbox, JANUARY, GPS_HEADER, GPS_LINE)
-    rows = landing.read_csv_raw(spark, [folder], ZONE_LAYOUT.raw_schema, check_headers=True)
-    with pytest.raises(Exception, match="header does not conform"):
-        rows.collect()
+def test_small_large_and_streamed_files_keep_every_line_alike(spark, inbox, tmp_path):
+    lines = ["1,a", "\t", "2,b\rc", "", " ", '"open,3', "\0,4", "\t\t,5", "#6"]
+    folder = land_file(inbox, JANUARY, ZONE_HEADER, *lines * 50, line_end="\r\n")
+    fields = [("1", "a"), ("\t", None), ("2", "b\rc"), ("open,3", None), ("\0", "4"), ("\t\t", "5")]
+    expected = [(*pair, *[None] * 16, JANUARY) for pair in [*fields, ("#6", None)]] * 50
+    assert file_manifest(spark, folder).first().record_count == len(expected)
+    for chunk_bytes, tasks in ((landing.CHUNK_BYTES, 1), (10, 4)):
+        loaded = landing.read_csv_raw(spark, [folder], ZONE_LAYOUT.raw_schema, "*", chunk_bytes)
+        assert_same_rows(rows_of(loaded), expected)
+        sink = str(tmp_path / f"streamed-{tasks}")
+        stream = stream_trip_files(spark, folder, ZONE_LAYOUT, 1, chunk_bytes).writeStream
+        stream = stream.trigger(availableNow=True).option("checkpointLocation", f"{sink}-progress")
+        stream.start(sink).awaitTermination()
+        streamed = spark.read.parquet(sink)
+        assert_same_rows(rows_of(streamed), expected)
+        assert streamed.select("_metadata.file_name").distinct().count() == tasks
+
+
+def test_a_hot_file_is_searched_for_malformed_lines_by_several_tasks(spark, inbox):
+    folder = land_file(inbox, JANUARY, "a,b", *["1,2"] * 200, "short", *["1,2"] * 200)
+    lines = landing.read_lines(spark, folder, chunk_bytes=10)
+    assert lines.select(F.spark_partition_id()).distinct().count() == 4
+    assert [row.line_number for row in malformed_lines(spark, folder, 10).collect()] == [202]
 
 
 def test_an_oversized_gzip_file_is_dealt_out_and_read_alike(spark, inbox):
@@ -51,13 +71,6 @@ def test_an_oversized_gzip_file_is_dealt_out_and_read_alike(spark, inbox):
     assert_same_rows(rows_of(dealt), rows_of(plain))
 
 
-def test_types_can_be_inferred_for_a_first_look(spark, inbox):
-    folder = land_file(inbox, JANUARY, GPS_HEADER, GPS_LINE)
-    types = dict(landing.read_csv_inferred(spark, f"{folder}/{JANUARY}").dtypes)
-    names = ("vendor_id", "pickup_datetime", "trip_distance", "payment_type")
-    assert [types[name] for name in names] == ["int", "timestamp", "double", "string"]
-
-
 def test_the_zone_file_is_read_by_header(spark, inbox):
     land_file(inbox, "z.csv", "Zone,note,service_zone,LocationID,Borough", '"A, B",x,,7, Bronx')
     assert rows_of(landing.read_zone_file(spark, str(inbox))) == [("7", " Bronx", "A, B", None)]

@@ -98,7 +98,9 @@ def payment_spellings(gps_raw: DataFrame) -> DataFrame:
     )
 
 
-def malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
+def malformed_lines(
+    spark: SparkSession, folder: str, chunk_bytes: int = landing.CHUNK_BYTES
+) -> DataFrame:
     """The lines that a lenient load pads, cuts or mistakes for data, with their line numbers."""
     line, header = F.col("line_text"), F.col("header_line")
     headers = materialize(
@@ -116,7 +118,7 @@ def malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
         }
     )
     lines = (
-        landing.read_lines(spark, folder)
+        landing.read_lines(spark, folder, chunk_bytes)
         .join(headers, "file_name")
         .withColumn("field_count", field_count(line))
         .withColumn("reason", reason)

@@ -15,7 +15,7 @@ from tripmart.operators.columns import conform_columns, union_aligned
 from tripmart.session import run_concurrently
 from tripmart.sources.filesystem import FileSystem, literal_pattern
 from tripmart.sources.inline import inline_table
-from tripmart.sources.landing import CSV_OPTIONS, ZONE_FILE_COLUMNS
+from tripmart.sources.landing import CSV_OPTIONS, ZONE_FILE_COLUMNS, stored_name
 from tripmart.sources.scratch import new_folder, scratch_scope
 
 # A large file is sorted and compressed in pieces of this many lines, a few megabytes each.
@@ -77,7 +77,8 @@ def restore_landing_folder(
     for number, (name, _, size) in enumerate(listing):
         if "/" in name or name in ("", ".", ".."):
             raise ValueError(f"{name!r} is not the name of a file")
-        kinds["gzip" if name.endswith(".gz") else "none", size > 2 * share].append((name, number))
+        codec = "gzip" if stored_name(name).endswith(".gz") else "none"
+        kinds[codec, size > 2 * share].append((name, number))
 
     def write_files(codec: str, is_large: bool) -> None:
         numbered, separator = kinds[codec, is_large], "\n"
@@ -90,8 +91,9 @@ def restore_landing_folder(
         _write_text(whole_files, parts, compression=codec, lineSep=separator, maxRecordsPerFile=0)
         for part in file_system.glob(parts, "file=*/part-*"):
             name, modified, _ = listing[int(re.findall(r"/file=(\d+)/", part)[-1])]
-            file_system.rename(part, f"{folder}/{name}")
-            file_system.set_modified(f"{folder}/{name}", modified)
+            path = f"{folder}/{stored_name(name)}"
+            file_system.rename(part, path)
+            file_system.set_modified(path, modified)
 
     with scratch_scope():
         run_concurrently(spark, *(partial(write_files, *kind) for kind in kinds))

@@ -1,13 +1,15 @@
 """Read a landing folder of CSV files: as records, as lines or as a listing.
 
-As everywhere in Spark, names that start with ``_`` or ``.`` count as unfinished and are not seen,
-and the file ending selects the compression.
+As everywhere in Spark, names that start with ``_`` or ``.`` count as unfinished, and the ending
+selects the compression. A file that this would hide or garble can lie under its ``stored_name``;
+everything here reports it under its true one.
 """
 
 from __future__ import annotations
 
-import math
+import re
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tripmart.functions.csv_text import is_blank
 from tripmart.layouts import Layout
-from tripmart.operators.columns import conform_columns, union_aligned
+from tripmart.operators.columns import conform_columns
 from tripmart.sources.filesystem import literal_pattern, scanned_bytes
 from tripmart.sources.scratch import materialize
 
@@ -28,15 +30,41 @@ ZONE_FILE_COLUMNS = {
     "Zone": "zone_name",
     "service_zone": "service_zone",
 }
-# The least part of a gzip file that is worth a task of its own.
-GZIP_CHUNK_BYTES = 2 << 20
+# With these, the CSV reader drops each file's header and hands over all other lines unparsed.
+# Separator and quote are Unicode non-characters, which no text holds.
+WHOLE_LINES = {
+    "header": "true",
+    "multiLine": "true",
+    "lineSep": "\n",
+    "sep": "\ufdd0\ufdd1",
+    "quote": "\ufdd2",
+    "escape": "\ufdd2",
+}
+LINE_SCHEMA = "value string"
+# The least part of a file that is worth a task of its own.
+CHUNK_BYTES = 2 << 20
+
+_MISREAD_NAME = re.compile(
+    r"[_.~].*|.*:.*|.*\.(_COPYING_|bz2|deflate|gzip|lz4|passthrough|snappy|zstd?|(?-i:G[Zz]|gZ))",
+    re.DOTALL | re.IGNORECASE,
+)
+
+
+def stored_name(name: str) -> str:
+    """A name under which Spark sees a file, and reads it as plain text unless it ends in .gz."""
+    return f"~{quote(name)}~" if _MISREAD_NAME.fullmatch(name) else name
 
 
 def scanned_file_name() -> Column:
-    """The name of the file that a scanned row came from, which Spark reports URL-encoded."""
+    """The true name of the file that a scanned row came from. Spark reports it URL-encoded."""
     name = F.col("_metadata.file_name")
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.when(name.contains("%"), decoded).otherwise(name).alias("file_name")
+    restored = F.try_url_decode(F.regexp_extract(decoded, "^~(.*)~$", 1))
+    return F.coalesce(
+        F.when(name.startswith("~") & name.endswith("~"), restored),
+        F.when(name.contains("%"), decoded),
+        name,
+    ).alias("file_name")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,14 +77,33 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _parse_in_parallel(spark: SparkSession, path: str, schema: StructType, tasks: int) -> DataFrame:
-    """The records of one gzip file, which one task only unpacks for many others to parse."""
-    line, position = F.col("value"), F.col("position")
-    lines = spark.read.text(literal_pattern(path)).select(
-        line, scanned_file_name(), F.monotonically_increasing_id().alias("position")
-    )
-    dealt = lines.where((position > 0) & ~is_blank(line)).repartition(tasks, position)
-    parsed = dealt.withColumn("record", F.from_csv(line, schema.toDDL(), CSV_OPTIONS))
+def _line_text() -> Column:
+    text = F.col("value")
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1))
+    return without_return.otherwise(text).alias("line_text")
+
+
+def _deal_out_large_files(scan: DataFrame, columns: list[Column], chunk_bytes: int) -> DataFrame:
+    """Select columns from a scan of lines, and spread those of large files over all cores.
+
+    One task must unpack a file, but that is only a tenth of the work. A file is large if it holds
+    over twice a core's share of the scan, or in a stream over two chunks. No others are shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    share = chunk_bytes if scan.isStreaming else max(chunk_bytes, scanned_bytes(scan) // cores)
+    is_large = F.col("_metadata.file_size") > 2 * share
+    dealt = scan.where(is_large).select(columns).repartition(cores)
+    return scan.where(~is_large).select(columns).union(dealt)
+
+
+def parse_records(scan: DataFrame, schema: StructType, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Bind a batch or stream of ``WHOLE_LINES`` to ``schema`` by position, and add ``file_name``.
+
+    Every line that is not blank gives one record: short ones are padded with nulls, long ones cut.
+    """
+    lines = _deal_out_large_files(scan, [_line_text(), scanned_file_name()], chunk_bytes)
+    record = F.from_csv("line_text", schema.toDDL(), CSV_OPTIONS)
+    parsed = lines.where(~is_blank(F.col("line_text"))).withColumn("record", record)
     return parsed.select("record.*", "file_name")
 
 
@@ -65,34 +112,12 @@ def read_csv_raw(
     paths: Sequence[str],
     schema: StructType,
     name_glob: str = "*",
-    check_headers: bool = False,
-    chunk_bytes: int = GZIP_CHUNK_BYTES,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """The records of CSV files, bound to ``schema`` by position, with their ``file_name``.
-
-    Headers and blank lines are skipped, short lines are padded with nulls and long ones are cut.
-    With ``check_headers``, a header that differs from the schema fails the job.
-
-    A gzip file cannot be split, but unpacking is only a tenth of the work. So if a file holds
-    over twice a core's share of the scan, and headers need no checking, its lines are dealt out
-    to be parsed. There are fewer such files than cores, and no other rows are shuffled.
-    """
-    patterns = [literal_pattern(path) for path in paths]
-    reader = spark.read.schema(schema).options(**CSV_OPTIONS, enforceSchema=not check_headers)
-    scan = reader.load(patterns, "csv", pathGlobFilter=name_glob)
-    total = scanned_bytes(scan)
-    share = max(chunk_bytes, total // spark.sparkContext.defaultParallelism)
-    if check_headers or total <= 2 * share:
-        return scan.select("*", scanned_file_name())
-
-    is_gzip = F.col("_metadata.file_name").endswith(".gz")
-    is_oversized = is_gzip & (F.col("_metadata.file_size") > 2 * share)
-    listing = spark.read.load(patterns, "binaryFile", pathGlobFilter=name_glob)
-    dealt = [
-        _parse_in_parallel(spark, path, schema, tasks=math.ceil(size / share))
-        for path, size in listing.where(is_oversized).select("path", "length").collect()
-    ]
-    return union_aligned([scan.where(~is_oversized).select("*", scanned_file_name()), *dealt])
+    """The records after the header of some CSV files, as ``parse_records`` gives them."""
+    reader = spark.read.schema(LINE_SCHEMA).options(**WHOLE_LINES, pathGlobFilter=name_glob)
+    scan = reader.load([literal_pattern(path) for path in paths], "csv")
+    return parse_records(scan, schema, chunk_bytes)
 
 
 def read_trip_files(
@@ -101,12 +126,8 @@ def read_trip_files(
     """Raw records under a layout: of the named files, or else of those its patterns select."""
     if names is None:
         return read_csv_raw(spark, [folder], layout.raw_schema, layout.file_glob)
-    return read_csv_raw(spark, [f"{folder}/{name}" for name in names], layout.raw_schema)
-
-
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """One CSV file under its own header names with inferred types, for a first look at it."""
-    return spark.read.options(**CSV_OPTIONS).csv(literal_pattern(path), inferSchema=True)
+    paths = [f"{folder}/{stored_name(name)}" for name in names]
+    return read_csv_raw(spark, paths, layout.raw_schema)
 
 
 def read_zone_file(spark: SparkSession, path: str) -> DataFrame:
@@ -115,21 +136,24 @@ def read_zone_file(spark: SparkSession, path: str) -> DataFrame:
     return conform_columns(zones, ZONE_FILE_COLUMNS)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, chunk_bytes: int | None = None) -> DataFrame:
     """Every line of every file as ``line_text``, with its ``file_name`` and ``line_bytes``.
 
     A plain file may be read in several blocks. ``block`` orders those, and ``position`` rises by
-    one from line to line within a block, from a start that differs between scans.
+    one from line to line within a block, from a start that differs between scans. Give
+    ``chunk_bytes`` if the lines are going to be parsed, so that large files are dealt out.
     """
-    text = F.col("value")
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return spark.read.text(literal_pattern(folder), lineSep="\n").select(
+    scan = spark.read.text(literal_pattern(folder), lineSep="\n")
+    columns = [
         scanned_file_name(),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
-        without_return.alias("line_text"),
-        (F.octet_length(text) + 1).alias("line_bytes"),
-    )
+        _line_text(),
+        (F.octet_length("value") + 1).alias("line_bytes"),
+    ]
+    if chunk_bytes is None:
+        return scan.select(columns)
+    return _deal_out_large_files(scan, columns, chunk_bytes)
 
 
 def summarize_files(spark: SparkSession, folder: str) -> DataFrame:

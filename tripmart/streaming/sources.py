@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
-from pyspark.sql.types import StructType
 
 from tripmart.layouts import ZONE_LAYOUT, Layout
 from tripmart.sources import landing
@@ -14,8 +13,8 @@ from tripmart.sources.warehouse import Table, Warehouse
 DELIVERY_SCHEMA = ZONE_LAYOUT.raw_schema.add("file_month", "date").add("received_at", "timestamp")
 
 
-def _file_reader(spark: SparkSession, schema: StructType, files_per_batch: int) -> DataStreamReader:
-    return spark.readStream.schema(schema).options(
+def _file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    return spark.readStream.options(
         maxFilesPerTrigger=files_per_batch,
         # By default, a file dated more than a week before the newest one would be skipped.
         maxFileAge="36500d",
@@ -25,17 +24,23 @@ def _file_reader(spark: SparkSession, schema: StructType, files_per_batch: int)
 
 
 def stream_trip_files(
-    spark: SparkSession, folder: str, layout: Layout, files_per_batch: int
+    spark: SparkSession,
+    folder: str,
+    layout: Layout,
+    files_per_batch: int,
+    chunk_bytes: int = landing.CHUNK_BYTES,
 ) -> DataFrame:
     """The raw records of a layout's CSV files as they land, with their ``file_name``."""
-    reader = _file_reader(spark, layout.raw_schema, files_per_batch)
-    reader = reader.options(**landing.CSV_OPTIONS, pathGlobFilter=layout.file_glob)
-    return reader.csv(literal_pattern(folder)).select("*", landing.scanned_file_name())
+    reader = _file_reader(spark, files_per_batch).schema(landing.LINE_SCHEMA)
+    reader = reader.options(**landing.WHOLE_LINES, pathGlobFilter=layout.file_glob)
+    lines = reader.csv(literal_pattern(folder))
+    return landing.parse_records(lines, layout.raw_schema, chunk_bytes)
 
 
 def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """Raw zone-layout records with ``file_month`` and ``received_at``, from Parquet files."""
-    return _file_reader(spark, DELIVERY_SCHEMA, files_per_batch).parquet(literal_pattern(folder))
+    reader = _file_reader(spark, files_per_batch).schema(DELIVERY_SCHEMA)
+    return reader.parquet(literal_pattern(folder))
 
 
 def table_writer(
