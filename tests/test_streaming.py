@@ -77,13 +77,30 @@ def test_revenue_is_exact_after_a_stop_between_ledger_and_summary(spark, warehou
     with stop_before(warehouse, "replace_partitions", dashboards.REGION_REVENUE):
         run(dashboards.start_region_revenue_stream, zones)
     run(dashboards.start_region_revenue_stream, zones)
-    assert sorted(rows_of(warehouse.read(dashboards.REGION_REVENUE).drop("pickup_year"))) == [
+    assert sorted(rows_of(warehouse.read(dashboards.REGION_REVENUE).drop("pickup_month"))) == [
         (date(2016, 1, 1), "Desconocido", 1, 18.3),
         (date(2019, 3, 9), "Airports", 2, 20.0),
         (date(2019, 3, 10), "Airports", 1, 18.3),
     ]
 
 
+def test_zone_demand_resumes_and_rewrites_one_month_for_a_late_trip(warehouse, inbox, run):
+    table = dashboards.ZONE_DEMAND
+    write_delivery(inbox, "first", RECENT, zone_record("2019-01-01 00:00:00"))
+    run(dashboards.start_zone_demand_stream)
+    march = {path for path in warehouse.read(table).inputFiles() if "=2019-03" in path}
+    for minute in range(1, 4):
+        write_delivery(inbox, f"late-{minute}", zone_record(f"2019-01-01 00:0{minute}:00"))
+    with stop_before(warehouse, "replace_partitions", table):
+        run(dashboards.start_zone_demand_stream)
+    run(dashboards.start_zone_demand_stream)
+    demand = warehouse.read(table)
+    hours = sorted(rows_of(demand.select("window_start", "trips")))
+    assert hours == [(datetime(2019, 1, 1), 4), (datetime(2019, 3, 9, 17), 1)]
+    assert march and march < set(demand.inputFiles())
+    assert len(warehouse.superseded_folders(table)) == 1
+
+
 def test_a_delivery_is_counted_across_batches_and_a_replay(warehouse, inbox, run):
     write_delivery(inbox, "first", *[RECENT] * 8, RECENT | {"vendorid": "7"}, YEARS_LATE)
     run(dashboards.start_delivery_quality_stream)

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from itertools import groupby
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from tripmart.plans.inspection import preview, table_sizes
 from tripmart.sources import scratch
+from tripmart.sources.dataset import Dataset
 from tripmart.sources.inline import inline_table
 from tripmart.sources.warehouse import Table, Warehouse
 
@@ -82,7 +86,8 @@ def test_tables_are_found_again_without_the_catalog(spark, tmp_path, rows):
     root = str(tmp_path / "it's here")
     Warehouse(spark, root, "orc").replace(YEARLY, rows((2018, "kept")))
     reopened = Warehouse(spark, root, "orc", namespace_prefix="reopened_")
-    assert reopened.register(YEARLY) == "reopened_gold.yearly"
+    reopened.register(YEARLY)
+    assert reopened.qualified_name(YEARLY) == "reopened_gold.yearly"
     assert stored(reopened, YEARLY) == [(2018, "kept")]
 
 
@@ -96,6 +101,44 @@ def test_a_managed_table_of_the_same_name_keeps_its_rows(spark, tmp_path, rows):
     assert rows_of(spark.table(f"taken_silver.{aside.name}")) == [(2018, "theirs")]
 
 
+def test_sql_reads_a_whole_table_after_a_stop_at_any_catalog_call(spark, warehouse, rows):
+    warehouse.replace(YEARLY, rows((2018, "old"), (2019, "old")))
+    run, seen = spark.sql, []
+
+    def watched(statement: str):
+        result = run(statement)
+        seen.append([row.text for row in spark.table(warehouse.qualified_name(YEARLY)).collect()])
+        return result
+
+    with patch.object(spark, "sql", watched):
+        warehouse.replace(YEARLY, rows((2018, "new"), (2019, "new")))
+    assert [texts for texts, _ in groupby(seen)] == [["old"] * 2, ["new"] * 2]
+
+
+def test_a_trial_run_leaves_the_names_of_a_lasting_warehouse_alone(spark, warehouse, rows):
+    warehouse.replace(PLAIN, rows((2018, "lasting")))
+    trial = Dataset(spark, "unused").new_warehouse()
+    trial.replace(PLAIN, rows((2018, "trial")))
+    assert [stored(each, PLAIN)[0][1] for each in (warehouse, trial)] == ["lasting", "trial"]
+
+
+def test_retiring_removes_only_superseded_folders_of_this_run(spark, warehouse, rows):
+    warehouse.replace_partitions(YEARLY, rows((2019, "earlier run")))
+    later = Warehouse(spark, warehouse.root)
+    for year in (2018, 2019, 2019, 2019):
+        later.replace_partitions(YEARLY, rows((year, "later")))
+    later.retire(YEARLY)
+    assert [path.rsplit("/", 1)[1] for path in later.superseded_folders(YEARLY)] == ["patch=1"]
+    assert stored(later, YEARLY) == [(2018, "later"), (2019, "later")]
+
+
+def test_times_are_stored_with_statistics_whatever_the_session_says(spark, warehouse, configure):
+    configure("spark.sql.parquet.outputTimestampType", "INT96")
+    (path,) = warehouse.replace(PLAIN, spark.sql("SELECT now() AS time")).inputFiles()
+    assert pq.read_metadata(urlparse(path).path).row_group(0).column(0).statistics.has_min_max
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
+
+
 def test_mistakes_are_named(warehouse, rows):
     with pytest.raises(LookupError, match="gold.yearly has not been built"):
         warehouse.read(YEARLY)

@@ -145,7 +145,8 @@ def drill_through(
     """
     if year is None:
         year = max(map(int, warehouse.partitions(FACT)), default=None)
-    facts = warehouse.spark.table(warehouse.register(FACT)).where(F.col("year") == year)
+    warehouse.register(FACT)
+    facts = warehouse.spark.table(warehouse.qualified_name(FACT)).where(F.col("year") == year)
     if zone is None:
         zones = facts.groupBy("pu_location_id").count()
         busiest = zones.orderBy(F.desc("count"), "pu_location_id").first()

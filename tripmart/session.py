@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,7 +12,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SETTINGS_LOCK = threading.Lock()
+_held_settings: dict[tuple[SparkSession, str], list[str]] = {}
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -19,8 +22,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Unlike the legacy encoding, microseconds carry statistics that let scans skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Iterations and micro-batches repeat their plans; let them reuse the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -51,18 +52,27 @@ def use_wall_clock_time(spark: SparkSession) -> SparkSession:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager
-def using_shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """Change that number within a block. A stream that is started there keeps it for good."""
-    usual = shuffle_partitions(spark)
-    spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
+def using_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change a setting within a block. A stream that is started there keeps it for good.
+
+    Blocks in several threads may overlap; the last to end puts the session's own value back.
+    """
+    with _SETTINGS_LOCK:
+        holders = _held_settings.setdefault((spark, key), [])
+        holders.append(holders[0] if holders else spark.conf.get(key))
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+        with _SETTINGS_LOCK:
+            usual = holders.pop()
+            if not holders:
+                del _held_settings[spark, key]
+                spark.conf.set(key, usual)
 
 
 def run_concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

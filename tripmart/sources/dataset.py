@@ -7,12 +7,9 @@ from pyspark.sql import functions as F
 
 from tripmart.session import use_wall_clock_time
 from tripmart.sources import archive
-from tripmart.sources.filesystem import literal_pattern, scanned_bytes
+from tripmart.sources.filesystem import literal_pattern
 from tripmart.sources.scratch import new_folder
-from tripmart.sources.warehouse import Warehouse
-
-# A table of this size is scanned by a few tasks only, yet keeps each of them parsing for seconds.
-_POORLY_SPLIT_BYTES = range(1 << 20, 16 << 20)
+from tripmart.sources.warehouse import ScratchWarehouse, Warehouse
 
 
 class Dataset:
@@ -22,30 +19,29 @@ class Dataset:
         self.spark = use_wall_clock_time(spark)
         self.folder = str(folder).rstrip("/")
 
-    def table(self, name: str, spread_by: str | None = None) -> DataFrame:
-        """A table, dealt out by ``spread_by`` only if it is too small to occupy all cores."""
+    def table(self, name: str) -> DataFrame:
         scan = self.spark.read.parquet(literal_pattern(f"{self.folder}/{name}.parquet"))
         zoneless = [column for column, kind in scan.dtypes if kind == "timestamp_ntz"]
-        rows = scan.withColumns({column: F.col(column).cast("timestamp") for column in zoneless})
-        if spread_by and scanned_bytes(scan) in _POORLY_SPLIT_BYTES:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, spread_by)
-        return rows
+        return scan.withColumns({column: F.col(column).cast("timestamp") for column in zoneless})
 
     def zone_trips(self) -> DataFrame:
         """Raw zone-layout records with the ``file_month`` and ``received_at`` of their delivery."""
-        return self.table("zone_trips", spread_by="tpep_pickup_datetime")
+        return self.table("zone_trips")
 
     def late_zone_trips(self) -> DataFrame:
         """Follow-up deliveries with missed, repeated and corrected zone-layout records."""
-        return self.table("late_zone_trips", spread_by="tpep_pickup_datetime")
+        return self.table("late_zone_trips")
 
     def gps_trips(self) -> DataFrame:
         """Raw GPS-layout records with the ``file_month`` and ``received_at`` of their delivery."""
-        return self.table("gps_trips", spread_by="pickup_datetime")
+        return self.table("gps_trips")
 
     def zone_lookup(self) -> DataFrame:
         return self.table("zone_lookup")
 
+    def zone_lookup_editions(self) -> DataFrame:
+        return self.table("zone_lookup_editions")
+
     def zone_outlines(self) -> DataFrame:
         return self.table("zone_outlines")
 
@@ -72,4 +68,4 @@ class Dataset:
 
     def new_warehouse(self) -> Warehouse:
         """An empty warehouse in scratch space, which lasts as long as the session."""
-        return Warehouse(self.spark, new_folder(self.spark, "warehouse"))
+        return ScratchWarehouse(self.spark, new_folder(self.spark, "warehouse"))

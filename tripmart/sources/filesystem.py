@@ -37,6 +37,9 @@ class FileSystem:
         matches = self._fs.globStatus(self._path(f"{literal_pattern(folder)}/{pattern}"))
         return [matches[index].getPath().toString() for index in range(len(matches or ()))]
 
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
     def make_folder(self, path: str) -> None:
         if not self._fs.mkdirs(self._path(path)):
             raise OSError(f"cannot create {path}")
@@ -65,27 +68,41 @@ class FileSystem:
             stream.close()
         self.rename(draft, path)
 
-    def make_temporary_folder(self, path: str) -> TemporaryFolder:
-        """Create a folder that must not exist yet and that is removed when Spark exits."""
-        if self._fs.exists(self._path(path)):
+    def _make_new(self, path: str):
+        if self.exists(path):
             raise FileExistsError(path)
         self.make_folder(path)
-        return TemporaryFolder(self._fs, self._fs.makeQualified(self._path(path)))
+        return self._fs.makeQualified(self._path(path))
 
+    def make_own_folder(self, path: str) -> OwnFolder:
+        """Create a folder that must not exist yet."""
+        return OwnFolder(self._fs, self._make_new(path))
 
-class TemporaryFolder:
-    """A folder that this run has created, and the only kind of path the library removes.
+    def make_temporary_folder(self, path: str) -> TemporaryFolder:
+        """Create a folder that must not exist yet and that is removed when Spark exits."""
+        return TemporaryFolder(self._fs, self._make_new(path))
 
-    As a context manager it gives its path, and is removed when the block ends.
-    """
+
+class OwnFolder:
+    """A folder that this run has created, and the only kind of path the library removes."""
 
     def __init__(self, hadoop_fs, hadoop_path):
         self._fs, self._path = hadoop_fs, hadoop_path
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """As a context manager it gives its path, and is removed when the block ends."""
+
+    def __init__(self, hadoop_fs, hadoop_path):
+        super().__init__(hadoop_fs, hadoop_path)
         self._fs.deleteOnExit(self._path)
 
     def __enter__(self) -> str:
         return self._path.toString()
 
     def __exit__(self, *exception) -> None:
-        self._fs.delete(self._path, True)
+        self.remove()
         self._fs.cancelDeleteOnExit(self._path)

@@ -7,15 +7,15 @@ complete, and only then does the catalog entry move to it::
     <root>/<layer>/<table>/snapshot=2/patch=0/year=2019   superseded by
     <root>/<layer>/<table>/snapshot=2/patch=1/year=2019   a partition replaced since
 
-A job that stops midway thus leaves the previous table in force. The markers also let a new
-session find the tables when there is no lasting metastore. Each table takes one writer at a time.
+The SQL name is a view of the current version's entry, and one ``ALTER VIEW`` switches it. A job
+that stops midway thus leaves the previous table in force. The markers also let a new session find
+the tables when there is no lasting metastore. Each table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import re
-import threading
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -25,12 +25,12 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tripmart.sources.filesystem import FileSystem, literal_pattern
+from tripmart.session import using_setting
+from tripmart.sources.filesystem import FileSystem, OwnFolder, literal_pattern
 
 LAYERS = ("bronze", "silver", "gold")
 _MARKER = "_PUBLISHED"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_SWAP = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -78,6 +78,8 @@ class _Stored:
 class Warehouse:
     """The tables under ``root``, known to SQL as ``<namespace_prefix><layer>.<name>``."""
 
+    _ENTRY_TAG = "__version_"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -90,6 +92,7 @@ class Warehouse:
         self._prefix = namespace_prefix
         self._files = FileSystem(spark, root)
         self.root = self._files.qualified(root)
+        self._own_folders: dict[str, OwnFolder] = {}
 
     def create_layers(self, layers: Iterable[str] = LAYERS) -> None:
         """Create the namespaces that do not exist yet."""
@@ -106,7 +109,10 @@ class Warehouse:
 
     def version(self, table: Table) -> Version | None:
         """The latest published write, or None if the table has never been stored."""
-        return max(self._versions(table, published=True), default=None)
+        for version in reversed(self._versions(table)):
+            if self._files.exists(f"{self._folder(table, version)}/{_MARKER}"):
+                return version
+        return None
 
     def exists(self, table: Table) -> bool:
         return self.version(table) is not None
@@ -122,7 +128,7 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of the table and return the stored table."""
         version = self._next_snapshot(table)
-        self._save(table, rows, self._folder(table, version))
+        self._save_version(table, rows, version)
         return self._scan(self._publish(table, version, rows.schema))
 
     def replace_partitions(self, table: Table, rows: DataFrame, clear: Iterable[int] = ()) -> None:
@@ -135,8 +141,7 @@ class Warehouse:
         snapshot = self._ensured(table, rows.schema).version.snapshot
         last_begun = max(each.patch for each in self._versions(table) if each.snapshot == snapshot)
         version = Version(snapshot, last_begun + 1)
-        folder = self._folder(table, version)
-        self._save(table, rows, folder)
+        folder = self._save_version(table, rows, version)
         for value in clear:
             self._files.make_folder(f"{folder}/{table.partition_by}={value}")
         self._publish(table, version, rows.schema)
@@ -163,45 +168,55 @@ class Warehouse:
         return self._scan(self._ensured(table, schema))
 
     def register(self, table: Table) -> str:
-        """Point the table's catalog name at its current files and return that name."""
+        """Point the table's SQL name at its current files; returns the catalog entry behind it."""
         return self._register(table, self._stored(table))
 
     def superseded_folders(self, table: Table) -> list[str]:
         """Folders of earlier or abandoned writes, for a retention policy to remove."""
+        if not self.exists(table):
+            return []
         stored = self._stored(table)
         used = {stored.folder, *(path.rsplit("/", 1)[0] for path in stored.partitions.values())}
         earlier = [version for version in self._versions(table) if version < stored.version]
         return [path for version in earlier if (path := self._folder(table, version)) not in used]
 
+    def retire(self, table: Table) -> None:
+        """Remove those superseded folders that this very object wrote."""
+        for path in self._own_folders.keys() & self.superseded_folders(table):
+            self._own_folders.pop(path).remove()
+
     def _home(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 
     def _folder(self, table: Table, version: Version) -> str:
         return f"{self._home(table)}/{version}"
 
-    def _versions(self, table: Table, published: bool = False) -> list[Version]:
-        """The writes that were begun, or only those that were completed, oldest first."""
-        pattern = f"snapshot=*/patch=*/{_MARKER}" if published else "snapshot=*/patch=*"
-        paths = self._files.glob(self._home(table), pattern)
+    def _versions(self, table: Table) -> list[Version]:
+        """The writes that were begun, oldest first."""
+        paths = self._files.glob(self._home(table), "snapshot=*/patch=*")
         numbers = (re.findall(r"snapshot=(\d+)/patch=(\d+)", path)[-1] for path in paths)
         return sorted(Version(int(snapshot), int(patch)) for snapshot, patch in numbers)
 
     def _next_snapshot(self, table: Table) -> Version:
         return Version(max(self._versions(table), default=Version(0, 0)).snapshot + 1, 0)
 
+    def _partitions_in(self, folder: str, column: str | None) -> dict[str, str]:
+        paths = self._files.glob(folder, f"{column}=*") if column else []
+        return {path.rsplit("/", 1)[1]: path for path in paths}
+
+    def _marker(self, table: Table, version: Version) -> dict:
+        return json.loads(self._files.read_text(f"{self._folder(table, version)}/{_MARKER}"))
+
     def _stored(self, table: Table) -> _Stored:
-        published = self._versions(table, published=True)
-        if not published:
+        """The latest marker names the patch of each replaced partition, so no other is opened."""
+        if (version := self.version(table)) is None:
             raise LookupError(f"{table.layer}.{table.name} has not been built in {self.root}")
-        live = [self._folder(table, v) for v in published if v.snapshot == published[-1].snapshot]
-        marker = json.loads(self._files.read_text(f"{live[0]}/{_MARKER}"))
-        partitions = {
-            path.rsplit("/", 1)[1]: path
-            for folder in (live if marker["partition_by"] else ())
-            for path in self._files.glob(folder, f"{marker['partition_by']}=*")
-        }
+        marker, whole = self._marker(table, version), self._folder(table, version._replace(patch=0))
+        partitions = self._partitions_in(whole, marker["partition_by"])
+        for name, patch in marker["patched"].items() if version.patch else ():
+            partitions[name] = f"{self._folder(table, version._replace(patch=patch))}/{name}"
         schema = StructType.fromJson(marker["schema"])
-        return _Stored(published[-1], schema, marker["partition_by"], live[0], partitions)
+        return _Stored(version, schema, marker["partition_by"], whole, partitions)
 
     def _ensured(self, table: Table, schema: StructType) -> _Stored:
         if not self.exists(table):
@@ -221,11 +236,25 @@ class Warehouse:
         return reader.load(paths, basePath=snapshot_folder).select(stored.schema.names)
 
     def _save(self, table: Table, rows: DataFrame, folder: str) -> None:
-        table.arrange(rows).write.save(folder, self.file_format, partitionBy=table.partition_by)
+        writer = table.arrange(rows).write
+        # Unlike the legacy encoding, microseconds carry statistics that let scans skip row groups.
+        encoding = "spark.sql.parquet.outputTimestampType"
+        with using_setting(rows.sparkSession, encoding, "TIMESTAMP_MICROS"):
+            writer.save(folder, self.file_format, "append", table.partition_by)
+
+    def _save_version(self, table: Table, rows: DataFrame, version: Version) -> str:
+        folder = self._folder(table, version)
+        self._own_folders[folder] = self._files.make_own_folder(folder)
+        self._save(table, rows, folder)
+        return folder
 
     def _publish(self, table: Table, version: Version, schema: StructType) -> _Stored:
+        folder, patched = self._folder(table, version), {}
+        if version.patch:
+            patched = self._marker(table, self.version(table)).get("patched", {})
+            patched |= dict.fromkeys(self._partitions_in(folder, table.partition_by), version.patch)
         marker = {"schema": schema.toNullable().jsonValue(), "partition_by": table.partition_by}
-        self._files.write_text(f"{self._folder(table, version)}/{_MARKER}", json.dumps(marker))
+        self._files.write_text(f"{folder}/{_MARKER}", json.dumps(marker | {"patched": patched}))
         stored = self._stored(table)
         self._register(table, stored)
         return stored
@@ -233,7 +262,7 @@ class Warehouse:
     def _register(self, table: Table, stored: _Stored) -> str:
         """The entry is completed under another name first, so SQL never sees part of a table."""
         name, column = self.qualified_name(table), stored.partition_by
-        draft = f"{name}_{uuid.uuid4().hex[:8]}"
+        draft = f"{name}{self._ENTRY_TAG}{uuid.uuid4().hex}"
         partitioning = f"PARTITIONED BY ({column})" if column else ""
         self.create_layers([table.layer])
         self.spark.sql(
@@ -247,18 +276,45 @@ class Warehouse:
                 for partition, path in stored.partitions.items()
             )
             self.spark.sql(f"ALTER TABLE {draft} ADD {additions}")
-        with _SWAP:
-            self._free_name(name)
-            self.spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
-        return name
-
-    def _free_name(self, name: str) -> None:
-        """Dropping a managed table would delete its files, so such a one is renamed instead."""
-        catalog = self.spark.catalog
-        if catalog.tableExists(name) and catalog.getTable(name).tableType == "MANAGED":
+        self._switch(table, draft)
+        return draft
+
+    def _switch(self, table: Table, entry: str) -> None:
+        name, layer = self.qualified_name(table), f"{self._prefix}{table.layer}"
+        listed = _listed(self.spark, layer, f"{table.name}*")
+        taken = table.name in listed
+        if taken and self.spark.catalog.getTable(name).tableType != "VIEW":
+            # Somebody else's table is set aside, since dropping it might delete its files.
             self.spark.sql(f"ALTER TABLE {name} RENAME TO {name}_replaced_{uuid.uuid4().hex[:8]}")
-        else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            taken = False
+        self.spark.sql(f"{'ALTER' if taken else 'CREATE'} VIEW {name} AS SELECT * FROM {entry}")
+        for other in listed:
+            is_entry = re.fullmatch(rf"{table.name}__(version|scratch)_[0-9a-f]{{32}}", other)
+            if is_entry and f"{layer}.{other}" != entry:
+                self.spark.sql(f"DROP TABLE {layer}.{other}")
+
+
+class ScratchWarehouse(Warehouse):
+    """A warehouse for a trial run, which never takes a name from a lasting table.
+
+    If the layers hold any, its own are ``scratch_bronze``, ``scratch_silver`` and ``scratch_gold``.
+    """
+
+    _ENTRY_TAG = "__scratch_"
+
+    def __init__(self, spark: SparkSession, root: str):
+        def holds_lasting_tables(layer: str) -> bool:
+            names = _listed(spark, layer, "*") if spark.catalog.databaseExists(layer) else []
+            trials = {name.split(self._ENTRY_TAG)[0] for name in names if self._ENTRY_TAG in name}
+            return any(name.split(self._ENTRY_TAG)[0] not in trials for name in names)
+
+        prefix = "scratch_" if any(map(holds_lasting_tables, LAYERS)) else ""
+        super().__init__(spark, root, namespace_prefix=prefix)
+
+
+def _listed(spark: SparkSession, layer: str, pattern: str) -> list[str]:
+    listing = spark.sql(f"SHOW TABLES IN {layer} LIKE '{pattern}'").collect()
+    return [row.tableName for row in listing if not row.isTemporary]
 
 
 def _partition_value(folder_name: str) -> str | None:

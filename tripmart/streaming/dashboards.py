@@ -16,14 +16,14 @@ from tripmart.layouts import ZONE_LAYOUT
 from tripmart.plans.incremental import append_missing, with_pickup_month
 from tripmart.plans.silver import DEFAULT_RULES, ZONES, SilverRules, accepted_rows, type_rows
 from tripmart.quality.suites import PAYMENT_IDS, VENDOR_IDS
-from tripmart.session import using_shuffle_partitions
+from tripmart.session import SHUFFLE_PARTITIONS, using_setting
 from tripmart.sources.inline import inline_table
 from tripmart.sources.scratch import materialize, scratch_scope
 from tripmart.sources.warehouse import Table, Warehouse
 from tripmart.streaming.sources import table_writer
 
-ZONE_DEMAND = Table("gold", "zone_hourly_demand", "pickup_year", gather=True)
-REGION_REVENUE = Table("gold", "region_daily_revenue", "pickup_year", gather=True)
+ZONE_DEMAND = Table("gold", "zone_hourly_demand", "pickup_month", gather=True)
+REGION_REVENUE = Table("gold", "region_daily_revenue", "pickup_month", gather=True)
 DELIVERY_QUALITY = Table("gold", "delivery_quality", gather=True)
 # A delivery raises an alert when more than one record in this many is unusable.
 ALERT_ONE_IN = 10
@@ -37,7 +37,8 @@ class DailySummary:
 
     Each batch adds its unseen rows to a ledger, and the dates it touches are summarised afresh
     from that ledger. Both steps can be repeated, so a replayed or interrupted batch does no harm.
-    Rows and summary both have a ``pickup_date``.
+    Rows and summary both have a ``pickup_date``. Only the touched months are rewritten, and the
+    copies that they replace are removed one batch later, when their readers are done.
     """
 
     warehouse: Warehouse
@@ -55,14 +56,13 @@ class DailySummary:
             # At most one row for each day of the accepted years.
             touched = trips.select("pickup_date").distinct().collect()
         dates = F.broadcast(inline_table(self.warehouse.spark, touched, "pickup_date date"))
-        months = {day.replace(day=1) for (day,) in touched}
-        seen = self.warehouse.read(self.ledger).where(F.col("pickup_month").isin(months))
+        in_months = F.col("pickup_month").isin({day.replace(day=1) for (day,) in touched})
+        seen = self.warehouse.read(self.ledger).where(in_months)
         changed = self.summarize(seen.join(dates, "pickup_date", "left_semi"))
-        changed = changed.withColumn("pickup_year", F.year("pickup_date"))
+        changed = with_pickup_month(changed, "pickup_date")
 
-        years = {month.year for month in months}
-        stored = self.warehouse.ensure(self.table, changed.schema)
-        stored = stored.where(F.col("pickup_year").isin(years))
+        self.warehouse.retire(self.table)
+        stored = self.warehouse.ensure(self.table, changed.schema).where(in_months)
         unchanged = stored.join(dates, "pickup_date", "left_anti")
         self.warehouse.replace_partitions(self.table, changed.unionByName(unchanged))
 
@@ -147,9 +147,10 @@ def start_delivery_quality_stream(
     """Keep the metrics of every delivery. Spark's state holds one row for each of them."""
 
     def publish(metrics: DataFrame, _batch_id: int) -> None:
+        warehouse.retire(DELIVERY_QUALITY)
         warehouse.replace(DELIVERY_QUALITY, metrics)
 
     rows = delivery_metrics(deliveries, rules)
     writer = table_writer(rows, warehouse, DELIVERY_QUALITY, interval)
-    with using_shuffle_partitions(rows.sparkSession, STATE_PARTITIONS):
+    with using_setting(rows.sparkSession, SHUFFLE_PARTITIONS, STATE_PARTITIONS):
         return writer.outputMode("complete").foreachBatch(publish).start()

@@ -45,7 +45,7 @@ def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = Dataset(spark, data_dir)
     warehouse = dataset.new_warehouse()
     dashboards.start_zone_demand_stream(warehouse, _replayed_deliveries(dataset)).awaitTermination()
-    return warehouse.read(dashboards.ZONE_DEMAND).drop("pickup_date", "pickup_year")
+    return warehouse.read(dashboards.ZONE_DEMAND).drop("pickup_date", "pickup_month")
 
 
 def stream_region_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def stream_region_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame
     warehouse, zones = dataset.new_warehouse(), dim_location(dataset.zone_lookup())
     stream = dashboards.start_region_revenue_stream(warehouse, _replayed_deliveries(dataset), zones)
     stream.awaitTermination()
-    return warehouse.read(dashboards.REGION_REVENUE).drop("pickup_year")
+    return warehouse.read(dashboards.REGION_REVENUE).drop("pickup_month")
 
 
 def stream_delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
