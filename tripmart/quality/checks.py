@@ -6,12 +6,14 @@ Each check can return the rows that break it. ``quality_report`` counts them for
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass
 from typing import ClassVar, Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tripmart.functions.values import any_of, first_label
 from tripmart.operators.columns import union_aligned
@@ -147,18 +149,37 @@ def _row_findings(rows: DataFrame, checks: Mapping[int, RowCheck]) -> DataFrame:
     )
 
 
+def _orphan_findings(models: Models, checks: Mapping[int, Relationship]) -> DataFrame:
+    """The findings of all relationships of one table, from one scan of it."""
+    (model,) = {check.model for check in checks.values()}
+    keys = [
+        F.struct(F.lit(number).alias("number"), F.col(check.column).alias("value"))
+        for number, check in checks.items()
+    ]
+    used = models[model].select(F.inline(F.array(*keys))).where(F.col("value").isNotNull())
+    parents = union_aligned(
+        models[check.parent].select(F.lit(number), check.parent_column).toDF("number", "value")
+        for number, check in checks.items()
+    )
+    counted = used.groupBy("number", "value").agg(F.count("*").alias("occurrences"))
+    return counted.join(parents, ["number", "value"], "left_anti")
+
+
 def _findings(models: Models, checks: Sequence[Check]) -> DataFrame:
     """Each offending ``value`` as text and its ``occurrences``, by the ``number`` of the check."""
-    found = []
-    row_checks: dict[str, dict[int, RowCheck]] = {}
+    found, row_checks, relationships = [], defaultdict(dict), defaultdict(dict)
     for number, check in enumerate(checks):
         if isinstance(check, RowCheck):
-            row_checks.setdefault(check.model, {})[number] = check
+            row_checks[check.model][number] = check
+        elif isinstance(check, Relationship):
+            # Keys share a scan if they fit one column: all integers, or else those of one type.
+            kind = models[check.model].select(check.column).schema[0].dataType
+            relationships[check.model, isinstance(kind, IntegralType) or kind][number] = check
         else:
-            labels = {"number": F.lit(number), "value": F.col("value").cast("string")}
-            found.append(check.offenders(models).withColumns(labels))
+            found.append(check.offenders(models).withColumn("number", F.lit(number)))
     found += [_row_findings(models[model], each) for model, each in row_checks.items()]
-    return union_aligned(found)
+    found += [_orphan_findings(models, each) for each in relationships.values()]
+    return union_aligned(each.withColumn("value", F.col("value").cast("string")) for each in found)
 
 
 def _declarations(models: Models, checks: Sequence[Check]) -> DataFrame:
@@ -209,14 +230,9 @@ def offending_values(models: Models, checks: Sequence[Check]) -> DataFrame:
 def orphaned_keys(models: Models, checks: Sequence[Relationship], row_id: str) -> DataFrame:
     """For checks on integer keys of one table: each row and column whose key has no parent."""
     (model,) = {check.model for check in checks}
-    missing = union_aligned(
-        check.offenders(models).select(
-            F.lit(number).alias("number"),
-            F.col("value").cast("long").alias("missing_id"),
-            F.lit(check.column).alias("column_name"),
-            F.lit(check.severity).alias("severity"),
-        )
-        for number, check in enumerate(checks)
+    orphans = _orphan_findings(models, dict(enumerate(checks)))
+    missing = orphans.join(_declarations(models, checks), "number").select(
+        "number", F.col("value").cast("long").alias("missing_id"), "column_name", "severity"
     )
     keys = F.array(*(F.col(check.column).cast("long") for check in checks))
     return (
