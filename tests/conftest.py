@@ -37,6 +37,8 @@ def free_scratch_space() -> Iterator[None]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the datasets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to run the tests that need a dataset")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

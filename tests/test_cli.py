@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from tests import samples
 from tests.samples import GPS_HEADER, GPS_LINE, ZONE_HEADER, ZONE_LINE, land_file, zone_record
+from tests.stops import stop_before
 from tripmart.cli import main
+from tripmart.plans import tables
+from tripmart.plans.refresh import full_refresh
 
 
 @pytest.fixture
@@ -28,7 +33,27 @@ def test_refresh_exits_with_zero_on_warnings_and_one_on_errors(paths, tmp_path,
     assert "gold_fact_trips.vendor_id: relationships" in capsys.readouterr().err
 
 
-def test_the_steps_can_be_run_one_by_one(spark, paths, tmp_path):
+def test_a_stopped_refresh_keeps_every_table_whole_and_can_be_run_again(spark, warehouse, paths):
+    def counts() -> list[int]:
+        names = (warehouse.qualified_name(table) for table in (tables.SILVER, tables.FACT))
+        return [spark.table(name).count() for name in names]
+
+    inbox, zones = paths["landing"][1], paths["zones"][1]
+    full_refresh(warehouse, inbox, zones)
+    land_file(Path(inbox), "yellow_tripdata_2019-04.csv.gz", ZONE_HEADER, "1" + ZONE_LINE[1:])
+    with stop_before(warehouse, "replace", tables.FACT):
+        full_refresh(warehouse, inbox, zones)
+    assert counts() == [2, 1]
+    assert full_refresh(warehouse, inbox, zones).errors() == [] and counts() == [2, 2]
+
+
+def test_files_and_their_inferred_types_can_be_shown(paths, capsys):
+    for view, expected in (("files", "trips_v2"), ("schemas", "timestamp")):
+        assert main(["inspect", "--show", view, *paths["landing"]]) == 0
+        assert expected in capsys.readouterr().out
+
+
+def test_the_steps_can_be_run_one_by_one(spark, paths, tmp_path, capsys):
     assert main(["inspect", *paths["landing"]]) == 0
     assert main(["load", "--mode", "new-files", *paths["landing"], *paths["warehouse"]]) == 0
     assert main(["build", "--unified", "--strict", *paths["zones"], *paths["warehouse"]]) == 0
@@ -40,6 +65,8 @@ def test_the_steps_can_be_run_one_by_one(spark, paths, tmp_path):
     assert main(["report", "monthly_kpi_growth", *paths["warehouse"]]) == 0
     assert spark.table("gold.monthly_kpi_growth").count() == 2
     assert main(["check", *paths["warehouse"]]) == 0
+    assert main(["check", "--unified", *paths["warehouse"]]) == 1
+    assert "silver_trips_unified.pu_location_id: not_null" in capsys.readouterr().err
     names = ("silver.silver_trips_unified", "silver.silver_trips_current", "gold.gold_fact_trips")
     assert [spark.table(name).count() for name in names] == [2, 2, 2]
     assert spark.table("gold.region_daily_revenue").first().region_group == "Outer Boroughs"

@@ -10,15 +10,16 @@ from tests.comparison import rows_of
 from tests.samples import zone_frame, zone_record
 from tests.stops import stop_before
 from tripmart.plans import gold, incremental, refresh, silver, tables
+from tripmart.quality.reconciliation import reconcile
 from tripmart.sources.warehouse import Warehouse
 
 MAY, JUNE = datetime(2020, 5, 1), datetime(2020, 6, 1)
 REGULAR = [zone_record(f"{year}-06-01 12:00:00") for year in (2016, 2017, 2018, 2019)]
 
 
-def build(warehouse: Warehouse) -> set[str]:
+def build(warehouse: Warehouse, *more: dict) -> set[str]:
     """Store silver, the facts and the time dimension, and return the files of the facts."""
-    trips = refresh.build_silver(warehouse, zone_frame(warehouse.spark, *REGULAR))
+    trips = refresh.build_silver(warehouse, zone_frame(warehouse.spark, *REGULAR, *more))
     refresh.build_dim_datetime(warehouse, trips)
     return set(refresh.build_fact(warehouse, trips).inputFiles())
 
@@ -31,8 +32,9 @@ def assert_minutes_match_facts(warehouse: Warehouse) -> None:
 
 def test_an_older_delivery_never_overwrites_a_newer_one(spark, warehouse):
     table = incremental.CURRENT_SILVER
-    incremental.start_current_silver(warehouse, silver.clean_trips(zone_frame(spark, *REGULAR)))
-    untouched = {path for path in warehouse.read(table).inputFiles() if "=2019" not in path}
+    refresh.build_silver(warehouse, zone_frame(spark, *REGULAR))
+    files = incremental.current_silver(warehouse).inputFiles()
+    untouched = {path for path in files if "=2019" not in path}
     newer = zone_frame(spark, REGULAR[3] | {"tip_amount": None, "received_at": JUNE})
     older = zone_frame(spark, REGULAR[3] | {"received_at": MAY}, zone_record(received_at=MAY))
     for delivery in (newer, older, older):
@@ -46,6 +48,10 @@ def test_an_older_delivery_never_overwrites_a_newer_one(spark, warehouse):
     ]
     assert len(untouched) == 3 and untouched <= set(current.inputFiles())
 
+    refresh.build_silver(warehouse, zone_frame(spark, *REGULAR[1:]))
+    incremental.upsert_silver(warehouse, older)
+    assert warehouse.read(table).count() == 4
+
 
 def test_appending_survives_a_stop_a_replay_and_a_rebuild(spark, warehouse):
     files = build(warehouse)
@@ -66,6 +72,7 @@ def test_appending_survives_a_stop_a_replay_and_a_rebuild(spark, warehouse):
     assert appended() == [(5, 201801010000, 2.0), (6, 201606011200, 2.0)]
     assert files <= set(warehouse.read(tables.FACT).inputFiles())
     assert_minutes_match_facts(warehouse)
+    assert all(year.consistent for year in reconcile(warehouse).collect())
     with pytest.raises(ValueError, match="rebuild the fact table first"):
         incremental.backfill_fact_years(warehouse, zone_frame(spark, *first))
 
@@ -88,12 +95,13 @@ def test_backfills_add_up_to_a_rebuild_and_spare_earlier_years(spark, warehouse)
     rebuilt = gold.fact_trips(silver.clean_trips(zone_frame(spark, *REGULAR, *first, *second)))
     assert sorted(rows_of(facts)) == sorted(rows_of(rebuilt))
     assert files & set(facts.inputFiles()) == {path for path in files if "year=2016" in path}
+    assert all(year.consistent for year in reconcile(warehouse).collect())
     assert_minutes_match_facts(warehouse)
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100], ids=["shuffled", "broadcast"])
+@pytest.mark.parametrize("broadcast_limit", [0, 10_000], ids=["shuffled", "broadcast"])
 def test_a_rebuild_reports_added_and_changed_trips_only(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(incremental, "MAX_BROADCAST_ROWS", broadcast_limit)
+    monkeypatch.setattr(incremental, "MAX_BROADCAST_BYTES", broadcast_limit)
     regular = silver.accepted_rows(zone_frame(spark, *REGULAR * 3))
     smaller = REGULAR[1] | {"tip_amount": None, "passenger_count": "1"}
     late = zone_frame(spark, REGULAR[0], smaller, REGULAR[2] | {"tip_amount": "9"}, zone_record())

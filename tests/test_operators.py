@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparison import rows_of
+from tripmart.analytics.communities import modularity_communities
 from tripmart.operators import graph, timeline
 from tripmart.operators.clustering import planar_kmeans
-from tripmart.operators.communities import modularity_communities
-from tripmart.operators.numbering import sequential_key
+from tripmart.operators.numbering import sequential_key, sequential_key_of_stored
 from tripmart.operators.polygons import PolygonIndex
 from tripmart.operators.quantiles import exact_percentiles
 from tripmart.operators.sampling import sample_by_hash
@@ -47,6 +47,10 @@ def test_numbering_is_gapless_and_splits_a_hot_value(spark, configure):
     assert sorted(rows_of(numbered)) == expected
     per_task = [spark.read.parquet(path).count() for path in numbered.inputFiles()]
     assert max(per_task) < 1500
+    unstored = sequential_key_of_stored(rows, ["second", "key"], "number", start=2**31)
+    assert sorted(rows_of(unstored)) == expected and not unstored.inputFiles()
+    tasks = [task for *_, task in rows_of(unstored.select("*", F.spark_partition_id()))]
+    assert max(map(tasks.count, set(tasks))) < 2000
 
 
 def test_percentiles_are_exact(spark, chance):
@@ -98,8 +102,8 @@ def test_gaps_start_at_exactly_the_minimum_length(spark):
     assert sorted(rows_of(gaps)) == [(at(61), at(121), 60), (at(131), at(20_000), 19_869)]
 
 
-@pytest.mark.parametrize("max_broadcast_edges", [0, 10**6], ids=["shuffled", "broadcast"])
-def test_points_are_placed_in_tangled_overlapping_polygons(spark, chance, max_broadcast_edges):
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 10**8], ids=["shuffled", "broadcast"])
+def test_points_are_placed_in_tangled_overlapping_polygons(spark, chance, max_broadcast_bytes):
     def point_near(x: float, y: float, reach: float) -> tuple[float, float]:
         return x + chance.uniform(-reach, reach), y + chance.uniform(-reach, reach)
 
@@ -113,7 +117,7 @@ def test_points_are_placed_in_tangled_overlapping_polygons(spark, chance, max_br
         [(number, *polygon) for number, polygon in enumerate(labelled)],
         "polygon_id int, label int, ring array<struct<lon: double, lat: double>>",
     )
-    index = PolygonIndex(polygons, max_broadcast_edges)
+    index = PolygonIndex(polygons, max_broadcast_bytes)
     placed = index.locate(inline_table(spark, points, "x double, y double"), "x", "y", "label")
     assert {(x, y): label for x, y, label in rows_of(placed)} == {
         point: min((n for n, ring in labelled if brute_force.is_inside(*point, ring)), default=None)
@@ -145,17 +149,17 @@ def test_components_with_a_long_shuffled_chain(spark, chance):
 
 
 def test_communities_recover_planted_groups(spark):
-    cliques = [(a, b, 10) for a in range(20) for b in range(a) if a // 5 == b // 5]
-    bridges = [(0, 5, 1), (5, 10, 1), (10, 15, 1), (3, 3, 99)]
+    cliques = [(a + 1, b + 1, 10) for a in range(20) for b in range(a) if a // 5 == b // 5]
+    bridges = [(1, 6, 1), (6, 11, 1), (11, 16, 1), (3, 3, 99), (1, 264, 99)]
     edges = inline_table(spark, cliques + bridges, EDGES)
     members = defaultdict(list)
     for node, _, community in sorted(rows_of(modularity_communities(edges))):
         members[community].append(node)
-    assert members == {first: list(range(first, first + 5)) for first in (0, 5, 10, 15)}
+    assert members == {first: list(range(first, first + 5)) for first in (1, 6, 11, 16)}
 
 
 def test_communities_are_a_repeatable_local_optimum(spark, chance):
-    edges = random_edges(chance, 40, 130)
+    edges = [(a + 1, b + 1, weight) for a, b, weight in random_edges(chance, 40, 130)]
     tables = (inline_table(spark, edges[::step], EDGES) for step in (1, -1))
     first, second = (sorted(rows_of(modularity_communities(table))) for table in tables)
     assert first == second

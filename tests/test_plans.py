@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.samples import land_file
-from tripmart.analytics import queries
+from tests.samples import frame, gps_record, land_file, zone_frame, zone_record
+from tripmart.analytics import maps, queries, star
 from tripmart.operators.joins import broadcast_if_small, missing_from
-from tripmart.plans import gold, silver
+from tripmart.plans import gold, refresh, silver
+from tripmart.quality.gate import check_warehouse
+from tripmart.quality.suites import STAR_SCHEMA_CHECKS
+from tripmart.sources import scratch
 from tripmart.sources.dataset import Dataset
 from tripmart.sources.landing import summarize_files
 
@@ -23,9 +28,9 @@ def plan(capsys):
     return explain
 
 
-@pytest.fixture
-def dataset(spark, awkward_data) -> Dataset:
-    return Dataset(spark, awkward_data)
+@pytest.fixture(params=["sf0.001", "sf0.1"])
+def dataset(spark, data_root, request) -> Dataset:
+    return Dataset(spark, str(data_root / request.param))
 
 
 def test_silver_reduces_copies_before_its_only_shuffle(plan, dataset):
@@ -44,8 +49,8 @@ def test_the_unified_table_needs_no_shuffle(plan, dataset):
     assert "Exchange" not in plan(silver.unified_trips(dataset.gps_trips(), dataset.zone_trips()))
 
 
-def test_facts_are_numbered_without_a_global_window(plan, dataset):
-    text = plan(gold.fact_trips(silver.clean_trips(dataset.zone_trips())))
+def test_facts_are_numbered_without_a_global_window(spark, plan):
+    text = plan(gold.fact_trips(silver.clean_trips(zone_frame(spark, zone_record()))))
     assert "SinglePartition" not in text and "Window" not in text
 
 
@@ -67,10 +72,32 @@ def test_files_are_summarised_without_sorting_their_lines(spark, plan, tmp_path)
 def test_a_side_is_broadcast_only_below_its_limit(spark, plan, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     large, side = spark.range(1000), spark.range(10)
-    assert "BroadcastHashJoin" in plan(large.join(broadcast_if_small(side, max_rows=10), "id"))
-    assert "Broadcast" not in plan(large.join(broadcast_if_small(side, max_rows=9), "id"))
+    assert "BroadcastHashJoin" in plan(large.join(broadcast_if_small(side, 560), "id"))
+    assert "Broadcast" not in plan(large.join(broadcast_if_small(side, 559), "id"))
 
 
 def test_a_small_batch_filters_the_stored_keys_before_any_shuffle(spark, plan):
     text = plan(missing_from(spark.range(10), spark.range(10**12), ["id"]))
     assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n.*Range \(0, 1000000000000", text)
+
+
+def test_a_full_time_dimension_is_not_broadcast(spark, plan):
+    times = F.timestamp_seconds(1_451_606_400 + 60 * F.col("id")).alias("pickup_datetime")
+    minutes = gold.dim_datetime(spark.range(2_103_840).select(times))
+    facts = gold.unnumbered_facts(silver.accepted_rows(zone_frame(spark, zone_record())))
+    text = plan(star.star_join(facts, minutes, gold.dim_vendor(spark), gold.dim_payment(spark)))
+    assert "SortMergeJoin [datetime_id" in text
+
+
+def test_the_star_needs_no_scratch_copy_and_its_gate_three_fact_scans(spark, warehouse, plan):
+    with patch.object(scratch, "new_folder", side_effect=AssertionError("a scratch copy")):
+        raw = zone_frame(spark, zone_record())
+        refresh.build_star_schema(warehouse, raw, frame(spark, "zone_lookup", []))
+    text = plan(check_warehouse(warehouse, STAR_SCHEMA_CHECKS), "formatted")
+    assert len(re.findall("Location: .*/gold_fact_trips/", text)) == 3
+
+
+def test_map_reports_push_their_bounds_into_the_stored_table(spark, warehouse, plan):
+    raw = frame(spark, "gps_trips", [gps_record()]), zone_frame(spark)
+    text = plan(maps.pickup_grid(refresh.build_unified(warehouse, *raw)), "formatted")
+    assert "GreaterThanOrEqual(pickup_longitude" in text

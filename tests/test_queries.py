@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from hashlib import md5
 from pathlib import Path
 
 import pytest
@@ -10,13 +11,22 @@ from pyspark.sql import functions as F
 import tripmart
 from tests import samples
 from tests.comparison import assert_matches_sql, assert_same_rows, connect, rows_of
+from tripmart.analytics.summaries import borough_shares
 from tripmart.cli import ready_made_queries
 from tripmart.crosscheck import crosscheck_sql
 from tripmart.layouts import GPS_LAYOUT, ZONE_LAYOUT
+from tripmart.plans.gold import dim_location
+from tripmart.plans.silver import unified_rows
 
 QUERIES = ready_made_queries()
 STATEMENTS = {path.stem for path in Path(tripmart.__file__).parent.glob("*/sql/*.sql")}
 AS_GPS_LAYOUT = ", ".join(map(" AS ".join, zip(ZONE_LAYOUT.raw_names, GPS_LAYOUT.raw_names)))
+CONVERTED_TRIPS = f"""
+    SELECT *, trip_id IN (
+        SELECT trip_id FROM ({crosscheck_sql("accepted_zone_records")}) WHERE file_month IS NULL
+    ) AS recovered, row_number() OVER (ORDER BY pickup_datetime, trip_id) AS fact_id
+    FROM ({crosscheck_sql("silver_trips")})
+"""
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS & set(QUERIES)))
@@ -101,14 +111,69 @@ def test_misfiled_rows_come_out_like_gps_rows(spark, awkward_data):
     assert_same_rows(rows_of(others), unified.select(*others.columns).fetchall())
 
 
+def _with_converted_records(folder: str, gps_rows: str):
+    """The refiled dataset with its GPS-layout records spelled as zone-layout ones, undated."""
+    duck = _refiled(folder, gps_rows)
+    duck.sql(f"CREATE TABLE placed AS {crosscheck_sql('gps_zone_backfill')}")
+    zones = [
+        f"(SELECT ifnull(min({zone}), 264) FROM placed p "
+        f"WHERE p.{end}_longitude = try_cast(g.{end}_longitude AS DOUBLE) "
+        f"AND p.{end}_latitude = try_cast(g.{end}_latitude AS DOUBLE))::VARCHAR"
+        for end, zone in (("pickup", "pu_location_id"), ("dropoff", "do_location_id"))
+    ]
+    duck.sql(f"""
+        CREATE TABLE both_layouts AS FROM zone_trips UNION ALL
+        SELECT vendor_id, pickup_datetime, dropoff_datetime, passenger_count, trip_distance,
+            rate_code, store_and_fwd_flag, {", ".join(zones)},
+            CASE upper(trim(payment_type, ' '))
+                WHEN 'CREDIT' THEN '1' WHEN 'CREDIT CARD' THEN '1' WHEN 'CASH' THEN '2'
+                WHEN 'NO CHARGE' THEN '3' WHEN 'DISPUTE' THEN '4' ELSE '5'
+            END,
+            fare_amount, surcharge, mta_tax, tip_amount, tolls_amount, NULL, total_amount,
+            NULL, NULL, NULL
+        FROM gps_trips g
+    """)
+    duck.sql("CREATE OR REPLACE VIEW zone_trips AS FROM both_layouts")
+    return duck
+
+
+def test_repaired_silver_equals_a_build_from_converted_records(spark, awkward_data):
+    repaired = QUERIES["misfiled_trip_repair"](spark, awkward_data)
+    duck = _with_converted_records(awkward_data, gps_rows="false")
+    assert_matches_sql(repaired, duck, CONVERTED_TRIPS)
+
+
+def test_the_history_star_equals_a_build_from_converted_records(spark, awkward_data):
+    expected = f"""
+        SELECT year, month(t.pickup_datetime)::INTEGER AS month,
+            ifnull(z.region_group, 'Desconocido') AS region_group, count(*) AS trips,
+            count(*) FILTER (recovered) AS gps_era_trips,
+            count(DISTINCT datetime_id) AS pickup_minutes,
+            count(*) FILTER (hour(t.pickup_datetime) IN (7, 8, 9, 17, 18, 19)) AS rush_hour_trips,
+            min(fact_id) AS first_fact_id, max(fact_id) AS last_fact_id,
+            sum(f.trip_distance) AS miles, sum(f.total_amount) AS revenue
+        FROM ({crosscheck_sql("gold_fact_trips")}) f JOIN ({CONVERTED_TRIPS}) t USING (fact_id)
+        LEFT JOIN ({crosscheck_sql("unique_zones")}) z ON z.location_id = f.pu_location_id
+        GROUP BY 1, 2, 3
+    """.replace("NOT IN (2016, 2017, 2018, 2019)", "NOT BETWEEN 2009 AND 2019")
+    duck = _with_converted_records(awkward_data, gps_rows="true")
+    assert_matches_sql(QUERIES["full_history_star_build"](spark, awkward_data), duck, expected)
+
+
+def test_every_trip_gets_a_finite_anomaly_score(spark, awkward_data, duck):
+    scores = QUERIES["trip_anomaly_scores"](spark, awkward_data).toArrow()
+    trips = duck.sql(crosscheck_sql("silver_trips")).fetchall()
+    assert sorted(scores["trip_id"].to_pylist()) == sorted(trip[0] for trip in trips)
+    assert all(0 <= score < float("inf") for score in scores["anomaly_score"].to_pylist())
+
+
 def test_borough_history_counts_each_trip_once(spark, awkward_data):
     expected = f"""
         WITH trips AS (
-            SELECT year(min(pickup_datetime))::INTEGER AS year,
-                min(ifnull(pu_location_id, 264)) AS location_id
+            SELECT DISTINCT trip_id, year(pickup_datetime)::INTEGER AS year,
+                ifnull(pu_location_id, 264) AS location_id
             FROM (({crosscheck_sql("gps_zone_backfill")}) UNION ALL BY NAME
                   FROM ({crosscheck_sql("silver_trips_unified")}) WHERE schema_version <> 'v1_gps')
-            GROUP BY trip_id
         )
         SELECT year, ifnull(z.borough, 'Unknown') AS borough, count(*) AS trips,
             count(*) / sum(count(*)) OVER (PARTITION BY year) AS share
@@ -119,6 +184,21 @@ def test_borough_history_counts_each_trip_once(spark, awkward_data):
     assert_matches_sql(history, _refiled(awkward_data, gps_rows="true"), expected)
 
 
+def test_equal_trip_ids_in_two_boroughs_are_two_pickups(spark):
+    raw = samples.zone_frame(spark, *(samples.zone_record(pulocationid=zone) for zone in "112"))
+    lookup = samples.frame(spark, "zone_lookup", [("1", "Bronx", "a", ""), ("2", "EWR", "b", "")])
+    shares = borough_shares(unified_rows(raw, ZONE_LAYOUT), dim_location(lookup))
+    assert sorted(rows_of(shares)) == [(2019, "Bronx", 1, 0.5), (2019, "EWR", 1, 0.5)]
+
+
+def test_a_huge_distance_is_keyed_by_its_shortest_spelling(spark):
+    spellings = ["2.0E23", "1.0E23", "-2.277E23", "1.2345678901234568E17", "3.1", "Infinity"]
+    raw = samples.zone_frame(spark, *(samples.zone_record(trip_distance=s) for s in spellings))
+    keys = [f"22019-03-09 17:05:102019-03-09 17:17:40{spelling}" for spelling in spellings]
+    found = [row.trip_id for row in unified_rows(raw, ZONE_LAYOUT).collect()]
+    assert found == [md5(key.encode()).hexdigest() for key in keys]
+
+
 @pytest.mark.parametrize(
     ("name", "rows"),
     [
@@ -130,6 +210,8 @@ def test_borough_history_counts_each_trip_once(spark, awkward_data):
         ("fact_incremental_append", 0),
         ("fact_year_backfill", 0),
         ("silver_late_upsert", 0),
+        ("warehouse_incremental_refresh", 0),
+        ("delivery_withdrawal", 0),
         ("raw_column_profile", 36),
         ("strict_typing_failures", 33),
         ("approx_key_cardinality", 1),

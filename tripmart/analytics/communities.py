@@ -1,8 +1,8 @@
-"""Communities of a weighted graph, by climbing to a local optimum of modularity.
+"""Communities of zones, by climbing to a local optimum of modularity.
 
 The edges stay distributed. Each pass joins them with the current labels to find the best move of
 every node, or the best merger of every community. As with the centres in k-means, only the model,
-one label per node, is kept between passes.
+one label for each of the few hundred zones on the map, is kept between passes.
 """
 
 from __future__ import annotations
@@ -12,12 +12,11 @@ from collections import Counter
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tripmart import codes
 from tripmart.operators.graph import both_directions
 from tripmart.sources.inline import inline_table
 from tripmart.sources.scratch import checkpointed
 
-MAX_NODES = 100_000
-
 
 class _Climb:
     """The labels of a search in progress. A *unit* is a set of nodes that moves as one."""
@@ -89,16 +88,15 @@ class _Climb:
 def modularity_communities(edges: DataFrame, min_gain: float = 1e-5) -> DataFrame:
     """``node``, ``degree`` and ``community``, which is the smallest node in it.
 
-    ``edges`` has integer ``src``, ``dst`` and ``weight``; direction and loops are ignored. In the
-    result, no move of one node and no merger of two communities raises modularity by more than
-    ``min_gain``. Weights are summed exactly, so every run finds the same communities.
+    ``edges`` has integer ``src``, ``dst`` and ``weight``; direction, loops and ids that are no
+    place on the map are ignored. In the result, no move of one zone and no merger of two
+    communities raises modularity by more than ``min_gain``. Weights are summed exactly, so every
+    run finds the same communities.
     """
-    proper = edges.select("src", "dst", "weight").where(F.col("src") != F.col("dst"))
-    links = checkpointed(both_directions(proper))
-    degree_table = links.groupBy("src").agg(F.sum("weight"))
-    if degree_table.count() > MAX_NODES:
-        raise ValueError(f"communities can be found among at most {MAX_NODES} nodes")
-    degrees = dict(degree_table.collect())
+    src, dst, places = F.col("src"), F.col("dst"), (codes.FIRST_PLACE, codes.LAST_PLACE)
+    proper = edges.where((src != dst) & src.between(*places) & dst.between(*places))
+    links = checkpointed(both_directions(proper.select(src, dst, "weight")))
+    degrees = dict(links.groupBy(src).agg(F.sum("weight")).collect())
 
     climb = _Climb(links, degrees, min_gain)
     while degrees and (climb.move_nodes() or climb.merge_communities()):

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from tripmart.analytics import star
 from tripmart.functions import clock
+from tripmart.functions.keys import key_time
 from tripmart.functions.values import int_div
 from tripmart.operators.timeline import daily_peak_overlap, minute_gaps
 
 OUTAGE_MINUTES = 60
 _HOURS_PER_WEEK = 7 * 24
+_SLOT_SECONDS = 15 * 60
+_SLOTS_PER_WEEK = 4 * _HOURS_PER_WEEK
 
 
 def _dates_on_weekday(first: Column, last: Column, day_of_week: Column) -> Column:
@@ -110,3 +113,36 @@ def fleet_peaks(trips: DataFrame) -> DataFrame:
 def coverage_gaps(pickups: DataFrame, min_minutes: int = OUTAGE_MINUTES) -> DataFrame:
     """Long stretches without a ``pickup_datetime``, which point to outages or missing files."""
     return minute_gaps(pickups, "pickup_datetime", min_minutes)
+
+
+def surges(facts: DataFrame, factor: float = 3, margin: float = 3, weeks: int = 4) -> DataFrame:
+    """Runs of quarter-hours in which a zone has ``factor`` times its usual pickups plus ``margin``.
+
+    The usual level is the mean of the same quarter-hour in so many ``weeks`` before and after.
+    """
+    zone, slot, trips = "pu_location_id", F.col("slot"), F.col("count")
+    quarter_hour = F.floor(F.unix_seconds(key_time(F.col("datetime_id"))) / _SLOT_SECONDS)
+    reach = weeks * _SLOTS_PER_WEEK
+    same_time = Window.partitionBy(zone, F.pmod(slot, F.lit(_SLOTS_PER_WEEK))).orderBy(slot)
+    usual = (F.sum(trips).over(same_time.rangeBetween(-reach, reach)) - trips) / (2 * weeks)
+
+    def start_of(number: Column) -> Column:
+        return F.timestamp_seconds(number * _SLOT_SECONDS)
+
+    return (
+        facts.groupBy(zone, quarter_hour.alias("slot"))
+        .count()
+        .withColumn("usual", usual)
+        .where(trips >= factor * F.col("usual") + margin)
+        .withColumn("run", slot - F.row_number().over(Window.partitionBy(zone).orderBy(slot)))
+        .groupBy(zone, "run")
+        .agg(
+            start_of(F.min(slot)).alias("surge_start"),
+            start_of(F.max(slot) + 1).alias("surge_end"),
+            F.sum(trips).alias("trips"),
+            F.sum("usual").alias("usual_trips"),
+            F.max(trips).alias("peak_trips"),
+            start_of(F.min(F.struct(-trips, slot))["slot"]).alias("peak_start"),
+        )
+        .drop("run")
+    )

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.clustering import planar_kmeans
-from tripmart.operators.columns import where_computed
 from tripmart.operators.graph import connected_components
 from tripmart.sources.scratch import checkpointed, materialize, scratch_scope
 
@@ -22,7 +21,7 @@ _NEIGHBOUR_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 def usable_pickups(trips: DataFrame) -> DataFrame:
     """The trips whose pickup point lies in or near the city."""
     lon, lat = F.col("pickup_longitude"), F.col("pickup_latitude")
-    return where_computed(trips, lon.between(*LONGITUDES) & lat.between(*LATITUDES))
+    return trips.where(lon.between(*LONGITUDES) & lat.between(*LATITUDES))
 
 
 def pickup_grid(trips: DataFrame) -> DataFrame:

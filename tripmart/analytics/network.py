@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart import codes
+from tripmart.analytics.communities import modularity_communities
 from tripmart.functions.values import all_of, hundredths
 from tripmart.operators import graph
-from tripmart.operators.communities import modularity_communities
 from tripmart.operators.quantiles import exact_percentiles
 from tripmart.sources.scratch import checkpointed
 

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.analytics import demand, maps, network, revenue, routes, star, summaries
 from tripmart.layouts import GPS_LAYOUT
-from tripmart.plans import gold, recovery, silver, tables
+from tripmart.plans import gold, history, recovery, silver, tables
 from tripmart.sources.dataset import Dataset
-from tripmart.sources.scratch import materialize
 
 
 def _trips(spark: SparkSession, data_dir: str, itemized: bool = False) -> DataFrame:
@@ -38,9 +37,8 @@ def _gps_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_join_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact with its time, vendor and payment attributes, as one wide view."""
-    facts = gold.fact_trips(_trips(spark, data_dir, itemized=True))
-    minutes = materialize(gold.dim_datetime_of_facts(facts))
-    wide = star.star_join(facts, minutes, gold.dim_vendor(spark), gold.dim_payment(spark))
+    facts = star.with_calendar(gold.fact_trips(_trips(spark, data_dir, itemized=True)))
+    wide = star.with_code_labels(facts, gold.dim_vendor(spark), gold.dim_payment(spark))
     keys = ("fact_id", "datetime_id", "vendor_id", "payment_id")
     time = ("date_only", "hour", "day_name", "is_weekend", "is_rush_hour", "time_of_day")
     payment = ("payment_code", "generates_tip", "is_digital")
@@ -187,8 +185,8 @@ def borough_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough's share of the pickups of every year, with the GPS years placed on the map."""
     dataset = Dataset(spark, data_dir)
     outlines = dataset.zone_outlines()
-    history = recovery.zoned_history(dataset.gps_trips(), dataset.zone_trips(), outlines)
-    return summaries.borough_shares(history, _zones(spark, data_dir))
+    zoned = recovery.zoned_history(dataset.gps_trips(), dataset.zone_trips(), outlines)
+    return summaries.borough_shares(zoned, _zones(spark, data_dir))
 
 
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,3 +207,17 @@ def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted one-percent extract that covers every year and pickup zone."""
     return summaries.weighted_extract(_trips(spark, data_dir))
+
+
+def zone_demand_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The episodes in which a zone had far more pickups than usual for that time of the week."""
+    return demand.surges(_facts(spark, data_dir))
+
+
+def full_history_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star schema over all eleven years and summarise it by month and region."""
+    dataset = Dataset(spark, data_dir)
+    warehouse, raw = dataset.new_warehouse(), (dataset.gps_trips(), dataset.zone_trips())
+    history.build_history_star(warehouse, *raw, dataset.zone_outlines(), dataset.zone_lookup())
+    read = (tables.SILVER, tables.FACT, tables.DIM_DATETIME, tables.DIM_LOCATION)
+    return summaries.monthly_history(*(warehouse.read(history.HISTORY[table]) for table in read))

@@ -31,6 +31,7 @@ REPORTS = {
     "congestion_surcharge_by_zone": (revenue.congestion_effect, FACT),
     "weekday_hour_demand": (demand.weekly_heat_map, FACT, DIM_LOCATION),
     "zone_net_flow": (demand.net_flow, FACT, DIM_LOCATION),
+    "zone_demand_surges": (demand.surges, FACT),
     "rush_hour_speed": (demand.rush_hour_speeds, FACT, DIM_LOCATION),
     "peak_concurrent_trips": (demand.fleet_peaks, SILVER),
     "pickup_coverage_gaps": (demand.coverage_gaps, DIM_DATETIME),

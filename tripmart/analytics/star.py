@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart import codes
-from tripmart.functions.keys import key_date, key_hour, key_month
+from tripmart.functions.clock import calendar_attributes
+from tripmart.functions.keys import key_date, key_hour, key_month, key_time
 from tripmart.functions.values import exact_sum
 from tripmart.operators.columns import fill_nulls
 from tripmart.operators.dedupe import deduplicate, smallest_first
@@ -91,11 +92,20 @@ def totals_by_area(facts: DataFrame, zones: DataFrame, area: str, *by: Column |
     return with_pickup_area(by_zone, zones).groupBy(area, *further).agg(*combined_totals())
 
 
+def with_code_labels(facts: DataFrame, vendors: DataFrame, payments: DataFrame) -> DataFrame:
+    """Every fact with the attributes of its vendor and its payment type."""
+    return facts.join(vendors, "vendor_id", "left").join(payments, "payment_id", "left")
+
+
+def with_calendar(facts: DataFrame) -> DataFrame:
+    """Every fact with the attributes of its minute, computed from the key instead of joined."""
+    timed = facts.withColumn("pickup_datetime", key_time(F.col("datetime_id")))
+    return timed.withColumns(calendar_attributes(F.col("pickup_datetime")))
+
+
 def star_join(
     facts: DataFrame, minutes: DataFrame, vendors: DataFrame, payments: DataFrame
 ) -> DataFrame:
     """Every fact with the attributes of its stored time, vendor and payment dimension rows."""
-    dimensions = {"datetime_id": minutes.drop("year"), "vendor_id": vendors, "payment_id": payments}
-    for key, dimension in dimensions.items():
-        facts = facts.join(broadcast_if_small(dimension), key, "left")
-    return facts
+    timed = facts.join(broadcast_if_small(minutes.drop("year")), "datetime_id", "left")
+    return with_code_labels(timed, vendors, payments)

@@ -11,6 +11,7 @@ from tripmart import codes
 from tripmart.analytics import star
 from tripmart.functions.values import all_of, is_finite
 from tripmart.operators.sampling import sample_by_hash
+from tripmart.plans.gold import unnumbered_facts
 from tripmart.plans.silver import DEFAULT_RULES, SilverRules
 from tripmart.sources.scratch import checkpointed, materialize
 
@@ -45,11 +46,14 @@ def yearly_trend(unified: DataFrame, rules: SilverRules = DEFAULT_RULES) -> Data
 
 
 def borough_shares(history: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per year and pickup borough, the distinct trips of a unified table with zones throughout."""
+    """Per year and pickup borough, the distinct pickups of a unified table with zones throughout.
+
+    The unified ``trip_id`` leaves out the zone, so equal ids in two zones are two pickups.
+    """
     zone = F.coalesce("pu_location_id", F.lit(codes.UNKNOWN_ZONE))
     by_zone = (
-        history.groupBy("trip_id", _pickup_year())
-        .agg(F.min(zone).alias("pu_location_id"))
+        history.select("trip_id", _pickup_year(), zone.alias("pu_location_id"))
+        .distinct()
         .groupBy("year", "pu_location_id")
         .count()
     )
@@ -133,3 +137,34 @@ def weighted_extract(trips: DataFrame, one_in: int = 100) -> DataFrame:
         "total_amount",
     )
     return sample_by_hash(materialize(candidates), ["year", "pu_location_id"], "trip_id", one_in)
+
+
+def monthly_history(
+    trips: DataFrame, facts: DataFrame, minutes: DataFrame, zones: DataFrame
+) -> DataFrame:
+    """Per month and pickup region, what the stored star schema over all years holds."""
+    key, pickups = ["year", "month", "region_group"], F.col("trips")
+
+    def by_region(rows: DataFrame) -> DataFrame:
+        return star.with_pickup_area(rows, zones).withColumn("month", star.pickup_month())
+
+    by_minute = by_region(facts).groupBy(*key, "datetime_id")
+    by_minute = by_minute.agg(
+        *star.fact_totals(), F.min("fact_id").alias("first"), F.max("fact_id").alias("last")
+    )
+    months = (
+        by_minute.join(minutes.select("datetime_id", "is_rush_hour"), "datetime_id", "left")
+        .groupBy(key)
+        .agg(
+            *star.combined_totals(),
+            F.count("*").alias("pickup_minutes"),
+            F.sum(F.when(F.col("is_rush_hour"), pickups).otherwise(0)).alias("rush_hour_trips"),
+            F.min("first").alias("first_fact_id"),
+            F.max("last").alias("last_fact_id"),
+        )
+    )
+    converted = by_region(unnumbered_facts(trips.where("gps_era"))).groupBy(key)
+    converted = converted.agg(F.count("*").alias("gps_era_trips"))
+    counts = ("trips", "gps_era_trips", "pickup_minutes", "rush_hour_trips")
+    report = months.join(converted, key, "left").fillna(0, "gps_era_trips")
+    return report.select(*key, *counts, "first_fact_id", "last_fact_id", "miles", "revenue")

@@ -14,9 +14,10 @@ from tripmart.analytics import queries as analytics_queries
 from tripmart.analytics.reports import REPORTS, publish_report
 from tripmart.layouts import LAYOUTS
 from tripmart.models import queries as model_queries
-from tripmart.plans import bronze, incremental, inspection, refresh, tables
+from tripmart.plans import bronze, corrections, incremental, inspection, refresh, tables
 from tripmart.plans import queries as plan_queries
 from tripmart.plans.silver import SilverRules
+from tripmart.quality import publishing, reconciliation, suites
 from tripmart.quality import queries as quality_queries
 from tripmart.quality.gate import QualityGateFailed, run_quality_gate
 from tripmart.session import build_session
@@ -41,8 +42,8 @@ def ready_made_queries() -> dict[str, Query]:
     }
 
 
-def _show(df: DataFrame) -> None:
-    df.show(200, truncate=60)
+def _show(df: DataFrame, rows: int = 200) -> None:
+    df.show(rows, truncate=60)
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -50,8 +51,14 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 
 
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the landed files whose header does not fit the table that their name selects."""
-    _show(inspection.check_layouts(spark, args.landing).where("mismatch").orderBy("file_name"))
+    """List the landed files, their inferred types, or those whose header belies their name."""
+    views = {
+        "files": inspection.file_manifest,
+        "schemas": inspection.infer_schemas,
+        "mismatches": lambda *folder: inspection.check_layouts(*folder).where("mismatch"),
+    }
+    listing = views[args.show](spark, args.landing)
+    _show(listing.orderBy(listing.columns[:2]), rows=100_000)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -78,11 +85,22 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the quality checks; exit with 1 on errors, but not on warnings."""
-    gate = run_quality_gate(_warehouse(spark, args))
+    checks = suites.ALL_CHECKS if args.unified else suites.STAR_SCHEMA_CHECKS
+    gate = run_quality_gate(_warehouse(spark, args), checks)
     _show(gate.summary().orderBy("model"))
     gate.raise_on_errors()
 
 
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Hold silver, the facts and the time dimension against each other, year by year."""
+    _show(reconciliation.reconcile(_warehouse(spark, args)).orderBy("year"))
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the facts that pass their checks, and hold back the others."""
+    publishing.publish_checked_facts(_warehouse(spark, args))
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load, build and check in one go."""
     warehouse, rules = _warehouse(spark, args), SilverRules(strict=args.strict)
@@ -94,9 +112,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 def _late(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take in late deliveries without a full rebuild."""
     warehouse = _warehouse(spark, args)
-    if args.mode == "upsert" and not warehouse.exists(incremental.CURRENT_SILVER):
-        incremental.start_current_silver(warehouse, warehouse.read(tables.SILVER))
     jobs = {
+        "refresh": corrections.refresh_incrementally,
         "upsert": incremental.upsert_silver,
         "append": incremental.append_late_facts,
         "backfill": incremental.backfill_fact_years,
@@ -167,15 +184,19 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--strict", action="store_true", help="fail on unreadable values")
         return sub
 
-    command(_inspect, "landing")
+    look = command(_inspect, "landing")
+    look.add_argument("--show", default="mismatches", choices=("files", "schemas", "mismatches"))
     load = command(_load, "landing", "warehouse")
     load.add_argument("--mode", default="by-name", choices=("by-name", "by-header", "new-files"))
     build = command(_build, "zones", "warehouse")
     build.add_argument("--unified", action="store_true", help="also build the table of all years")
-    command(_check, "warehouse")
+    check = command(_check, "warehouse")
+    check.add_argument("--unified", action="store_true", help="also check the table of all years")
+    command(_reconcile, "warehouse")
+    command(_publish, "warehouse")
     command(_refresh, "landing", "zones", "warehouse")
     late = command(_late, "deliveries", "warehouse")
-    late.add_argument("mode", choices=("upsert", "append", "backfill"))
+    late.add_argument("mode", choices=("refresh", "upsert", "append", "backfill"))
     stream = command(_stream, "source", "warehouse")
     targets = ("bronze", "silver", "zone-demand", "region-revenue", "delivery-quality")
     stream.add_argument("target", choices=targets)

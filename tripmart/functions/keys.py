@@ -7,7 +7,16 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripmart.functions.values import int_div
+from tripmart.functions.values import int_div, is_finite
+
+
+def shortest_text(number: Column) -> Column:
+    """A double in the fewest digits that read back equal, which Java 17 misses for huge ones."""
+    spellings = [F.format_string(f"%.{decimals}E", number) for decimals in (14, 15, 16)]
+    exact = F.coalesce(*(F.when(text.try_cast("double") == number, text) for text in spellings))
+    shortest = F.regexp_replace(exact, r"(?<=\d)0*E\+", "E")
+    is_huge = (F.abs(number) >= 1e15) & is_finite(number)
+    return F.coalesce(F.when(is_huge, shortest), number.cast("string"))
 
 
 def hash_key(columns: Iterable[Column], separator: str = "") -> Column:

@@ -6,21 +6,36 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-# With up to about a hundred bytes a row, this keeps a broadcast within a few hundred megabytes.
-MAX_BROADCAST_ROWS = 2_500_000
+MAX_BROADCAST_BYTES = 32 << 20
+# What a row costs in a join's hash table besides its fields.
+_ROW_BYTES = 48
 
 
-def broadcast_if_small(
-    side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, nested_rows: Column | None = None
-) -> DataFrame:
-    """Mark a stored or checkpointed table of narrow rows for broadcast if a count allows it.
+def _field_bytes(field: StructField) -> Column:
+    """A nested value is taken to be twice as large as its JSON."""
+    value = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, StringType | BinaryType):
+        return 16 + F.zeroifnull(F.octet_length(value)).cast("long")
+    if isinstance(field.dataType, AtomicType):
+        return F.lit(8)
+    return 16 + 2 * F.zeroifnull(F.octet_length(F.to_json(value))).cast("long")
 
-    A larger one is left to a shuffle join, where adaptive execution splits hot keys. If the rows
-    hold arrays, ``nested_rows`` tells how many narrow rows each of them counts for.
+
+def fits_broadcast(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure whether a stored or checkpointed table stays within ``max_bytes`` in memory."""
+    size = F.sum(sum(map(_field_bytes, side.schema), F.lit(_ROW_BYTES)))
+    return (side.agg(size).first()[0] or 0) <= max_bytes
+
+
+def broadcast_if_small(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a stored or checkpointed table for broadcast if its measured size allows it.
+
+    A larger one is left to a shuffle join, where adaptive execution splits hot keys. It is kept
+    from Spark's own broadcast as well, which goes by the much smaller size of compressed files.
     """
-    rows = side.count() if nested_rows is None else side.agg(F.sum(nested_rows)).first()[0]
-    return F.broadcast(side) if (rows or 0) <= max_rows else side
+    return F.broadcast(side) if fits_broadcast(side, max_bytes) else side.hint("merge")
 
 
 def missing_from(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

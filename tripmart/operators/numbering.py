@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from tripmart.session import shuffle_partitions
 from tripmart.sources.inline import inline_table
 from tripmart.sources.scratch import materialize
 
+# Ranges between random keys differ in size; this many to a task even out.
+_RANGES_PER_TASK = 16
+
 
 def sequential_key(
     df: DataFrame, order: Sequence[str], name: str, start: int = 1, drop: Sequence[str] = ()
@@ -38,3 +45,32 @@ def sequential_key(
     number = (F.col("_place") + F.col("_shift")).alias(name)
     kept = [column for column in df.columns if column not in drop]
     return ranged.join(F.broadcast(shift_table), "_range").select(number, *kept)
+
+
+def _with_range(df: DataFrame, key: Column, bounds: Column, count: int) -> DataFrame:
+    """Add ``_range``: how many of the sorted bounds are not above the key, by binary search."""
+    ranged, below = df.withColumn("_range", F.lit(0)), F.col("_range")
+    for step in (1 << power for power in reversed(range(count.bit_length()))):
+        passed = F.when(F.get(bounds, below + (step - 1)) <= key, step).otherwise(0)
+        ranged = ranged.withColumn("_range", below + passed)
+    return ranged
+
+
+def sequential_key_of_stored(
+    df: DataFrame, order: Sequence[str], name: str, start: int = 1, drop: Sequence[str] = ()
+) -> DataFrame:
+    """The same numbers for rows that are cheap to read again, without storing a sorted copy.
+
+    Range bounds are sampled once and the ranges counted, by scans of the ``order`` columns alone.
+    Both are a few values per shuffle partition, whatever the size of the table.
+    """
+    keys, key = df.select(*order), F.struct(*order)
+    share = _RANGES_PER_TASK * shuffle_partitions(df.sparkSession) / max(keys.count(), 1)
+    sample = [text for (text,) in keys.sample(min(share, 1.0), 0).select(F.to_json(key)).collect()]
+    bounds = F.sort_array(F.from_json(F.lit(f"[{','.join(sample)}]"), ArrayType(keys.schema)))
+    ranged = _with_range(df, key, bounds, len(sample))
+    sizes = dict(ranged.groupBy("_range").count().collect())
+    shifts = accumulate((sizes.get(number, 0) for number in range(len(sample))), initial=start - 1)
+    shift = F.get(F.from_json(F.lit(json.dumps(list(shifts))), "array<long>"), "_range")
+    number = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) + shift
+    return ranged.select(number.alias(name), *df.drop(*drop).columns)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.values import is_finite
-from tripmart.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
+from tripmart.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small
 from tripmart.sources.scratch import checkpointed
 
 MAX_CELLS_PER_AXIS = 2048
@@ -61,7 +61,7 @@ class PolygonIndex:
     corners. Those without a label, three corners or finite coordinates are ignored.
     """
 
-    def __init__(self, polygons: DataFrame, max_broadcast_edges: int = MAX_BROADCAST_ROWS):
+    def __init__(self, polygons: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
         edges = checkpointed(_sloped_edges(polygons))
         count, x_range, y_range = edges.agg(
             F.count("*"), *(F.percentile_approx(name, [0.001, 0.999]) for name in ("x1", "y1"))
@@ -81,12 +81,9 @@ class PolygonIndex:
             .groupBy("_row", "_column", "polygon_id", "label")
             .agg(F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"))
             .groupBy("_row", "_column")
-            .agg(
-                F.collect_list(F.struct("label", "edges")).alias("_polygons"),
-                F.sum(F.size("edges")).alias("_edges"),
-            )
+            .agg(F.collect_list(F.struct("label", "edges")).alias("_polygons"))
         )
-        self._index = broadcast_if_small(index, max_broadcast_edges, F.col("_edges"))
+        self._index = broadcast_if_small(index, max_broadcast_bytes)
 
     def locate(self, points: DataFrame, lon: str, lat: str, name: str) -> DataFrame:
         """Add the smallest label among the polygons that contain each point, or null."""

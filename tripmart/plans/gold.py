@@ -14,7 +14,7 @@ from tripmart.functions.keys import key_time, minute_key
 from tripmart.functions.parsing import read_integer
 from tripmart.functions.values import two_places
 from tripmart.operators.columns import fill_nulls
-from tripmart.operators.numbering import sequential_key
+from tripmart.operators.numbering import sequential_key, sequential_key_of_stored
 from tripmart.sources.inline import inline_table
 
 FACT_KEYS = ("datetime_id", "vendor_id", "payment_id", "pu_location_id", "do_location_id")
@@ -46,29 +46,25 @@ def pickup_minutes(trips: DataFrame) -> DataFrame:
     return trips.where(F.col("pickup_datetime").isNotNull()).select(minute).distinct()
 
 
-def _with_calendar(minutes: DataFrame) -> DataFrame:
-    return minutes.withColumns(calendar_attributes(F.col("pickup_datetime")))
-
-
 def dim_datetime(trips: DataFrame) -> DataFrame:
     """One row per observed pickup minute with its calendar attributes."""
     minute = F.col("pickup_datetime")
-    key = minute_key(minute).alias("datetime_id")
-    return _with_calendar(pickup_minutes(trips).select(key, minute))
+    keyed = pickup_minutes(trips).select(minute_key(minute).alias("datetime_id"), minute)
+    return keyed.withColumns(calendar_attributes(minute))
 
 
 def dim_datetime_of_facts(facts: DataFrame) -> DataFrame:
-    """The time dimension recovered from the keys of a fact table, where silver is not at hand."""
-    minutes = facts.select("datetime_id").distinct()
-    return _with_calendar(minutes.withColumn("pickup_datetime", key_time(F.col("datetime_id"))))
+    """The time dimension recovered from the keys of a fact table."""
+    return dim_datetime(facts.select(key_time(F.col("datetime_id")).alias("pickup_datetime")))
 
 
-def dim_location(lookup: DataFrame) -> DataFrame:
+def dim_location(lookup: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per lookup row that has an id. Repeated ids stay, for the checks to report."""
     return lookup.where(F.col("locationid").isNotNull()).select(
         read_integer(F.col("locationid")).alias("location_id"),
         *(F.trim(name).alias(name) for name in ("zone_name", "borough", "service_zone")),
         region_group(F.col("borough")).alias("region_group"),
+        *keep,
     )
 
 
@@ -115,7 +111,14 @@ def unnumbered_facts(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def fact_trips(trips: DataFrame, first_id: int = 1) -> DataFrame:
-    """One fact per completed trip, numbered without gaps by pickup time, then trip id."""
-    facts = unnumbered_facts(trips, keep=FACT_ORDER)
-    return sequential_key(facts, FACT_ORDER, "fact_id", first_id, drop=FACT_ORDER)
+def fact_trips(
+    trips: DataFrame, first_id: int = 1, stored: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One fact per completed trip, numbered without gaps by pickup time, then trip id.
+
+    If ``trips`` is the scan of a ``stored`` table, that takes no scratch copy of the facts.
+    """
+    helpers = [name for name in FACT_ORDER if name not in keep]
+    facts = unnumbered_facts(trips, keep=[*keep, *helpers])
+    number = sequential_key_of_stored if stored else sequential_key
+    return number(facts, FACT_ORDER, "fact_id", first_id, drop=helpers)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.columns import union_aligned
-from tripmart.operators.joins import MAX_BROADCAST_ROWS, missing_from
+from tripmart.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast, missing_from
 from tripmart.operators.merge import changed_rows, upsert
 from tripmart.operators.numbering import sequential_key
 from tripmart.plans import gold, tables
@@ -32,6 +32,8 @@ CURRENT_SILVER = Table("silver", "silver_trips_current", "pickup_month", gather=
 APPENDED_FACTS = Table("gold", "appended_facts", "first_fact_id")
 # The late trips that backfills have worked into the fact table since it was last built whole.
 BACKFILLED_TRIPS = Table("silver", "backfilled_trips")
+# Every version of a trip that incremental refreshes have taken in, by run.
+DELIVERED_TRIPS = Table("silver", "delivered_trips", "run")
 
 
 def with_pickup_month(rows: DataFrame, time: str = "pickup_datetime") -> DataFrame:
@@ -40,9 +42,9 @@ def with_pickup_month(rows: DataFrame, time: str = "pickup_datetime") -> DataFra
 
 
 def read_touched(warehouse: Warehouse, table: Table, incoming: DataFrame) -> DataFrame:
-    """The stored partitions that ``incoming`` has rows for. A missing table is created empty."""
+    """The stored partitions that ``incoming`` has rows for."""
     touched = [value for (value,) in incoming.select(table.partition_by).distinct().collect()]
-    return warehouse.ensure(table, incoming.schema).where(F.col(table.partition_by).isin(touched))
+    return warehouse.read(table).where(F.col(table.partition_by).isin(touched))
 
 
 def append_missing(
@@ -56,42 +58,87 @@ def append_missing(
 
     ``among`` may narrow down where in their partitions the rows would be if they were stored.
     """
+    warehouse.ensure(table, rows.schema)
     stored = read_touched(warehouse, table, rows)
     candidates = stored if among is None else stored.where(among)
     warehouse.append(table, missing_from(rows, candidates, key))
 
 
-def start_current_silver(warehouse: Warehouse, trips: DataFrame) -> None:
+def _silver_build(warehouse: Warehouse) -> Column:
+    """A number that changes when silver is rebuilt, which voids the corrections made to it."""
+    version = warehouse.version(tables.SILVER)
+    return F.lit(version.snapshot if version else 0)
+
+
+def _start_current_silver(warehouse: Warehouse, trips: DataFrame) -> None:
     """Replace the correctable silver table with trips that no delivery has updated yet."""
-    rows = trips.withColumn("updated_at", F.lit(None).cast("timestamp"))
-    warehouse.replace(CURRENT_SILVER, with_pickup_month(rows))
+    stamps = {"updated_at": F.lit(None).cast("timestamp"), "build": _silver_build(warehouse)}
+    warehouse.replace(CURRENT_SILVER, with_pickup_month(trips.withColumns(stamps)))
 
 
-def upsert_silver(
-    warehouse: Warehouse, deliveries: DataFrame, rules: SilverRules = DEFAULT_RULES
-) -> None:
-    """Merge raw deliveries into the correctable silver table, rewriting only their months.
+def current_silver(warehouse: Warehouse) -> DataFrame:
+    """Silver with its corrections. It starts afresh from silver whenever that has been rebuilt."""
+    is_current = F.col("build") == _silver_build(warehouse)
+    exists = warehouse.exists(CURRENT_SILVER)
+    if not exists or warehouse.read(CURRENT_SILVER).where(is_current).isEmpty():
+        _start_current_silver(warehouse, warehouse.read(tables.SILVER))
+    return warehouse.read(CURRENT_SILVER)
+
+
+def upsert_trips(warehouse: Warehouse, accepted: DataFrame) -> None:
+    """Merge accepted rows into the correctable silver table, rewriting only their months.
 
     Each trip takes its row from the delivery with the latest ``received_at``, kept in
     ``updated_at``. Deliveries may therefore come singly or together, in any order and repeatedly.
     """
+    columns = current_silver(warehouse).columns
     newest = partial(one_row_per_trip, prefer=[F.desc_nulls_last("updated_at")])
-    accepted = accepted_rows(deliveries, rules, keep=["received_at"])
+    stamps = {"updated_at": F.col("received_at"), "build": _silver_build(warehouse)}
     with scratch_scope():
-        incoming = newest(accepted.withColumnRenamed("received_at", "updated_at"))
-        incoming = materialize(with_pickup_month(incoming))
+        incoming = with_pickup_month(accepted.withColumns(stamps)).select(columns)
+        incoming = materialize(newest(incoming))
         stored = read_touched(warehouse, CURRENT_SILVER, incoming)
         warehouse.replace_partitions(CURRENT_SILVER, upsert(stored, incoming, ["trip_id"], newest))
 
 
-def _additions(warehouse: Warehouse, additions: Table) -> list[DataFrame]:
-    """The rows recorded as additions to the current fact table: one frame, or none."""
-    if not warehouse.exists(additions):
+def upsert_silver(
+    warehouse: Warehouse, deliveries: DataFrame, rules: SilverRules = DEFAULT_RULES
+) -> None:
+    """``upsert_trips`` for raw deliveries."""
+    upsert_trips(warehouse, accepted_rows(deliveries, rules, keep=["received_at"]))
+
+
+def additions(warehouse: Warehouse, table: Table) -> list[DataFrame]:
+    """The rows that a table records about the current fact table: one frame, or none."""
+    if not warehouse.exists(table):
         return []
-    return [warehouse.read(additions).where(F.col("build") == _build(warehouse))]
+    return [warehouse.read(table).where(F.col("build") == fact_build(warehouse))]
+
+
+def has_additions(warehouse: Warehouse, table: Table) -> bool:
+    return any(not rows.isEmpty() for rows in additions(warehouse, table))
+
+
+def require_no_other_late_data(warehouse: Warehouse, *understood: Table) -> None:
+    """Refuse to work on facts that took in late data in a way that the caller would undo."""
+    for journal in (APPENDED_FACTS, BACKFILLED_TRIPS, DELIVERED_TRIPS):
+        if journal not in understood and has_additions(warehouse, journal):
+            raise ValueError(f"{journal.name} holds late data; rebuild the fact table first")
+
+
+def expected_facts(warehouse: Warehouse) -> DataFrame:
+    """What the fact table should hold, ids aside: silver and all late data that it took in."""
+    trips = warehouse.read(tables.SILVER)
+    for late in additions(warehouse, BACKFILLED_TRIPS):
+        trips = upsert(trips, late.drop("build"), ["trip_id"], one_row_per_trip)
+    for late in additions(warehouse, DELIVERED_TRIPS):
+        newest = one_row_per_trip(late, prefer=[F.desc("received_at")]).select(trips.columns)
+        trips = trips.join(late, "trip_id", "left_anti").unionByName(newest)
+    facts = gold.unnumbered_facts(trips)
+    return union_aligned([facts, *additions(warehouse, APPENDED_FACTS)]).select(facts.columns)
 
 
-def _build(warehouse: Warehouse) -> Column:
+def fact_build(warehouse: Warehouse) -> Column:
     """A number that changes when the fact table is rebuilt, which voids what was added to it."""
     return F.lit(warehouse.version(tables.FACT).snapshot)
 
@@ -114,8 +161,9 @@ def append_late_facts(
     time and trip id. The numbered facts are first published in a journal, all or none. Whatever
     the fact table and the time dimension lack of the journal is then appended to them.
     """
-    appended = _additions(warehouse, APPENDED_FACTS)
-    backfilled = _additions(warehouse, BACKFILLED_TRIPS)
+    require_no_other_late_data(warehouse, APPENDED_FACTS, BACKFILLED_TRIPS)
+    appended = additions(warehouse, APPENDED_FACTS)
+    backfilled = additions(warehouse, BACKFILLED_TRIPS)
     seen = [warehouse.read(tables.SILVER), *backfilled, *appended]
     known = union_aligned(trips.select("trip_id", "pickup_datetime") for trips in seen)
     numbered = [warehouse.read(tables.FACT), *appended]
@@ -129,11 +177,11 @@ def append_late_facts(
         known = known.where(_since(_first_year(delivered)))
         unseen = gold.unnumbered_facts(missing_from(delivered, known, ["trip_id"]), keep=order)
         entries = sequential_key(materialize(unseen), order, "fact_id", first_id).withColumns(
-            {"build": _build(warehouse), "first_fact_id": F.lit(first_id).cast("long")}
+            {"build": fact_build(warehouse), "first_fact_id": F.lit(first_id).cast("long")}
         )
         warehouse.replace_partitions(APPENDED_FACTS, entries)
 
-    (journal,) = _additions(warehouse, APPENDED_FACTS)
+    (journal,) = additions(warehouse, APPENDED_FACTS)
     facts, minutes = journal.select(*gold.FACT_COLUMNS), gold.dim_datetime(journal)
     is_late = F.col("fact_id") >= min(map(int, warehouse.partitions(APPENDED_FACTS)), default=0)
     run_concurrently(
@@ -153,15 +201,14 @@ def backfill_fact_years(
     a table beside it, so that one backfill builds on another. Returns the first rewritten year,
     or None if the deliveries hold no acceptable row.
     """
-    if any(not df.isEmpty() for df in _additions(warehouse, APPENDED_FACTS)):
-        raise ValueError("facts were appended out of time order; rebuild the fact table first")
+    require_no_other_late_data(warehouse, BACKFILLED_TRIPS)
     with scratch_scope():
         late = materialize(accepted_rows(deliveries, rules))
         first_year = _first_year(late)
         if first_year is None:
             return None
-        late = late.withColumn("build", _build(warehouse))
-        late = union_aligned([late, *_additions(warehouse, BACKFILLED_TRIPS)])
+        late = late.withColumn("build", fact_build(warehouse))
+        late = union_aligned([late, *additions(warehouse, BACKFILLED_TRIPS)])
         late = warehouse.replace(BACKFILLED_TRIPS, one_row_per_trip(late)).drop("build")
         trips = upsert(warehouse.read(tables.SILVER), late, ["trip_id"], one_row_per_trip)
 
@@ -187,7 +234,7 @@ def rebuild_changes(
     """
     late = materialize(one_row_per_trip(accepted_rows(deliveries, rules)))
     late_ids = late.select("trip_id")
-    if late.count() <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(late_ids, MAX_BROADCAST_BYTES):
         old = one_row_per_trip(trips.join(F.broadcast(late_ids), "trip_id"))
     else:
         # A shuffle join would send all copies of a trip to one task, so they are reduced first.

@@ -10,7 +10,18 @@ from pyspark.sql import functions as F
 
 from tripmart.layouts import GPS_LAYOUT, ZONE_LAYOUT
 from tripmart.operators.columns import conform_columns, union_aligned
-from tripmart.plans import bronze, gold, incremental, inspection, recovery, refresh, silver, tables
+from tripmart.plans import (
+    bronze,
+    corrections,
+    gold,
+    incremental,
+    inspection,
+    recovery,
+    refresh,
+    silver,
+    tables,
+    zone_history,
+)
 from tripmart.session import run_concurrently
 from tripmart.sources.dataset import Dataset
 from tripmart.sources.landing import read_zone_file
@@ -90,7 +101,8 @@ def warehouse_with_star_schema(dataset: Dataset) -> Warehouse:
 
 def _warehouse_with_facts(dataset: Dataset) -> Warehouse:
     warehouse = warehouse_with_silver(dataset)
-    trips, builds = warehouse.read(tables.SILVER), (refresh.build_fact, refresh.build_dim_datetime)
+    trips = warehouse.read(tables.SILVER)
+    builds = partial(refresh.build_fact, stored=True), refresh.build_dim_datetime
     run_concurrently(dataset.spark, *(partial(build, warehouse, trips) for build in builds))
     return warehouse
 
@@ -159,8 +171,7 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_late_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver, merge the follow-up deliveries into it and return it."""
     dataset = Dataset(spark, data_dir)
-    warehouse = dataset.new_warehouse()
-    incremental.start_current_silver(warehouse, silver.clean_trips(dataset.zone_trips()))
+    warehouse = warehouse_with_silver(dataset)
     incremental.upsert_silver(warehouse, dataset.late_zone_trips())
     return warehouse.read(incremental.CURRENT_SILVER).select(*silver.SILVER_COLUMNS, "updated_at")
 
@@ -187,3 +198,56 @@ def rebuild_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = Dataset(spark, data_dir)
     regular = silver.accepted_rows(dataset.zone_trips())
     return incremental.rebuild_changes(regular, dataset.late_zone_trips())
+
+
+def warehouse_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the follow-up deliveries through to the monthly figures, and return the log of that."""
+    dataset = Dataset(spark, data_dir)
+    warehouse = _warehouse_with_facts(dataset)
+    corrections.refresh_incrementally(warehouse, dataset.late_zone_trips())
+    return corrections.restatement_log(warehouse)
+
+
+def _marked_silver(warehouse: Warehouse, marked: DataFrame, mark: str) -> DataFrame:
+    """The stored trips, with whether they are among the marked ones, and with their fact ids."""
+    return (
+        warehouse.read(tables.SILVER)
+        .join(marked.withColumn(mark, F.lit(True)), "trip_id", "left")
+        .join(corrections.fact_ids(warehouse).select("trip_id", "fact_id"), "trip_id", "left")
+        .fillna(False, mark)
+    )
+
+
+def delivery_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver and gold, take the largest delivery back out, and return what is left."""
+    dataset = Dataset(spark, data_dir)
+    warehouse, raw = _warehouse_with_facts(dataset), dataset.zone_trips()
+    deliveries = raw.groupBy("received_at").count().orderBy(F.desc("count"), "received_at")
+    largest = deliveries.limit(1).toArrow()["received_at"].to_pylist()
+    affected = corrections.withdraw_delivery(warehouse, raw, largest[0] if largest else None)
+    return _marked_silver(warehouse, affected, "fell_back")
+
+
+def misfiled_trip_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver and gold, replace the misread trips of early 2016, and return all trips."""
+    dataset = Dataset(spark, data_dir)
+    warehouse, outlines = _warehouse_with_facts(dataset), dataset.zone_outlines()
+    recovered = corrections.repair_misfiled(warehouse, dataset.zone_trips(), outlines)
+    return _marked_silver(warehouse, recovered, "recovered")
+
+
+def zone_dimension_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and return the zone dimension with a row for each period in which a zone was alike."""
+    dataset = Dataset(spark, data_dir)
+    versions = zone_history.zone_versions(dataset.zone_lookup_editions())
+    return dataset.new_warehouse().replace(zone_history.ZONE_VERSIONS, versions)
+
+
+def zone_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact with its two zones as they were named and grouped on the day of the trip."""
+    trips = silver.clean_trips(Dataset(spark, data_dir).zone_trips(), itemized=False)
+    versions = zone_dimension_versions(spark, data_dir)
+    wide = zone_history.with_zone_versions(gold.fact_trips(trips), versions)
+    attributes = ("version_no", "zone_name", "borough", "region_group")
+    described = (f"{role}_{name}" for role in ("pu", "do") for name in attributes)
+    return wide.select("fact_id", "datetime_id", *silver.ZONES, *described, "total_amount")

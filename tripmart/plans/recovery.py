@@ -9,17 +9,18 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart import codes
+from tripmart.functions.cleaning import normalize_payment
 from tripmart.functions.parsing import read_integer
 from tripmart.layouts import GPS_LAYOUT, ZONE_LAYOUT
-from tripmart.operators.columns import fill_nulls
+from tripmart.operators.columns import cast_lenient, conform_columns, fill_nulls
 from tripmart.operators.polygons import PolygonIndex
 from tripmart.plans import silver
 
-FIRST_ZONE_LAYOUT_MONTH = date(2016, 7, 1)
+MISFILED_MONTHS = (date(2016, 1, 1), date(2016, 6, 30))
 
 
 def with_zones_from_points(trips: DataFrame, outlines: DataFrame) -> DataFrame:
@@ -37,11 +38,27 @@ def with_zones_from_points(trips: DataFrame, outlines: DataFrame) -> DataFrame:
     return fill_nulls(placed, dict.fromkeys(silver.ZONES, codes.UNKNOWN_ZONE))
 
 
-def split_by_true_layout(
-    zone_raw: DataFrame, changeover: date = FIRST_ZONE_LAYOUT_MONTH
-) -> tuple[DataFrame, DataFrame]:
-    """The rows of files before the changeover under their GPS-layout names, and the other rows."""
-    misfiled = F.col("file_month") < changeover
+def as_zone_records(gps_raw: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Raw GPS-layout records as the zone layout would have spelled them."""
+    points = dict.fromkeys(silver.COORDINATES, "double")
+    rows = cast_lenient(conform_columns(gps_raw, GPS_LAYOUT.renames), points)
+    rows = with_zones_from_points(rows, outlines)
+    rows = rows.withColumn("payment_type", normalize_payment(F.col("payment_type")))
+    return rows.select(
+        *(
+            (F.col(name) if name in rows.columns else F.lit(None)).cast("string").alias(raw_name)
+            for raw_name, name in ZONE_LAYOUT.renames.items()
+        )
+    )
+
+
+def is_misfiled() -> Column:
+    return F.col("file_month").between(*MISFILED_MONTHS)
+
+
+def split_by_true_layout(zone_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The misfiled rows under their GPS-layout names, and the other rows."""
+    misfiled = is_misfiled()
     rebound = zone_raw.where(misfiled).select(ZONE_LAYOUT.raw_names).toDF(*GPS_LAYOUT.raw_names)
     return rebound, zone_raw.where(~misfiled)
 

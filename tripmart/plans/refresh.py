@@ -18,7 +18,7 @@ from tripmart.quality.gate import GateResult, run_quality_gate
 from tripmart.session import run_concurrently
 from tripmart.sources.landing import read_zone_file
 from tripmart.sources.scratch import scratch_scope
-from tripmart.sources.warehouse import Warehouse
+from tripmart.sources.warehouse import Table, Warehouse
 
 
 def build_silver(
@@ -35,10 +35,10 @@ def build_unified(
     return warehouse.replace(tables.UNIFIED, unified_trips(gps_raw, zone_raw, strict=strict))
 
 
-def build_fact(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
-    """Replace the fact table with the facts of these silver trips, and return it."""
+def build_fact(warehouse: Warehouse, trips: DataFrame, stored: bool = False) -> DataFrame:
+    """Replace the fact table with that of these silver trips, ``stored`` or not, and return it."""
     with scratch_scope():
-        return warehouse.replace(tables.FACT, gold.fact_trips(trips))
+        return warehouse.replace(tables.FACT, gold.fact_trips(trips, stored=stored))
 
 
 def build_dim_datetime(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
@@ -46,16 +46,20 @@ def build_dim_datetime(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
     return warehouse.replace(tables.DIM_DATETIME, gold.dim_datetime(trips))
 
 
-def build_dimensions(warehouse: Warehouse, trips: DataFrame, zone_lookup: DataFrame) -> None:
-    """Replace all four dimensions. ``trips`` supplies the pickup minutes."""
-    spark = warehouse.spark
-    dimensions = {
+def dimensions(trips: DataFrame, zone_lookup: DataFrame) -> dict[Table, DataFrame]:
+    """The rows of all four dimensions. ``trips`` supplies the pickup minutes."""
+    return {
         tables.DIM_DATETIME: gold.dim_datetime(trips),
         tables.DIM_LOCATION: gold.dim_location(zone_lookup),
-        tables.DIM_VENDOR: gold.dim_vendor(spark),
-        tables.DIM_PAYMENT: gold.dim_payment(spark),
+        tables.DIM_VENDOR: gold.dim_vendor(trips.sparkSession),
+        tables.DIM_PAYMENT: gold.dim_payment(trips.sparkSession),
     }
-    run_concurrently(spark, *(partial(warehouse.replace, *each) for each in dimensions.items()))
+
+
+def build_dimensions(warehouse: Warehouse, trips: DataFrame, zone_lookup: DataFrame) -> None:
+    """Replace all four dimensions side by side."""
+    writes = (partial(warehouse.replace, *each) for each in dimensions(trips, zone_lookup).items())
+    run_concurrently(warehouse.spark, *writes)
 
 
 def build_star_schema(
@@ -69,7 +73,7 @@ def build_star_schema(
     trips = build_silver(warehouse, zone_raw, rules)
     run_concurrently(
         warehouse.spark,
-        partial(build_fact, warehouse, trips),
+        partial(build_fact, warehouse, trips, stored=True),
         partial(build_dimensions, warehouse, trips, zone_lookup),
     )
 

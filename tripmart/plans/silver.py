@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from tripmart import codes
 from tripmart.functions import cleaning
 from tripmart.functions.clock import duration_minutes
-from tripmart.functions.keys import hash_key
+from tripmart.functions.keys import hash_key, shortest_text
 from tripmart.functions.values import all_of, first_label
 from tripmart.layouts import GPS_LAYOUT, ZONE_LAYOUT, Layout
 from tripmart.operators.columns import (
     cast_lenient,
+    cast_strict,
     conform_columns,
     fill_nulls,
-    require_readable,
     union_aligned,
     where_computed,
 )
@@ -109,8 +109,9 @@ def type_rows(
     """
     rows = conform_columns(raw, layout.renames, keep).withColumn("vendor_text", F.col("vendor_id"))
     if strict:
-        rows = require_readable(rows, {name: layout.types[name] for name in strict})
-    return cast_lenient(rows, layout.types)
+        rows = cast_strict(rows, {name: layout.types[name] for name in strict})
+    lenient = {name: kind for name, kind in layout.types.items() if name not in strict}
+    return cast_lenient(rows, lenient)
 
 
 # Every job starts from these expressions, which take thousands of calls into the JVM to build.
@@ -127,6 +128,13 @@ def _key(fields: tuple[str, ...], separator: str = "") -> Column:
     return hash_key(map(F.col, fields), separator)
 
 
+@cache
+def _unified_key() -> Column:
+    """No limit keeps huge distances out of this key."""
+    *others, distance = map(F.col, UNIFIED_KEY_FIELDS)
+    return hash_key([*others, shortest_text(distance)])
+
+
 @cache
 def _cleaned_measures() -> Mapping[str, Column]:
     never_negative = (*METERED_CHARGES, "total_amount")
@@ -157,14 +165,16 @@ def accepted_rows(
     return fill_nulls(cleaned, unknown).select(*SILVER_COLUMNS, *keep)
 
 
-def one_row_per_trip(rows: DataFrame, prefer: Sequence[Column] = ()) -> DataFrame:
-    """The surviving copy of each trip: the first by ``prefer``, then the smallest.
+def one_row_per_trip(
+    rows: DataFrame, prefer: Sequence[Column] = (), per: Sequence[str] = ()
+) -> DataFrame:
+    """The surviving copy of each trip, or of each ``per``: first by ``prefer``, then the smallest.
 
     The pickup time is part of the key already. Naming it first leaves each task's rows in time
     order, so that scans of the stored table can skip the periods they do not need.
     """
     tie_break = smallest_first(name for name in TIE_BREAK if name in rows.columns)
-    return deduplicate(rows, ["pickup_datetime", "trip_id"], [*prefer, *tie_break])
+    return deduplicate(rows, ["pickup_datetime", "trip_id", *per], [*prefer, *tie_break])
 
 
 def clean_trips(
@@ -192,7 +202,7 @@ def unified_rows(
     if "payment_type" not in layout.types:
         payment = cleaning.normalize_payment(F.col("payment_type"), payment_words)
         rows = rows.withColumn("payment_type", payment)
-    rows = _key_and_clean(rows, _key(UNIFIED_KEY_FIELDS))
+    rows = _key_and_clean(rows, _unified_key())
     return rows.withColumn("schema_version", F.lit(layout.schema_version)).drop("vendor_text")
 
 

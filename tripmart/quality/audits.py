@@ -10,8 +10,11 @@ from tripmart.functions.clock import month_number
 from tripmart.functions.values import first_label, hundredths
 from tripmart.layouts import ZONE_LAYOUT
 from tripmart.operators.columns import where_computed
+from tripmart.operators.dedupe import deduplicate
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.plans import gold, silver
 from tripmart.plans.silver import DEFAULT_RULES, SilverRules
+from tripmart.sources.scratch import materialize
 
 # A charge beyond this is a meter fault and says nothing about the total.
 MAX_CREDIBLE_CHARGE = 1e9
@@ -152,3 +155,26 @@ def delivery_lag(raw: DataFrame, rules: SilverRules = DEFAULT_RULES) -> DataFram
         .agg(F.count("*").alias("trips"))
         .withColumn("complete_share", delivered_by_then / F.sum("trips").over(month))
     )
+
+
+def rides_counted_twice(current: DataFrame) -> DataFrame:
+    """The stored trips that share vendor, times, distance and zones with another.
+
+    Of such a ride the trip updated last survives; the totals of the others are ``excess_amount``.
+    """
+    ride = F.struct("vendor_id", *silver.TIMES, "trip_distance", *silver.ZONES).alias("ride")
+    trips = current.select(ride, "trip_id", "updated_at", "total_amount")
+    sizes = trips.groupBy("ride").agg(F.count("*").alias("ride_trips")).where("ride_trips > 1")
+    doubled = materialize(trips.join(broadcast_if_small(materialize(sizes)), "ride"))
+    survivors = deduplicate(doubled, ["ride"], [F.desc_nulls_last("updated_at"), "trip_id"])
+    survivors = materialize(survivors.select("ride", F.col("trip_id").alias("surviving_trip_id")))
+    survives = F.col("trip_id") == F.col("surviving_trip_id")
+    return doubled.join(survivors, "ride").select(
+        "trip_id",
+        "surviving_trip_id",
+        "ride_trips",
+        "ride.pickup_datetime",
+        "updated_at",
+        "total_amount",
+        F.when(survives, 0.0).otherwise(F.col("total_amount")).alias("excess_amount"),
+    )

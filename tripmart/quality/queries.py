@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from tripmart.layouts import GPS_LAYOUT, ZONE_LAYOUT, Layout
 from tripmart.operators.columns import union_aligned
 from tripmart.plans import gold, refresh, silver, tables
-from tripmart.plans.queries import warehouse_with_silver, warehouse_with_star_schema
-from tripmart.quality import audits, checks, profiling, reconciliation, suites
+from tripmart.plans.queries import (
+    silver_late_upsert,
+    warehouse_with_silver,
+    warehouse_with_star_schema,
+)
+from tripmart.quality import audits, checks, profiling, publishing, reconciliation, suites
 from tripmart.quality.gate import check_warehouse, run_quality_gate
 from tripmart.sources.dataset import Dataset
 
@@ -55,9 +59,7 @@ def fact_measure_bounds_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, whether the stored silver, fact and time tables tell the same story."""
-    warehouse = warehouse_with_star_schema(Dataset(spark, data_dir))
-    stored = map(warehouse.read, (tables.SILVER, tables.FACT, tables.DIM_DATETIME))
-    return reconciliation.compare_layers(*stored)
+    return reconciliation.reconcile(warehouse_with_star_schema(Dataset(spark, data_dir)))
 
 
 def dimension_member_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,3 +182,21 @@ def late_row_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many months after their pickup the trips of each month were first delivered."""
     dataset = Dataset(spark, data_dir)
     return audits.delivery_lag(dataset.zone_trips().unionByName(dataset.late_zone_trips()))
+
+
+def double_counted_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rides that have several trip ids once the follow-up deliveries are merged in."""
+    return audits.rides_counted_twice(silver_late_upsert(spark, data_dir))
+
+
+def checked_fact_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the facts that pass their checks, hold the rest back, and return both tables."""
+    dataset = Dataset(spark, data_dir)
+    warehouse = warehouse_with_silver(dataset)
+    refresh.build_dimensions(warehouse, warehouse.read(tables.SILVER), dataset.zone_lookup())
+    publishing.publish_checked_facts(warehouse)
+    stored = {"published": publishing.PUBLISHED_FACTS, "held": publishing.HELD_FACTS}
+    both = union_aligned(
+        warehouse.read(table).withColumn("status", F.lit(name)) for name, table in stored.items()
+    )
+    return both.select(*gold.FACT_COLUMNS, "status", "failed_columns", "warned")

@@ -6,42 +6,65 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.keys import key_date
-from tripmart.functions.values import hundredths
+from tripmart.functions.values import hundredths, is_finite
 from tripmart.layouts import ZONE_LAYOUT
 from tripmart.operators.columns import union_aligned
-from tripmart.plans import gold, silver
+from tripmart.plans import gold, incremental, silver, tables
+from tripmart.sources.warehouse import Warehouse
 
 # A month is flagged when this share of its rows would have to change to match the month before.
 DRIFT_ALERT = 0.25
 _CODED_COLUMNS = ("vendor_id", "passenger_count", "ratecode_id", "payment_type")
 _MEASURED_COLUMNS = ("trip_distance", "tip_amount", "total_amount")
-_LAST_BIN = 10
 
 
-def compare_layers(trips: DataFrame, facts: DataFrame, minutes: DataFrame) -> DataFrame:
-    """Per year, silver against the facts and the time dimension, and whether they all agree.
+def compare_layers(expected: DataFrame, facts: DataFrame, minutes: DataFrame) -> DataFrame:
+    """Per year, the facts that silver calls for against the stored ones and the time dimension.
 
-    They agree when trips, cents and pickup minutes are equal and the fact ids span no gap.
+    A minute differs unless both sides have the same facts in it, by count and by a checksum over
+    all columns, and the dimension lists it once if it has any. A fact is misnumbered if its id is
+    repeated or outside 1 to N, so with none of those the ids of the whole table have no gap.
     """
-    cents = F.sum(hundredths(F.col("total_amount")))
-    from_silver = (
-        gold.completed_trips(trips)
-        .groupBy(F.year("pickup_datetime").alias("year"))
-        .agg(F.count("*").alias("silver_trips"), cents.alias("silver_cents"))
+    key = ["year", "datetime_id"]
+
+    def by_minute(rows: DataFrame, count: str, side: str) -> DataFrame:
+        checksum = F.sum(F.shiftright(F.xxhash64(*gold.FACT_COLUMNS[1:]), 40))
+        return rows.groupBy(key).agg(
+            F.count("*").alias(count),
+            F.sum(hundredths(F.col("total_amount"))).alias(f"{side}_cents"),
+            checksum.alias(f"{side}_checksum"),
+        )
+
+    differs = F.expr(
+        "silver_trips != facts OR silver_checksum != fact_checksum "
+        "OR dimension_minutes != least(facts, 1)"
     )
-    from_facts = facts.groupBy("year").agg(
-        F.count("*").alias("facts"),
-        cents.alias("fact_cents"),
-        (F.max("fact_id") - F.min("fact_id") + 1).alias("fact_id_span"),
-        F.count_distinct("datetime_id").alias("fact_minutes"),
+    totals = ("silver_trips", "silver_cents", "facts", "fact_cents", "dimension_minutes")
+    years = (
+        by_minute(expected, "silver_trips", "silver")
+        .join(by_minute(facts, "facts", "fact"), key, "full")
+        .join(minutes.groupBy(key).agg(F.count("*").alias("dimension_minutes")), key, "full")
+        .fillna(0)
+        .groupBy("year")
+        .agg(*(F.sum(n).alias(n) for n in totals), F.count_if(differs).alias("differing_minutes"))
     )
-    from_minutes = minutes.groupBy("year").agg(F.count("*").alias("dimension_minutes"))
-    consistent = F.expr(
-        "silver_trips = facts AND silver_cents = fact_cents "
-        "AND fact_id_span = facts AND fact_minutes = dimension_minutes"
+    uses = F.sum("count").over(Window.partitionBy("fact_id"))
+    is_sound = F.col("fact_id").between(1, facts.count()) & (uses == 1)
+    numbering = (
+        facts.groupBy("fact_id", "year")
+        .count()
+        .select("year", F.when(is_sound, 0).otherwise(F.col("count")).alias("faults"))
+        .groupBy("year")
+        .agg(F.sum("faults").alias("misnumbered_facts"))
     )
-    joined = from_silver.join(from_facts, "year", "full").join(from_minutes, "year", "full")
-    return joined.fillna(0).withColumn("consistent", consistent)
+    consistent = F.col("differing_minutes") + F.col("misnumbered_facts") == 0
+    return years.join(numbering, "year", "left").fillna(0).withColumn("consistent", consistent)
+
+
+def reconcile(warehouse: Warehouse) -> DataFrame:
+    """``compare_layers`` for a stored warehouse, counting the late data that it has taken in."""
+    stored = map(warehouse.read, (tables.FACT, tables.DIM_DATETIME))
+    return compare_layers(incremental.expected_facts(warehouse), *stored)
 
 
 def member_usage(
@@ -78,15 +101,14 @@ def member_usage(
     return listed.join(used, key, "full").fillna({"is_listed": False, "facts": 0})
 
 
-def _bin(number: Column) -> Column:
-    """-2 for a missing value, -1 for a negative one, else its whole part up to a last open bin."""
-    clamped = F.floor(F.least(F.greatest(number, F.lit(-1)), F.lit(_LAST_BIN)))
-    return F.when(number.isNull(), -2).otherwise(clamped).cast("int")
-
+def _size_band(amount: Column) -> Column:
+    """How often an amount's size has doubled, with its sign. NaN and the infinities stay apart.
 
-def _doublings(amount: Column) -> Column:
-    """The offset is a little over 1, so that no whole amount lies right on the border of a bin."""
-    return F.when(amount < 0, -1).otherwise(F.log2(amount + 1.001))
+    The offset is a little over 1, so that no whole amount lies right on the border of a band.
+    """
+    doublings = F.floor(F.log2(F.abs(amount) + 1.001))
+    band = F.when(amount < 0, -1 - doublings).otherwise(doublings)
+    return F.when(is_finite(amount), band).otherwise(amount)
 
 
 def monthly_drift(raw: DataFrame) -> DataFrame:
@@ -95,8 +117,8 @@ def monthly_drift(raw: DataFrame) -> DataFrame:
     ``drift`` is the total variation distance, from 0 to 1, over codes or doubling bands of size.
     A change of layout or unit stands out here even if every single value looks legal.
     """
-    bins = {name: _bin(F.col(name)) for name in _CODED_COLUMNS}
-    bins |= {name: _bin(_doublings(F.col(name))) for name in _MEASURED_COLUMNS}
+    bins = {name: F.col(name).cast("double") for name in _CODED_COLUMNS}
+    bins |= {name: _size_band(F.col(name)) for name in _MEASURED_COLUMNS}
     month = F.col("file_month")
     share = F.col("count") / F.sum("count").over(Window.partitionBy(month, "column_name"))
     # Each share counts for its own month, and against the month after.

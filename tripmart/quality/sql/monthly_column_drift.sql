@@ -11,17 +11,17 @@ WITH cells AS (
 ), shares AS (
     SELECT file_month, column_name,
         CASE
-            WHEN x IS NULL THEN -2
-            WHEN x < 0 THEN -1
-            WHEN column_name SIMILAR TO '.*(distance|amount)' THEN least(floor(log2(x + 1.001)), 10)
-            ELSE least(x, 10)
+            WHEN column_name NOT SIMILAR TO '.*(distance|amount)' OR NOT isfinite(x) THEN x
+            WHEN x < 0 THEN -1 - floor(log2(1.001 - x))
+            ELSE floor(log2(x + 1.001))
         END AS bin,
         count(*) / sum(count(*)) OVER (PARTITION BY file_month, column_name) AS share
     FROM cells
     GROUP BY 1, 2, 3
 )
 SELECT m.file_month, m.column_name,
-    1 - sum(if(m.bin = previous.bin, least(m.share, previous.share), 0)) AS drift,
+    1 - sum(if(m.bin IS NOT DISTINCT FROM previous.bin, least(m.share, previous.share), 0))
+        AS drift,
     round(drift, 9) > 0.25 AS alert
 FROM shares m
 JOIN shares previous
