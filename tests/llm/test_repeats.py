@@ -43,6 +43,7 @@ def test_edited_copies_and_shared_passages_equal_brute_force(spark, sizes):
         cut = rng.randrange(len(source))
         texts.append(source[:cut] + rng.choice(["", "x", footer]) + other[cut + 1 :])
     texts += [None, "", "a" * 49, "a" * 50, "a" * 51, "a" * 700, "ab" * 300, footer * 3, texts[0]]
+    texts += ["ab" * 30_000, "b" + "ab" * 9000]
     rng.shuffle(texts)
     rows = [(n - 20, text) for n, text in enumerate(texts)]
     rows += [*rows[:5], (None, footer), (None, None), (7, footer), (2**62, footer)]

@@ -13,7 +13,7 @@ length) together, and leaves out the text that cannot repeat:
 4. The marks return to their shards, where they are merged and cut out.
 
 Hashes only choose where text goes; bytes decide what is removed. So that no route outgrows a task,
-that of a very frequent anchor is split into branches by document. Each branch removes its own
+that of a very frequent anchor is split into branches by stretch. Each branch removes its own
 repeats, and only the windows that are new to it are compared across branches.
 """
 
@@ -72,6 +72,13 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _chopped(starts: np.ndarray, counts: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges cut into consecutive parts of ``most`` elements at most."""
+    n_parts = -(-counts // most)
+    whole, skipped = owners(n_parts), ranges(0, n_parts) * most
+    return starts[whole] + skipped, np.minimum(counts[whole] - skipped, most)
+
+
 class _Shard:
     """The documents of a shard in a fixed order, so that every pass sees the same byte offsets."""
 
@@ -81,6 +88,12 @@ class _Shard:
         self.texts = Texts.of(self.rows["text"])
         self.doc_ids = self.rows["doc_id"].drop_null().to_numpy()
 
+    def stretches(self, positions: np.ndarray) -> np.ndarray:
+        """A hash of the document, and of the few kilobytes of it, that each position lies in."""
+        row = self.texts.rows_at(positions)
+        stretch = (positions - self.texts.offsets[row]) // _STRETCH_BYTES
+        return mix(mix(self.doc_ids)[row] + stretch.view(np.uint64))
+
 
 @dataclass(frozen=True)
 class _Router:
@@ -91,7 +104,7 @@ class _Router:
     crowd: int
 
     def _anchors(self, shard: _Shard) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The first window, window count and anchor of each stretch of windows that share one."""
+        """The first window, window count and anchor of each run of windows that share one."""
         data, offsets = shard.texts.data, shard.texts.offsets[: len(shard.doc_ids) + 1]
         width = max(8, self.window * 2 // 3 // 8 * 8)
         smallest = np.zeros(offsets[-1], np.uint64)
@@ -101,7 +114,7 @@ class _Router:
             smallest[start : start + len(minima)] = minima | 1
         overhang = np.minimum(np.diff(offsets), self.window - 1)
         smallest[ranges(offsets[1:] - overhang, overhang)] = 0
-        starts, counts = runs(smallest)
+        starts, counts = _chopped(*runs(smallest), _STRETCH_BYTES)
         real = smallest[starts] != 0
         bits = mix(smallest[starts[real]])
         # An anchor is the bucket that counts it, and 32 more bits to tell it apart there.
@@ -112,9 +125,7 @@ class _Router:
         """Each distinct anchor of a shard, how much it is used, and a bid for naming its route."""
         shard = _Shard(rows)
         starts, counts, anchors = self._anchors(shard)
-        row = shard.texts.rows_at(starts)
-        stretch = (starts - shard.texts.offsets[row]) // _STRETCH_BYTES
-        bids = mix(mix(shard.doc_ids)[row] + stretch.view(np.uint64)).astype(np.uint16)
+        bids = shard.stretches(starts).astype(np.uint16)
         order = arrays.stable_order(anchors)
         first, _ = runs(anchors[order])
         uses = np.add.reduceat(counts[order] // self.window + 1, first)
@@ -152,7 +163,7 @@ class _Router:
         doc_ids = shard.doc_ids[shard.texts.rows_at(starts)]
         routes = from_blocks(answers, "route", np.uint32)[answer].astype(np.int64)
         branches = 1 << from_blocks(answers, "splits", np.uint8)[answer].astype(np.int64)
-        branch = mix(doc_ids).view(np.int64) % branches
+        branch = shard.stretches(starts).view(np.int64) % branches
         routes = np.where(branches > 1, ~(branch << 32 | routes), routes)
 
         first, _ = runs(routes, starts - offsets_of(counts)[:-1])
@@ -230,13 +241,10 @@ class _Matcher:
         """The positions of the streamed windows that occur in an indexed piece of their pairing."""
         index = RunLengthIndex(self._symbols(data, indexed)[0])
         pattern, positions = self._symbols(data, streamed)
-        # Long pieces are streamed as overlapping stretches, which advance side by side.
-        counts = streamed[1]
-        n_stretches = -(-counts // _STREAM_WINDOWS)
-        piece, skipped = owners(n_stretches), ranges(0, n_stretches) * _STREAM_WINDOWS
-        starts = offsets_of(counts + self.window)[piece] + skipped
-        lengths = np.minimum(counts[piece] - skipped, _STREAM_WINDOWS) + self.window - 1
-        statistics = index.matching_statistics(pattern, starts, lengths, self.window)
+        # Long pieces are streamed in overlapping parts, which advance side by side.
+        counts, window = streamed[1], self.window
+        starts, counts = _chopped(offsets_of(counts + window), counts, _STREAM_WINDOWS)
+        statistics = index.matching_statistics(pattern, starts, counts + window - 1, window)
         return positions[statistics == self.window]
 
     def _symbols(self, data: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tripmart.llm.arrays import merge_spans, mix, offsets_of, owners, ranges
+from tripmart.llm.arrays import merge_spans, mix, offsets_of, owners, portions, ranges
 
 SPANS = "array<struct<start: long, end: long>>"
 
@@ -74,7 +74,9 @@ class Texts:
         return np.searchsorted(self.offsets, positions, "right") - 1
 
     def pieces(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-        return binary_array(self.data[ranges(starts, lengths)], offsets_of(lengths))
+        """Some spans of the buffer, gathered a megabyte at a time to keep their indexes small."""
+        parts = (self.data[ranges(starts[n], lengths[n])] for n in portions(lengths, 1 << 20))
+        return binary_array(np.concatenate([self.data[:0], *parts]), offsets_of(lengths))
 
     def merge(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Join spans of the buffer that overlap or touch within one text."""
