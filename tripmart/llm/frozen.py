@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tripmart.session import using_setting
 from tripmart.sources.filesystem import literal_pattern
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -56,12 +57,8 @@ def per_row(rows: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str)
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write a step's result to a new folder, free the shuffle files behind it, and scan it."""
     spark = rows.sparkSession
-    usual = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        # Parquet expects small rows, and would buffer a hundred before it looks at their size.
-        writer = rows.write.option("parquet.page.size.row.check.min", 1)
+    # Parquet expects small rows, and would buffer a hundred before it looks at their size.
+    writer = rows.write.option("parquet.page.size.row.check.min", 1)
+    with using_setting(spark, _SHUFFLE_CLEANUP, True):
         writer.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, usual)
     return spark.read.schema(rows.schema).parquet(literal_pattern(path))

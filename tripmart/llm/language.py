@@ -85,7 +85,7 @@ class TextModel:
 
 
 def fit_text_model(docs: DataFrame, examples_per_language: int = 2000) -> TextModel:
-    """Count trigrams in a sample of about so many ``text`` rows for each non-null ``lang``."""
+    """Count trigrams in a sample of about so many distinct texts for each non-null ``lang``."""
     labelled = docs.select("lang", "text").where(F.col("lang") != UNDETERMINED)
     sizes = labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
@@ -94,7 +94,7 @@ def fit_text_model(docs: DataFrame, examples_per_language: int = 2000) -> TextMo
     label = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
     size = F.get(F.lit([n for _, n in sizes]).cast("array<long>"), label.cast("int"))
     examples = labelled.where(lottery("text") * size < examples_per_language)
-    examples = examples.select(label.alias("label"), valid_text())
+    examples = examples.select(label.alias("label"), valid_text()).distinct()
     cells = examples.mapInArrow(_count_trigrams, "cell long, n long")
     cells = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
 

@@ -14,6 +14,7 @@ from tripmart.llm.mixing import mix_sources
 from tripmart.llm.perplexity import score_texts
 from tripmart.llm.repeats import find_repeats
 from tripmart.llm.toxicity import fit_toxicity, score_toxicity
+from tripmart.operators.columns import union_aligned
 from tripmart.sources.dataset import Dataset
 
 TOXIC_SCORE = 0.7
@@ -89,17 +90,22 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per web page, its language by its text, its markup, its address and its host's pages."""
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page (``page_id``) and of every plain document (``doc_id``).
+
+    A page is judged by its text, markup, address and host; a document by its text and source.
+    """
     data, html = Dataset(spark, data_dir), F.col("html")
-    return language.identify_languages(
-        data.table("pages"),
-        language.fit_text_model(data.table("documents")),
-        text=language.visible_text(html),
-        host=language.host_of(F.col("url")),
-        declared=language.declared_language(html),
-        keep=["page_id", "url"],
+    model = language.fit_text_model(data.table("documents"))
+    pages = data.table("pages").select(
+        "page_id",
+        language.visible_text(html).alias("text"),
+        language.host_of(F.col("url")).alias("host"),
+        language.declared_language(html).alias("declared"),
     )
+    docs = data.table("documents").select("doc_id", "text", F.col("source").alias("host"))
+    clues, ids = map(F.col, ("text", "host", "declared")), ["doc_id", "page_id"]
+    return language.identify_languages(union_aligned([docs, pages]), model, *clues, keep=ids)
 
 
 def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
