@@ -66,14 +66,14 @@ def _with_signals(trips: DataFrame) -> DataFrame:
     return trips.withColumns({"peers": peers.cast("int"), **signals})
 
 
-def learn_norms(trips: DataFrame) -> DataFrame:
+def learn_norms(trips: DataFrame, min_peers: int = MIN_PEERS) -> DataFrame:
     """The middle and spread of every signal for each of the 34 peer groups, from one pass."""
     deciles = [
         F.percentile_approx(F.when(is_finite(F.col(name)), F.col(name)), [0.1, 0.5, 0.9], 1000)
         for name in SIGNALS
     ]
     groups = _with_signals(trips).rollup("peers").agg(F.count("*"), *deciles).collect()
-    learned = {row[0]: row[2:] for row in groups if row[0] is None or row[1] >= MIN_PEERS}
+    learned = {row[0]: row[2:] for row in groups if row[0] is None or row[1] >= min_peers}
     overall = learned.get(None, [None] * len(SIGNALS))
 
     def norms(peers: int) -> list[float | None]:
@@ -88,18 +88,20 @@ def learn_norms(trips: DataFrame) -> DataFrame:
     return inline_table(trips.sparkSession, rows, f"peers int, {columns}")
 
 
-def score_trips(trips: DataFrame, norms: DataFrame) -> DataFrame:
+def score_trips(
+    trips: DataFrame, norms: DataFrame, alert_at: float = ALERT_SCORE, ceiling: float = MAX_SCORE
+) -> DataFrame:
     """Each silver trip with its largest deviation, in spreads, and the ``reason`` for an alert."""
 
     def finding(name: str, signal: Signal) -> Column:
         deviation = (F.col(name) - F.col(f"{name}_middle")) / F.col(f"{name}_spread")
-        size = F.least(F.abs(F.coalesce(deviation, F.lit(0.0))), F.lit(MAX_SCORE))
+        size = F.least(F.abs(F.coalesce(deviation, F.lit(0.0))), F.lit(ceiling))
         reason = F.when(~is_finite(deviation), "amount_not_a_number")
         reason = reason.when(deviation < 0, signal.too_low).otherwise(signal.too_high)
         return F.struct(size.alias("score"), reason.alias("reason"))
 
     worst = F.greatest(*(finding(name, signal) for name, signal in SIGNALS.items()))
-    is_anomaly = F.col("worst.score") >= ALERT_SCORE
+    is_anomaly = F.col("worst.score") >= alert_at
     return (
         _with_signals(trips)
         .join(F.broadcast(norms), "peers", "left")

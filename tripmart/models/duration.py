@@ -26,24 +26,26 @@ def _features() -> Features:
     )
 
 
-def predict_durations(facts: DataFrame, holdout_year: int) -> Holdout:
+def predict_durations(
+    facts: DataFrame, holdout_year: int, max_minutes: float = MAX_REAL_MINUTES
+) -> Holdout:
     """Fit on the stored facts before a year and predict every fact of that year.
 
     The model is linear in the logarithm of the duration: traffic stretches a trip by a factor,
     and the prediction lands near the median, which keeps the absolute error low.
     """
     minutes = F.col("trip_duration_min")
-    training = facts.where((F.col("year") < holdout_year) & (minutes <= MAX_REAL_MINUTES))
+    training = facts.where((F.col("year") < holdout_year) & (minutes <= max_minutes))
     held_out = facts.where(F.col("year") == holdout_year)
     rows, mean = training.agg(F.count("*"), F.avg(minutes)).first()
     predicted = F.lit(0.0)
     if rows:
         held_out = LinearModel.fit(training, rows, F.log(minutes), _features()).predict(held_out)
-        predicted = F.least(F.exp("prediction"), F.lit(MAX_REAL_MINUTES))
+        predicted = F.least(F.exp("prediction"), F.lit(max_minutes))
 
     predictions = held_out.select(
         "fact_id", minutes.alias("actual_min"), predicted.alias("predicted_min")
     )
-    real = predictions.where(F.col("actual_min") <= MAX_REAL_MINUTES)
+    real = predictions.where(F.col("actual_min") <= max_minutes)
     score = score_holdout("trip_duration", real, "actual_min", "predicted_min", F.lit(mean or 0.0))
     return Holdout(predictions, score)

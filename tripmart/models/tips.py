@@ -35,7 +35,7 @@ def _features() -> Features:
     )
 
 
-def predict_tips(trips: DataFrame, holdout_year: int) -> Holdout:
+def predict_tips(trips: DataFrame, holdout_year: int, max_share: float = MAX_TIP_SHARE) -> Holdout:
     """Fit on the stored card trips before a year and predict its card and cash trips.
 
     What is modelled is the tip as a share of the fare, which is how passengers choose it.
@@ -49,9 +49,9 @@ def predict_tips(trips: DataFrame, holdout_year: int) -> Holdout:
     predicted = F.lit(0.0)
     if rows:
         tipped_on = F.greatest(fare, F.lit(1.0))
-        share = F.least(tip / tipped_on, F.lit(MAX_TIP_SHARE))
+        share = F.least(tip / tipped_on, F.lit(max_share))
         held_out = LinearModel.fit(training, rows, share, _features()).predict(held_out)
-        predicted = tipped_on * F.least(F.greatest("prediction", F.lit(0.0)), F.lit(MAX_TIP_SHARE))
+        predicted = tipped_on * F.least(F.greatest("prediction", F.lit(0.0)), F.lit(max_share))
 
     predictions = held_out.select(
         "trip_id", payment, tip.alias("recorded_tip"), predicted.alias("predicted_tip")
