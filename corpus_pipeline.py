@@ -1,7 +1,8 @@
 """Turn a table of raw documents into a training mix, in five stages.
 
 Each stage takes the documents that the one before kept, and returns them with the same columns.
-The last one adds where and how often each document enters the mix.
+The last one adds where and how often each document enters the mix. Extra columns are carried
+along whatever their names, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.decontamination import find_contamination
 from tripmart.llm.jaccard import drop_near_duplicates
-from tripmart.llm.language import fit_text_model, identify_languages
+from tripmart.llm.language import UNDETERMINED, fit_text_model, identify_languages
 from tripmart.llm.mixing import mix_sources
 from tripmart.llm.repeats import find_repeats
 from tripmart.sources.dataset import Dataset
@@ -36,32 +37,44 @@ def _after_cuts(marked: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told. A source plays the part of a host.
 
-    The languages are learnt from the labelled documents of the dataset.
+    Null, empty and letterless texts go; no other null matters. The languages are learnt from the
+    dataset's documents that have a ``lang``. If there are none, nothing can be told and all stay.
     """
     model = fit_text_model(Dataset(spark, sf_dir).table("documents"))
+    if model.languages == (UNDETERMINED,):
+        return docs
     rows = docs.select(F.struct("*").alias("doc"))
     judged = identify_languages(rows, model, F.col("doc.text"), F.col("doc.source"), F.lit(None))
     return judged.where("accepted").select("doc.*")
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of exact and near copies."""
+    """Keep the first of each group of exact and near copies, and one of each repeated row.
+
+    A document without words or without an id belongs to no group.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each passage of 50 bytes or more only to the first document that has it."""
+    """Leave each passage of 50 bytes or more only to the first document that has it.
+
+    Documents with equal ids take nothing from each other; null texts and ids stay as they are.
+    """
     return _after_cuts(find_repeats(_with_others_packed(docs)))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all that repeats ten consecutive words of a benchmark item."""
+    """Cut out all that repeats ten consecutive words of a benchmark item. Null texts stay."""
     benchmark = Dataset(spark, sf_dir).table("benchmark")
     return _after_cuts(find_contamination(_with_others_packed(docs), benchmark))
 
 
 def mix_by_temperature(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones, keeping the number of tokens."""
+    """Thin out large sources and repeat small ones, keeping the number of tokens.
+
+    Null is a source of its own. ``mix_sources`` tells which columns are added or replaced.
+    """
     return mix_sources(docs)
 
 
