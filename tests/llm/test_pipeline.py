@@ -46,6 +46,12 @@ def test_planted_cases_are_caught_and_clean_documents_left_alone(spark, planted)
     assert mixed.where(intact).count() == len(expected)
 
 
+def test_without_any_language_label_no_document_is_rejected(spark, tmp_path):
+    docs = table(spark, [(1, "some words", *[None] * 6)], DOCUMENTS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).count() == 1
+
+
 def test_every_stage_takes_an_empty_table_and_keeps_its_columns(spark, planted):
     docs = table(spark, [], DOCUMENTS)
     for _, stage in corpus_pipeline.STAGES:
