@@ -16,6 +16,8 @@ from tripmart.llm.arrays import offsets_of, portions, runs, stable_order
 from tripmart.llm.text import Texts, binary_array
 
 MEBIBYTE = 1 << 20
+# What a row counts for besides its payload, so that a table of empty ones stays bounded too.
+_ROW_BYTES = 16
 
 
 def byte_lengths(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -65,7 +67,7 @@ def whole_groups(
         table = pa.Table.from_batches([*rest, batch])
         if table.num_rows:
             starts, counts = runs(table[key].to_numpy())
-            sizes = np.add.reduceat(byte_lengths(table[payload]), starts)
+            sizes = np.add.reduceat(byte_lengths(table[payload]) + _ROW_BYTES, starts)
             *complete, last = portions(sizes, max_bytes)
             bounds = offsets_of(counts)
             yield from (table[bounds[keys.start] : bounds[keys.stop]] for keys in complete)

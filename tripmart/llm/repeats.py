@@ -47,8 +47,13 @@ from tripmart.llm.text import SPANS, Texts, binary_array, octets
 
 _ADDED = f"n_bytes long, n_removed long, spans {SPANS}, kept_bytes binary, kept_text string"
 # A place is a stretch of a shard's bytes. A passage without its bytes is known to be a repeat.
-_PLACE = ["shard", "start", "length"]
-_PASSAGES = "shard long, start long, length long, doc_id long, passage binary"
+_PLACE = ("shard", "start", "length")
+_PASSAGES = "shard long, start long, length long, doc_id long, passage binary, route long"
+# Findings travel in blocks, whose origin tells certain repeats from windows that are still open.
+_FINDINGS = block_schema(*_PLACE, "doc_id", "window")
+_CERTAIN, _OPEN = range(2)
+# Even if all windows were open, this many buckets per shard would keep each within a task.
+_WINDOW_BUCKETS = 8
 _STRETCH_BYTES = 4096
 _CACHE_BYTES = 1 << 15
 _STREAM_WINDOWS = 192
@@ -173,44 +178,75 @@ class _Router:
         return pa.table(place | {"doc_id": doc_ids[first], "passage": text, "route": routes[first]})
 
 
+def _places(passages: pa.Table, texts: Texts, starts: np.ndarray, lengths: np.ndarray) -> list:
+    """The shard, start, length and document of some spans of the passages' joined bytes."""
+    row = texts.rows_at(starts)
+    shards, first, doc_ids = (passages[c].to_numpy()[row] for c in ("shard", "start", "doc_id"))
+    return [shards, first + starts - texts.offsets[row], lengths, doc_ids]
+
+
 @dataclass(frozen=True)
 class _Matcher:
     """Step 3: find the windows of a route's passages that an earlier document has."""
 
     window: int
     index_bytes: int
+    buckets: int
 
     def compare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The repeats among passages sorted by route, and the windows that branches leave open."""
         for passages in whole_groups(batches, "route", "passage", self.index_bytes):
-            yield from passages.drop(["route"]).filter(passages["passage"].is_null()).to_batches()
+            copies = passages.filter(passages["passage"].is_null())
+            yield from self._findings([copies[name].to_numpy() for name in (*_PLACE, "doc_id")])
             passages = passages.drop_null()
             texts = Texts.of(passages["passage"])
             routes, doc_ids = passages["route"].to_numpy(), passages["doc_id"].to_numpy()
             is_window = np.ones(len(texts.data), bool)
             is_window[texts.offsets[1:, None] - np.arange(1, self.window)] = False
             is_new = self._new_windows(texts, is_window, routes, doc_ids)
+
             starts, counts = true_runs(is_window & ~is_new)
-            repeats = starts, counts + self.window - 1, pa.nulls(len(starts), "binary")
+            yield from self._findings(_places(passages, texts, starts, counts + self.window - 1))
             in_branch = np.repeat(routes < 0, np.diff(texts.offsets))
-            for starts, lengths, text in (repeats, self._distinct(texts, is_new & in_branch)):
-                row = texts.rows_at(starts)
-                starts = passages["start"].to_numpy()[row] + starts - texts.offsets[row]
-                columns = [passages["shard"].to_numpy()[row], starts, lengths, doc_ids[row], text]
-                yield pa.record_batch(columns, [*_PLACE, "doc_id", "passage"])
-
-    def _distinct(self, texts: Texts, chosen: np.ndarray) -> tuple:
+            starts, lengths, windows = self._distinct(texts, is_new & in_branch)
+            yield from self._findings(_places(passages, texts, starts, lengths), windows)
+
+    def _findings(self, places: list, windows: np.ndarray | None = None) -> list[pa.RecordBatch]:
+        """Blocks of repeats by shard, or of open ``windows`` by a hash of their bytes."""
+        if windows is None:
+            kind, targets, spellings = _CERTAIN, places[0], np.zeros(len(places[0]), np.uint8)
+        else:
+            kind, spellings = _OPEN, windows.ravel().view(f"S{self.window}")
+            targets = mix(windows @ mix(np.arange(self.window)).astype(np.uint32)) % self.buckets
+        fields = {name: values.astype(np.uint32) for name, values in zip(_PLACE, places)}
+        return to_blocks(kind, targets, **fields, doc_id=places[-1], window=spellings).to_batches()
+
+    def settle(self, findings: pa.Table) -> pa.Table:
+        """Send the shards their repeats, and the open windows that another branch has earlier."""
+        findings = findings.sort_by("origin")
+        undecided = findings.filter(findings["origin"].to_numpy() == _OPEN)
+        doc_ids = from_blocks(undecided, "doc_id", np.int64)
+        codes = self._codes(from_blocks(undecided, "window", np.uint8))
+        earliest = np.full_like(doc_ids, np.iinfo(np.int64).max)
+        np.minimum.at(earliest, codes, doc_ids)
+        shards, starts, lengths = (from_blocks(findings, name, np.uint32) for name in _PLACE)
+        repeated = np.append(np.ones(len(shards) - len(codes), bool), doc_ids > earliest[codes])
+        return to_blocks(_CERTAIN, shards[repeated], start=starts[repeated], size=lengths[repeated])
+
+    def _codes(self, windows: np.ndarray) -> np.ndarray:
+        """Numbers that are equal where windows, laid end to end, are."""
+        return arrays.encode(binary_array(windows, np.arange(0, len(windows) + 1, self.window)))[1]
+
+    def _distinct(self, texts: Texts, chosen: np.ndarray) -> tuple[np.ndarray, ...]:
         """The start, length and bytes of some windows; equal ones that overlap are joined."""
         starts = np.flatnonzero(chosen)
-        windows = sliding_window_view(np.pad(texts.data, (0, self.window)), self.window)[starts]
-        bounds = np.arange(len(starts) + 1) * self.window
-        spellings, codes = arrays.encode(binary_array(windows.ravel(), bounds))
+        windows = sliding_window_view(np.pad(texts.data, (0, self.window)), self.window)
+        codes = self._codes(windows[starts].ravel())
         order = arrays.stable_order(codes)
-        starts, codes = starts[order], codes[order]
-        gaps = np.cumsum(np.diff(starts, prepend=0) >= self.window)
-        first, counts = runs(codes, gaps)
+        starts = starts[order]
+        first, counts = runs(codes[order], np.cumsum(np.diff(starts, prepend=0) >= self.window))
         lengths = starts[first + counts - 1] + self.window - starts[first]
-        return starts[first], lengths, spellings.take(codes[first])
+        return starts[first], lengths, windows[starts[first]]
 
     def _new_windows(
         self, texts: Texts, is_window: np.ndarray, routes: np.ndarray, ids: np.ndarray
@@ -270,18 +306,10 @@ def _settle_copies(passages: DataFrame) -> DataFrame:
     )
 
 
-def _settle_branches(findings: DataFrame) -> DataFrame:
-    """The places of all repeats: those known, and open windows that another branch has earlier."""
-    window = F.col("passage")
-    equal = Window.partitionBy(window, F.when(window.isNull(), F.xxhash64(*_PLACE)))
-    repeated = window.isNull() | (F.col("doc_id") > F.min("doc_id").over(equal))
-    return findings.withColumn("repeated", repeated).where("repeated").select(_PLACE)
-
-
 def _cut(rows: pa.Table, repeats: pa.Table) -> pa.Table:
-    shard, starts = _Shard(rows), repeats["start"].to_numpy()
+    shard, starts = _Shard(rows), from_blocks(repeats, "start", np.uint32).astype(np.int64)
     texts = shard.texts
-    starts, ends = texts.merge(starts, starts + repeats["length"].to_numpy())
+    starts, ends = texts.merge(starts, starts + from_blocks(repeats, "size", np.uint32))
     removed = np.bincount(texts.rows_at(starts), ends - starts, len(texts))
     return pa.table(
         {
@@ -316,7 +344,8 @@ def find_repeats(
     added = StructType.fromDDL(_ADDED)
     docs = docs.drop(*added.names)
     shards = shard_count(docs, shard_bytes)
-    router, matcher = _Router(min_bytes, shards, crowd), _Matcher(min_bytes, shard_bytes // 2)
+    router = _Router(min_bytes, shards, crowd)
+    matcher = _Matcher(min_bytes, shard_bytes // 2, _WINDOW_BUCKETS * shards)
 
     # All three passes read the same shuffle of the documents, so all must take every column.
     names = [c if c in ("doc_id", "text") else f"column_{n}" for n, c in enumerate(docs.columns)]
@@ -327,8 +356,9 @@ def find_repeats(
     reports = per_group(by_shard, router.report, block_schema("anchor", "bid", "uses"))
     answer = block_schema("anchor", "route", "splits")
     answers = per_group(reports.groupBy("target"), router.assign, answer).groupBy("target")
-    passages = per_cogroup(by_shard, answers, router.dispatch, f"{_PASSAGES}, route long")
-    repeats = _settle_branches(_settle_copies(passages).mapInArrow(matcher.compare, _PASSAGES))
+    passages = per_cogroup(by_shard, answers, router.dispatch, _PASSAGES)
+    findings = _settle_copies(passages).mapInArrow(matcher.compare, _FINDINGS)
+    repeats = per_group(findings.groupBy("target"), matcher.settle, block_schema("start", "size"))
     schema = StructType(sharded.schema.fields + added.fields)
-    marked = per_cogroup(by_shard, repeats.groupBy("shard"), _cut, schema)
+    marked = per_cogroup(by_shard, repeats.groupBy("target"), _cut, schema)
     return marked.drop("shard").toDF(*docs.columns, *added.names)
