@@ -56,10 +56,10 @@ def test_static_dimensions(spark):
 
 
 def test_tables_are_in_the_catalog_with_year_partitions(spark, built):
-    listed = {table.name for table in spark.catalog.listTables("built_gold")}
+    listed = {view.viewName for view in spark.sql("SHOW VIEWS IN built_gold").collect()}
     assert listed == {table.name for table in (*tables.DIMENSIONS, tables.FACT)}
     for table in (tables.FACT, tables.DIM_DATETIME):
-        partitions = spark.sql(f"SHOW PARTITIONS {built.qualified_name(table)}")
+        partitions = spark.sql(f"SHOW PARTITIONS {built.register(table)}")
         assert rows_of(partitions) == [(f"year={year}",) for year in range(2016, 2020)]
 
 
@@ -98,7 +98,7 @@ def test_reconciliation_finds_the_damaged_years(built):
     trips, facts, minutes = map(built.read, (tables.SILVER, tables.FACT, tables.DIM_DATETIME))
     surcharge = F.when(F.col("year") == 2019, 0.01).otherwise(0)
     damaged = facts.where("fact_id <> 2").withColumn("total_amount", facts.total_amount + surcharge)
-    report = compare_layers(trips, damaged, minutes)
+    report = compare_layers(gold.unnumbered_facts(trips), damaged, minutes)
     assert sorted(row.year for row in report.where(~F.col("consistent")).collect()) == [2016, 2019]
 
 
