@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.session import using_setting
 from tripmart.sources.filesystem import literal_pattern
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def freeze(values: np.ndarray) -> bytes:
     """Compress integers byte plane by byte plane, so that their leading zeros cost nothing."""
@@ -54,11 +53,16 @@ def per_row(rows: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str)
     return rows.mapInArrow(apply, schema)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, a finished write frees its shuffle files at once instead of some day."""
+    return using_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write a step's result to a new folder, free the shuffle files behind it, and scan it."""
     spark = rows.sparkSession
     # Parquet expects small rows, and would buffer a hundred before it looks at their size.
     writer = rows.write.option("parquet.page.size.row.check.min", 1)
-    with using_setting(spark, _SHUFFLE_CLEANUP, True):
+    with freeing_shuffles(spark):
         writer.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(literal_pattern(path))

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.frozen import freeing_shuffles
 from tripmart.operators.graph import connected_components
 from tripmart.sources.scratch import materialize
 
@@ -59,7 +60,8 @@ def classify(rows: DataFrame, nodes: DataFrame, key: list[str], findings: DataFr
 
     A class is named after its smallest ``id``, which is the one that is kept.
     """
-    findings = materialize(findings)
+    with freeing_shuffles(rows.sparkSession):
+        findings = materialize(findings)
     links = findings.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
     linked = nodes.join(links, "node", "left").join(connected_components(findings), "node", "left")
     n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
