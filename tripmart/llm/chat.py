@@ -17,22 +17,17 @@ a turn and ``parse_turns`` gives every text back.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.llm.expressions import bind
+
 _OPEN, _TEXT, _CLOSE = "<turn>", "<text>", "</turn>\n"
 _RESTARTS = ("message", "edit", "regenerate", "delete")
 # Events with the same sequence number apply in this order.
 _KINDS = ("message", "regenerate", "delta", "edit", "delete")
 
 
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute a value once, although ``use`` reads it for every element of an array."""
-    return F.transform(F.array(value), use)[0]
-
-
 def escape(text: Column) -> Column:
     doubled = F.replace(text, F.lit("\\"), F.lit("\\\\"))
     return F.regexp_replace(doubled, "<(?=/?turn>|text>)", r"<\\")
@@ -141,4 +136,4 @@ def text_under_loss(formatted: Column, loss_spans: Column) -> Column:
     def masked(data: Column) -> Column:
         return F.transform(loss_spans, lambda s: F.substr(data, s.start + 1, s.end - s.start))
 
-    return unescape(F.array_join(_bind(formatted.cast("binary"), masked).cast("array<string>"), ""))
+    return unescape(F.array_join(bind(formatted.cast("binary"), masked).cast("array<string>"), ""))

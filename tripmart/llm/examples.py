@@ -14,8 +14,3 @@ def lottery(*columns: str) -> Column:
 def sample_rows(rows: DataFrame, size: int, *identity: str) -> DataFrame:
     """About ``size`` rows chosen by a hash of ``identity``, or all if there are no more."""
     return rows.where(lottery(*identity) * rows.count() < size)
-
-
-def valid_text(column: Column | str = "text") -> Column:
-    """A text with any bytes that are not UTF-8 replaced, for steps that work on characters."""
-    return F.make_valid_utf8(column).alias("text")

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import offsets_of, places_in, softmax
 from tripmart.llm.batches import annotate, text_batches
-from tripmart.llm.examples import lottery, valid_text
+from tripmart.llm.examples import lottery
+from tripmart.llm.expressions import bind, valid_text
 from tripmart.llm.text import Texts, plain_lower, word_bytes
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.sources.scratch import materialize
@@ -186,9 +187,24 @@ def _host_tallies(evidence: DataFrame, n_languages: int) -> tuple[DataFrame, lis
 
 
 def _normalized(weights: Column) -> Column:
-    return F.aggregate(
-        weights, F.lit(0.0), lambda a, b: a + b, lambda s: F.transform(weights, lambda w: w / s)
-    )
+    def shares(values: Column) -> Column:
+        total = F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+        return bind(total, lambda whole: F.transform(values, lambda value: value / whole))
+
+    return bind(weights, shares)
+
+
+def _posterior(overall: list[float], smoothing: float) -> Column:
+    """A row's evidence times its prior, narrowed level by level without the row's own vote."""
+    own = F.col("evidence")
+
+    def narrowed(wider: Column, tally: Column) -> Column:
+        others = F.zip_with(F.coalesce(tally, own), own, lambda a, b: F.greatest(a - b, F.lit(0.0)))
+        return _normalized(F.zip_with(others, wider, lambda n, share: n + smoothing * share))
+
+    levels = F.array(F.lit(overall), "of_suffix", "of_domain", "of_host")
+    prior = F.aggregate(levels, F.lit([1 / len(overall)] * len(overall)), narrowed)
+    return _normalized(F.zip_with(own, prior, lambda a, b: a * b))
 
 
 def identify_languages(
@@ -214,15 +230,8 @@ def identify_languages(
     tallies, overall = _host_tallies(evidence, len(model.languages))
     judged = evidence.join(broadcast_if_small(tallies), "host", "left")
 
-    own, prior, has_letters = F.col("evidence"), F.col("prior"), F.col("has_letters")
-    judged = judged.withColumn("prior", F.lit([1.0] * len(overall)))
-    for tally in (F.lit(overall), F.col("of_suffix"), F.col("of_domain"), F.col("of_host")):
-        others = F.zip_with(F.coalesce(tally, own), own, lambda a, b: F.greatest(a - b, F.lit(0.0)))
-        smoothed = F.zip_with(others, _normalized(prior), lambda n, p: n + fusion.smoothing * p)
-        judged = judged.withColumn("prior", smoothed)
-    posterior = F.col("posterior")
-    judged = judged.withColumn("posterior", _normalized(F.zip_with(own, prior, lambda a, b: a * b)))
-
+    posterior, has_letters = F.col("posterior"), F.col("has_letters")
+    judged = judged.withColumn("posterior", _posterior(overall, fusion.smoothing))
     best = F.array_position(posterior, F.array_max(posterior)).cast("int")
     language = F.element_at(F.lit(list(model.languages)), F.when(has_letters, best).otherwise(-1))
     confidence = F.when(has_letters, F.array_max(posterior)).otherwise(0.0)

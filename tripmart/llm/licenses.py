@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import mix, places_in, portions, runs, softmax
 from tripmart.llm.batches import MEBIBYTE, annotate
-from tripmart.llm.examples import lottery, sample_rows, valid_text
+from tripmart.llm.examples import lottery, sample_rows
+from tripmart.llm.expressions import valid_text
 from tripmart.llm.license_notices import DECOYS, TEMPLATES
 from tripmart.llm.text import ALPHANUMERIC, Texts, list_array
 

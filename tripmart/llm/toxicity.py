@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import encode, offsets_of, places_in, runs, sigmoid
 from tripmart.llm.batches import MEBIBYTE, annotate, text_batches
-from tripmart.llm.examples import sample_rows, valid_text
+from tripmart.llm.examples import sample_rows
+from tripmart.llm.expressions import valid_text
 from tripmart.llm.levenshtein import MAX_TERM_CHARS, LexiconTrie
 from tripmart.llm.text import ALPHANUMERIC, Texts, plain_lower
 from tripmart.operators.joins import broadcast_if_small
