@@ -15,6 +15,8 @@ from tripmart.llm.jaccard import drop_near_duplicates
 from tripmart.llm.language import UNDETERMINED, fit_text_model, identify_languages
 from tripmart.llm.mixing import mix_sources
 from tripmart.llm.repeats import find_repeats
+from tripmart.operators.columns import where_computed
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.sources.dataset import Dataset
 from tripmart.sources.scratch import materialize, new_folder, scratch_scope
 
@@ -43,9 +45,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = fit_text_model(Dataset(spark, sf_dir).table("documents"))
     if model.languages == (UNDETERMINED,):
         return docs
-    rows = docs.select(F.struct("*").alias("doc"))
-    judged = identify_languages(rows, model, F.col("doc.text"), F.col("doc.source"), F.lit(None))
-    return judged.where("accepted").select("doc.*")
+    # A verdict depends on text and source alone, so only their hash is carried, not the document.
+    text, source = F.col("text"), F.col("source")
+    key = F.struct(F.xxhash64(text).alias("text_hash"), source).alias("key")
+    clues = docs.select(key, text, source)
+    judged = identify_languages(clues, model, text, source, F.lit(None), keep=["key"])
+    rejected = materialize(where_computed(judged, ~F.col("accepted")).select("key").distinct())
+    rows = docs.select(key, F.struct("*").alias("row"))
+    return rows.join(broadcast_if_small(rejected), "key", "left_anti").select("row.*")
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
