@@ -23,6 +23,8 @@ from tripmart.operators.joins import broadcast_if_small
 from tripmart.sources.scratch import materialize
 
 _STEPS = 4
+# This bounds the square matrix that is collected and sent to the tasks.
+_MAX_AXES = 2048
 _PAIRS_AT_ONCE = 1 << 18
 _NUMBERS_AT_ONCE = 1 << 20
 # Far above the rounding error of turning the vectors, so that the bound never drops a link.
@@ -53,9 +55,12 @@ def _second_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def principal_axes(nodes: DataFrame) -> np.ndarray:
-    """The axes, as columns by falling energy, of all unit vectors of the most common length."""
+    """The axes, as columns by falling energy, of all unit vectors of the most common length.
+
+    Other vectors are compared unturned, which takes longer and finds the same links.
+    """
     dimensions = nodes.agg(F.mode("dimensions", True)).first()[0]
-    if dimensions is None:
+    if dimensions is None or dimensions > _MAX_AXES:
         return np.zeros((0, 0))
     vectors = nodes.where(F.col("dimensions") == dimensions).select("vector")
     parts = vectors.mapInArrow(_second_moments, "entry long, moment double")
