@@ -21,11 +21,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.expressions import bind
+from tripmart.operators.joins import broadcast_if_small
+from tripmart.sources.scratch import materialize
 
 _OPEN, _TEXT, _CLOSE = "<turn>", "<text>", "</turn>\n"
 _RESTARTS = ("message", "edit", "regenerate", "delete")
 # Events with the same sequence number apply in this order.
 _KINDS = ("message", "regenerate", "delta", "edit", "delete")
+_PAGE_EVENTS = 256
 
 
 def escape(text: Column) -> Column:
@@ -93,7 +96,7 @@ def _concatenate(pieces: DataFrame, key: list[str], order: list[str]) -> DataFra
 
 
 def render_pages(
-    messages: DataFrame, trained_role: str = "assistant", page_events: int = 256
+    messages: DataFrame, trained_role: str = "assistant", page_events: int = _PAGE_EVENTS
 ) -> DataFrame:
     """``formatted`` and ``loss_spans`` per ``conv_id`` and ``page`` of so many sequence numbers.
 
@@ -114,9 +117,25 @@ def render_pages(
     return _concatenate(turns, ["conv_id", "page"], ["seq", "message_id"])
 
 
-def format_conversations(events: DataFrame, trained_role: str = "assistant") -> DataFrame:
-    """One row for each conversation that has a message left: its pages, joined."""
-    return _concatenate(render_pages(fold_events(events), trained_role), ["conv_id"], ["page"])
+def format_conversations(
+    events: DataFrame, trained_role: str = "assistant", page_events: int = _PAGE_EVENTS
+) -> DataFrame:
+    """One row for each conversation that has a message left: its pages, joined.
+
+    A single shuffle by conversation serves all steps. Only conversations with more events than a
+    page holds are folded and rendered across many tasks first, which gives the same rows.
+    """
+    sizes = events.groupBy(F.col("conv_id").alias("long_id")).count()
+    long = materialize(sizes.where(F.col("count") > page_events).select("long_id"))
+    long, is_long = broadcast_if_small(long), F.col("conv_id").eqNullSafe(F.col("long_id"))
+
+    def formatted(log: DataFrame) -> DataFrame:
+        pages = render_pages(fold_events(log), trained_role, page_events)
+        return _concatenate(pages, ["conv_id"], ["page"])
+
+    log = events.select("conv_id", "seq", "message_id", "kind", "role", "text")
+    usual = formatted(log.join(long, is_long, "left_anti").repartition("conv_id"))
+    return usual.union(formatted(log.join(long, is_long, "left_semi")))
 
 
 def parse_turns(formatted: Column) -> Column:
