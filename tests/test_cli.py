@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,8 @@ from tests.samples import GPS_HEADER, GPS_LINE, ZONE_HEADER, ZONE_LINE, land_fil
 from tests.stops import stop_before
 from tripmart.cli import main
 from tripmart.plans import tables
-from tripmart.plans.refresh import full_refresh
+from tripmart.plans.refresh import build_star_schema, full_refresh
+from tripmart.sources.dataset import Dataset
 
 
 @pytest.fixture
@@ -72,6 +74,23 @@ def test_the_steps_can_be_run_one_by_one(spark, paths, tmp_path, capsys):
     assert spark.table("gold.region_daily_revenue").first().region_group == "Outer Boroughs"
 
 
+def test_a_stopped_star_build_is_finished_and_then_corrected(spark, warehouse, tmp_path, capsys):
+    records = [zone_record(), zone_record("2017-01-01 00:00:00", received_at=datetime(2017, 2, 1))]
+    data = Dataset(spark, samples.write_dataset(tmp_path, {"zone_trips": records}))
+    with stop_before(warehouse, "replace", tables.DIM_DATETIME):
+        build_star_schema(warehouse, data.zone_trips(), data.zone_lookup())
+    build_star_schema(warehouse, data.zone_trips(), data.zone_lookup())
+    assert [warehouse.read(table).count() for table in tables.STAR_SCHEMA] == [2, 2, 0, 5, 6, 2]
+
+    raw = ["--deliveries", f"{tmp_path}/zone_trips.parquet"]
+    repair = ["repair", *raw, "--outlines", f"{tmp_path}/zone_outlines.parquet"]
+    for command in (["withdraw", "2017-02-01", *raw], repair, ["publish"], ["reconcile"]):
+        assert main([*command, "--warehouse", warehouse.root]) == 0
+    published = spark.table("gold.published_fact_trips").select("fact_id", "year")
+    assert published.collect() == [(1, 2019)]
+    assert "true" in capsys.readouterr().out
+
+
 def test_a_query_can_be_written_out(spark, awkward_data, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "payment_text_audit", "--data", awkward_data, "--output", output]) == 0

@@ -7,6 +7,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +51,10 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.format, args.namespace_prefix)
 
 
+def _deliveries(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return spark.read.schema(DELIVERY_SCHEMA).parquet(args.deliveries)
+
+
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the landed files, their inferred types, or those whose header belies their name."""
     views = {
@@ -118,7 +123,19 @@ def _late(spark: SparkSession, args: argparse.Namespace) -> None:
         "append": incremental.append_late_facts,
         "backfill": incremental.backfill_fact_years,
     }
-    jobs[args.mode](warehouse, spark.read.schema(DELIVERY_SCHEMA).parquet(args.deliveries))
+    jobs[args.mode](warehouse, _deliveries(spark, args))
+
+
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take one of the deliveries that the warehouse was built from back out."""
+    arrival = args.received_at.replace(tzinfo=UTC)
+    corrections.withdraw_delivery(_warehouse(spark, args), _deliveries(spark, args), arrival)
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the trips of early 2016 that were read under the wrong layout."""
+    outlines = spark.read.parquet(args.outlines)
+    corrections.repair_misfiled(_warehouse(spark, args), _deliveries(spark, args), outlines)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -167,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
         "landing": "the folder of gzipped CSV trip files",
         "zones": "the zone lookup CSV file",
         "deliveries": "Parquet files of raw records with file_month and received_at",
+        "outlines": "Parquet files with the polygons of the zones",
         "source": "the folder to watch",
         "data": "a dataset folder of Parquet tables",
     }
@@ -197,6 +215,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_refresh, "landing", "zones", "warehouse")
     late = command(_late, "deliveries", "warehouse")
     late.add_argument("mode", choices=("refresh", "upsert", "append", "backfill"))
+    withdraw = command(_withdraw, "deliveries", "warehouse")
+    withdraw.add_argument("received_at", type=datetime.fromisoformat, help="when it arrived")
+    command(_repair, "deliveries", "outlines", "warehouse")
     stream = command(_stream, "source", "warehouse")
     targets = ("bronze", "silver", "zone-demand", "region-revenue", "delivery-quality")
     stream.add_argument("target", choices=targets)
