@@ -56,6 +56,13 @@ def test_a_withdrawal_falls_back_on_other_copies_and_survives_a_stop(spark, ware
     assert stored_facts(warehouse, "tip_amount") == [(2, 2), (3, 2), (4, 2), (5, 2)]
     assert rows_of(warehouse.read(corrections.WITHDRAWALS)) == [(MAY,)]
     assert_minutes_match_facts(warehouse)
+    assert all(year.consistent for year in reconciliation.reconcile(warehouse).collect())
+
+    with_gap = F.expr("if(fact_id = 5, 6, fact_id)")
+    damaged = warehouse.read(tables.FACT).withColumn("fact_id", with_gap)
+    warehouse.replace_partitions(tables.FACT, damaged)
+    report = reconciliation.reconcile(warehouse)
+    assert rows_of(report.where("NOT consistent").select("year")) == [(2019,)]
 
 
 def test_a_repair_replaces_the_misread_trip_and_survives_a_stop(spark, warehouse):

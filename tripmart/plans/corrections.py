@@ -44,6 +44,15 @@ def fact_ids(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(FACT_IDS)
 
 
+def vacated_ids(warehouse: Warehouse) -> int:
+    """How many fact ids are unused because their trips were withdrawn since the last build."""
+    if not incremental.has_additions(warehouse, FACT_IDS):
+        return 0
+    standing = gold.completed_trips(warehouse.read(tables.SILVER))
+    withdrawn = warehouse.read(FACT_IDS).join(standing, "trip_id", "left_anti")
+    return withdrawn.join(warehouse.read(tables.FACT), "fact_id", "left_anti").count()
+
+
 def _id_rows(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     build = incremental.fact_build(warehouse).alias("build")
     return with_pickup_month(facts).select("trip_id", "fact_id", build, "pickup_month")

@@ -9,7 +9,7 @@ from tripmart.functions.keys import key_date
 from tripmart.functions.values import hundredths, is_finite
 from tripmart.layouts import ZONE_LAYOUT
 from tripmart.operators.columns import union_aligned
-from tripmart.plans import gold, incremental, silver, tables
+from tripmart.plans import corrections, gold, incremental, silver, tables
 from tripmart.sources.warehouse import Warehouse
 
 # A month is flagged when this share of its rows would have to change to match the month before.
@@ -18,12 +18,15 @@ _CODED_COLUMNS = ("vendor_id", "passenger_count", "ratecode_id", "payment_type")
 _MEASURED_COLUMNS = ("trip_distance", "tip_amount", "total_amount")
 
 
-def compare_layers(expected: DataFrame, facts: DataFrame, minutes: DataFrame) -> DataFrame:
+def compare_layers(
+    expected: DataFrame, facts: DataFrame, minutes: DataFrame, vacated_ids: int = 0
+) -> DataFrame:
     """Per year, the facts that silver calls for against the stored ones and the time dimension.
 
     A minute differs unless both sides have the same facts in it, by count and by a checksum over
     all columns, and the dimension lists it once if it has any. A fact is misnumbered if its id is
-    repeated or outside 1 to N, so with none of those the ids of the whole table have no gap.
+    repeated or outside 1 to N, where N counts the facts and the ``vacated_ids`` of withdrawn trips.
+    With none misnumbered, the ids of the whole table have no other gap.
     """
     key = ["year", "datetime_id"]
 
@@ -49,7 +52,7 @@ def compare_layers(expected: DataFrame, facts: DataFrame, minutes: DataFrame) ->
         .agg(*(F.sum(n).alias(n) for n in totals), F.count_if(differs).alias("differing_minutes"))
     )
     uses = F.sum("count").over(Window.partitionBy("fact_id"))
-    is_sound = F.col("fact_id").between(1, facts.count()) & (uses == 1)
+    is_sound = F.col("fact_id").between(1, facts.count() + vacated_ids) & (uses == 1)
     numbering = (
         facts.groupBy("fact_id", "year")
         .count()
@@ -62,9 +65,10 @@ def compare_layers(expected: DataFrame, facts: DataFrame, minutes: DataFrame) ->
 
 
 def reconcile(warehouse: Warehouse) -> DataFrame:
-    """``compare_layers`` for a stored warehouse, counting the late data that it has taken in."""
+    """``compare_layers`` for a stored warehouse, allowing for its late data and withdrawals."""
     stored = map(warehouse.read, (tables.FACT, tables.DIM_DATETIME))
-    return compare_layers(incremental.expected_facts(warehouse), *stored)
+    vacated_ids = corrections.vacated_ids(warehouse)
+    return compare_layers(incremental.expected_facts(warehouse), *stored, vacated_ids)
 
 
 def member_usage(
