@@ -13,11 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.sources.scratch import materialize
 
 # Each job evaluates all the midpoints that so many halvings could ask for.
 _HALVINGS_PER_JOB = 6
 _BISECTION_JOBS = 5
+# The blocks of a pass are summed up in sections, told apart by so many leading bits of their order.
+_SECTION_BITS = 12
 
 
 @dataclass(frozen=True)
@@ -83,11 +86,18 @@ def _schedule(blocks: DataFrame, mixture: Mixture) -> DataFrame:
     sources = materialize(blocks.groupBy("origin").agg(F.sum("tokens").alias("tokens")))
     budgets = source_budgets(sources, mixture).withColumnRenamed("tokens", "source_tokens")
     epochs = F.sequence(F.lit(0), F.expr("budget div source_tokens").cast("int"))
-    uses = blocks.join(budgets, "origin").withColumn("epoch", F.explode(epochs))
+    uses = blocks.join(broadcast_if_small(budgets), "origin").withColumn("epoch", F.explode(epochs))
     shuffled = F.xxhash64(F.lit(mixture.seed), "origin", "epoch", "block")
-    before = _sum_before(Window.partitionBy("origin", "epoch").orderBy(shuffled, "block"))
-    uses = uses.withColumn("start", F.col("epoch") * F.col("source_tokens") + before)
-    return uses.where("start < budget").drop("tokens", "source_tokens")
+    uses = materialize(uses.withColumn("section", F.shiftright(shuffled, 64 - _SECTION_BITS)))
+
+    section = ["origin", "epoch", "section"]
+    earlier = _sum_before(Window.partitionBy("origin", "epoch").orderBy("section"))
+    sections = uses.groupBy(section).agg(F.sum("tokens").alias("tokens"))
+    uses = uses.join(sections.select(*section, earlier.alias("earlier")), section)
+    within = _sum_before(Window.partitionBy(section).orderBy(shuffled, "block"))
+    start = F.col("epoch") * F.col("source_tokens") + F.col("earlier") + within
+    uses = uses.withColumn("start", start).where("start < budget")
+    return uses.select("origin", "block", "epoch", "start", "budget", "weight", "exponent")
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
