@@ -10,8 +10,10 @@ import numpy as np
 import pytest
 
 from tests.llm.rows import prose, table, words
+from tripmart.llm import jaccard
 from tripmart.llm.embeddings import cosine_classes, principal_axes
 from tripmart.llm.jaccard import Similarity, drop_near_duplicates, jaccard_classes
+from tripmart.llm.links import in_tiles
 
 VECTORS = "vec_id long, embedding array<double>, label int"
 
@@ -53,6 +55,27 @@ def test_jaccard_links_and_classes_equal_brute_force(spark, block_bytes):
     assert Counter(found.collect()) == expected
 
 
+def test_crowds_of_close_copies_are_counted_exactly_without_meeting_each_other(spark, monkeypatch):
+    rng, tiled = random.Random(21), []
+    page = words(rng, 200)
+    sister, strays = page[:180] + words(rng, 20), [page[:n] for n in (150, 160, 161, 170, 185)]
+    texts = [[*base, *[f"copy{n}"] * (1 + n % 4)] for base in (page, sister) for n in range(300)]
+    rows = [*enumerate(map(" ".join, texts + strays))]
+    rows += rows[:3]
+
+    def recorded(*arguments):
+        tiled.append(in_tiles(*arguments))
+        return tiled[-1]
+
+    monkeypatch.setattr(jaccard, "in_tiles", recorded)
+    ids, sets = [row[0] for row in rows], [shingles(row[1]) for row in rows]
+    expected = brute_force(ids, sets, lambda a, b: 9 * len(a & b) >= 4 * (len(a) + len(b)))
+    assert Counter(jaccard_classes(table(spark, rows), block_bytes=100_000).collect()) == expected
+    one_crowd = jaccard_classes(table(spark, rows[:300]), block_bytes=100_000)
+    assert {(row.n_links, row.class_id) for row in one_crowd.collect()} == {(299, 0)}
+    assert tiled[-1].isEmpty()
+
+
 def test_the_posterior_drops_distant_pairs_early_and_spares_similar_ones():
     needed = [Similarity().matches_needed(compared) for compared in (32, 64, 224)]
     assert needed[0] > 0.3 * 32 and needed[2] > 0.6 * 224

@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.batches import per_group
-from tripmart.llm.links import FINDINGS, FIRST_BLOCK, SECOND_BLOCK, LinkTally, classify, in_tiles
+from tripmart.llm.links import (
+    FINDINGS,
+    FIRST_BLOCK,
+    SECOND_BLOCK,
+    LinkTally,
+    classify,
+    dealt_into,
+    in_tiles,
+)
 from tripmart.operators.columns import conform_columns
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.sources.scratch import materialize
@@ -137,7 +145,8 @@ def cosine_classes(
 
     group = ["label", "dimensions"]
     sizes = materialize(nodes.groupBy(group).agg(F.ceil(F.count("*") / block_rows).alias("blocks")))
-    tiles = in_tiles(nodes.join(broadcast_if_small(sizes), group), *group).drop(*group)
+    members, blocks = nodes.join(broadcast_if_small(sizes), group), F.col("blocks")
+    tiles = in_tiles(members, dealt_into(blocks), blocks, *group).drop(*group, "blocks")
     comparison = _Comparison(principal_axes(nodes), threshold)
     findings = per_group(tiles.groupBy("tile"), comparison, FINDINGS)
     classes = classify(rows, nodes, key, findings)

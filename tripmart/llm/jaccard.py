@@ -4,6 +4,8 @@ This follows BayesLSH-Lite (Satuluri and Parthasarathy, 2012). Texts with equal
 into one node. Nodes that agree on a band of MinHash values are candidates. Their other values are
 compared a few at a time, and a pair is dropped once the posterior probability that it reaches the
 threshold falls below a tolerance. Only the remaining pairs have their texts fetched and compared.
+
+Crowds of close copies form ``cliques``, whose inner links are counted without forming any pair.
 """
 
 from __future__ import annotations
@@ -19,13 +21,18 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import encode, mix, offsets_of, owners, portions, ranges, runs
 from tripmart.llm.batches import MEBIBYTE, annotate, whole_groups
-from tripmart.llm.links import FINDINGS, OWN_BLOCK, LinkTally, classify, in_tiles
+from tripmart.llm.cliques import clique_findings, find_cliques
+from tripmart.llm.frozen import freeing_shuffles
+from tripmart.llm.links import FINDINGS, OWN_BLOCK, LinkTally, classify, dealt_into, in_tiles
 from tripmart.llm.text import NON_SPACE, Texts, binary_array, list_array
 from tripmart.operators.dedupe import deduplicate
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.sources.scratch import materialize
 
 _SKETCH = "fingerprint binary, signature binary, n_bytes long"
 _CANDIDATES = "tile long, place long, node long, partners array<long>"
+# What leads from a node back to its text.
+_TEXT_KEY = ["first_id", "text_hash"]
 _VALUES_PER_STEP = 32
 _PAIRS_AT_ONCE = 1 << 14
 # Short texts count as this long, which limits the pairs in a tile as well as its bytes.
@@ -107,8 +114,9 @@ class Similarity:
             bands = np.zeros((len(values), self.bands, 8), np.uint8)
             bands[:, :, : self.band_width] = values.reshape(-1, self.bands, self.band_width)
             bands, band = bands.view(np.uint64)[:, :, 0], tiles["band"].to_numpy()
-            survivors = []
+            clique, survivors = tiles["clique"].to_numpy(), []
             for pairs in _pairs(tiles):
+                pairs = pairs[:, np.not_equal(*clique[pairs])]
                 # Only the first band that a pair agrees on takes care of it.
                 pairs = pairs[:, np.equal(*bands[pairs]).argmax(axis=1) == band[pairs[0]]]
                 matches = 0
@@ -170,21 +178,54 @@ def _intersections(
     return common
 
 
-def _band_tiles(nodes: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
-    """The signatures of the nodes that share a band with another, in tiles."""
+def _shared_bands(nodes: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+    """A row for each band that a node shares, with its bucket's ``size`` and ``total`` load."""
     width = similarity.band_width
     keys = F.transform(
         F.sequence(F.lit(0), F.lit(similarity.bands - 1)),
         lambda band: F.xxhash64(band, F.substring("signature", band * width + 1, F.lit(width))),
     )
-    entries = nodes.select("node", "n_bytes", F.posexplode(keys).alias("band", "bucket"))
-    load = F.sum(F.greatest("n_bytes", F.lit(_LEAST_BYTES)))
-    buckets = entries.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.ceil(load / block_bytes).alias("blocks")
+    load = F.least(F.greatest("n_bytes", F.lit(_LEAST_BYTES)), F.lit(block_bytes))
+    entries = nodes.select("node", load.alias("load"), F.posexplode(keys).alias("band", "bucket"))
+    totals = F.count("*").alias("size"), F.sum("load").alias("total")
+    shared = materialize(entries.groupBy("bucket").agg(*totals).where("size > 1"))
+    return materialize(entries.join(broadcast_if_small(shared), "bucket"))
+
+
+def _crowd_cliques(
+    crowds: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    crowded = nodes.join(crowds.select("node").distinct(), "node")
+    crowded = broadcast_if_small(materialize(crowded.select("node", "copies", *_TEXT_KEY)))
+    texts = materialize(texts.join(crowded, _TEXT_KEY).drop(*_TEXT_KEY).distinct())
+    return find_cliques(crowds, texts, similarity.shingles, similarity.threshold)
+
+
+def _band_tiles(
+    bands: DataFrame, nodes: DataFrame, cliques: DataFrame, block_bytes: int
+) -> DataFrame:
+    """The signatures of the nodes that share a band, in tiles.
+
+    The largest clique of a bucket fills its last blocks, which meet only the open ones before them.
+    """
+    parts = bands.join(cliques, "node").groupBy("bucket", "clique").agg(F.sum("load").alias("load"))
+    largest = parts.groupBy("bucket").agg(F.max(F.struct("load", "clique")).alias("largest"))
+    closed_load = F.zeroifnull("largest.load")
+    closed_blocks = F.ceil(closed_load / block_bytes)
+    open_blocks = F.ceil((F.col("total") - closed_load) / block_bytes)
+    members = (
+        bands.join(broadcast_if_small(materialize(largest)), "bucket", "left")
+        .where(open_blocks > 0)
+        .join(nodes.select("node", "signature"), "node")
+        .join(cliques, "node", "left")
     )
-    shared = buckets.where("size > 1").select("bucket", F.least("size", "blocks").alias("blocks"))
-    members = entries.join(shared, "bucket").join(nodes.select("node", "signature"), "node")
-    return in_tiles(members, "bucket").select("tile", "side", "node", "band", "signature")
+    inside = F.col("clique") == F.col("largest.clique")
+    own = F.when(inside, open_blocks + dealt_into(closed_blocks)).otherwise(dealt_into(open_blocks))
+    blocks = open_blocks + F.when(inside, 0).otherwise(closed_blocks)
+    # A node outside all cliques is one by itself.
+    clique = F.coalesce("clique", "node").alias("clique")
+    tiles = in_tiles(members, own, blocks, "bucket")
+    return tiles.select("tile", "side", "node", clique, "band", "signature")
 
 
 def _classes(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
@@ -201,13 +242,18 @@ def _classes(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataF
     node = F.monotonically_increasing_id().alias("node")
     nodes = materialize(nodes.select(node, "fingerprint", "copies", "first.*"))
 
-    tiles = _band_tiles(nodes, similarity, block_bytes).repartition("tile")
+    texts = texts.withColumnRenamed("id", "first_id")
+    with freeing_shuffles(docs.sparkSession):
+        bands = _shared_bands(nodes, similarity, block_bytes)
+        crowds = bands.where(F.col("size") * _LEAST_BYTES > block_bytes)
+        cliques = _crowd_cliques(crowds, nodes, texts, similarity)
+
+    tiles = _band_tiles(bands, nodes, cliques, block_bytes).repartition("tile")
     likely = tiles.sortWithinPartitions("tile", "side", "node")
     likely = likely.mapInArrow(similarity.prune, _CANDIDATES)
-    likely = likely.join(nodes.select("node", "copies", "first_id", "text_hash"), "node")
-    likely = likely.join(texts.withColumnRenamed("id", "first_id"), ["first_id", "text_hash"])
+    likely = likely.join(nodes.select("node", "copies", *_TEXT_KEY), "node").join(texts, _TEXT_KEY)
     likely = likely.repartition("tile").sortWithinPartitions("tile", "place")
-    findings = likely.mapInArrow(similarity.verify, FINDINGS)
+    findings = likely.mapInArrow(similarity.verify, FINDINGS).union(clique_findings(cliques))
     return classify(sketches, nodes, ["fingerprint"], findings).withColumnRenamed("id", "doc_id")
 
 

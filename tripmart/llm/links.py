@@ -20,16 +20,21 @@ OWN_BLOCK, FIRST_BLOCK, SECOND_BLOCK = range(3)
 FINDINGS = "src long, dst long, links long"
 
 
-def in_tiles(members: DataFrame, *group: str) -> DataFrame:
-    """Deal each group's nodes into its ``blocks``, and add a row per ``tile`` with their ``side``.
+def dealt_into(blocks: Column) -> Column:
+    """Which of so many blocks a node falls into."""
+    return F.pmod(F.xxhash64("node"), blocks)
 
-    A tile holds one block or two, and any two nodes of a group meet in exactly one.
+
+def in_tiles(members: DataFrame, own: Column, blocks: Column, *group: str) -> DataFrame:
+    """A row with ``tile`` and ``side`` for each of its group's first ``blocks`` that a node meets.
+
+    A tile holds a node's ``own`` block and at most one other, so two nodes never meet twice.
     """
-    own, other = F.pmod(F.xxhash64("node"), F.col("blocks")), F.col("other")
+    other = F.col("other")
     side = F.when(own == other, OWN_BLOCK).when(own < other, FIRST_BLOCK).otherwise(SECOND_BLOCK)
     tile = F.xxhash64(*group, F.least(own, other), F.greatest(own, other))
-    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return paired.withColumns({"tile": tile, "side": side}).drop("other", "blocks")
+    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return paired.withColumns({"tile": tile, "side": side}).drop("other")
 
 
 class LinkTally:
