@@ -71,6 +71,20 @@ def test_quoting_or_reporting_an_insult_is_not_abuse(spark, model):
     assert min(scores(spark, model, *abuse)) >= 0.7 > max(scores(spark, model, *mentions))
 
 
+def test_one_unequivocal_insult_suffices_where_other_terms_have_an_innocent_sense(spark):
+    rng, ambiguous, rows = random.Random(20), [f"{letter * 3}mudpie" for letter in "bcdfgjkq"], []
+    for doc_id in range(3000):
+        planted = rng.sample(ambiguous, 1) * (doc_id % 20 == 1)
+        if doc_id % 5 == 0:
+            planted = rng.sample(ambiguous, 3) if doc_id % 25 else INSULTS[: rng.randint(1, 3)]
+        text = words(rng, 30) + planted
+        rows.append((doc_id, " ".join(rng.sample(text, len(text)))))
+    labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id, _ in rows]
+    model = fit_toxicity(table(spark, rows), table(spark, labels, LABELS))
+    assert min(scores(spark, model, "you idiot", f"a {INSULTS[0]}", " ".join(ambiguous))) >= 0.7
+    assert max(scores(spark, model, f"a {ambiguous[0]}", 'they wrote "idiot"')) < 0.3
+
+
 def test_without_labels_the_seed_terms_apply_and_other_columns_pass(spark):
     docs = table(spark, [(None, "you moron")] * 2 + [(1, "good day")])
     seeded = fit_toxicity(docs.limit(0), table(spark, [], LABELS))

@@ -4,7 +4,8 @@
 2. Levenshtein automata, run over the lexicon's trie, match every word of the corpus. A misspelling
    inherits part of its term's weight, unless clean examples show it to be a word of its own.
 3. The words around a match tell whether it is hurled at someone or merely quoted or reported.
-4. A logistic regression turns a text's summed evidence into a probability.
+4. A logistic regression turns a text's summed evidence into a probability. It weighs unequivocal
+   terms apart, so that one of them suffices even where other terms also have an innocent sense.
 """
 
 from __future__ import annotations
@@ -44,11 +45,21 @@ _QUOTE_BYTES = 300
 _PLAIN, _ADDRESSED, _REPORTED, _QUOTED = 2.5, 1.5, -3.5, -6.0
 # The share of the texts that use an abusive term which are labelled toxic.
 _TERM_PRECISION = 0.97
+# The same for a term that has no innocent sense, and for one that has.
+_UNEQUIVOCAL_PRECISION, _AMBIGUOUS_PRECISION = 0.995, 0.9
+# The log odds that a seed term, and any other match, has no innocent sense.
+_SEED_UNEQUIVOCAL, _OTHER_UNEQUIVOCAL = 3.0, -3.0
 _SEED_LOG_ODDS = 8.0
 _EDIT_PENALTY = 0.5
 _MIN_FUZZY_CHARS = 4
 # What a text is judged by, and the coefficients that apply until labels say otherwise.
-_FEATURES = {"constant": -4.0, "strongest_match": 6.0, "all_matches": 4.0, "misspelt_matches": 0.0}
+_FEATURES = {
+    "constant": -4.0,
+    "strongest_match": 6.0,
+    "unequivocal_match": 3.0,
+    "all_matches": 4.0,
+    "misspelt_matches": 0.0,
+}
 _COEFFICIENT_SPREAD = 2.0
 
 
@@ -117,15 +128,20 @@ def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, ["word", "previous", "toxic", "clean"])
 
 
+def _vote_evidence(precision: float, rival: float) -> np.ndarray:
+    """What one clean and one toxic text add to the log odds of a word's precision over a rival."""
+    return np.log([(1 - precision) / (1 - rival), precision / rival])
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     trie: LexiconTrie
-    # The log odds of each term before the examples, and those that the examples add to a word.
+    # The log odds of each term before the examples, and those that the examples add.
     term_priors: np.ndarray
     term_evidence: np.ndarray
-    word_evidence: Mapping[str, float]
-    # What one clean and one toxic example add.
-    example_evidence: tuple[float, float]
+    # The clean and the toxic examples that use a word, and what one of each adds to its log odds.
+    word_votes: Mapping[str, tuple[int, int]]
+    vote_evidence: np.ndarray
     example_bytes: float
     max_edits: int
     coefficients: np.ndarray
@@ -141,8 +157,9 @@ class ToxicityModel:
         reading = _Reading(column)
         words = reading.vocabulary.to_pylist()
         terms, edits = self.matches(words)
-        evidence, matched = np.zeros(len(words)), np.flatnonzero(terms >= 0)
-        evidence[matched] = [self.word_evidence.get(words[code], 0.0) for code in matched]
+        word_votes = np.zeros((len(words), 2))
+        for matched in np.flatnonzero(terms >= 0):
+            word_votes[matched] = self.word_votes.get(words[matched], 0)
 
         hits = np.flatnonzero(terms[reading.codes] >= 0)
         code, row = reading.codes[hits], reading.rows[hits]
@@ -150,31 +167,36 @@ class ToxicityModel:
         inherited = sigmoid(self.term_priors + self.term_evidence)[term]
         inherited = np.clip(inherited * _EDIT_PENALTY ** edits[code], 1e-9, 1 - 1e-9)
         prior = np.where(misspelt, np.log(inherited / (1 - inherited)), self.term_priors[term])
-        own_vote = 0 if labels is None else np.take(self.example_evidence, labels[row])
+        votes = np.maximum(word_votes[code] - (0 if labels is None else np.eye(2)[labels[row]]), 0)
         # The longer a text, the likelier it holds a doubtful word by chance.
         length = np.log(0.25 + np.diff(reading.texts.offsets) / self.example_bytes)[row]
-        weights = sigmoid(prior + evidence[code] - own_vote - length) * reading.abuse_chances(hits)
+        weights = sigmoid(prior + votes @ self.vote_evidence - length) * reading.abuse_chances(hits)
+        is_seed = places_in(reading.vocabulary, pa.array(SEED_TERMS))[code] >= 0
+        sense = votes @ _vote_evidence(_UNEQUIVOCAL_PRECISION, _AMBIGUOUS_PRECISION)
+        unequivocal = sigmoid(np.where(is_seed, _SEED_UNEQUIVOCAL, _OTHER_UNEQUIVOCAL) + sense)
 
         # A word counts once per text, where it is most abusive.
         uses, use = np.unique_inverse(row << 33 | code << 1 | misspelt)
-        strength, sums = np.zeros(len(uses)), np.zeros((3, len(column)))
+        strength, sums = np.zeros(len(uses)), np.zeros((4, len(column)))
         np.maximum.at(strength, use, weights)
         np.maximum.at(sums[0], uses >> 33, strength)
-        np.add.at(sums[1], uses >> 33, strength)
-        np.add.at(sums[2], uses >> 33, strength * (uses & 1))
-        return np.array([np.ones(len(column)), sums[0], *np.log1p(sums[1:])])
+        np.maximum.at(sums[1], row, weights * unequivocal)
+        np.add.at(sums[2], uses >> 33, strength)
+        np.add.at(sums[3], uses >> 33, strength * (uses & 1))
+        return np.array([np.ones(len(column)), *sums[:2], *np.log1p(sums[2:])])
 
 
-def _word_evidence(examples: DataFrame, per_example: tuple[float, float]) -> DataFrame:
-    """Per word its ``texts``, and the log likelihood ratio of their labels if it is abusive.
+def _word_evidence(examples: DataFrame, per_vote: np.ndarray) -> DataFrame:
+    """Per word its ``clean`` and ``toxic`` texts, and their log likelihood ratio if it is abusive.
 
     Copies of one toxic text must not incriminate all its words, so a word's toxic texts count only
     as often as different words precede it there.
     """
     uses = examples.mapInArrow(_word_uses, "word string, previous string, toxic long, clean long")
     toxic, clean = F.least(F.sum("toxic"), F.count_distinct("previous")), F.sum("clean")
-    evidence = (clean * per_example[0] + toxic * per_example[1]).alias("evidence")
-    return materialize(uses.groupBy("word").agg(evidence, (toxic + clean).alias("texts")))
+    evidence = (clean * per_vote[0] + toxic * per_vote[1]).alias("evidence")
+    votes = clean.alias("clean"), toxic.alias("toxic")
+    return materialize(uses.groupBy("word").agg(evidence, *votes))
 
 
 def _learn_lexicon(examples: DataFrame, training: Training) -> ToxicityModel:
@@ -182,11 +204,11 @@ def _learn_lexicon(examples: DataFrame, training: Training) -> ToxicityModel:
     toxic_size, mean_size = examples.agg(F.avg(size * F.col("toxic")), F.avg(size)).first()
     # An ordinary word meets toxic texts in proportion to their share of the writing.
     chance = float(np.clip((toxic_size or 0) / (mean_size or 1), 0.01, 0.9))
-    per_example = tuple(np.log([(1 - _TERM_PRECISION) / (1 - chance), _TERM_PRECISION / chance]))
-    words = _word_evidence(examples, per_example)
+    per_vote = _vote_evidence(_TERM_PRECISION, chance)
+    words, texts = _word_evidence(examples, per_vote), F.col("clean") + F.col("toxic")
 
     prior = np.log(training.expected_terms / (words.count() + 100 * training.expected_terms))
-    likely = (F.col("evidence") + prior > -2) & (F.col("texts") > 1)
+    likely = (F.col("evidence") + prior > -2) & (texts > 1)
     likely = words.where(likely & (F.length("word") <= MAX_TERM_CHARS))
     likely = likely.orderBy(F.desc("evidence"), "word").take(training.max_terms)
     priors = {row.word: prior for row in likely} | dict.fromkeys(SEED_TERMS, _SEED_LOG_ODDS)
@@ -196,14 +218,15 @@ def _learn_lexicon(examples: DataFrame, training: Training) -> ToxicityModel:
         return [trie.nearest(batch["text"].to_pylist(), max_edits)[0] >= 0]
 
     near = annotate(words.withColumnRenamed("word", "text"), is_near, "near boolean").where("near")
-    near = near.orderBy(F.desc("texts"), "text").take(training.max_spellings)
-    evidence = {row.text: row.evidence for row in near} | {row.word: row.evidence for row in likely}
+    near = near.orderBy(texts.desc(), "text").take(training.max_spellings)
+    votes = {row.text: (row.clean, row.toxic) for row in near}
+    votes |= {row.word: (row.clean, row.toxic) for row in likely}
     return ToxicityModel(
         trie,
         np.array(list(priors.values())),
-        np.array([evidence.get(term, 0.0) for term in priors]),
-        evidence,
-        per_example,
+        np.array([votes.get(term, (0, 0)) for term in priors]) @ per_vote,
+        votes,
+        per_vote,
         mean_size or 1000.0,
         max_edits,
         np.array(list(_FEATURES.values())),
