@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.values import int_div
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.sources.inline import inline_table
-from tripmart.sources.scratch import checkpointed
+from tripmart.sources.scratch import checkpointed, materialize
 
 _STEPS_PER_CHECKPOINT = 8
 # The id of the extra node that random jumps pass through.
@@ -128,7 +128,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     src, dst, least = F.col("src"), F.col("dst"), F.col("least")
 
     def with_least_neighbour(links: DataFrame) -> DataFrame:
-        return links.join(links.groupBy(src).agg(F.least(src, F.min(dst)).alias("least")), "src")
+        # Unless the minima are stored first, all links of a huge component's hub meet in one task.
+        minima = materialize(links.groupBy(src).agg(F.least(src, F.min(dst)).alias("least")))
+        return links.join(broadcast_if_small(minima), "src")
 
     def is_forest_of_stars(links: DataFrame) -> bool:
         roles = both_directions(links).groupBy(src)
@@ -136,10 +138,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return tangled.where("tangled").count() == 0
 
     downward = edges.select(F.greatest(src, dst).alias("src"), F.least(src, dst).alias("dst"))
-    links = checkpointed(downward.where(src != dst).distinct())
+    links = materialize(downward.where(src != dst).distinct())
     while not is_forest_of_stars(links):
         larger = with_least_neighbour(both_directions(links)).where(dst > src)
         smaller = with_least_neighbour(larger.select(dst.alias("src"), least.alias("dst")))
         relinked = F.when(dst == least, src).otherwise(dst).alias("src")
-        links = checkpointed(smaller.select(relinked, least.alias("dst")).distinct())
+        links = materialize(smaller.select(relinked, least.alias("dst")).distinct())
     return links.select(src.alias("node"), dst.alias("component"))
