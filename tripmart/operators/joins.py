@@ -8,9 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from tripmart.functions.values import all_of
+
 MAX_BROADCAST_BYTES = 32 << 20
+MAX_FILTER_BYTES = 32 << 20
 # What a row costs in a join's hash table besides its fields.
 _ROW_BYTES = 48
+# A block of a Bloom filter is a row of eight 64-bit words, in each of which a key sets one bit.
+_WORDS = [f"_word{number}" for number in range(8)]
+# About one other key in a thousand passes a filter that is this full.
+_KEYS_PER_BLOCK = 32
 
 
 def _field_bytes(field: StructField) -> Column:
@@ -38,6 +45,64 @@ def broadcast_if_small(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     return F.broadcast(side) if fits_broadcast(side, max_bytes) else side.hint("merge")
 
 
+def _word_bits() -> dict[str, Column]:
+    """The bit that ``_hash`` sets in each word of its block."""
+    return {
+        word: F.expr(f"shiftleft(1L, int(shiftright(_hash, {6 * number}) & 63))")
+        for number, word in enumerate(_WORDS)
+    }
+
+
+class KeySet:
+    """Stored keys by which a far larger table is split, without shuffling all of that table.
+
+    Keys within ``max_bytes`` are broadcast. Of more keys only a Bloom filter of bounded size is,
+    and the rows that pass it are settled by a shuffle join. A crowded filter lets more rows into
+    that join but never changes a result. As in any join, a null key matches nothing.
+    """
+
+    def __init__(self, keys: DataFrame, max_bytes: int | None = None):
+        small = fits_broadcast(keys, MAX_BROADCAST_BYTES if max_bytes is None else max_bytes)
+        self._names, self._filter = keys.columns, None
+        self._keys = F.broadcast(keys) if small else keys.hint("merge")
+        if not small:
+            most_blocks = MAX_FILTER_BYTES // (_ROW_BYTES + 8 * (1 + len(_WORDS)))
+            self._blocks = max(1, min(keys.count() // _KEYS_PER_BLOCK, most_blocks))
+            hashes = self._hashed(keys).select("_hash").repartition(self._block())
+            words = (F.bit_or(bit).alias(word) for word, bit in _word_bits().items())
+            self._filter = F.broadcast(hashes.groupBy(self._block().alias("_block")).agg(*words))
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """All rows that have one of the keys and perhaps a few more, without any shuffle."""
+        return self._joined(rows, "left_semi") if self._filter is None else self._sifted(rows, True)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that have one of the keys."""
+        return self._joined(rows if self._filter is None else self.candidates(rows), "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that have none of the keys. This may scan ``rows`` twice."""
+        if self._filter is None:
+            return self._joined(rows, "left_anti")
+        return self._sifted(rows, False).union(self._joined(self.candidates(rows), "left_anti"))
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self._keys, self._names, how).select(rows.columns)
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        """Equal values of different types hash differently, so all take the types of the keys."""
+        key = (F.col(field.name).try_cast(field.dataType) for field in self._keys.schema)
+        return rows.withColumn("_hash", F.xxhash64(*key))
+
+    def _block(self) -> Column:
+        return F.pmod(F.xxhash64("_hash"), F.lit(self._blocks))
+
+    def _sifted(self, rows: DataFrame, passing: bool) -> DataFrame:
+        passes = all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in _word_bits().items())
+        probed = self._hashed(rows).join(self._filter, self._block() == F.col("_block"), "left")
+        return probed.where(F.coalesce(passes, F.lit(False)) == passing).select(rows.columns)
+
+
 def missing_from(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The incoming rows whose key is not in ``stored``.
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.columns import union_aligned
-from tripmart.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast, missing_from
+from tripmart.operators.joins import MAX_BROADCAST_BYTES, KeySet, missing_from
 from tripmart.operators.merge import changed_rows, upsert
 from tripmart.operators.numbering import sequential_key
 from tripmart.plans import gold, tables
@@ -233,13 +233,10 @@ def rebuild_changes(
     delivered again can change, so all others are dropped before anything is compared.
     """
     late = materialize(one_row_per_trip(accepted_rows(deliveries, rules)))
-    late_ids = late.select("trip_id")
-    if fits_broadcast(late_ids, MAX_BROADCAST_BYTES):
-        old = one_row_per_trip(trips.join(F.broadcast(late_ids), "trip_id"))
-    else:
-        # A shuffle join would send all copies of a trip to one task, so they are reduced first.
-        old = one_row_per_trip(trips).join(late_ids, "trip_id")
-    old = materialize(old)
+    late_ids = KeySet(late.select("trip_id"), MAX_BROADCAST_BYTES)
+    # Copies are reduced before any shuffle join, which would send all of a trip's to one task.
+    # A candidate that was not delivered again equals itself below, and so gives no row.
+    old = materialize(one_row_per_trip(late_ids.candidates(trips)))
     new = one_row_per_trip(old.unionByName(late))
     return changed_rows(old, new, ["trip_id"]).select(
         "trip_id",
