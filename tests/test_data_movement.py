@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tests.comparison import rows_of
 from tests.samples import zone_frame, zone_record
 from tests.shuffles import finished_stages, shuffles_of
-from tests.test_incremental import MAY
+from tests.test_incremental import MAY, build
 from tripmart.operators import joins
-from tripmart.plans import incremental, silver
+from tripmart.plans import corrections, incremental, silver, tables
 
 # Trips made up for these tests, about 290 in each year from 2016 to 2019.
 TRIPS = [zone_record(str(datetime(2016, 1, 1) + timedelta(hours=30 * n))) for n in range(1160)]
@@ -47,3 +47,16 @@ def test_a_change_report_shuffles_only_the_trips_delivered_again(spark):
         changes = incremental.rebuild_changes(regular, zone_frame(spark, *LATE)).collect()
     assert sorted(row.change_type for row in changes) == ["added", "changed"]
     assert shuffles_of(stages, 200) == 0
+
+
+def test_a_refresh_shuffles_a_year_of_facts_only_to_cluster_it(spark, warehouse):
+    build(warehouse, *TRIPS)
+    incremental.current_silver(warehouse)
+    count = warehouse.read(tables.FACT).count()
+    with finished_stages(spark) as stages:
+        corrections.refresh_incrementally(warehouse, zone_frame(spark, *LATE))
+    last = warehouse.read(tables.FACT).where(F.col("fact_id") >= count)
+    assert sorted(rows_of(last.select("fact_id", "tip_amount"))) == [(count, 1), (count + 1, 2)]
+    assert sorted(warehouse.partitions(corrections.FACT_IDS)) == ["2019-03-01", "2019-12-01"]
+    # One shuffle for the year's facts and two for its minutes.
+    assert shuffles_of(stages, 200) == 3

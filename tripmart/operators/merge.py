@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.operators.joins import KeySet
+
 
 def upsert(
     stored: DataFrame,
@@ -16,13 +18,11 @@ def upsert(
 ) -> DataFrame:
     """The stored rows with the incoming ones merged in; ``choose`` keeps one row per key.
 
-    Only stored rows whose key comes in again take part in the choice. With a small batch, the
-    others pass through without a shuffle.
+    Only stored rows whose key comes in again take part in the choice. The others pass through
+    without a shuffle. Both sides are read more than once.
     """
-    keys = incoming.select(*key)
-    contested = stored.join(keys, list(key), "left_semi")
-    untouched = stored.join(keys, list(key), "left_anti")
-    return choose(incoming.unionByName(contested)).unionByName(untouched)
+    keys = KeySet(incoming.select(*key))
+    return choose(incoming.unionByName(keys.matching(stored))).unionByName(keys.others(stored))
 
 
 def changed_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

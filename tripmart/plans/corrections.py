@@ -7,7 +7,8 @@ Each can be repeated, or resumed after a stop at any point, and then reaches the
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,8 +18,9 @@ from tripmart import codes
 from tripmart.functions.keys import key_date
 from tripmart.functions.values import exact_sum
 from tripmart.operators.columns import union_aligned
-from tripmart.operators.joins import broadcast_if_small, missing_from
-from tripmart.plans import gold, incremental, recovery, refresh, tables
+from tripmart.operators.joins import KeySet, broadcast_if_small, missing_from
+from tripmart.operators.numbering import sequential_key_of_stored
+from tripmart.plans import gold, incremental, recovery, refresh, silver, tables
 from tripmart.plans.incremental import CURRENT_SILVER, read_touched, with_pickup_month
 from tripmart.plans.silver import DEFAULT_RULES, SilverRules, accepted_rows, one_row_per_trip
 from tripmart.session import run_concurrently
@@ -26,7 +28,7 @@ from tripmart.sources.inline import inline_table
 from tripmart.sources.scratch import materialize, scratch_scope
 from tripmart.sources.warehouse import Table, Warehouse
 
-# The fact id of each trip, which the fact table itself does not keep.
+# The fact id of each trip in the months that were changed; the fact table keeps no trip ids.
 FACT_IDS = Table("gold", "fact_ids", "pickup_month", gather=True)
 MONTHLY_FIGURES = Table("gold", "monthly_figures", gather=True)
 RESTATEMENTS = Table("gold", "restatements", "run", gather=True)
@@ -36,12 +38,50 @@ _MONEY = ("revenue", "card_tips", "card_revenue")
 _VERSION = ["trip_id", "received_at"]
 
 
-def fact_ids(warehouse: Warehouse) -> DataFrame:
-    """``fact_id`` by ``trip_id``, worked out from silver when first needed after a build."""
+def _months(rows: DataFrame) -> list[date]:
+    return [month for (month,) in rows.select("pickup_month").distinct().collect()]
+
+
+def _recorded_months(warehouse: Warehouse) -> list[date]:
+    """The months whose ids ``FACT_IDS`` holds for the current fact table."""
     if not incremental.has_additions(warehouse, FACT_IDS):
-        facts = gold.fact_trips(warehouse.read(tables.SILVER), stored=True, keep=gold.FACT_ORDER)
-        warehouse.replace(FACT_IDS, _id_rows(warehouse, facts))
-    return warehouse.read(FACT_IDS)
+        return []
+    return [date.fromisoformat(month) for month in warehouse.partitions(FACT_IDS)]
+
+
+def _numbered_as_built(warehouse: Warehouse, in_months: Column) -> DataFrame:
+    """The completed trips of months that are unchanged since the build, with their ``fact_id``.
+
+    The facts of such a month still run without a gap from its first id, in the order of its trips.
+    """
+    facts = _facts_by_month(warehouse).where(in_months)
+    sizes = facts.groupBy("pickup_month").agg(F.min("fact_id"), F.count("*")).collect()
+    shifts, place = [], 1
+    for month, first_id, count in sorted(sizes):
+        shifts.append((month, first_id - place))
+        place += count
+    shift_table = inline_table(warehouse.spark, shifts, "pickup_month date, shift bigint")
+    trips = with_pickup_month(warehouse.read(tables.SILVER)).where(in_months).drop("pickup_month")
+    light = silver.pack(gold.completed_trips(trips))
+    numbered = silver.unpack(sequential_key_of_stored(light, gold.FACT_ORDER, "place"))
+    shifted = with_pickup_month(numbered).join(F.broadcast(shift_table), "pickup_month", "left")
+    return shifted.select(*trips.columns, (F.col("place") + F.col("shift")).alias("fact_id"))
+
+
+def fact_ids(warehouse: Warehouse, months: Iterable[date] | None = None) -> DataFrame:
+    """``fact_id`` by ``trip_id`` in some pickup months, or else in all of them.
+
+    A month's ids are worked out from silver and stored when they are first asked for after a
+    build, which must happen before its trips or facts change.
+    """
+    recorded = _recorded_months(warehouse)
+    months = {*recorded, *_months(_facts_by_month(warehouse))} if months is None else set(months)
+    missing = months - set(recorded)
+    if missing or not recorded:
+        trips = _numbered_as_built(warehouse, F.col("pickup_month").isin(missing))
+        store = warehouse.replace_partitions if recorded else warehouse.replace
+        store(FACT_IDS, _id_rows(warehouse, trips))
+    return warehouse.read(FACT_IDS).where(F.col("pickup_month").isin(months))
 
 
 def vacated_ids(warehouse: Warehouse) -> int:
@@ -59,9 +99,8 @@ def _id_rows(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
 
 
 def _ids_of(warehouse: Warehouse, affected: DataFrame) -> DataFrame:
-    months = [month for (month,) in affected.select("pickup_month").distinct().collect()]
-    ids = fact_ids(warehouse).where(F.col("pickup_month").isin(months))
-    return materialize(ids.join(affected, "trip_id", "left_semi").select("trip_id", "fact_id"))
+    ids = fact_ids(warehouse, _months(affected)).select("trip_id", "fact_id")
+    return materialize(KeySet(affected.select("trip_id")).matching(ids))
 
 
 def _affected(rows: DataFrame) -> DataFrame:
@@ -82,8 +121,7 @@ def _restate_facts(warehouse: Warehouse, affected: DataFrame, trips: DataFrame)
     ids, years = _ids_of(warehouse, affected), _years(affected)
     in_years = F.col("year").isin(years)
     restated = gold.unnumbered_facts(trips, keep=["trip_id"]).join(ids, "trip_id").drop("trip_id")
-    others = warehouse.read(tables.FACT).where(in_years)
-    others = others.join(broadcast_if_small(ids.select("fact_id")), "fact_id", "left_anti")
+    others = KeySet(ids.select("fact_id")).others(warehouse.read(tables.FACT).where(in_years))
     warehouse.replace_partitions(tables.FACT, others.unionByName(restated), clear=years)
     minutes = gold.dim_datetime_of_facts(warehouse.read(tables.FACT).where(in_years))
     warehouse.replace_partitions(tables.DIM_DATETIME, minutes, clear=years)
@@ -116,8 +154,9 @@ def _restatements(warehouse: Warehouse, versions: DataFrame, earlier: DataFrame)
     affected, month, arrival = _affected(versions), "pickup_month", F.col("received_at")
     ids, fact = _ids_of(warehouse, affected), F.struct(*gold.FACT_COLUMNS[1:])
     stored = _facts_by_month(warehouse).where(F.col("year").isin(_years(affected)))
-    stored = stored.join(broadcast_if_small(ids), "fact_id", "left")
-    original = stored.where("trip_id IS NOT NULL").select("trip_id", fact.alias("original"))
+    restated = KeySet(ids.select("fact_id"))
+    original = restated.candidates(stored).join(broadcast_if_small(ids), "fact_id")
+    original = original.select("trip_id", fact.alias("original"))
     delivered = gold.unnumbered_facts(versions, keep=_VERSION).select(*_VERSION, fact.alias("fact"))
     newest = earlier.groupBy("trip_id").agg(F.max(arrival).alias("newest"))
 
@@ -146,7 +185,7 @@ def _restatements(warehouse: Warehouse, versions: DataFrame, earlier: DataFrame)
         [
             steps.select(month, arrival.alias("since"), "until", "after.*"),
             steps.where("is_first").select(month, arrival.alias("until"), "before.*"),
-            stored.where("trip_id IS NULL"),
+            restated.others(stored),
         ]
     )
     periods = periods.groupBy(month, "since", "until").agg(*_figures())
@@ -172,10 +211,11 @@ def _complete_last_run(warehouse: Warehouse) -> None:
     incremental.upsert_trips(warehouse, versions)
     affected = _affected(versions)
     trips = read_touched(warehouse, CURRENT_SILVER, affected)
-    trips = materialize(trips.join(affected, "trip_id", "left_semi"))
-    known = fact_ids(warehouse)
-    first_id = 1 + (known.agg(F.max("fact_id")).first()[0] or 0)
-    unseen = missing_from(trips, read_touched(warehouse, FACT_IDS, affected), ["trip_id"])
+    trips = materialize(KeySet(affected.select("trip_id")).matching(trips))
+    known = fact_ids(warehouse, _months(affected))
+    used_ids = known.select("fact_id").union(warehouse.read(tables.FACT).select("fact_id"))
+    first_id = 1 + (used_ids.agg(F.max("fact_id")).first()[0] or 0)
+    unseen = missing_from(trips, known, ["trip_id"])
     numbered = gold.fact_trips(unseen, first_id, keep=gold.FACT_ORDER)
     warehouse.append(FACT_IDS, _id_rows(warehouse, numbered))
     _restate_facts(warehouse, affected, trips)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart import codes
@@ -15,6 +15,7 @@ from tripmart.functions.parsing import read_integer
 from tripmart.functions.values import two_places
 from tripmart.operators.columns import fill_nulls
 from tripmart.operators.numbering import sequential_key, sequential_key_of_stored
+from tripmart.plans.silver import pack_id, unpack_id
 from tripmart.sources.inline import inline_table
 
 FACT_KEYS = ("datetime_id", "vendor_id", "payment_id", "pu_location_id", "do_location_id")
@@ -91,6 +92,11 @@ def completed_trips(trips: DataFrame) -> DataFrame:
     )
 
 
+def _time_keys() -> tuple[Column, Column]:
+    pickup = F.col("pickup_datetime")
+    return minute_key(pickup).alias("datetime_id"), F.year(pickup).alias("year")
+
+
 def unnumbered_facts(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Facts without ``fact_id``, which is all that an aggregate needs and takes no shuffle.
 
@@ -98,15 +104,16 @@ def unnumbered_facts(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     present = set(trips.columns)
     defaults = {name: value for name, value in FACT_DEFAULTS.items() if name in present}
+    datetime_id, year = _time_keys()
     return fill_nulls(completed_trips(trips), defaults).select(
-        minute_key(F.col("pickup_datetime")).alias("datetime_id"),
+        datetime_id,
         "vendor_id",
         F.col("payment_type").alias("payment_id"),
         "pu_location_id",
         "do_location_id",
         "passenger_count",
         *(two_places(F.col(name)).alias(name) for name in FACT_MEASURES if name in present),
-        F.year("pickup_datetime").alias("year"),
+        year,
         *keep,
     )
 
@@ -114,11 +121,15 @@ def unnumbered_facts(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def fact_trips(
     trips: DataFrame, first_id: int = 1, stored: bool = False, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One fact per completed trip, numbered without gaps by pickup time, then trip id.
+    """One fact per completed silver trip, numbered without gaps by pickup time, then trip id.
 
     If ``trips`` is the scan of a ``stored`` table, that takes no scratch copy of the facts.
     """
     helpers = [name for name in FACT_ORDER if name not in keep]
     facts = unnumbered_facts(trips, keep=[*keep, *helpers])
-    number = sequential_key_of_stored if stored else sequential_key
-    return number(facts, FACT_ORDER, "fact_id", first_id, drop=helpers)
+    if not stored:
+        return sequential_key(facts, FACT_ORDER, "fact_id", first_id, drop=helpers)
+    # What follows from the pickup time is worked out after the shuffle, not carried through it.
+    light = pack_id(facts).drop("datetime_id", "year")
+    numbered = unpack_id(sequential_key_of_stored(light, FACT_ORDER, "fact_id", first_id))
+    return numbered.select("*", *_time_keys()).select("fact_id", *facts.drop(*helpers).columns)

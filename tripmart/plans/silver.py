@@ -177,6 +177,30 @@ def one_row_per_trip(
     return deduplicate(rows, ["pickup_datetime", "trip_id", *per], [*prefer, *tie_break])
 
 
+def pack_id(trips: DataFrame) -> DataFrame:
+    """Hold ``trip_id`` as the 16 bytes that its 32 digits spell, which sort and compare alike."""
+    return trips.withColumn("trip_id", F.unhex("trip_id"))
+
+
+def unpack_id(trips: DataFrame) -> DataFrame:
+    return trips.withColumn("trip_id", F.lower(F.hex("trip_id")))
+
+
+def pack(trips: DataFrame) -> DataFrame:
+    """Trips made light for a shuffle: the id as bytes, and no duration, which the times tell."""
+    return pack_id(trips).drop("trip_duration_min")
+
+
+def unpack(trips: DataFrame) -> DataFrame:
+    """Undo ``pack``. The duration comes back as the last column."""
+    return unpack_id(trips).withColumn("trip_duration_min", duration_minutes(*map(F.col, TIMES)))
+
+
+def distinct_trips(accepted: DataFrame) -> DataFrame:
+    """``one_row_per_trip`` for many accepted rows, which are packed while they are shuffled."""
+    return unpack(one_row_per_trip(pack(accepted))).select(accepted.columns)
+
+
 def clean_trips(
     raw: DataFrame, rules: SilverRules = DEFAULT_RULES, itemized: bool = True
 ) -> DataFrame:
@@ -186,7 +210,7 @@ def clean_trips(
     after the key and the zones have settled the total, so no other column depends on them.
     """
     rows = accepted_rows(raw, rules)
-    return one_row_per_trip(rows if itemized else rows.drop(*CHARGES))
+    return distinct_trips(rows if itemized else rows.drop(*CHARGES))
 
 
 def unified_rows(

@@ -31,6 +31,10 @@ from tripmart.sources.filesystem import FileSystem, OwnFolder, literal_pattern
 LAYERS = ("bronze", "silver", "gold")
 _MARKER = "_PUBLISHED"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PARQUET_OPTIONS = {
+    # Hexadecimal ids are most of a trip's bytes. Zstandard halves them, which Snappy cannot.
+    "compression": "zstd",
+}
 
 
 @dataclass(frozen=True)
@@ -237,6 +241,8 @@ class Warehouse:
 
     def _save(self, table: Table, rows: DataFrame, folder: str) -> None:
         writer = table.arrange(rows).write
+        if self.file_format == "parquet":
+            writer = writer.options(**_PARQUET_OPTIONS)
         # Unlike the legacy encoding, microseconds carry statistics that let scans skip row groups.
         encoding = "spark.sql.parquet.outputTimestampType"
         with using_setting(rows.sparkSession, encoding, "TIMESTAMP_MICROS"):
