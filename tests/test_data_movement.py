@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
-from tests.samples import zone_frame, zone_record
+from tests.samples import GPS_LINE, frame, square, zone_frame, zone_record
 from tests.shuffles import finished_stages, shuffles_of
 from tests.test_incremental import MAY, build
+from tripmart.layouts import ZONE_LAYOUT
 from tripmart.operators import joins
-from tripmart.plans import corrections, incremental, silver, tables
+from tripmart.plans import corrections, gold, incremental, silver, tables
 
 # Trips made up for these tests, about 290 in each year from 2016 to 2019.
 TRIPS = [zone_record(str(datetime(2016, 1, 1) + timedelta(hours=30 * n))) for n in range(1160)]
@@ -60,3 +61,19 @@ def test_a_refresh_shuffles_a_year_of_facts_only_to_cluster_it(spark, warehouse)
     assert sorted(warehouse.partitions(corrections.FACT_IDS)) == ["2019-03-01", "2019-12-01"]
     # One shuffle for the year's facts and two for its minutes.
     assert shuffles_of(stages, 200) == 3
+
+
+def test_a_repair_moves_the_ids_of_later_years_without_shuffling_them(spark, warehouse):
+    fields = GPS_LINE.replace("2012", "2016").split(",")
+    misfiled = zone_record(file_month=date(2016, 5, 1), **dict(zip(ZONE_LAYOUT.raw_names, fields)))
+    # Without tolls, which pass for its total, the record is rejected until it is read rightly.
+    misfiled |= {"total_amount": None}
+    build(warehouse, *TRIPS, misfiled)
+    count = warehouse.read(tables.FACT).count()
+    outlines = frame(spark, "zone_outlines", [(1, "7", square(-74, 40, 1))])
+    with finished_stages(spark) as stages:
+        corrections.repair_misfiled(warehouse, zone_frame(spark, *TRIPS, misfiled), outlines)
+    rebuilt = sorted(rows_of(gold.fact_trips(warehouse.read(tables.SILVER))))
+    assert sorted(rows_of(warehouse.read(tables.FACT))) == rebuilt and len(rebuilt) == count + 1
+    # Both are of the time dimension, which has at most a row for each minute.
+    assert shuffles_of(stages, 400) == 2

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from tripmart.functions.values import all_of
+from tripmart.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
 MAX_FILTER_BYTES = 32 << 20
@@ -86,6 +87,21 @@ class KeySet:
             return self._joined(rows, "left_anti")
         return self._sifted(rows, False).union(self._joined(self.candidates(rows), "left_anti"))
 
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add whether each row has one of the keys, which must be distinct.
+
+        Rows that take a shuffle to settle are stored, so that reading the result takes none.
+        """
+
+        def marked(some: DataFrame) -> DataFrame:
+            joined = some.join(self._keys.withColumn(name, F.lit(True)), self._names, "left")
+            return joined.select(*rows.columns, F.isnotnull(name).alias(name))
+
+        if self._filter is None:
+            return marked(rows)
+        unmarked = self._sifted(rows, False).withColumn(name, F.lit(False))
+        return unmarked.union(materialize(marked(self.candidates(rows))))
+
     def _joined(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(self._keys, self._names, how).select(rows.columns)
 

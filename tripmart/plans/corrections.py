@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from tripmart import codes
 from tripmart.functions.keys import key_date
-from tripmart.functions.values import exact_sum
+from tripmart.functions.values import exact_sum, recode
 from tripmart.operators.columns import union_aligned
 from tripmart.operators.joins import KeySet, broadcast_if_small, missing_from
 from tripmart.operators.numbering import sequential_key_of_stored
 from tripmart.plans import gold, incremental, recovery, refresh, silver, tables
 from tripmart.plans.incremental import CURRENT_SILVER, read_touched, with_pickup_month
 from tripmart.plans.silver import DEFAULT_RULES, SilverRules, accepted_rows, one_row_per_trip
-from tripmart.session import run_concurrently
+from tripmart.session import run_concurrently, using_setting
 from tripmart.sources.inline import inline_table
 from tripmart.sources.scratch import materialize, scratch_scope
 from tripmart.sources.warehouse import Table, Warehouse
@@ -49,7 +49,7 @@ def _recorded_months(warehouse: Warehouse) -> list[date]:
     return [date.fromisoformat(month) for month in warehouse.partitions(FACT_IDS)]
 
 
-def _numbered_as_built(warehouse: Warehouse, in_months: Column) -> DataFrame:
+def _numbered_as_built(warehouse: Warehouse, trips: DataFrame, in_months: Column) -> DataFrame:
     """The completed trips of months that are unchanged since the build, with their ``fact_id``.
 
     The facts of such a month still run without a gap from its first id, in the order of its trips.
@@ -61,7 +61,7 @@ def _numbered_as_built(warehouse: Warehouse, in_months: Column) -> DataFrame:
         shifts.append((month, first_id - place))
         place += count
     shift_table = inline_table(warehouse.spark, shifts, "pickup_month date, shift bigint")
-    trips = with_pickup_month(warehouse.read(tables.SILVER)).where(in_months).drop("pickup_month")
+    trips = with_pickup_month(trips).where(in_months).drop("pickup_month")
     light = silver.pack(gold.completed_trips(trips))
     numbered = silver.unpack(sequential_key_of_stored(light, gold.FACT_ORDER, "place"))
     shifted = with_pickup_month(numbered).join(F.broadcast(shift_table), "pickup_month", "left")
@@ -78,12 +78,28 @@ def fact_ids(warehouse: Warehouse, months: Iterable[date] | None = None) -> Data
     months = {*recorded, *_months(_facts_by_month(warehouse))} if months is None else set(months)
     missing = months - set(recorded)
     if missing or not recorded:
-        trips = _numbered_as_built(warehouse, F.col("pickup_month").isin(missing))
+        is_missing = F.col("pickup_month").isin(missing)
+        trips = _numbered_as_built(warehouse, warehouse.read(tables.SILVER), is_missing)
         store = warehouse.replace_partitions if recorded else warehouse.replace
         store(FACT_IDS, _id_rows(warehouse, trips))
     return warehouse.read(FACT_IDS).where(F.col("pickup_month").isin(months))
 
 
+def with_fact_ids(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
+    """Add the ``fact_id`` of each trip's stored fact, or null if it has none.
+
+    ``trips`` is a scan of the whole silver table, to which columns may have been added.
+    """
+    months, trips = _recorded_months(warehouse), with_pickup_month(trips)
+    is_recorded = F.col("pickup_month").isin(months)
+    without_fact = trips.where(~is_recorded & ~gold.is_completed().eqNullSafe(True))
+    parts = [_numbered_as_built(warehouse, trips, ~is_recorded), without_fact]
+    if months:
+        ids = broadcast_if_small(fact_ids(warehouse, months).select("trip_id", "fact_id"))
+        parts.append(trips.where(is_recorded).join(ids, "trip_id", "left"))
+    return union_aligned(parts).drop("pickup_month")
+
+
 def vacated_ids(warehouse: Warehouse) -> int:
     """How many fact ids are unused because their trips were withdrawn since the last build."""
     if not incremental.has_additions(warehouse, FACT_IDS):
@@ -270,9 +286,10 @@ def restatement_log(warehouse: Warehouse) -> DataFrame:
 
 def _restate_silver(warehouse: Warehouse, affected: DataFrame, accepted: DataFrame) -> DataFrame:
     """Replace the affected trips by their best copies among ``accepted``, and return those."""
-    ids = broadcast_if_small(affected.select("trip_id"))
-    restated = materialize(one_row_per_trip(accepted.join(ids, "trip_id", "left_semi")))
-    others = warehouse.read(tables.SILVER).join(ids, "trip_id", "left_anti")
+    ids = KeySet(affected.select("trip_id"))
+    # Copies are reduced before the exact join, which would send all of a trip's to one task.
+    restated = materialize(ids.matching(materialize(one_row_per_trip(ids.candidates(accepted)))))
+    others = ids.others(warehouse.read(tables.SILVER))
     warehouse.replace(tables.SILVER, others.unionByName(restated))
     return restated
 
@@ -300,6 +317,45 @@ def withdraw_delivery(
     return affected.select("trip_id")
 
 
+def _shifted(facts: DataFrame, shifts: dict[int, int]) -> DataFrame:
+    """The facts of some years, with each year's ids moved by its shift."""
+    moved = F.col("fact_id") + (recode(F.col("year"), shifts) if shifts else 0)
+    return facts.where(F.col("year").isin(list(shifts))).withColumn("fact_id", moved)
+
+
+def _renumber_facts(warehouse: Warehouse, trips: DataFrame, changed_years: list[int]) -> None:
+    """Replace the fact table with that of the stored trips, sorting only the years that need it.
+
+    An unchanged year whose facts agree with its trips and have no gaps keeps its order and its
+    clustering, so its ids are merely moved.
+    """
+    if not warehouse.exists(tables.FACT):
+        refresh.build_fact(warehouse, trips, stored=True)
+        return
+    stored, content = warehouse.read(tables.FACT), F.sum(F.hash(*gold.FACT_COLUMNS[1:]))
+    found = stored.groupBy("year").agg(F.count("*"), content, F.min("fact_id"), F.max("fact_id"))
+    first_ids = {
+        (year, count, checksum): first
+        for year, count, checksum, first, last in found.collect()
+        if year not in changed_years and last - first + 1 == count
+    }
+    wanted = gold.unnumbered_facts(trips).groupBy("year").agg(F.count("*"), content).collect()
+    kept, renewed, next_id, next_place = {}, {}, 1, 1
+    for year, count, checksum in sorted(wanted):
+        if (year, count, checksum) in first_ids:
+            kept[year] = next_id - first_ids[year, count, checksum]
+        else:
+            renewed[year] = next_id - next_place
+            next_place += count
+        next_id += count
+    fresh = gold.fact_trips(trips.where(F.year("pickup_datetime").isin(list(renewed))), stored=True)
+    facts = tables.FACT.arrange(_shifted(fresh, renewed)).unionByName(_shifted(stored, kept))
+    facts = facts.sortWithinPartitions("year", *tables.FACT.cluster_by)
+    # No task reads two files, so each file that it writes still covers a range of its own.
+    with using_setting(warehouse.spark, "spark.sql.files.openCostInBytes", "1t"):
+        warehouse.replace(tables.FACT, facts, arrange=False)
+
+
 def repair_misfiled(
     warehouse: Warehouse,
     zone_raw: DataFrame,
@@ -319,11 +375,13 @@ def repair_misfiled(
     with scratch_scope():
         misread = accepted_rows(zone_raw.where(recovery.is_misfiled()), rules)
         accepted = recovered.unionByName(accepted_rows(sound, rules))
-        _restate_silver(warehouse, _affected(recovered.unionByName(misread)), accepted)
+        affected = _affected(recovered.unionByName(misread))
+        _restate_silver(warehouse, affected, accepted)
+        years = _years(affected)
     trips = warehouse.read(tables.SILVER)
     run_concurrently(
         warehouse.spark,
-        partial(refresh.build_fact, warehouse, trips, stored=True),
+        partial(_renumber_facts, warehouse, trips, years),
         partial(refresh.build_dim_datetime, warehouse, trips),
     )
     return recovered.select("trip_id").distinct()

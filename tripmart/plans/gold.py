@@ -82,9 +82,9 @@ def dim_payment(spark: SparkSession) -> DataFrame:
     return inline_table(spark, codes.PAYMENTS, schema)
 
 
-def completed_trips(trips: DataFrame) -> DataFrame:
-    """The trips that become facts: they began, took time, covered ground and have a total."""
-    return trips.where(
+def is_completed() -> Column:
+    """Whether a trip becomes a fact: it began, took time, covered ground and has a total."""
+    return (
         F.col("pickup_datetime").isNotNull()
         & (F.col("trip_duration_min") > 0)
         & (F.col("trip_distance") > 0)
@@ -92,6 +92,11 @@ def completed_trips(trips: DataFrame) -> DataFrame:
     )
 
 
+def completed_trips(trips: DataFrame) -> DataFrame:
+    """The trips that become facts."""
+    return trips.where(is_completed())
+
+
 def _time_keys() -> tuple[Column, Column]:
     pickup = F.col("pickup_datetime")
     return minute_key(pickup).alias("datetime_id"), F.year(pickup).alias("year")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripmart.layouts import GPS_LAYOUT, ZONE_LAYOUT
 from tripmart.operators.columns import conform_columns, union_aligned
+from tripmart.operators.joins import KeySet
 from tripmart.plans import (
     bronze,
     corrections,
@@ -25,6 +26,7 @@ from tripmart.plans import (
 from tripmart.session import run_concurrently
 from tripmart.sources.dataset import Dataset
 from tripmart.sources.landing import read_zone_file
+from tripmart.sources.scratch import materialize
 from tripmart.sources.warehouse import Warehouse
 
 # When the first of the three runs of the resumable load takes place.
@@ -210,12 +212,8 @@ def warehouse_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFra
 
 def _marked_silver(warehouse: Warehouse, marked: DataFrame, mark: str) -> DataFrame:
     """The stored trips, with whether they are among the marked ones, and with their fact ids."""
-    return (
-        warehouse.read(tables.SILVER)
-        .join(marked.withColumn(mark, F.lit(True)), "trip_id", "left")
-        .join(corrections.fact_ids(warehouse).select("trip_id", "fact_id"), "trip_id", "left")
-        .fillna(False, mark)
-    )
+    trips = KeySet(materialize(marked)).mark(warehouse.read(tables.SILVER), mark)
+    return corrections.with_fact_ids(warehouse, trips)
 
 
 def delivery_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:

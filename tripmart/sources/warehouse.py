@@ -129,10 +129,13 @@ class Warehouse:
         """The table as it is now. Later writes do not change the returned DataFrame."""
         return self._scan(self._stored(table))
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content of the table and return the stored table."""
+    def replace(self, table: Table, rows: DataFrame, arrange: bool = True) -> DataFrame:
+        """Make ``rows`` the whole content of the table and return the stored table.
+
+        Without ``arrange``, each task writes the rows that it holds and nothing is shuffled.
+        """
         version = self._next_snapshot(table)
-        self._save_version(table, rows, version)
+        self._save_version(table, table.arrange(rows) if arrange else rows, version)
         return self._scan(self._publish(table, version, rows.schema))
 
     def replace_partitions(self, table: Table, rows: DataFrame, clear: Iterable[int] = ()) -> None:
@@ -145,7 +148,7 @@ class Warehouse:
         snapshot = self._ensured(table, rows.schema).version.snapshot
         last_begun = max(each.patch for each in self._versions(table) if each.snapshot == snapshot)
         version = Version(snapshot, last_begun + 1)
-        folder = self._save_version(table, rows, version)
+        folder = self._save_version(table, table.arrange(rows), version)
         for value in clear:
             self._files.make_folder(f"{folder}/{table.partition_by}={value}")
         self._publish(table, version, rows.schema)
@@ -159,7 +162,7 @@ class Warehouse:
         stored = self._ensured(table, rows.schema)
         with self._files.make_temporary_folder(f"{self._home(table)}/_{uuid.uuid4().hex}") as aside:
             written = f"{aside}/rows"
-            self._save(table, rows, written)
+            self._save(table, table.arrange(rows), written)
             for path in self._files.glob(written, "*=*/part-*" if table.partition_by else "part-*"):
                 partition, _, file_name = path.removeprefix(f"{written}/").rpartition("/")
                 folder = stored.partitions.get(partition, f"{stored.folder}/{partition}")
@@ -240,7 +243,7 @@ class Warehouse:
         return reader.load(paths, basePath=snapshot_folder).select(stored.schema.names)
 
     def _save(self, table: Table, rows: DataFrame, folder: str) -> None:
-        writer = table.arrange(rows).write
+        writer = rows.write
         if self.file_format == "parquet":
             writer = writer.options(**_PARQUET_OPTIONS)
         # Unlike the legacy encoding, microseconds carry statistics that let scans skip row groups.
