@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparison import rows_of
 from tests.samples import GPS_LINE, frame, square, zone_frame, zone_record
 from tests.shuffles import finished_stages, shuffles_of
-from tests.test_incremental import MAY, build
+from tests.test_incremental import JUNE, MAY, build
 from tripmart.layouts import ZONE_LAYOUT
 from tripmart.operators import joins
 from tripmart.plans import corrections, gold, incremental, silver, tables
@@ -77,3 +77,23 @@ def test_a_repair_moves_the_ids_of_later_years_without_shuffling_them(spark, war
     assert sorted(rows_of(warehouse.read(tables.FACT))) == rebuilt and len(rebuilt) == count + 1
     # Both are of the time dimension, which has at most a row for each minute.
     assert shuffles_of(stages, 400) == 2
+
+
+def test_withdrawals_keep_all_ids_but_record_only_those_of_their_months(spark, warehouse):
+    bad = {MAY: "2016-02-02 02:02:02", JUNE: "2018-02-02 02:02:02"}
+    records = [*TRIPS, *(zone_record(start, received_at=at) for at, start in bad.items())]
+    build(warehouse, *records)
+    built = gold.fact_trips(warehouse.read(tables.SILVER), keep=gold.FACT_ORDER)
+    raw = zone_frame(spark, *records)
+    with finished_stages(spark) as stages:
+        for arrival in bad:
+            corrections.withdraw_delivery(warehouse, raw, arrival.replace(tzinfo=UTC))
+    assert shuffles_of(stages, 400) == 0
+    assert sorted(warehouse.partitions(corrections.FACT_IDS)) == ["2016-02-01", "2018-02-01"]
+
+    def ids(rows):
+        return sorted(rows_of(rows.select("trip_id", "fact_id")))
+
+    left = corrections.with_fact_ids(warehouse, warehouse.read(tables.SILVER))
+    assert ids(left) == ids(built.where(F.second("pickup_datetime") != 2))
+    assert ids(corrections.fact_ids(warehouse)) == ids(built)

@@ -306,11 +306,11 @@ def withdraw_delivery(
     gap in the fact ids. Returns the ``trip_id`` of the trips that withdrawn deliveries held.
     """
     incremental.require_no_other_late_data(warehouse)
-    fact_ids(warehouse)
     entry = inline_table(warehouse.spark, [(received_at,)], "received_at timestamp").dropna()
     recorded = warehouse.ensure(WITHDRAWALS, entry.schema)
     withdrawn = broadcast_if_small(warehouse.replace(WITHDRAWALS, recorded.union(entry).distinct()))
     affected = _affected(accepted_rows(zone_raw.join(withdrawn, "received_at", "left_semi"), rules))
+    fact_ids(warehouse, _months(affected))
     with scratch_scope():
         remaining = accepted_rows(zone_raw.join(withdrawn, "received_at", "left_anti"), rules)
         _restate_facts(warehouse, affected, _restate_silver(warehouse, affected, remaining))
