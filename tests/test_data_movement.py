@@ -11,6 +11,7 @@ from tests.comparison import rows_of
 from tests.samples import GPS_LINE, frame, square, zone_frame, zone_record
 from tests.shuffles import finished_stages, shuffles_of
 from tests.test_incremental import JUNE, MAY, build
+from tripmart.analytics import star
 from tripmart.layouts import ZONE_LAYOUT
 from tripmart.operators import joins
 from tripmart.plans import corrections, gold, incremental, silver, tables
@@ -97,3 +98,14 @@ def test_withdrawals_keep_all_ids_but_record_only_those_of_their_months(spark, w
     left = corrections.with_fact_ids(warehouse, warehouse.read(tables.SILVER))
     assert ids(left) == ids(built.where(F.second("pickup_datetime") != 2))
     assert ids(corrections.fact_ids(warehouse)) == ids(built)
+
+
+def test_zone_roles_sort_only_the_columns_read_and_never_shuffle_by_zone(spark):
+    trips = silver.clean_trips(zone_frame(spark, *TRIPS))
+    facts = gold.fact_trips(trips, columns=silver.ZONES)
+    assert "total_amount" not in spark.read.parquet(*facts.inputFiles()).columns
+    zones = gold.dim_location(frame(spark, "zone_lookup", [("12", "EWR", "Airport", None)]))
+    with finished_stages(spark) as stages:
+        wide = star.with_zone_roles(facts, zones).collect()
+    assert sorted(row.fact_id for row in wide) == list(range(1, len(TRIPS) + 1))
+    assert shuffles_of(stages, 200) == 0

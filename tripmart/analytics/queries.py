@@ -47,7 +47,8 @@ def star_join_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_zone_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact with the attributes of its pickup zone and of its drop-off zone."""
-    wide = star.with_zone_roles(gold.fact_trips(_trips(spark, data_dir)), _zones(spark, data_dir))
+    facts = gold.fact_trips(_trips(spark, data_dir), columns=[*routes.ROUTE, "total_amount"])
+    wide = star.with_zone_roles(facts, _zones(spark, data_dir))
     attributes = (f"{role}_{name}" for role in ("pu", "do") for name in star.ZONE_ATTRIBUTES)
     return wide.select("fact_id", *routes.ROUTE, *attributes, "total_amount")
 

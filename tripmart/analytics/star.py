@@ -1,7 +1,7 @@
 """Joins from facts to their dimensions. All are left joins, so every fact counts exactly once.
 
-The zone dimension carries no broadcast hint, because its names are free text: Spark broadcasts it
-when its size in bytes allows. Reports aggregate by zone id first and join only the totals.
+The names in the zone dimension are free text, so it is broadcast only when its size in bytes
+allows. Reports aggregate by zone id first and join only the totals.
 """
 
 from __future__ import annotations
@@ -69,7 +69,8 @@ def with_zone_roles(
     rows: DataFrame, zones: DataFrame, roles: Sequence[str] = ("pu", "do")
 ) -> DataFrame:
     """Add the zone attributes of ``<role>_location_id`` under the role's prefix, for each role."""
-    unique = one_row_per_zone(zones)
+    # A shuffle join would deal whole facts out by zone, and the busiest zone would hold up all.
+    unique = broadcast_if_small(one_row_per_zone(zones))
     for role in roles:
         in_role = unique.toDF(*(f"{role}_{name}" for name in unique.columns))
         rows = rows.join(in_role, f"{role}_location_id", "left")

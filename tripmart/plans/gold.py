@@ -124,16 +124,23 @@ def unnumbered_facts(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def fact_trips(
-    trips: DataFrame, first_id: int = 1, stored: bool = False, keep: Sequence[str] = ()
+    trips: DataFrame,
+    first_id: int = 1,
+    stored: bool = False,
+    keep: Sequence[str] = (),
+    columns: Sequence[str] = FACT_COLUMNS,
 ) -> DataFrame:
     """One fact per completed silver trip, numbered without gaps by pickup time, then trip id.
 
     If ``trips`` is the scan of a ``stored`` table, that takes no scratch copy of the facts.
+    Spark cannot prune that copy, so a report names the fact ``columns`` that it goes on to read.
     """
     helpers = [name for name in FACT_ORDER if name not in keep]
     facts = unnumbered_facts(trips, keep=[*keep, *helpers])
+    facts = facts.drop(*(name for name in FACT_COLUMNS if name not in columns))
     if not stored:
-        return sequential_key(facts, FACT_ORDER, "fact_id", first_id, drop=helpers)
+        numbered = sequential_key(pack_id(facts), FACT_ORDER, "fact_id", first_id, drop=helpers)
+        return unpack_id(numbered) if "trip_id" in keep else numbered
     # What follows from the pickup time is worked out after the shuffle, not carried through it.
     light = pack_id(facts).drop("datetime_id", "year")
     numbered = unpack_id(sequential_key_of_stored(light, FACT_ORDER, "fact_id", first_id))
