@@ -14,7 +14,7 @@ from tests.test_incremental import JUNE, MAY, build
 from tripmart.analytics import star
 from tripmart.layouts import ZONE_LAYOUT
 from tripmart.operators import joins
-from tripmart.plans import corrections, gold, incremental, silver, tables
+from tripmart.plans import corrections, gold, incremental, refresh, silver, tables
 
 # Trips made up for these tests, about 290 in each year from 2016 to 2019.
 TRIPS = [zone_record(str(datetime(2016, 1, 1) + timedelta(hours=30 * n))) for n in range(1160)]
@@ -30,6 +30,7 @@ def no_keys_are_few(monkeypatch, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(joins, "fits_broadcast", lambda side, *_: keys.isdisjoint(side.columns))
     monkeypatch.setattr(incremental, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(incremental, "MAX_GATHERED_ROWS", 0, raising=False)
 
 
 @pytest.mark.parametrize("filter_bytes", [0, 1 << 20], ids=["crowded", "roomy"])
@@ -109,3 +110,13 @@ def test_zone_roles_sort_only_the_columns_read_and_never_shuffle_by_zone(spark):
         wide = star.with_zone_roles(facts, zones).collect()
     assert sorted(row.fact_id for row in wide) == list(range(1, len(TRIPS) + 1))
     assert shuffles_of(stages, 200) == 0
+
+
+def test_an_upsert_shuffles_only_the_trips_delivered_again(spark, warehouse):
+    refresh.build_silver(warehouse, zone_frame(spark, *TRIPS))
+    with finished_stages(spark) as stages:
+        incremental.upsert_silver(warehouse, zone_frame(spark, *LATE))
+    current = warehouse.read(incremental.CURRENT_SILVER)
+    updated = current.where("updated_at IS NOT NULL").select("tip_amount")
+    assert (current.count(), sorted(rows_of(updated))) == (len(TRIPS) + 1, [(1,), (2,)])
+    assert shuffles_of(stages, 20) == 0

@@ -35,12 +35,19 @@ BACKFILLED_TRIPS = Table("silver", "backfilled_trips")
 # Every version of a trip that incremental refreshes have taken in, by run.
 DELIVERED_TRIPS = Table("silver", "delivered_trips", "run")
 
+# Beyond this many rows, a file per task and month costs less than shuffling them all by month.
+MAX_GATHERED_ROWS = 500_000
+
 
 def with_pickup_month(rows: DataFrame, time: str = "pickup_datetime") -> DataFrame:
     """Add the partition column. Copies of a trip share it, as the pickup time is in the key."""
     return rows.withColumn("pickup_month", F.trunc(time, "month"))
 
 
+def _worth_gathering(stored: DataFrame) -> bool:
+    return stored.count() <= MAX_GATHERED_ROWS
+
+
 def read_touched(warehouse: Warehouse, table: Table, incoming: DataFrame) -> DataFrame:
     """The stored partitions that ``incoming`` has rows for."""
     touched = [value for (value,) in incoming.select(table.partition_by).distinct().collect()]
@@ -73,7 +80,8 @@ def _silver_build(warehouse: Warehouse) -> Column:
 def _start_current_silver(warehouse: Warehouse, trips: DataFrame) -> None:
     """Replace the correctable silver table with trips that no delivery has updated yet."""
     stamps = {"updated_at": F.lit(None).cast("timestamp"), "build": _silver_build(warehouse)}
-    warehouse.replace(CURRENT_SILVER, with_pickup_month(trips.withColumns(stamps)))
+    rows = with_pickup_month(trips.withColumns(stamps))
+    warehouse.replace(CURRENT_SILVER, rows, arrange=_worth_gathering(trips))
 
 
 def current_silver(warehouse: Warehouse) -> DataFrame:
@@ -98,7 +106,8 @@ def upsert_trips(warehouse: Warehouse, accepted: DataFrame) -> None:
         incoming = with_pickup_month(accepted.withColumns(stamps)).select(columns)
         incoming = materialize(newest(incoming))
         stored = read_touched(warehouse, CURRENT_SILVER, incoming)
-        warehouse.replace_partitions(CURRENT_SILVER, upsert(stored, incoming, ["trip_id"], newest))
+        merged = upsert(stored, incoming, ["trip_id"], newest)
+        warehouse.replace_partitions(CURRENT_SILVER, merged, arrange=_worth_gathering(stored))
 
 
 def upsert_silver(

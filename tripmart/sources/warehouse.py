@@ -138,7 +138,9 @@ class Warehouse:
         self._save_version(table, table.arrange(rows) if arrange else rows, version)
         return self._scan(self._publish(table, version, rows.schema))
 
-    def replace_partitions(self, table: Table, rows: DataFrame, clear: Iterable[int] = ()) -> None:
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, clear: Iterable[int] = (), arrange: bool = True
+    ) -> None:
         """Replace the partitions that occur in ``rows``, all at once, and leave the others.
 
         The partitions in ``clear`` are replaced even if no row belongs to them.
@@ -148,7 +150,7 @@ class Warehouse:
         snapshot = self._ensured(table, rows.schema).version.snapshot
         last_begun = max(each.patch for each in self._versions(table) if each.snapshot == snapshot)
         version = Version(snapshot, last_begun + 1)
-        folder = self._save_version(table, table.arrange(rows), version)
+        folder = self._save_version(table, table.arrange(rows) if arrange else rows, version)
         for value in clear:
             self._files.make_folder(f"{folder}/{table.partition_by}={value}")
         self._publish(table, version, rows.schema)
