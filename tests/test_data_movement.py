@@ -15,6 +15,7 @@ from tripmart.analytics import star
 from tripmart.layouts import ZONE_LAYOUT
 from tripmart.operators import joins
 from tripmart.plans import corrections, gold, incremental, refresh, silver, tables
+from tripmart.quality import audits
 
 # Trips made up for these tests, about 290 in each year from 2016 to 2019.
 TRIPS = [zone_record(str(datetime(2016, 1, 1) + timedelta(hours=30 * n))) for n in range(1160)]
@@ -120,3 +121,12 @@ def test_an_upsert_shuffles_only_the_trips_delivered_again(spark, warehouse):
     updated = current.where("updated_at IS NOT NULL").select("tip_amount")
     assert (current.count(), sorted(rows_of(updated))) == (len(TRIPS) + 1, [(1,), (2,)])
     assert shuffles_of(stages, 20) == 0
+
+
+def test_rides_are_shuffled_once_however_many_are_counted_twice(spark, warehouse):
+    twins = [zone_record(pulocationid=None, total_amount=total) for total in ("7", "8")]
+    trips = refresh.build_silver(warehouse, zone_frame(spark, *TRIPS, *twins))
+    with finished_stages(spark) as stages:
+        doubled = audits.rides_counted_twice(trips.withColumn("updated_at", F.lit(MAY))).collect()
+    assert sorted((row.total_amount, row.ride_trips) for row in doubled) == [(7, 2), (8, 2)]
+    assert shuffles_of(stages, 200) == 1

@@ -11,7 +11,7 @@ from tripmart.functions.values import first_label, hundredths
 from tripmart.layouts import ZONE_LAYOUT
 from tripmart.operators.columns import where_computed
 from tripmart.operators.dedupe import deduplicate
-from tripmart.operators.joins import broadcast_if_small
+from tripmart.operators.joins import KeySet, broadcast_if_small
 from tripmart.plans import gold, silver
 from tripmart.plans.silver import DEFAULT_RULES, SilverRules
 from tripmart.sources.scratch import materialize
@@ -165,7 +165,9 @@ def rides_counted_twice(current: DataFrame) -> DataFrame:
     ride = F.struct("vendor_id", *silver.TIMES, "trip_distance", *silver.ZONES).alias("ride")
     trips = current.select(ride, "trip_id", "updated_at", "total_amount")
     sizes = trips.groupBy("ride").agg(F.count("*").alias("ride_trips")).where("ride_trips > 1")
-    doubled = materialize(trips.join(broadcast_if_small(materialize(sizes)), "ride"))
+    sizes = materialize(sizes)
+    suspects = KeySet(sizes.select("ride")).candidates(trips)
+    doubled = materialize(suspects.join(broadcast_if_small(sizes), "ride"))
     survivors = deduplicate(doubled, ["ride"], [F.desc_nulls_last("updated_at"), "trip_id"])
     survivors = materialize(survivors.select("ride", F.col("trip_id").alias("surviving_trip_id")))
     survives = F.col("trip_id") == F.col("surviving_trip_id")
