@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from tests.samples import GPS_LINE, frame, square, zone_frame, zone_record
-from tests.shuffles import finished_stages, shuffles_of
+from tests.shuffles import finished_stages, shuffled_bytes, shuffles_of
 from tests.test_incremental import JUNE, MAY, build
 from tripmart.analytics import star
 from tripmart.layouts import ZONE_LAYOUT
 from tripmart.operators import joins
 from tripmart.plans import corrections, gold, incremental, refresh, silver, tables
 from tripmart.quality import audits
+from tripmart.streaming.ingest import LIVE_SILVER
 
 # Trips made up for these tests, about 290 in each year from 2016 to 2019.
 TRIPS = [zone_record(str(datetime(2016, 1, 1) + timedelta(hours=30 * n))) for n in range(1160)]
@@ -130,3 +131,13 @@ def test_rides_are_shuffled_once_however_many_are_counted_twice(spark, warehouse
         doubled = audits.rides_counted_twice(trips.withColumn("updated_at", F.lit(MAY))).collect()
     assert sorted((row.total_amount, row.ride_trips) for row in doubled) == [(7, 2), (8, 2)]
     assert shuffles_of(stages, 200) == 1
+
+
+def test_appending_a_large_batch_shuffles_little_more_than_its_keys(spark, warehouse):
+    trips = refresh.build_silver(warehouse, zone_frame(spark, *TRIPS))
+    batch = incremental.with_pickup_month(trips)
+    warehouse.replace(LIVE_SILVER, batch.where("pickup_month = '2017-01-01'"))
+    with finished_stages(spark) as stages:
+        incremental.append_missing(warehouse, LIVE_SILVER, batch, ["trip_id"])
+    assert sorted(rows_of(warehouse.read(LIVE_SILVER))) == sorted(rows_of(batch))
+    assert shuffled_bytes(stages) < 80 * len(TRIPS)

@@ -124,7 +124,11 @@ def missing_from(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) ->
 
     An anti join can only broadcast its right side, which is the large one here. Finding the
     matches first lets Spark broadcast a small batch, so that ``stored`` is scanned, not shuffled.
+    Of a larger batch, little more than the keys and the rows that match is shuffled.
     """
     key = list(key)
-    known = stored.select(key).join(incoming.select(key), key, "left_semi")
-    return incoming.join(known, key, "left_anti").select(incoming.columns)
+    if fits_broadcast(incoming.select(key)):
+        known = stored.select(key).join(F.broadcast(incoming.select(key)), key, "left_semi")
+        return incoming.join(known, key, "left_anti").select(incoming.columns)
+    known = materialize(KeySet(incoming.select(key)).matching(stored.select(key)))
+    return KeySet(known).others(incoming)

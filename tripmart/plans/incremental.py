@@ -68,7 +68,9 @@ def append_missing(
     warehouse.ensure(table, rows.schema)
     stored = read_touched(warehouse, table, rows)
     candidates = stored if among is None else stored.where(among)
-    warehouse.append(table, missing_from(rows, candidates, key))
+    arrange = bool(table.cluster_by) or _worth_gathering(rows)
+    with scratch_scope():
+        warehouse.append(table, missing_from(rows, candidates, key), arrange)
 
 
 def _silver_build(warehouse: Warehouse) -> Column:

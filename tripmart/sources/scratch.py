@@ -47,7 +47,9 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
+def materialize(
+    df: DataFrame, folder: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute rows once into a scratch table and return its scan.
 
     Every reader then sees the same rows and reads only its own columns, and Spark knows the
@@ -55,7 +57,7 @@ def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
     ``folder`` that ``new_folder`` made before it.
     """
     path = f"{folder or new_folder(df.sparkSession, 'rows')}/data"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(literal_pattern(path))
 
 

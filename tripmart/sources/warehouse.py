@@ -155,7 +155,7 @@ class Warehouse:
             self._files.make_folder(f"{folder}/{table.partition_by}={value}")
         self._publish(table, version, rows.schema)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, arrange: bool = True) -> None:
         """Add files to the table. A stop may leave some of them, so append only missing rows.
 
         The files are written aside and then moved in. Written in place, the unfinished output of
@@ -164,7 +164,7 @@ class Warehouse:
         stored = self._ensured(table, rows.schema)
         with self._files.make_temporary_folder(f"{self._home(table)}/_{uuid.uuid4().hex}") as aside:
             written = f"{aside}/rows"
-            self._save(table, table.arrange(rows), written)
+            self._save(table, table.arrange(rows) if arrange else rows, written)
             for path in self._files.glob(written, "*=*/part-*" if table.partition_by else "part-*"):
                 partition, _, file_name = path.removeprefix(f"{written}/").rpartition("/")
                 folder = stored.partitions.get(partition, f"{stored.folder}/{partition}")

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmart.layouts import ZONE_LAYOUT, Layout
 from tripmart.plans.bronze import add_lineage
 from tripmart.plans.incremental import append_missing, with_pickup_month
-from tripmart.plans.silver import DEFAULT_RULES, SilverRules, accepted_rows, one_row_per_trip
+from tripmart.plans.silver import DEFAULT_RULES, SilverRules, accepted_rows, distinct_trips
 from tripmart.sources.scratch import materialize, scratch_scope
 from tripmart.sources.warehouse import Table, Warehouse
 from tripmart.streaming.sources import stream_trip_files, table_writer
@@ -50,7 +50,7 @@ def start_silver_stream(
 
     def append_new_trips(batch: DataFrame, _batch_id: int) -> None:
         with scratch_scope():
-            trips = materialize(with_pickup_month(one_row_per_trip(batch)))
+            trips = materialize(with_pickup_month(distinct_trips(batch)), compression="zstd")
             append_missing(warehouse, LIVE_SILVER, trips, ["trip_id"])
 
     writer = table_writer(accepted_rows(deliveries, rules), warehouse, LIVE_SILVER, interval)
