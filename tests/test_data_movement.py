@@ -11,11 +11,13 @@ from tests.comparison import rows_of
 from tests.samples import GPS_LINE, frame, square, zone_frame, zone_record
 from tests.shuffles import finished_stages, shuffled_bytes, shuffles_of
 from tests.test_incremental import JUNE, MAY, build
+from tripmart import session
 from tripmart.analytics import star
 from tripmart.layouts import ZONE_LAYOUT
 from tripmart.operators import joins
 from tripmart.plans import corrections, gold, incremental, refresh, silver, tables
-from tripmart.quality import audits
+from tripmart.quality import audits, gate
+from tripmart.quality.checks import Unique
 from tripmart.streaming.ingest import LIVE_SILVER
 
 # Trips made up for these tests, about 290 in each year from 2016 to 2019.
@@ -141,3 +143,23 @@ def test_appending_a_large_batch_shuffles_little_more_than_its_keys(spark, wareh
         incremental.append_missing(warehouse, LIVE_SILVER, batch, ["trip_id"])
     assert sorted(rows_of(warehouse.read(LIVE_SILVER))) == sorted(rows_of(batch))
     assert shuffled_bytes(stages) < 80 * len(TRIPS)
+
+
+@pytest.fixture
+def small_tasks(monkeypatch, configure):
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    monkeypatch.setattr(session, "TASK_INPUT_BYTES", 4 << 10, raising=False)
+    monkeypatch.setattr(session, "GROUPS_PER_TASK", 100, raising=False)
+
+
+def most_rows_per_task(stages: list) -> float:
+    return max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages)
+
+
+def test_the_gate_spreads_many_keys_over_more_tasks(spark, warehouse, small_tasks):
+    refresh.build_silver(warehouse, zone_frame(spark, *TRIPS))
+    usual = session.shuffle_partitions(spark)
+    with finished_stages(spark) as stages:
+        outcome = gate.run_quality_gate(warehouse, [Unique(tables.SILVER.name, "trip_id")])
+    assert rows_of(outcome.results.select("status")) == [("pass",)]
+    assert most_rows_per_task(stages) < 150 and session.shuffle_partitions(spark) == usual

@@ -15,7 +15,7 @@ from tripmart.operators.columns import union_aligned
 from tripmart.plans import bronze, gold, inspection, tables
 from tripmart.plans.silver import DEFAULT_RULES, SilverRules, clean_trips, unified_trips
 from tripmart.quality.gate import GateResult, run_quality_gate
-from tripmart.session import run_concurrently
+from tripmart.session import bounded_scans, run_concurrently
 from tripmart.sources.landing import read_zone_file
 from tripmart.sources.scratch import scratch_scope
 from tripmart.sources.warehouse import Table, Warehouse
@@ -25,7 +25,8 @@ def build_silver(
     warehouse: Warehouse, zone_raw: DataFrame, rules: SilverRules = DEFAULT_RULES
 ) -> DataFrame:
     """Replace the silver table that feeds the star schema, and return it."""
-    return warehouse.replace(tables.SILVER, clean_trips(zone_raw, rules))
+    with bounded_scans(warehouse.spark):
+        return warehouse.replace(tables.SILVER, clean_trips(zone_raw, rules))
 
 
 def build_unified(

@@ -162,7 +162,8 @@ def _orphan_findings(models: Models, checks: Mapping[int, Relationship]) -> Data
         for number, check in checks.items()
     )
     counted = used.groupBy("number", "value").agg(F.count("*").alias("occurrences"))
-    return counted.join(parents, ["number", "value"], "left_anti")
+    # By the size of its files, Spark would broadcast a time dimension of millions of rows.
+    return counted.join(parents.hint("merge"), ["number", "value"], "left_anti")
 
 
 def _findings(models: Models, checks: Sequence[Check]) -> DataFrame:

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.values import first_label
 from tripmart.plans import tables
-from tripmart.quality.checks import Check, Relationship, quality_report
+from tripmart.quality.checks import Check, Models, Relationship, quality_report
 from tripmart.quality.suites import STAR_SCHEMA_CHECKS
+from tripmart.session import bounded_grouping
+from tripmart.sources.scratch import materialize, scratch_scope
 from tripmart.sources.warehouse import Table, Warehouse
 
 CHECK_RESULTS = Table("gold", "quality_results", gather=True)
@@ -57,17 +59,28 @@ class GateResult:
             raise QualityGateFailed("\n".join(errors))
 
 
-def check_warehouse(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
-    """The quality report of the stored tables that the checks name."""
+def _models(warehouse: Warehouse, checks: Sequence[Check]) -> Models:
     named = {check.model for check in checks}
     named |= {check.parent for check in checks if isinstance(check, Relationship)}
     known = (*tables.BRONZE.values(), tables.UNIFIED, *tables.STAR_SCHEMA)
-    models = {table.name: warehouse.read(table) for table in known if table.name in named}
-    return quality_report(models, checks)
+    return {table.name: warehouse.read(table) for table in known if table.name in named}
+
+
+def check_warehouse(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
+    """The quality report of the stored tables that the checks name."""
+    return quality_report(_models(warehouse, checks), checks)
+
+
+def run_checks(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
+    """Evaluate ``check_warehouse`` in tasks whose memory does not grow with the tables."""
+    keys = max(rows.count() for rows in _models(warehouse, checks).values())
+    with bounded_grouping(warehouse.spark, keys):
+        return materialize(check_warehouse(warehouse, checks))
 
 
 def run_quality_gate(
     warehouse: Warehouse, checks: Sequence[Check] = STAR_SCHEMA_CHECKS
 ) -> GateResult:
     """Evaluate every check once and store the single results. The checked tables are only read."""
-    return GateResult(warehouse.replace(CHECK_RESULTS, check_warehouse(warehouse, checks)))
+    with scratch_scope():
+        return GateResult(warehouse.replace(CHECK_RESULTS, run_checks(warehouse, checks)))

@@ -16,13 +16,13 @@ from tripmart.plans.queries import (
     warehouse_with_star_schema,
 )
 from tripmart.quality import audits, checks, profiling, publishing, reconciliation, suites
-from tripmart.quality.gate import check_warehouse, run_quality_gate
+from tripmart.quality.gate import run_checks, run_quality_gate
 from tripmart.sources.dataset import Dataset
 
 
 def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of the checks on the stored silver table."""
-    return check_warehouse(warehouse_with_silver(Dataset(spark, data_dir)), suites.SILVER_CHECKS)
+    return run_checks(warehouse_with_silver(Dataset(spark, data_dir)), suites.SILVER_CHECKS)
 
 
 def unified_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def unified_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = Dataset(spark, data_dir)
     warehouse = dataset.new_warehouse()
     refresh.build_unified(warehouse, dataset.gps_trips(), dataset.zone_trips())
-    return check_warehouse(warehouse, suites.UNIFIED_CHECKS)
+    return run_checks(warehouse, suites.UNIFIED_CHECKS)
 
 
 def dimension_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +38,12 @@ def dimension_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = Dataset(spark, data_dir)
     warehouse, accepted = dataset.new_warehouse(), silver.accepted_rows(dataset.zone_trips())
     refresh.build_dimensions(warehouse, accepted, dataset.zone_lookup())
-    return check_warehouse(warehouse, suites.DIMENSION_CHECKS)
+    return run_checks(warehouse, suites.DIMENSION_CHECKS)
 
 
 def fact_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of the checks on the stored fact table and its links to the dimensions."""
-    return check_warehouse(warehouse_with_star_schema(Dataset(spark, data_dir)), suites.FACT_CHECKS)
+    return run_checks(warehouse_with_star_schema(Dataset(spark, data_dir)), suites.FACT_CHECKS)
 
 
 def warehouse_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:

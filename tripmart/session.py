@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -13,6 +14,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Compressed trips take some twenty times their size in a sort or a hash table.
+TASK_INPUT_BYTES = 16 << 20
+GROUPS_PER_TASK = 500_000
 _SETTINGS_LOCK = threading.Lock()
 _held_settings: dict[tuple[SparkSession, str], list[str]] = {}
 
@@ -75,6 +79,34 @@ def using_setting(spark: SparkSession, key: str, value: object) -> Iterator[None
                 spark.conf.set(key, usual)
 
 
+def _size_at_most(spark: SparkSession, key: str, limit: int) -> AbstractContextManager[None]:
+    """Lower a size setting such as ``128m`` within a block, unless it is lower already."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(key).lower()).groups()
+    return using_setting(spark, key, min(limit, int(number) << 10 * "bkmgtp".index(unit or "b")))
+
+
+def bounded_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, read files in pieces that a task can sort or group in memory."""
+    return _size_at_most(spark, "spark.sql.files.maxPartitionBytes", TASK_INPUT_BYTES)
+
+
+@contextmanager
+def bounded_grouping(spark: SparkSession, groups: int) -> Iterator[None]:
+    """Within a block, spread up to ``groups`` narrow groups over more tasks, not larger ones.
+
+    Spark sizes tasks by compressed bytes, and a counted key compresses to very few. Left to
+    itself, it merges shuffle partitions until one hash table holds ten million keys.
+    """
+    tasks = max(shuffle_partitions(spark), -(-groups // GROUPS_PER_TASK))
+    merged_size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    with (
+        bounded_scans(spark),
+        _size_at_most(spark, merged_size, TASK_INPUT_BYTES // 4),
+        using_setting(spark, SHUFFLE_PARTITIONS, tasks),
+    ):
+        yield
+
+
 def run_concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent jobs side by side, so that one fills the cores that another leaves idle.
 

@@ -25,7 +25,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tripmart.session import using_setting
+from tripmart.session import TASK_INPUT_BYTES, using_setting
 from tripmart.sources.filesystem import FileSystem, OwnFolder, literal_pattern
 
 LAYERS = ("bronze", "silver", "gold")
@@ -34,6 +34,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARQUET_OPTIONS = {
     # Hexadecimal ids are most of a trip's bytes. Zstandard halves them, which Snappy cannot.
     "compression": "zstd",
+    # A row group is the least that a task can read.
+    "parquet.block.size": TASK_INPUT_BYTES,
 }
 
 
