@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparison import rows_of
 from tests.samples import GPS_LINE, frame, square, zone_frame, zone_record
 from tests.shuffles import finished_stages, shuffled_bytes, shuffles_of
-from tests.test_incremental import JUNE, MAY, build
+from tests.test_incremental import JUNE, MAY, REGULAR, build
 from tripmart import session
 from tripmart.analytics import star
 from tripmart.layouts import ZONE_LAYOUT
@@ -163,3 +163,12 @@ def test_the_gate_spreads_many_keys_over_more_tasks(spark, warehouse, small_task
         outcome = gate.run_quality_gate(warehouse, [Unique(tables.SILVER.name, "trip_id")])
     assert rows_of(outcome.results.select("status")) == [("pass",)]
     assert most_rows_per_task(stages) < 150 and session.shuffle_partitions(spark) == usual
+
+
+def test_a_backfill_shuffles_its_years_only_to_number_and_cluster_them(spark, warehouse):
+    build(warehouse, *TRIPS)
+    with finished_stages(spark) as stages:
+        assert incremental.backfill_fact_years(warehouse, zone_frame(spark, *LATE)) == 2019
+    rebuilt = gold.fact_trips(silver.clean_trips(zone_frame(spark, *REGULAR, *TRIPS, *LATE)))
+    assert sorted(rows_of(warehouse.read(tables.FACT))) == sorted(rows_of(rebuilt))
+    assert shuffles_of(stages, 200) == 2

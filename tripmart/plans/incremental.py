@@ -21,7 +21,13 @@ from tripmart.operators.joins import MAX_BROADCAST_BYTES, KeySet, missing_from
 from tripmart.operators.merge import changed_rows, upsert
 from tripmart.operators.numbering import sequential_key
 from tripmart.plans import gold, tables
-from tripmart.plans.silver import DEFAULT_RULES, SilverRules, accepted_rows, one_row_per_trip
+from tripmart.plans.silver import (
+    DEFAULT_RULES,
+    SilverRules,
+    accepted_rows,
+    distinct_trips,
+    one_row_per_trip,
+)
 from tripmart.session import run_concurrently
 from tripmart.sources.scratch import materialize, scratch_scope
 from tripmart.sources.warehouse import Table, Warehouse
@@ -221,11 +227,13 @@ def backfill_fact_years(
         late = late.withColumn("build", fact_build(warehouse))
         late = union_aligned([late, *additions(warehouse, BACKFILLED_TRIPS)])
         late = warehouse.replace(BACKFILLED_TRIPS, one_row_per_trip(late)).drop("build")
-        trips = upsert(warehouse.read(tables.SILVER), late, ["trip_id"], one_row_per_trip)
+        in_years = _since(first_year)
+        stored = warehouse.read(tables.SILVER).where(in_years)
+        trips = upsert(stored, late.where(in_years), ["trip_id"], distinct_trips)
 
         def rewrite_facts() -> None:
             kept = warehouse.read(tables.FACT).where(F.col("year") < first_year).count()
-            facts = gold.fact_trips(trips.where(_since(first_year)), first_id=kept + 1)
+            facts = gold.fact_trips(trips, first_id=kept + 1)
             warehouse.replace_partitions(tables.FACT, facts)
 
         def add_minutes() -> None:
