@@ -16,7 +16,7 @@ from tripmart.analytics import star
 from tripmart.layouts import ZONE_LAYOUT
 from tripmart.operators import joins
 from tripmart.plans import corrections, gold, incremental, refresh, silver, tables
-from tripmart.quality import audits, gate
+from tripmart.quality import audits, gate, profiling
 from tripmart.quality.checks import Unique
 from tripmart.streaming.ingest import LIVE_SILVER
 
@@ -172,3 +172,11 @@ def test_a_backfill_shuffles_its_years_only_to_number_and_cluster_them(spark, wa
     rebuilt = gold.fact_trips(silver.clean_trips(zone_frame(spark, *REGULAR, *TRIPS, *LATE)))
     assert sorted(rows_of(warehouse.read(tables.FACT))) == sorted(rows_of(rebuilt))
     assert shuffles_of(stages, 200) == 2
+
+
+def test_a_profile_spreads_many_values_over_more_tasks(spark, small_tasks):
+    with finished_stages(spark) as stages:
+        profile = profiling.profile_columns(zone_frame(spark, *TRIPS), ["tpep_pickup_datetime"])
+        (times,) = profile.collect()
+    assert (times.distinct_count, times.top_value) == (len(TRIPS), "2016-01-01 00:00:00")
+    assert most_rows_per_task(stages) < 150

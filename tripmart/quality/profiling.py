@@ -13,6 +13,7 @@ from tripmart.functions.csv_text import field_count, is_blank
 from tripmart.functions.parsing import read_as
 from tripmart.functions.values import first_label, recode
 from tripmart.layouts import Field, Layout
+from tripmart.session import bounded_grouping
 from tripmart.sources import landing
 from tripmart.sources.inline import inline_table
 from tripmart.sources.scratch import materialize
@@ -27,7 +28,8 @@ def _by_column_name(figures: DataFrame, columns: Sequence[str], counts: list[str
 def profile_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text column: nulls, exact distinct values, greatest length and the commonest value.
 
-    One scan counts every value of every column; all figures then come from those counts.
+    One scan counts every value of every column; all figures then come from those counts. They
+    are computed at once, in tasks whose memory does not grow with the table.
     """
     value, count = F.col("value"), F.col("count")
     commonest = F.min(F.when(value.isNotNull(), F.struct((-count).alias("rank"), value, count)))
@@ -46,7 +48,8 @@ def profile_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
     )
     counts = ["row_count", "null_count", "distinct_count", "top_count"]
-    return _by_column_name(profile, columns, counts)
+    with bounded_grouping(raw.sparkSession, raw.count() * len(columns)):
+        return materialize(_by_column_name(profile, columns, counts))
 
 
 def typing_failures(raw: DataFrame, layout: Layout) -> DataFrame:
