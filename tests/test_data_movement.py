@@ -8,14 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
-from tests.samples import GPS_LINE, frame, square, zone_frame, zone_record
+from tests.samples import GPS_LINE, frame, gps_record, square, zone_frame, zone_record
 from tests.shuffles import finished_stages, shuffled_bytes, shuffles_of
 from tests.test_incremental import JUNE, MAY, REGULAR, build
 from tripmart import session
 from tripmart.analytics import star
 from tripmart.layouts import ZONE_LAYOUT
 from tripmart.operators import joins
-from tripmart.plans import corrections, gold, incremental, refresh, silver, tables
+from tripmart.plans import corrections, gold, history, incremental, refresh, silver, tables
 from tripmart.quality import audits, gate, profiling
 from tripmart.quality.checks import Unique
 from tripmart.streaming.ingest import LIVE_SILVER
@@ -180,3 +180,21 @@ def test_a_profile_spreads_many_values_over_more_tasks(spark, small_tasks):
         (times,) = profile.collect()
     assert (times.distinct_count, times.top_value) == (len(TRIPS), "2016-01-01 00:00:00")
     assert most_rows_per_task(stages) < 150
+
+
+def test_the_history_is_deduplicated_in_packed_form(spark, warehouse, monkeypatch):
+    shuffled, deduplicate = [], silver.one_row_per_trip
+
+    def recording(rows):
+        shuffled.append(dict(rows.dtypes))
+        return deduplicate(rows)
+
+    monkeypatch.setattr(silver, "one_row_per_trip", recording)
+    raw = frame(spark, "gps_trips", [gps_record()]), zone_frame(spark, *REGULAR)
+    outlines = frame(spark, "zone_outlines", [(1, "7", square(-74, 40, 1))])
+    history.build_history_star(warehouse, *raw, outlines, frame(spark, "zone_lookup", []))
+    (types,) = shuffled
+    assert types["trip_id"] == "binary" and "trip_duration_min" not in types
+    trips = warehouse.read(history.HISTORY[tables.SILVER])
+    zone_era = sorted(rows_of(trips.where("NOT gps_era").drop("gps_era")))
+    assert zone_era == sorted(rows_of(silver.accepted_rows(raw[1]))) and trips.count() == 5

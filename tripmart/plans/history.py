@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tripmart.layouts import GPS_LAYOUT
 from tripmart.operators.columns import union_aligned
 from tripmart.plans import gold, recovery, refresh, silver, tables
-from tripmart.session import run_concurrently
+from tripmart.session import bounded_scans, run_concurrently
 from tripmart.sources.scratch import materialize, scratch_scope
 from tripmart.sources.warehouse import Warehouse
 
@@ -33,14 +33,15 @@ def build_history_star(
     In their silver table, ``gps_era`` marks the trips that such a record holds.
     """
     rebound, sound = recovery.split_by_true_layout(zone_raw)
-    with scratch_scope():
+    with scratch_scope(), bounded_scans(warehouse.spark):
         gps_raw = gps_raw.select(GPS_LAYOUT.raw_names).union(rebound)
         converted = silver.accepted_rows(recovery.as_zone_records(gps_raw, outlines), rules)
-        converted = materialize(converted)
-        both = union_aligned([converted, silver.accepted_rows(sound, rules)])
+        converted = materialize(silver.pack(converted), compression="zstd")
+        both = union_aligned([converted, silver.pack(silver.accepted_rows(sound, rules))])
         marks = converted.select(*gold.FACT_ORDER, F.lit(True).alias("gps_era")).distinct()
         trips = silver.one_row_per_trip(both).join(marks, list(gold.FACT_ORDER), "left")
-        trips = trips.select(*silver.SILVER_COLUMNS, F.isnotnull("gps_era").alias("gps_era"))
+        is_marked = F.isnotnull("gps_era").alias("gps_era")
+        trips = silver.unpack(trips).select(*silver.SILVER_COLUMNS, is_marked)
         trips = warehouse.replace(HISTORY[tables.SILVER], trips)
     star = refresh.dimensions(trips, zone_lookup)
     star[tables.FACT] = gold.fact_trips(trips, stored=True)
