@@ -198,3 +198,10 @@ def test_the_history_is_deduplicated_in_packed_form(spark, warehouse, monkeypatc
     trips = warehouse.read(history.HISTORY[tables.SILVER])
     zone_era = sorted(rows_of(trips.where("NOT gps_era").drop("gps_era")))
     assert zone_era == sorted(rows_of(silver.accepted_rows(raw[1]))) and trips.count() == 5
+
+
+def test_packing_puts_steady_columns_together_and_loses_nothing(spark):
+    trips = silver.accepted_rows(zone_frame(spark, *REGULAR))
+    packed = silver.pack(trips)
+    assert packed.columns[1:4] == ["store_and_fwd_flag", "ratecode_id", "mta_tax"]
+    assert rows_of(silver.unpack(packed).select(trips.columns)) == rows_of(trips)

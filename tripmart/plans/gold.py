@@ -138,10 +138,11 @@ def fact_trips(
     helpers = [name for name in FACT_ORDER if name not in keep]
     facts = unnumbered_facts(trips, keep=[*keep, *helpers])
     facts = facts.drop(*(name for name in FACT_COLUMNS if name not in columns))
+    returned = ["fact_id", *(name for name in facts.columns if name not in helpers)]
     if not stored:
         numbered = sequential_key(pack_id(facts), FACT_ORDER, "fact_id", first_id, drop=helpers)
-        return unpack_id(numbered) if "trip_id" in keep else numbered
+        return (unpack_id(numbered) if "trip_id" in keep else numbered).select(returned)
     # What follows from the pickup time is worked out after the shuffle, not carried through it.
     light = pack_id(facts).drop("datetime_id", "year")
     numbered = unpack_id(sequential_key_of_stored(light, FACT_ORDER, "fact_id", first_id))
-    return numbered.select("*", *_time_keys()).select("fact_id", *facts.drop(*helpers).columns)
+    return numbered.select("*", *_time_keys()).select(returned)

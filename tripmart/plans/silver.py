@@ -49,6 +49,13 @@ SILVER_KEY_FIELDS = (*UNIFIED_KEY_FIELDS, "payment_type", *ZONES, "total_amount"
 # Copies of a trip can differ in these columns; the copy that is smallest by them survives.
 TIE_BREAK = (*_DETAILS, *ZONES, *AMOUNTS)
 
+# Columns of trips and facts that take few values, the steadiest first.
+_STEADY = (
+    *("store_and_fwd_flag", "ratecode_id", "mta_tax", "improvement_surcharge", "tolls_amount"),
+    *("congestion_surcharge", "extra", "vendor_id", "payment_type", "payment_id"),
+    *("passenger_count", "fare_amount", "tip_amount", "total_amount"),
+)
+
 UNIFIED_YEARS = (2009, 2019)
 
 
@@ -178,8 +185,13 @@ def one_row_per_trip(
 
 
 def pack_id(trips: DataFrame) -> DataFrame:
-    """Hold ``trip_id`` as the 16 bytes that its 32 digits spell, which sort and compare alike."""
-    return trips.withColumn("trip_id", F.unhex("trip_id"))
+    """Hold ``trip_id`` as the 16 bytes that its 32 digits spell, which sort and compare alike.
+
+    The steady columns are moved together, where a shuffle compresses them as one repeated run.
+    """
+    steady = [name for name in _STEADY if name in trips.columns]
+    others = [name for name in trips.columns if name not in ("trip_id", *steady)]
+    return trips.select(F.unhex("trip_id").alias("trip_id"), *steady, *others)
 
 
 def unpack_id(trips: DataFrame) -> DataFrame:
@@ -192,7 +204,7 @@ def pack(trips: DataFrame) -> DataFrame:
 
 
 def unpack(trips: DataFrame) -> DataFrame:
-    """Undo ``pack``. The duration comes back as the last column."""
+    """Undo ``pack``, except for the order of the columns."""
     return unpack_id(trips).withColumn("trip_duration_min", duration_minutes(*map(F.col, TIMES)))
 
 
