@@ -92,9 +92,12 @@ def test_withdrawals_keep_all_ids_but_record_only_those_of_their_months(spark, w
     built = gold.fact_trips(warehouse.read(tables.SILVER), keep=gold.FACT_ORDER)
     raw = zone_frame(spark, *records)
     with finished_stages(spark) as stages:
-        for arrival in bad:
-            corrections.withdraw_delivery(warehouse, raw, arrival.replace(tzinfo=UTC))
+        corrections.withdraw_delivery(warehouse, raw, MAY.replace(tzinfo=UTC))
     assert shuffles_of(stages, 400) == 0
+    with finished_stages(spark) as stages:
+        corrections.withdraw_delivery(warehouse, raw, JUNE.replace(tzinfo=UTC))
+    # Both deliveries' years are restated: one shuffle for their facts and two for their minutes.
+    assert (shuffles_of(stages, 400), shuffles_of(stages, 700)) == (3, 0)
     assert sorted(warehouse.partitions(corrections.FACT_IDS)) == ["2016-02-01", "2018-02-01"]
 
     def ids(rows):
